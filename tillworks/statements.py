@@ -1,7 +1,8 @@
 """What the named queries return, stated a second time in plain DuckDB SQL for the tests to compare with.
 
 Each statement lies in the ``sql`` folder beside its query. It reads the source tables by their names,
-and the statements that a leading ``-- uses:`` line lists by theirs.
+and the statements that a leading ``-- uses:`` line lists by theirs. ``{{ name }}`` stands for the whole
+of another statement, which then reads the tables as they are defined at that place.
 """
 
 import re
@@ -17,7 +18,7 @@ def names() -> list[str]:
 def sql_for(name: str) -> str:
     """One self-contained query: the statement, with all that it uses as common table expressions."""
     parts = ",\n".join(f"{used} AS (\n{_texts()[used]})" for used in dict.fromkeys(_in_order(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return re.sub(r"\{\{ (\w+) \}\}", lambda inner: sql_for(inner[1]), f"WITH {parts}\nSELECT * FROM {name}")
 
 
 def _in_order(name: str) -> list[str]:
