@@ -273,10 +273,10 @@ def _record(dice, entity):
 
 
 def _pages(dice):
-    pools = {entity: [_record(dice, entity) for _ in range(30)] + [None] for entity in [*ENTITIES, "refunds"]}
+    pools = {entity: [_record(dice, entity) for _ in range(90)] + [None] for entity in [*ENTITIES, "refunds"]}
     bodies = [(dice.choice(ENTITIES), body) for body in BROKEN_BODIES]
     for entity in [*pools] * 14:
-        records = dice.choices(pools[entity], k=dice.randrange(7))
+        records = dice.choices(pools[entity], k=dice.randrange(30))
         page = _draw(dice, total=[len(records), len(records), 9, None, ABSENT], data=[records])
         bodies.append((entity, json.dumps(page, ensure_ascii=dice.random() < 0.5) + dice.choice(["", "\n"])))
     long_invoice = {"code": "LONG", "invoiceDetails": [{"productCode": "P1", "quantity": 1}] * 1001}

@@ -1,19 +1,12 @@
 """Every named query with an exact result agrees with its SQL statement, in columns, types and rows."""
 
-from importlib import import_module
-
 import pytest
 
 from tests.support import assert_same, stated
 from tillworks import statements
+from tillworks.catalog import named_queries
 
-PACKAGES = ("sources", "models", "forecasting", "quality", "reports", "plans", "streaming")
-QUERIES = {
-    name: query
-    for package in PACKAGES
-    for name, query in vars(import_module(f"tillworks.{package}.queries")).items()
-    if name in statements.names()
-}
+QUERIES = {name: query for name, query in named_queries().items() if name in statements.names()}
 
 
 @pytest.mark.parametrize("name", QUERIES)

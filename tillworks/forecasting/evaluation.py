@@ -1,13 +1,15 @@
 """How good forecasts are: on their training days, on held-out days, and against what sold afterwards."""
 
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.forecasting.demand_model import PREDICTIONS, forecast, training_series
-from tillworks.forecasting.design import ForecastSettings
-from tillworks.models.demand import demand_history, product_days
+from tillworks.forecasting.design import MODES, ForecastSettings
+from tillworks.models.demand import MIN_SALES_DAYS, demand_history, product_days
 from tillworks.models.replenishment import latest_run_id
 from tillworks.models.staging import recent
 
@@ -56,13 +58,15 @@ def realised_error(runs: DataFrame, results: DataFrame, lines: DataFrame, as_of:
     return errors.join(runs.where("status = 'SUCCESS'"), "run_id", "left_semi")
 
 
-def holdout(lines: DataFrame, as_of: date, settings: ForecastSettings) -> DataFrame:
+def holdout(
+    lines: DataFrame, as_of: date, settings: ForecastSettings, min_sales_days: int = MIN_SALES_DAYS
+) -> DataFrame:
     """Forecast the horizon that ends on ``as_of`` from the sales before it, beside what was really sold.
 
     ``naive_qty`` is the forecast to beat: it repeats the last week of training.
     """
     cutoff = as_of - timedelta(settings.horizon_days)
-    history = demand_history(lines.where(F.col("order_date_day") <= F.lit(cutoff)), cutoff)
+    history = demand_history(lines.where(F.col("order_date_day") <= F.lit(cutoff)), cutoff, min_sales_days)
     predicted = forecast(training_series(history, cutoff, settings), cutoff, settings, with_past=False)
     same_weekday = F.expr(f"date_sub(DATE '{cutoff}', pmod(datediff(DATE '{cutoff}', ds), 7))")
     sales = product_days(recent(lines, cutoff, 6))
@@ -84,6 +88,15 @@ def pooled_accuracy(held_out: DataFrame) -> DataFrame:
     )
 
 
+def compare_modes(lines: DataFrame, as_of: date, settings: ForecastSettings) -> DataFrame:
+    """The holdout accuracy of the multiplicative and of the additive model, to choose between them."""
+    scores = (
+        pooled_accuracy(holdout(lines, as_of, replace(settings, mode=mode))).selectExpr(f"'{mode}' AS mode", "*")
+        for mode in MODES
+    )
+    return reduce(DataFrame.union, scores)
+
+
 def _with_sales(rows: DataFrame, sales: DataFrame, day: str, name: str) -> DataFrame:
     sold = sales.selectExpr("product_code", f"ds AS {day}", f"qty_sold AS {name}")
     return rows.join(sold, ["product_code", day], "left").withColumn(name, F.expr(f"coalesce({name}, 0)"))

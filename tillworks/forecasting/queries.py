@@ -31,6 +31,11 @@ def forecast_components(
     return demand_model.components(series, as_of, settings)
 
 
+def forecast_mode_comparison(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How well each mode of the demand model predicts the last 90 days without having seen them."""
+    return evaluation.compare_modes(stg_orders(spark, source_dir), as_of, ForecastSettings())
+
+
 def forecast_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored runs compared: products, rows and mean error."""
     return evaluation.run_summary(*_runs_and_results(spark, source_dir))

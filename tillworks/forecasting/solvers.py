@@ -6,13 +6,15 @@ to the executors with the job and must import nothing but numpy and Arrow.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 PRODUCTS_PER_FIT = 128
-NEWTON_STEPS = 5
-LONGEST_STEP = 1.5
+MAX_NEWTON_STEPS = 25
+# How far one step may move any day's log demand, and the move below which the next would hardly matter.
+LONGEST_STEP, SETTLED_STEP = 1.5, 0.1
 LEAST_NOISE = 1e-4
 SWITCHED_OFF = 1e12
 LEVEL_DRIFT_PER_DAY = 0.001
@@ -32,6 +34,14 @@ class Design:
     multiplicative: bool
     interval_z: float
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The products of each two regressors on the training days, and where each pair's column is."""
+        left, right = np.triu_indices(self.matrix.shape[1])
+        column = np.zeros((self.matrix.shape[1],) * 2, dtype=int)
+        column[left, right] = column[right, left] = np.arange(len(left))
+        return self.matrix[: self.train_days, left] * self.matrix[: self.train_days, right], column
+
 
 def forecast_batches(
     batches: Iterator[pa.RecordBatch], design: Design, columns: Sequence[str], from_day: int
@@ -42,7 +52,7 @@ def forecast_batches(
             products = batch.slice(start, PRODUCTS_PER_FIT)
             first_day = products["first_day"].to_numpy()
             with np.errstate(all="ignore"):
-                fitted = _predict(design, _dense(products["sales"], "qty", len(design.days)), first_day)
+                fitted = _predict(design, _dense(products["sales"], "qty", len(design.days)), first_day, columns)
             sound = np.isfinite(fitted["yhat_upper"]).all(axis=1, keepdims=True)
             wanted = sound & (np.arange(len(design.days)) >= np.maximum(first_day, from_day)[:, None])
             product, day = np.nonzero(wanted)
@@ -55,20 +65,20 @@ def scale_factors(cells: pa.Array) -> pa.Array:
     days, sold = (_dense(cells, name, 12 * 7).reshape(-1, 12, 7) for name in ("day_count", "qty"))
     by_month, by_weekday = sold.sum(axis=2), sold.sum(axis=1)
     month, weekday = np.zeros_like(by_month), np.ones_like(by_weekday)
-    open_ = np.flatnonzero(by_month.sum(axis=1) > 0)
+    unsettled = np.flatnonzero(by_month.sum(axis=1) > 0)
     for _ in range(MAX_SCALING_PASSES):
-        if not open_.size:
+        if not unsettled.size:
             break
-        month[open_] = _share(by_month[open_], np.einsum("pmw,pw->pm", days[open_], weekday[open_]))
-        weekday[open_] = _share(by_weekday[open_], np.einsum("pmw,pm->pw", days[open_], month[open_]))
-        missed = month[open_] * np.einsum("pmw,pw->pm", days[open_], weekday[open_]) - by_month[open_]
-        open_ = open_[(np.abs(missed) > np.maximum(2e-4 * by_month[open_], 0.01)).any(axis=1)]
+        month[unsettled] = _share(by_month[unsettled], np.einsum("pmw,pw->pm", days[unsettled], weekday[unsettled]))
+        weekday[unsettled] = _share(by_weekday[unsettled], np.einsum("pmw,pm->pw", days[unsettled], month[unsettled]))
+        missed = month[unsettled] * np.einsum("pmw,pw->pm", days[unsettled], weekday[unsettled]) - by_month[unsettled]
+        unsettled = unsettled[(np.abs(missed) > np.maximum(2e-4 * by_month[unsettled], 0.01)).any(axis=1)]
     level = weekday.mean(axis=1, keepdims=True)
     factors = np.hstack([month * level, weekday / level])
     return pa.FixedSizeListArray.from_arrays(factors.ravel(), 12 + 7).cast(pa.list_(pa.float64()))
 
 
-def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray) -> dict[str, np.ndarray]:
+def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray, columns: Sequence[str]) -> dict[str, np.ndarray]:
     day = np.arange(len(design.days))
     observed = day[: design.train_days] >= first_day[:, None]
     level = sold.sum(axis=1, keepdims=True) / observed.sum(axis=1, keepdims=True)
@@ -82,10 +92,12 @@ def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray) -> dict[st
     # The last bits depend on which products share a batch; dropping them makes reruns agree.
     fitted = {name: np.round(level * values, 6) for name, values in bounds.items()}
 
-    for name in np.unique(design.component):
+    for name in set(columns).intersection(design.component):
         effect = weights[:, design.component == name] @ design.matrix[:, design.component == name].T
-        in_units = level * _mean(design, effect) if name == "trend" else level * effect
-        fitted[str(name)] = np.exp(effect) if design.multiplicative and name != "trend" else in_units
+        if name == "trend":
+            fitted[name] = level * _mean(design, effect)
+        else:
+            fitted[name] = np.exp(effect) if design.multiplicative else level * effect
     return fitted | {"actual_qty": sold, "slope_change": weights @ (design.bends_on[:, None] == day)}
 
 
@@ -94,28 +106,31 @@ def _fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ridge regression by Newton's method: quasi-Poisson with a log link, or least squares if additive."""
     matrix = design.matrix[: design.train_days]
-    size = matrix.shape[1]
-    left, right = np.triu_indices(size)
-    pairs = matrix[:, left] * matrix[:, right]
-    pair_at = np.zeros((size, size), dtype=int)
-    pair_at[left, right] = pair_at[right, left] = np.arange(len(left))
+    pairs, pair_column = design.pairs
+    diagonal = np.arange(matrix.shape[1])
     # The trend can't bend before the product was on sale.
     too_early = (design.bends_on >= 0) & (design.bends_on <= first_day[:, None])
     precision = np.where(too_early, SWITCHED_OFF, design.prior_sd**-2.0)
 
-    weights = np.zeros((len(relative), size))
-    for steps_left in range(NEWTON_STEPS, -1, -1):
-        mean = np.where(observed, _mean(design, weights @ matrix.T), 0)
-        residual = np.where(observed, relative - mean, 0)
-        noise = np.maximum((residual**2).sum(axis=1) / observed.sum(axis=1), LEAST_NOISE)[:, None]
-        if steps_left:
-            curvature = ((mean if design.multiplicative else observed) @ pairs)[:, pair_at]
-            curvature[:, range(size), range(size)] += noise * precision
-            slope = residual @ matrix - noise * precision * weights
-            step = np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
-            reach = np.abs(observed * (step @ matrix.T)).max(axis=1, keepdims=True) * design.multiplicative
-            weights += step / np.maximum(reach / LONGEST_STEP, 1)
-    return np.where(too_early, 0, weights), noise
+    def misfit(products: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        seen = observed[products]
+        mean = np.where(seen, _mean(design, weights[products] @ matrix.T), 0)
+        residual = np.where(seen, relative[products] - mean, 0)
+        return mean, residual, np.maximum((residual**2).sum(axis=1) / seen.sum(axis=1), LEAST_NOISE)[:, None]
+
+    weights, moving = np.zeros(precision.shape), np.arange(len(relative))
+    for _ in range(MAX_NEWTON_STEPS):
+        mean, residual, noise = misfit(moving)
+        shrinkage = noise * precision[moving]
+        curvature = ((mean if design.multiplicative else observed[moving]) @ pairs).take(pair_column, axis=1)
+        curvature[:, diagonal, diagonal] += shrinkage
+        step = np.linalg.solve(curvature, (residual @ matrix - shrinkage * weights[moving])[:, :, None])[:, :, 0]
+        reach = np.abs(observed[moving] * (step @ matrix.T)).max(axis=1)
+        weights[moving] += step / np.maximum(reach / LONGEST_STEP, 1)[:, None]
+        moving = moving[reach > SETTLED_STEP]
+        if not moving.size:
+            break
+    return np.where(too_early, 0, weights), misfit(slice(None))[2]
 
 
 def _mean(design: Design, linear: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import margin_pct, percentage, rounded_ratio
@@ -13,7 +13,7 @@ BUSINESS, CONSUMER = "B2B", "B2C"
 
 HABITS = {"favorite_product": "product_code", "primary_order_type": "order_type", "primary_payment": "payment_method"}
 
-ACTIVITY_COLUMNS = (
+METRIC_COLUMNS = (
     "customer_id",
     "recency_days",
     "order_count",
@@ -29,56 +29,73 @@ ACTIVITY_COLUMNS = (
     "avg_days_between_orders",
     "stddev_days_between_orders",
     "gross_margin_pct",
+    "prev_order_count",
+    "prev_total_revenue",
+    "revenue_yoy_pct",
+    *HABITS,
+    "customer_segment_b2b_b2c",
 )
 
 
 def customer_metrics(lines: DataFrame, as_of: date) -> DataFrame:
-    """The customer base table: activity, the change on the year before, and habits.
+    """The customer base table: totals, buying rhythm and habits.
 
-    All three parts end up partitioned by customer, so joining them shuffles nothing more.
+    All three parts end up partitioned by customer, so joining them shuffles nothing more, and a
+    part whose columns a reader doesn't select is never computed.
     """
-    change = percentage("total_revenue - prev_total_revenue", "prev_total_revenue")
     return (
-        customer_activity(lines, as_of)
-        .join(_year_before(lines, as_of), "customer_id", "left")
-        .fillna(0, ["prev_order_count", "prev_total_revenue"])
-        .withColumn("revenue_yoy_pct", F.when(F.expr("prev_total_revenue > 0"), change))
+        customer_totals(lines, as_of)
+        .join(purchase_intervals(lines, as_of), "customer_id", "left")
         .join(customer_preferences(lines, as_of), "customer_id", "left")
+        .select(*METRIC_COLUMNS)
     )
 
 
-def customer_activity(lines: DataFrame, as_of: date) -> DataFrame:
-    """Each customer's totals, dates, and the mean and spread of the days between their purchases."""
-    totals = _last_year(lines, as_of).groupBy("customer_id").agg(
-        F.expr("count(*) AS order_count"),
-        F.expr("CAST(sum(qty_sold) AS decimal(38,2)) AS total_qty"),
-        F.expr("sum(revenue) AS total_revenue"),
-        F.expr("sum(gross_profit) AS total_gross_profit"),
-        F.expr("CAST(max(revenue) AS decimal(38,0)) AS max_order_value"),
-        F.expr("min(order_date_day) AS first_order_date"),
+def customer_totals(lines: DataFrame, as_of: date) -> DataFrame:
+    """Volume, money and dates of each customer who bought in the last year, against the year before."""
+    two_years = _known_buyers(lines, as_of, 2 * PERIOD_DAYS).withColumn("age", F.datediff(F.lit(as_of), "order_date_day"))
+    now, before = f"FILTER (WHERE age <= {PERIOD_DAYS})", f"FILTER (WHERE age > {PERIOD_DAYS})"
+    totals = two_years.groupBy("customer_id").agg(
+        F.expr("min(age) AS recency_days"),
+        F.expr(f"count(*) {now} AS order_count"),
+        F.expr(f"CAST(sum(qty_sold) {now} AS decimal(38,2)) AS total_qty"),
+        F.expr(f"sum(revenue) {now} AS total_revenue"),
+        F.expr(f"sum(gross_profit) {now} AS total_gross_profit"),
+        F.expr(f"CAST(max(revenue) {now} AS decimal(38,0)) AS max_order_value"),
+        F.expr(f"min(order_date_day) {now} AS first_order_date"),
         F.expr("max(order_date_day) AS last_order_date"),
-        # One element per calendar day, however many lines the customer has.
-        F.expr("sort_array(collect_set(unix_date(order_date_day))) AS days"),
-    )
-    gaps = totals.selectExpr(
-        "*",
-        "bigint(size(days)) - 1 AS gap_count",
-        "datediff(last_order_date, first_order_date) AS gap_sum",
-        """aggregate(transform(days, (day, i) -> pow(day - days[greatest(i - 1, 0)], 2)),
-                     0D, (total, square) -> total + square) AS gap_squares""",
+        F.expr(f"count(*) {before} AS prev_order_count"),
+        F.expr(f"coalesce(sum(revenue) {before}, 0) AS prev_total_revenue"),
     )
-    variance = "try_divide(gap_count * gap_squares - pow(gap_sum, 2), gap_count * (gap_count - 1))"
-    return gaps.withColumns(
+    change = percentage("total_revenue - prev_total_revenue", "prev_total_revenue")
+    return totals.where("order_count > 0").withColumns(
         {
-            "recency_days": F.expr(f"datediff(DATE '{as_of}', last_order_date)"),
-            "active_days": F.expr("gap_count + 1"),
             "avg_order_value": rounded_ratio("total_revenue", "order_count", places=0),
-            "customer_lifetime_days": F.expr("gap_sum + 1"),
-            "avg_days_between_orders": rounded_ratio("gap_sum", "gap_count"),
-            "stddev_days_between_orders": F.expr(f"CAST(sqrt({variance}) AS decimal(38,2))"),
+            "customer_lifetime_days": F.expr("datediff(last_order_date, first_order_date) + 1"),
             "gross_margin_pct": margin_pct("total_gross_profit", "total_revenue"),
+            "revenue_yoy_pct": F.when(F.expr("prev_total_revenue > 0"), change),
         }
-    ).select(*ACTIVITY_COLUMNS)
+    )
+
+
+def purchase_intervals(lines: DataFrame, as_of: date) -> DataFrame:
+    """The mean and spread of the days between each customer's purchases in the last year.
+
+    Lines are reduced to days first, so even the largest customer's window is no longer than the calendar.
+    """
+    days = _known_buyers(lines, as_of, PERIOD_DAYS).select("customer_id", "order_date_day").distinct()
+    day_before = F.lag("order_date_day").over(Window.partitionBy("customer_id").orderBy("order_date_day"))
+    # From whole numbers, so that a deviation that is exactly on a half doesn't come out just below it.
+    variance = "try_divide(count(gap) * sum(gap * gap) - sum(gap) * sum(gap), count(gap) * (count(gap) - 1))"
+    return (
+        days.withColumn("gap", F.datediff("order_date_day", day_before).cast("bigint"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count(*) AS active_days"),
+            rounded_ratio("sum(gap)", "count(gap)").alias("avg_days_between_orders"),
+            F.expr(f"CAST(sqrt({variance}) AS decimal(38,2)) AS stddev_days_between_orders"),
+        )
+    )
 
 
 def customer_preferences(lines: DataFrame, as_of: date) -> DataFrame:
@@ -87,7 +104,7 @@ def customer_preferences(lines: DataFrame, as_of: date) -> DataFrame:
     Choices are counted as rows first. The built-in ``mode`` would hold all of a customer's in memory.
     """
     choices = (
-        _last_year(lines, as_of)
+        _known_buyers(lines, as_of, PERIOD_DAYS)
         .selectExpr("customer_id", f"posexplode(array({', '.join(HABITS.values())})) AS (habit, choice)")
         .where("choice IS NOT NULL")
         .groupBy("customer_id", "habit", "choice")
@@ -101,14 +118,5 @@ def customer_preferences(lines: DataFrame, as_of: date) -> DataFrame:
     return choices.groupBy("customer_id").agg(*favourites).withColumn("customer_segment_b2b_b2c", buyer_kind)
 
 
-def _last_year(lines: DataFrame, as_of: date) -> DataFrame:
-    return recent(lines, as_of, PERIOD_DAYS).where(f"customer_id != '{WALK_IN}'")
-
-
-def _year_before(lines: DataFrame, as_of: date) -> DataFrame:
-    earlier = recent(lines, as_of, 2 * PERIOD_DAYS).where(
-        f"order_date_day < date_sub(DATE '{as_of}', {PERIOD_DAYS})"
-    )
-    return earlier.groupBy("customer_id").agg(
-        F.expr("count(*) AS prev_order_count"), F.expr("sum(revenue) AS prev_total_revenue")
-    )
+def _known_buyers(lines: DataFrame, as_of: date, days: int) -> DataFrame:
+    return recent(lines, as_of, days).where(f"customer_id != '{WALK_IN}'")

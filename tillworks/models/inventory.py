@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.literals import first_match
 from tillworks.functions.numbers import rounded_ratio
+from tillworks.models.demand import product_days
 from tillworks.models.products import sales_velocity
 from tillworks.operators.versions import last_per_key
 
@@ -75,6 +76,35 @@ def stock_cover(inventory: DataFrame, lines: DataFrame, as_of: date) -> DataFram
     )
 
 
+def stockout_losses(inventory: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each product that was out of stock on some snapshot day, the sales that this is likely to have cost.
+
+    The estimate is what those days would have sold at the rate of the product's days in stock, less
+    what they sold anyway. It is null for a product that never was in stock.
+    """
+    days = inventory.where("qty_on_hand IS NOT NULL").selectExpr(
+        "product_code", "snapshot_date AS ds", "qty_on_hand > 0 AS stocked"
+    )
+    sales = product_days(lines.where(F.col("order_date_day") >= inventory.agg(F.min("snapshot_date")).scalar()))
+
+    def lost(measure: str, places: int) -> Column:
+        usual, anyway = (f"coalesce(sum({measure}) FILTER (WHERE {it}), 0)" for it in ("stocked", "NOT stocked"))
+        shortfall = f"greatest({usual} * count_if(NOT stocked) - {anyway} * count_if(stocked), 0)"
+        return rounded_ratio(shortfall, "count_if(stocked)", places)
+
+    return (
+        days.join(sales, ["product_code", "ds"], "left")
+        .groupBy("product_code")
+        .agg(
+            F.expr("count_if(stocked) AS days_in_stock"),
+            F.expr("count_if(NOT stocked) AS days_out_of_stock"),
+            lost("qty_sold", places=2).alias("lost_qty"),
+            lost("revenue", places=0).alias("lost_revenue"),
+        )
+        .where("days_out_of_stock > 0")
+    )
+
+
 def stock_across_branches(stock_rows: DataFrame) -> DataFrame:
     """Each product's stock per day, added up over the branches of that day's last delivery."""
     key, order = ["snapshot_date", "product_code"], ["fetched_at", "page_id", "record_no"]

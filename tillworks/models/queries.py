@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.defaults import AS_OF
 from tillworks.models import customers, demand, inventory, products, replenishment, retention, sales, segments, staging
 from tillworks.models.registry import Models
-from tillworks.schemas import FEED_PAGES, RAW_FORECAST_RESULTS, RAW_FORECAST_RUNS, RAW_ORDERS, RAW_PRODUCTS
+from tillworks.schemas import (
+    FEED_PAGES,
+    RAW_CUSTOMERS,
+    RAW_FORECAST_RESULTS,
+    RAW_FORECAST_RUNS,
+    RAW_INVENTORY,
+    RAW_ORDERS,
+    RAW_PRODUCTS,
+)
 from tillworks.session import materialize
 from tillworks.sources.feeds import STOCK
 from tillworks.sources.tables import read_table
@@ -28,6 +36,11 @@ def sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_daily(stg_orders(spark, source_dir))
 
 
+def basket_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per day and source in whole invoices, slips and workbook orders instead of lines."""
+    return sales.basket_sales(stg_orders(spark, source_dir))
+
+
 def season_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales labelled with the retail season."""
     return sales.season_sales(stg_orders(spark, source_dir))
@@ -58,6 +71,11 @@ def inventory_health(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
     return Models.over(spark, source_dir, as_of)("inventory_health")
 
 
+def stockout_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days on which each product was out of stock, and the sales that they are likely to have cost."""
+    return inventory.stockout_losses(read_table(spark, source_dir, RAW_INVENTORY), stg_orders(spark, source_dir))
+
+
 def stock_across_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily stock added up over branches, which the stored snapshot with one row per product loses."""
     return inventory.stock_across_branches(STOCK.rows(read_table(spark, source_dir, FEED_PAGES)))
@@ -70,9 +88,7 @@ def customer_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 
 def purchase_intervals(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How regularly each customer buys."""
-    return _activity(spark, source_dir, as_of).select(
-        "customer_id", "active_days", "avg_days_between_orders", "stddev_days_between_orders"
-    )
+    return customers.purchase_intervals(stg_orders(spark, source_dir), as_of)
 
 
 def customer_preferences(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -93,7 +109,7 @@ def rfm_scores_approx(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's predicted value over two years."""
     columns = ("customer_id", "order_count", "avg_order_value", "avg_days_between_orders")
-    return segments.with_lifetime_value(_activity(spark, source_dir, as_of).select(*columns))
+    return segments.with_lifetime_value(_with_rhythm(spark, source_dir, as_of).select(*columns))
 
 
 def rfm(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -104,7 +120,7 @@ def rfm(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
 def customer_churn(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's churn probability, health and expected next order."""
     inputs = ("avg_days_between_orders", "last_order_date")
-    activity = _activity(spark, source_dir, as_of).select("customer_id", "order_count", "recency_days", *inputs)
+    activity = _with_rhythm(spark, source_dir, as_of).select("customer_id", "order_count", "recency_days", *inputs)
     return retention.with_churn(activity).drop(*inputs)
 
 
@@ -115,11 +131,9 @@ def customer_360(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> D
 
 def winback_call_list(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The customers who are slipping away, in the order to call them."""
-    read = Models.over(spark, source_dir, as_of)
-    activity = customers.customer_activity(read("stg_orders"), as_of)
     columns = ("customer_id", *segments.MEASURES.values(), "avg_days_between_orders", "last_order_date")
-    segmented = segments.with_segments(segments.with_scores(materialize(activity.select(*columns))))
-    return retention.winback_call_list(segmented, read("raw_customers"))
+    scored = segments.with_scores(materialize(_with_rhythm(spark, source_dir, as_of).select(*columns)))
+    return retention.winback_call_list(segments.with_segments(scored), read_table(spark, source_dir, RAW_CUSTOMERS))
 
 
 def demand_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -140,7 +154,7 @@ def holiday_demand_lift(spark: SparkSession, source_dir: str, as_of: date = AS_O
 def forecast_daily(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The latest successful forecast day by day, with its error and each product's season and stock."""
     inputs = ("raw_forecast_runs", "raw_forecast_results", "stg_products", "product_seasonality", "raw_inventory")
-    return replenishment.forecast_daily(*map(Models.over(spark, source_dir, as_of), inputs))
+    return Models.over(spark, source_dir, as_of).apply(replenishment.forecast_daily, inputs)
 
 
 def forecast_trust(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,9 +168,11 @@ def demand_forecast(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
     return Models.over(spark, source_dir, as_of)("demand_forecast")
 
 
-def _activity(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    return customers.customer_activity(stg_orders(spark, source_dir), as_of)
+def _with_rhythm(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
+    lines = stg_orders(spark, source_dir)
+    return customers.customer_totals(lines, as_of).join(customers.purchase_intervals(lines, as_of), "customer_id")
 
 
 def _measures(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    return materialize(_activity(spark, source_dir, as_of).select("customer_id", *segments.MEASURES.values()))
+    totals = customers.customer_totals(stg_orders(spark, source_dir), as_of)
+    return materialize(totals.select("customer_id", *segments.MEASURES.values()))

@@ -3,6 +3,9 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from inspect import signature
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,25 +19,17 @@ STAGING, INTERMEDIATE, MARTS = LAYERS = ("staging", "intermediate", "marts")
 
 @dataclass(frozen=True)
 class Model:
-    """A model is named after its function, which takes its inputs and then ``as_of`` if it is ``dated``.
-
-    The sum of its ``control_column`` lets one build be reconciled with another.
-    """
+    """A model is named after its function. The sum of its ``control_column`` reconciles one build with another."""
 
     function: Callable[..., DataFrame]
     layer: str
     inputs: tuple[str, ...]
     control_column: str
-    dated: bool = False
 
     @property
     def name(self) -> str:
         return self.function.__name__
 
-    def compute(self, read: Callable[[str], DataFrame], as_of: date) -> DataFrame:
-        inputs = [read(name) for name in self.inputs]
-        return self.function(*inputs, as_of) if self.dated else self.function(*inputs)
-
 
 # Every model comes after those that it reads.
 MODELS = {
@@ -42,26 +37,19 @@ MODELS = {
     for model in (
         Model(staging.stg_orders, STAGING, ("raw_orders",), "revenue"),
         Model(staging.stg_products, STAGING, ("raw_products",), "list_price"),
-        Model(customers.customer_metrics, INTERMEDIATE, ("stg_orders",), "total_revenue", dated=True),
-        Model(demand.demand_history, INTERMEDIATE, ("stg_orders",), "qty_sold", dated=True),
-        Model(demand.product_seasonality, INTERMEDIATE, ("demand_history",), "seasonal_index", dated=True),
+        Model(customers.customer_metrics, INTERMEDIATE, ("stg_orders",), "total_revenue"),
+        Model(demand.demand_history, INTERMEDIATE, ("stg_orders",), "qty_sold"),
+        Model(demand.product_seasonality, INTERMEDIATE, ("demand_history",), "seasonal_index"),
         Model(sales.sales_daily, MARTS, ("stg_orders",), "total_revenue"),
         Model(segments.rfm, MARTS, ("customer_metrics",), "rfm_total"),
         Model(retention.customer_360, MARTS, ("rfm", "customer_metrics"), "crm_priority_score"),
-        Model(products.product_performance, MARTS, ("stg_orders", "stg_products"), "total_revenue", dated=True),
-        Model(
-            inventory.inventory_health,
-            MARTS,
-            ("raw_inventory", "stg_orders", "stg_products"),
-            "qty_available",
-            dated=True,
-        ),
+        Model(products.product_performance, MARTS, ("stg_orders", "stg_products"), "total_revenue"),
+        Model(inventory.inventory_health, MARTS, ("raw_inventory", "stg_orders", "stg_products"), "qty_available"),
         Model(
             replenishment.demand_forecast,
             MARTS,
             ("raw_forecast_runs", "raw_forecast_results", "stg_products", "raw_inventory"),
             "suggested_reorder_qty",
-            dated=True,
         ),
     )
 }
@@ -80,14 +68,18 @@ def choose_models(select: Iterable[str] = (), exclude: Iterable[str] = ()) -> li
 
 
 class Models:
-    """Tables and models by name: as ``stored`` gives them, or computed from their inputs where it gives None."""
+    """Tables and models by name: as ``stored`` gives them, or computed from their inputs where it gives None.
+
+    ``as_of`` and the other options, such as ``min_sales_days``, go to every function that takes them.
+    """
 
     # Scoring passes over this model several times.
     MATERIALIZED = ("customer_metrics",)
 
-    def __init__(self, stored: Callable[[str], DataFrame | None], as_of: date):
-        self._stored, self._as_of = stored, as_of
+    def __init__(self, stored: Callable[[str], DataFrame | None], as_of: date, **options: Any):
+        self._stored, self._options = stored, {"as_of": as_of, **options}
         self._frames: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in (*INPUT_TABLES, *MODELS)}
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, as_of: date) -> "Models":
@@ -95,11 +87,17 @@ class Models:
         return cls(lambda name: None if name in MODELS else read_table(spark, source_dir, INPUT_TABLES[name]), as_of)
 
     def __call__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            stored = self._stored(name)
-            self._frames[name] = self._compute(name) if stored is None else stored
+        with self._locks[name]:
+            if name not in self._frames:
+                stored = self._stored(name)
+                self._frames[name] = self._compute(MODELS[name]) if stored is None else stored
         return self._frames[name]
 
-    def _compute(self, name: str) -> DataFrame:
-        rows = MODELS[name].compute(self, self._as_of)
-        return materialize(rows) if name in self.MATERIALIZED else rows
+    def apply(self, function: Callable[..., DataFrame], inputs: Iterable[str]) -> DataFrame:
+        """Call a function with the named tables and models, and with the options that it takes."""
+        taken = {name: value for name, value in self._options.items() if name in signature(function).parameters}
+        return function(*map(self, inputs), **taken)
+
+    def _compute(self, model: Model) -> DataFrame:
+        rows = self.apply(model.function, model.inputs)
+        return materialize(rows) if model.name in self.MATERIALIZED else rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.literals import first_match
+from tillworks.operators.filters import where_computed
 from tillworks.operators.ranking import with_ranks
 from tillworks.session import materialize
 
@@ -116,7 +117,7 @@ def customer_360(
 def winback_call_list(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     """Everyone who is slipping away, numbered in the order to call them, with their contact details."""
     details = ("segment", "health_status", "crm_priority_score", "total_revenue", "days_overdue")
-    slipping = _with_priority(rfm).where("needs_winback OR churn_probability >= 0.50")
+    slipping = where_computed(_with_priority(rfm), F.expr("needs_winback OR churn_probability >= 0.50"))
     urgency = F.expr("struct(-crm_priority_score, -total_revenue, customer_id)")
     calls = with_ranks(materialize(slipping.select("customer_id", *details)), {"call_order": urgency}, "customer_id")
     return calls.join(customers, "customer_id", "left").select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import calendar
 from tillworks.functions.numbers import percentage, rounded_ratio
+from tillworks.models.staging import DOCUMENT_CODE
 
 # 2^14 registers give a standard error below 1%, in at most 16 KB per day and channel.
 SKETCH_PRECISION = 14
@@ -45,6 +46,24 @@ def with_growth(days: DataFrame) -> DataFrame:
     return days.withColumn("prev_day_revenue", previous).withColumn("revenue_growth_pct", growth)
 
 
+def basket_sales(lines: DataFrame) -> DataFrame:
+    """Sales per day and source, counted in whole documents. A line without a document is a basket of its own.
+
+    The daily mart calls every line an order and adds unpaid slips to invoices; this keeps them apart.
+    """
+    days = lines.groupBy(F.col("order_date_day").alias("date"), "source_system").agg(
+        F.expr(f"count(DISTINCT coalesce({DOCUMENT_CODE}, order_id)) AS baskets"),
+        F.expr("count(*) AS lines"),
+        F.expr("sum(revenue) AS total_revenue"),
+    )
+    return days.withColumns(
+        {
+            "avg_basket_lines": rounded_ratio("lines", "baskets"),
+            "avg_basket_value": rounded_ratio("total_revenue", "baskets", places=0),
+        }
+    )
+
+
 def season_sales(lines: DataFrame) -> DataFrame:
     """Daily sales over all channels, labelled by the retail calendar."""
     return _day_totals(lines).select(

@@ -18,6 +18,8 @@ BUSINESS_CHANNELS = ("wholesale", "contractor")
 
 VALID_LINE = "order_date IS NOT NULL AND qty_sold > 0 AND selling_price > 0"
 LINE_REVENUE = "qty_sold * selling_price - coalesce(discount_amount, 0.0)"
+# What a line's id has before its last underscore; null if there is nothing.
+DOCUMENT_CODE = "nullif(left(order_id, length(order_id) - length(substring_index(order_id, '_', -1)) - 1), '')"
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:

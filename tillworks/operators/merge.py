@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillworks.operators.filters import narrow_to_keys
 from tillworks.operators.versions import with_previous
 from tillworks.schemas import LOAD_COLUMNS, TableSpec
 from tillworks.warehouse import KeyedTable
@@ -33,6 +35,7 @@ class Merged:
     outcome: DataFrame
     counts: Mapping[str, int]
     base_revision: int
+    most_per_key: int
 
     def table_with_actions(self, *extra: str) -> DataFrame:
         """The whole merged table, with what the merge did to each row."""
@@ -56,7 +59,7 @@ class Merged:
             .selectExpr("IF(delivery < previous_delivery, previous, own) AS content", "delivery", *keep)
             .select("content.*", "delivery", *keep)
         )
-        return row_actions(stored.select("previous.*"), effective, spec, *keep)
+        return row_actions(stored.select("previous.*"), effective, spec, self.most_per_key, *keep)
 
 
 def merge(
@@ -75,33 +78,21 @@ def merge(
     notes = table.version.notes
     if label is None or notes.get("label") != label:
         table.compact_if_due()
-        totals = Observation()
-        outcome = _classify(table.read(), deliveries, table.spec, keep_stored or {}).observe(
-            totals,
-            F.expr("count_if(NOT delivery <=> previous_delivery) AS newer"),
-            *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS),
-        )
-        folder = table.stage(outcome)
-        counts = {action: totals.get[action] for action in ACTIONS}
-        notes = {"label": label, "folder": folder, "counts": counts, "base_revision": table.version.revision}
-        changed = counts["inserted"] + counts["updated"] > 0
-        if changed or totals.get["newer"]:
-            table.publish_changes(folder, notes, changed)
+        notes = _publish(table, _classify(table.read(), deliveries, table.spec, keep_stored or {}), label)
     outcome = table.read_staged(notes["folder"], _outcome_ddl(table.spec))
-    return Merged(table, outcome, notes["counts"], notes["base_revision"])
+    return Merged(table, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
 
 
-def row_actions(stored: DataFrame, deliveries: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+def row_actions(stored: DataFrame, deliveries: DataFrame, spec: TableSpec, most_per_key: int, *keep: str) -> DataFrame:
     """The ``action`` of every stamped row if they were applied one by one, with the ``keep`` columns.
 
-    So a new line that is corrected counts as an insert and an update. ``stored`` should hold only the
-    delivered keys, and no delivery may be repeated.
+    So a new line that is corrected counts as an insert and an update. No delivery may be repeated.
     """
     content = F.struct(*spec.content).alias("content")
     timeline = deliveries.select(*spec.key, content, "delivery", *keep).unionByName(
         stored.select(*spec.key, content), allowMissingColumns=True
     )
-    compared = with_previous(timeline, spec.key, "delivery", "content").where("delivery IS NOT NULL")
+    compared = with_previous(timeline, spec.key, "delivery", "content", most_per_key).where("delivery IS NOT NULL")
     return compared.selectExpr(*keep, f"{ACTION} AS action")
 
 
@@ -121,11 +112,6 @@ def net_actions(merges: Sequence[Merged]) -> DataFrame:
     )
 
 
-def rows_with_keys(stored: DataFrame, deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key was delivered. Few keys are broadcast, which spares the table a shuffle."""
-    return stored.join(deliveries.select(*key).distinct(), list(key), "left_semi")
-
-
 def _classify(
     stored: DataFrame, deliveries: DataFrame, spec: TableSpec, keep_stored: Mapping[str, Column]
 ) -> DataFrame:
@@ -133,8 +119,9 @@ def _classify(
     latest = deliveries.groupBy(*spec.key).agg(
         F.max_by(F.struct(*spec.content, "delivery", *kept), "delivery").alias("last"),
         F.min("delivery.at").alias("first_seen"),
+        F.count("*").alias("deliveries"),
     )
-    known = rows_with_keys(stored, deliveries, spec.key).selectExpr(
+    known = narrow_to_keys(stored, deliveries, spec.key).selectExpr(
         *spec.key, f"struct({', '.join(spec.content)}) AS previous", "delivery AS previous_delivery", "ingested_at"
     )
     delivered = ", ".join(
@@ -142,6 +129,7 @@ def _classify(
         for name in spec.content
     )
     outdated = "previous_delivery.feed = last.delivery.feed AND previous_delivery > last.delivery"
+    trail = ("previous", "previous_delivery", "deliveries")
     return (
         latest.join(known, list(spec.key), "left")
         .selectExpr(
@@ -149,10 +137,35 @@ def _classify(
             f"IF({outdated}, previous_delivery, last.delivery) AS delivery",
             "IF(previous IS NULL, first_seen, ingested_at) AS ingested_at",
             "previous",
-            "previous_delivery",
+            *trail,
+        )
+        .selectExpr("content.*", *LOAD_COLUMNS, f"{ACTION} AS action", *trail)
+    )
+
+
+def _publish(table: KeyedTable, outcome: DataFrame, label: str | None) -> dict[str, Any]:
+    """Write a merge's outcome and return notes on it. It becomes a change set unless it holds no news."""
+    observation = Observation()
+    folder = table.stage(
+        outcome.observe(
+            observation,
+            F.expr("count_if(NOT delivery <=> previous_delivery) AS newer"),
+            F.expr("coalesce(max(deliveries), 0) AS most_per_key"),
+            *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS),
         )
-        .selectExpr("content.*", *LOAD_COLUMNS, f"{ACTION} AS action", "previous", "previous_delivery")
     )
+    totals = observation.get
+    notes = {
+        "label": label,
+        "folder": folder,
+        "counts": {action: totals[action] for action in ACTIONS},
+        "base_revision": table.version.revision,
+        "most_per_key": totals["most_per_key"],
+    }
+    changed = totals["inserted"] + totals["updated"] > 0
+    if changed or totals["newer"]:
+        table.publish_changes(folder, notes, changed)
+    return notes
 
 
 def _outcome_ddl(spec: TableSpec) -> str:

@@ -6,16 +6,14 @@ operators read their input several times, so give them a stored or materialized
 """
 
 from bisect import bisect_left
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.literals import constant
-from tillworks.operators.slices import slice_numbers
+from tillworks.operators.slices import with_slices
 
 
 def with_ranks(rows: DataFrame, orders: Mapping[str, Column], key: str) -> DataFrame:
@@ -24,9 +22,13 @@ def with_ranks(rows: DataFrame, orders: Mapping[str, Column], key: str) -> DataF
     Order by a struct to break ties, and negate a number to rank it descending. ``key`` tells rows
     apart; it spreads those that share a frequent value over the cluster.
     """
-    ranked = rows.withColumns(dict(orders))
-    for order in _slice_orders(ranked, list(orders)):
-        ranked = order.ranked(ranked, key).withColumn(order.name, F.col("_rank")).drop("_rank")
+    ranked = with_slices(rows.withColumns(dict(orders)), list(orders))
+    for name, rows_before in _rows_before_slices(ranked, list(orders)).items():
+        # An odd slice holds one value, whose rows all rank first in it however they are split up.
+        salt = F.expr(f"IF({name}_slice % 2 = 1, hash({key}), 0)")
+        within = F.rank().over(Window.partitionBy(f"{name}_slice", salt).orderBy(name))
+        before = F.get(constant(rows_before, "array<bigint>"), f"{name}_slice")
+        ranked = ranked.withColumn(name, before + within).drop(f"{name}_slice")
     return ranked
 
 
@@ -37,14 +39,29 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], key: str, tiles: in
     the tiles, so the table itself is never shuffled.
     """
     placed = rows.withColumns({name: F.struct(measure, key) for name, measure in measures.items()})
-    orders = _slice_orders(placed, list(measures))
-    size, longer = divmod(orders[0].row_count, tiles)
-    ends = [tile * size + min(tile, longer) for tile in range(1, tiles)]
-    last_rows = reduce(DataFrame.union, (order.values_at(placed, ends, key) for order in orders)).collect()
-
-    tile = {name: F.lit(1) for name in measures}
-    for name, last in last_rows:
-        tile[name] += (F.col(name) > F.from_json(F.lit(last), placed.schema[name].dataType)).cast("int")
+    names = list(measures)
+    sliced = with_slices(placed.select(*names), names)
+
+    # Where each tile ends: the measure's number, the slice, and the place within that slice.
+    ends = set()
+    for number, rows_before in enumerate(_rows_before_slices(sliced, names).values()):
+        size, longer = divmod(rows_before[-1], tiles)
+        for rank in (tile * size + min(tile, longer) for tile in range(1, tiles)):
+            in_slice = bisect_left(rows_before, rank) - 1
+            ends.add((number, in_slice, rank - rows_before[in_slice]))
+
+    candidates = _by_order(sliced, names).where(f"(pos, col) IN ({_listed(it[:2] for it in ends)})")
+    own = (f"IF(pos = {number}, {name}, NULL) AS {name}" for number, name in enumerate(names))
+    last_rows = (
+        candidates.selectExpr("pos", "col", *own)
+        .withColumn("place", F.row_number().over(Window.partitionBy("pos", "col").orderBy(*names)))
+        .where(f"(pos, col, place) IN ({_listed(ends)})")
+        .select("pos", F.coalesce(*map(F.to_json, names)))
+    )
+    tile, types = {name: F.lit(1) for name in names}, dict(placed.dtypes)
+    for number, last in last_rows.collect():
+        name = names[number]
+        tile[name] += (F.expr(name) > F.from_json(F.lit(last), types[name])).cast("int")
     return placed.withColumns(tile)
 
 
@@ -54,39 +71,20 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-@dataclass(frozen=True)
-class _SlicedOrder:
-    """The order of column ``name``: a row's slice, and the number of rows before each slice."""
-
-    name: str
-    slice_number: Column
-    rows_before: list[int]
-
-    @property
-    def row_count(self) -> int:
-        return self.rows_before[-1]
-
-    def ranked(self, rows: DataFrame, key: str) -> DataFrame:
-        # An odd slice holds one value, whose rows all rank first in it however they are split up.
-        salt = F.expr(f"IF(_slice % 2 = 1, hash({key}), 0)")
-        within = F.rank().over(Window.partitionBy("_slice", salt).orderBy(self.name))
-        before = F.get(constant(self.rows_before, "array<bigint>"), "_slice")
-        return rows.withColumn("_slice", self.slice_number).withColumn("_rank", before + within).drop("_slice")
-
-    def values_at(self, rows: DataFrame, ranks: list[int], key: str) -> DataFrame:
-        slices = [bisect_left(self.rows_before, rank) - 1 for rank in ranks]
-        found = self.ranked(rows.where(self.slice_number.isin(slices)), key).where(F.col("_rank").isin(ranks))
-        return found.select(F.lit(self.name), F.to_json(self.name))
+def _rows_before_slices(sliced: DataFrame, names: list[str]) -> dict[str, list[int]]:
+    """Per order, the number of rows before each slice, followed by the number of all rows."""
+    sizes = {(number, part): size for number, part, size in _by_order(sliced, names).groupBy("pos", "col").count().collect()}
+    parts = range(max((part for _, part in sizes), default=0) + 1)
+    return {
+        name: list(accumulate((sizes.get((number, part), 0) for part in parts), initial=0))
+        for number, name in enumerate(names)
+    }
 
 
-def _slice_orders(rows: DataFrame, names: list[str]) -> list[_SlicedOrder]:
-    slices = slice_numbers(rows, names)
-    sizes: list[dict[int, int]] = [{} for _ in names]
-    counted = rows.select(F.posexplode(F.array(*slices.values()))).groupBy("pos", "col").count()
-    for order, number, size in counted.collect():
-        sizes[order][number] = size
-    return [_SlicedOrder(name, slices[name], _running_totals(size)) for name, size in zip(names, sizes)]
+def _by_order(sliced: DataFrame, names: list[str]) -> DataFrame:
+    """Each row once per order: ``pos`` numbers the order, and ``col`` is the row's slice of it."""
+    return sliced.selectExpr(*names, f"posexplode(array({_listed(f'{name}_slice' for name in names)}))")
 
 
-def _running_totals(sizes: Mapping[int, int]) -> list[int]:
-    return list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+def _listed(items: Iterable[object]) -> str:
+    return ", ".join(map(str, items))

@@ -3,45 +3,38 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillworks.session import shuffle_partitions
 
-ROWS_PER_SLICE = 250_000
-MAX_SLICES = 16_000
+ROWS_PER_SLICE = 100_000
+MIN_SLICES, MAX_SLICES = 24, 6_000
 PROBES_PER_SLICE = 16
 
 
-def slice_numbers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """For each column, an expression that numbers the slices of its ascending order.
+def with_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_slice`` for each column: the number of the row's slice of that ascending order.
 
     A greater value never lies in a lower slice, equal values share a slice, and nulls lie in slice 0.
     Each boundary value has an odd-numbered slice to itself; a frequent value is all but certain to be
     one. The boundaries come from a bounded random probe and affect only the balance, never a result.
     """
     row_count = rows.count()
-    slices = min(max(shuffle_partitions(rows.sparkSession), math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
-    probe = rows.sample(min(1.0, slices * PROBES_PER_SLICE / max(row_count, 1)), seed=0)
-    boundaries = probe.agg(*(_boundaries_as_json(column) for column in columns)).first()
-    return {
-        column: _search(F.from_json(F.lit(found), ArrayType(rows.schema[column].dataType)), column, slices)
-        for column, found in zip(columns, boundaries)
-    }
-
-
-def _boundaries_as_json(column: str) -> Column:
-    return F.expr(f"to_json(filter(sort_array(collect_list({column})), (_, i) -> i % {PROBES_PER_SLICE} = 0))")
-
-
-def _search(boundaries: Column, column: str, slices: int) -> Column:
-    """Binary search for the number of boundaries up to the value, turned into its slice number."""
-    value = F.col(column)
-    steps = F.lit([1 << power for power in range(slices.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda seen, step: F.when(F.get(boundaries, seen + step - 1) <= value, seen + step).otherwise(seen),
-        lambda seen: F.when(F.get(boundaries, seen - 1) == value, 2 * seen - 1).otherwise(2 * seen),
-    )
+    wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(row_count / ROWS_PER_SLICE))
+    probes = PROBES_PER_SLICE * min(max(wanted, MIN_SLICES), MAX_SLICES)
+    spaced = (f"filter(sort_array(collect_list({it})), (_, i) -> i % {PROBES_PER_SLICE} = 0)" for it in columns)
+    probe = rows.sample(min(1.0, probes / max(row_count, 1)), seed=0)
+    probed, *boundaries = probe.selectExpr("count(*)", *(f"to_json({it})" for it in spaced)).first()
+
+    def assign(frame: DataFrame, template: str) -> DataFrame:
+        return frame.withColumns({f"{it}_slice": F.expr(template.format(it)) for it in columns})
+
+    types = dict(rows.dtypes)
+    limits = {f"{it}_limits": F.from_json(F.lit(text), f"array<{types[it]}>") for it, text in zip(columns, boundaries)}
+    # A binary search for the number of boundaries up to the value, unrolled so that it is compiled.
+    sliced = assign(rows.withColumns(limits), "0")
+    for power in reversed(range(math.ceil(probed / PROBES_PER_SLICE).bit_length())):
+        step = 1 << power
+        sliced = assign(sliced, f"{{0}}_slice + IF(get({{0}}_limits, {{0}}_slice + {step - 1}) <= {{0}}, {step}, 0)")
+    return assign(sliced, "2 * {0}_slice - IF(get({0}_limits, {0}_slice - 1) = {0}, 1, 0)").drop(*limits)

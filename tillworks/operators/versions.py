@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tillworks.operators.slices import slice_numbers
+from tillworks.operators.slices import ROWS_PER_SLICE, with_slices
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,24 +39,29 @@ def latest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     )
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add ``previous``: the non-null ``value`` of the key's preceding row, as ``lag`` would give it.
+def most_rows_per_key(rows: DataFrame, key: Sequence[str]) -> int:
+    """The number of rows of the busiest key."""
+    return rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
 
-    A window by key alone would put all rows of a hot key in one task. So rows first look back within
-    their slice of the order, and only the two ends of each slice then meet under their key.
+
+def with_previous(rows: DataFrame, key: Sequence[str], order: str, value: str, most_per_key: int) -> DataFrame:
+    """Add ``previous``: the non-null ``value`` of the key's preceding row.
+
+    This is a plain ``lag`` while the busiest key, with about ``most_per_key`` rows, fits a task. Beyond
+    that, rows look back within their slice of the order, and only the ends of slices meet under a key.
     """
-    within = Window.partitionBy(*key, "_slice").orderBy(order)
-    across = Window.partitionBy(*key, F.expr("IF(_is_end, NULL, _slice)")).orderBy(order)
+    if most_per_key <= ROWS_PER_SLICE:
+        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*key).orderBy(order)))
+    part = f"{order}_slice"
+    within = Window.partitionBy(*key, part).orderBy(order)
+    across = Window.partitionBy(*key, F.expr(f"IF(_is_end, NULL, {part})")).orderBy(order)
+    is_end = F.lag(part).over(within).isNull() | F.lead(part).over(within).isNull()
     return (
-        rows.withColumn("_slice", slice_numbers(rows, [order])[order])
-        .withColumns(
-            {
-                "previous": F.lag(value).over(within),
-                "_is_end": F.lag("_slice").over(within).isNull() | F.lead("_slice").over(within).isNull(),
-            }
-        )
+        with_slices(rows, [order])
+        .repartition(*key, part)
+        .withColumns({"previous": F.lag(value).over(within), "_is_end": is_end})
         .withColumn("previous", F.coalesce("previous", F.lag(value).over(across)))
-        .drop("_slice", "_is_end")
+        .drop(part, "_is_end")
     )
 
 

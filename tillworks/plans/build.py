@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillworks.models.registry import MODELS, STAGING, Model, Models, choose_models
 from tillworks.quality.checks import run_checks
 from tillworks.quality.suite import SUITE, checks_on
+from tillworks.reports.dashboards import REPORTS, report
 from tillworks.schemas import TableSpec
 from tillworks.session import concurrently
 from tillworks.warehouse import Table, Warehouse
@@ -64,7 +65,7 @@ def published_models(warehouse: Warehouse, as_of: date, inputs: Mapping[str, Dat
         table = Table(warehouse, TableSpec(name))
         return table.read() if table.is_published else None
 
-    return Models(stored, as_of)
+    return Models(stored, as_of, **warehouse.model_options)
 
 
 def build_models(
@@ -88,20 +89,22 @@ def build_models(
 
     def is_usable(name: str) -> bool:
         checks = checks_on([name]) if stop_at_failed_checks else []
-        return not checks or run_checks(checks, read, as_of).where("NOT passed").isEmpty()
+        return not checks or run_checks(warehouse.spark, checks, read, as_of).where("NOT passed").isEmpty()
 
     def build(model: Model) -> bool:
-        if not all(usable[name].result() for name in model.inputs):
+        if not all(usable[name].result() for name in model.inputs if name in usable):
             return False
         if model.layer != STAGING:
-            Table(warehouse, TableSpec(model.name)).replace(model.compute(read, as_of), as_of=str(as_of))
+            rows = read.apply(model.function, model.inputs)
+            Table(warehouse, TableSpec(model.name)).replace(rows, as_of=str(as_of))
         published[model.name] = read(model.name)
         published[model.name].createOrReplaceTempView(model.name)
         return is_usable(model.name)
 
     with concurrently(warehouse.spark) as start:
+        for table in {name for model in models for name in model.inputs if name not in MODELS}:
+            usable[table] = start(is_usable, table)
         for model in models:
-            usable.update({name: start(is_usable, name) for name in model.inputs if name not in usable})
             usable[model.name] = start(build, model)
 
     skipped = [model.name for model in models if model.name not in published]
@@ -115,7 +118,7 @@ def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = (
     chosen = set(models) or checked
     if unknown := chosen - checked:
         raise ValueError(f"There are no checks on {sorted(unknown)}; choose from {sorted(checked)}.")
-    outcomes = run_checks(checks_on(chosen), published_models(warehouse, as_of), as_of)
+    outcomes = run_checks(warehouse.spark, checks_on(chosen), published_models(warehouse, as_of), as_of)
     results = Table(warehouse, CHECK_RESULTS).replace(outcomes, as_of=str(as_of))
     failed = sorted(
         f"{it.kind} on {it.model}.{it.subject}: {it.failures}" for it in results.where("NOT passed").collect()
@@ -123,3 +126,12 @@ def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = (
     if failed:
         log.warning("%d data checks failed: %s", len(failed), "; ".join(failed))
     return CheckRun(results, failed)
+
+
+def publish_reports(warehouse: Warehouse, as_of: date, names: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """Publish some dashboard reports, or all, as small ``report_<name>`` tables for a chart tool to read."""
+    read = published_models(warehouse, as_of)
+    reports = {name: report(name, read) for name in list(names) or REPORTS}
+    with concurrently(warehouse.spark) as start:
+        tables = {name: start(Table(warehouse, TableSpec(f"report_{name}")).replace, reports[name]) for name in reports}
+    return {name: table.result() for name, table in tables.items()}

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,7 @@ from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import time_literal, utc_now
 from tillworks.models.demand import demand_history
 from tillworks.models.replenishment import reorder_advice
-from tillworks.models.staging import stg_orders
-from tillworks.plans.build import build_models
+from tillworks.plans.build import build_models, published_models
 from tillworks.schemas import RAW_FORECAST_RESULTS, RAW_FORECAST_RUNS, TableSpec
 from tillworks.session import materialize
 from tillworks.warehouse import KeyedTable, RunTable, Table, Warehouse
@@ -89,7 +89,7 @@ def publish_reorder_advice(
     warehouse: Warehouse, as_of: date, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Set a fresh forecast against the latest stock and publish what to buy, without storing a run."""
-    history = demand_history(stg_orders(warehouse.stored("raw_orders")), as_of)
+    history = published_models(warehouse, as_of).apply(demand_history, ["stg_orders"])
     ahead = forecast(training_series(history, as_of, settings), as_of, settings, with_past=False)
     advice = reorder_advice(ahead, warehouse.stored("raw_inventory"), as_of)
     return Table(warehouse, REORDER_ADVICE).replace(advice, as_of=str(as_of))
@@ -99,8 +99,8 @@ def publish_holdout(
     warehouse: Warehouse, as_of: date, settings: ForecastSettings = ForecastSettings()
 ) -> tuple[DataFrame, DataFrame]:
     """Test the model on the last horizon before ``as_of``; publish those days and the pooled accuracy."""
-    lines = stg_orders(warehouse.stored("raw_orders"))
-    days = Table(warehouse, HOLDOUT).replace(evaluation.holdout(lines, as_of, settings), as_of=str(as_of))
+    held_out = published_models(warehouse, as_of).apply(partial(evaluation.holdout, settings=settings), ["stg_orders"])
+    days = Table(warehouse, HOLDOUT).replace(held_out, as_of=str(as_of))
     return days, Table(warehouse, HOLDOUT_ACCURACY).replace(evaluation.pooled_accuracy(days), as_of=str(as_of))
 
 
@@ -111,24 +111,17 @@ def retire_runs(warehouse: Warehouse, started_before: datetime) -> DataFrame:
     Returns, per run id, whether it was kept, expired or an orphan, and its rows before and after.
     """
     runs, results = KeyedTable(warehouse, RAW_FORECAST_RUNS), RunTable(warehouse, RAW_FORECAST_RESULTS)
-    old_runs, old_results = runs.read(), results.read()
     is_kept = F.col("run_started_at") >= time_literal(started_before)
-    kept_runs = runs.replace(old_runs.where(is_kept))
-    kept_results = results.replace(old_results.join(kept_runs, "run_id", "left_semi"))
+    listed = runs.read().select("run_id", F.when(is_kept, "kept").otherwise("expired").alias("action"))
+    fates = materialize(listed.join(_rows_per_run(results, "rows_before"), "run_id", "full").fillna("orphan"))
+    if not fates.where("action != 'kept'").isEmpty():
+        kept_runs = runs.replace(runs.read().where(is_kept))
+        results.replace(results.read().join(kept_runs, "run_id", "left_semi"))
+    return fates.join(_rows_per_run(results, "rows_after"), "run_id", "left").fillna(0)
 
-    listed = old_runs.select("run_id", is_kept, F.lit(0), F.lit(0))
-    tallies = listed.union(old_results.selectExpr("run_id", "NULL", "1", "0")).union(
-        kept_results.selectExpr("run_id", "NULL", "0", "1")
-    )
-    return (
-        tallies.toDF("run_id", "kept", "rows_before", "rows_after")
-        .groupBy("run_id")
-        .agg(
-            F.expr("CASE max(kept) WHEN true THEN 'kept' WHEN false THEN 'expired' ELSE 'orphan' END AS action"),
-            F.expr("sum(rows_before) AS rows_before"),
-            F.expr("sum(rows_after) AS rows_after"),
-        )
-    )
+
+def _rows_per_run(results: Table, name: str) -> DataFrame:
+    return results.read().groupBy("run_id").agg(F.count("*").alias(name))
 
 
 def _training_data(warehouse: Warehouse, as_of: date, settings: ForecastSettings) -> tuple[DataFrame, int, int]:

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import utc_now
 from tillworks.plans.build import Build, CheckRun, build_models, check_warehouse
@@ -40,7 +42,9 @@ class NightlyRun:
     checks: CheckRun
 
 
-def run_nightly(warehouse: Warehouse, as_of: date, stop_at_failed_checks: bool = False) -> NightlyRun:
+def run_nightly(
+    warehouse: Warehouse, as_of: date, files: DataFrame | None = None, stop_at_failed_checks: bool = False
+) -> NightlyRun:
     """Run the three steps and publish a summary, also of a run that fails.
 
     Failed checks are reported, and hold back the models behind them only if asked to. Every step can
@@ -48,7 +52,7 @@ def run_nightly(warehouse: Warehouse, as_of: date, stop_at_failed_checks: bool =
     """
     summary = {"started_at": utc_now(), "as_of": as_of, "outcome": "FAILED"}
     try:
-        load = load_order_files(warehouse)
+        load = load_order_files(warehouse, files)
         summary |= load.counts
         build = build_models(warehouse, as_of, stop_at_failed_checks=stop_at_failed_checks)
         checks = check_warehouse(warehouse, as_of)

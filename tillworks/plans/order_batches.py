@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.merge import ACTIONS, Merged, merge, row_actions, rows_with_keys, stamped
+from tillworks.operators.filters import narrow_to_keys
+from tillworks.operators.merge import ACTIONS, Merged, merge, row_actions, stamped
+from tillworks.operators.versions import most_rows_per_key
 from tillworks.schemas import BATCH_ARRIVAL, ORDER_BATCHES, RAW_ORDERS
 from tillworks.warehouse import KeyedTable, Warehouse
 
@@ -27,8 +29,9 @@ def load_order_batches(warehouse: Warehouse, batches: DataFrame | None = None) -
 
 def batch_counts(orders: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, the rows that would be inserted, updated and skipped if all were loaded one by one."""
-    stored = rows_with_keys(orders, batches, RAW_ORDERS.key)
-    actions = row_actions(stored, batch_deliveries(batches.distinct()), RAW_ORDERS, "batch_id")
+    stored = narrow_to_keys(orders, batches, RAW_ORDERS.key)
+    busiest = most_rows_per_key(batches, RAW_ORDERS.key)
+    actions = row_actions(stored, batch_deliveries(batches.distinct()), RAW_ORDERS, busiest, "batch_id")
     return actions.groupBy("batch_id").agg(
         F.expr("count(*) AS batch_rows"), *(F.expr(f"count_if(action = '{it}') AS {it}") for it in ACTIONS)
     )

@@ -27,6 +27,13 @@ def order_file_lines(spark: SparkSession, source_dir: str, output_dir: str | Non
     return workbooks.valid_lines(rows).drop("reason")
 
 
+def order_file_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish and return, per workbook, the required columns that it lacks and its rejected rows."""
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    sheets = workbooks.order_sheets(warehouse.landed(ORDER_FILES))
+    return order_files.report_files(warehouse, sheets, workbooks.sheet_rows(sheets))
+
+
 def order_file_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the workbook rows that can't be loaded; return each with its reason."""
     warehouse = Warehouse(spark, source_dir, output_dir)

@@ -86,21 +86,22 @@ def sync_entities(
     feeds, clock = choose_feeds(entities), time.monotonic()
     pages = warehouse.landed(FEED_PAGES)
     state, history = Table(warehouse, sync_log.SYNC_STATE), KeyedTable(warehouse, SYNC_HISTORY)
-    if not state.is_published:
-        state.replace(sync_log.state_from_history(history.read()))
-    if full_refresh:
-        state.replace(sync_log.rewind_marks(state.read(), [feed.entity for feed in feeds], started_at))
-    attempts = history.upsert(_running_attempts(state.read(), pages, feeds, started_at))
-
     merges, errors, unreadable = {}, {}, []
     counts = [constant_rows(warehouse.spark, [], COUNTS_DDL)]
 
+    def open_attempts() -> DataFrame:
+        if not state.is_published:
+            state.replace(sync_log.state_from_history(history.read()))
+        if full_refresh:
+            state.replace(sync_log.rewind_marks(state.read(), [feed.entity for feed in feeds], started_at))
+        return history.upsert(_running_attempts(state.read(), pages, feeds, started_at))
+
     def sync_in_turn(sharing_a_table: list[Feed]) -> None:
         for feed in sharing_a_table:
             try:
                 parsed = materialize(feed.parse(pages))
                 unreadable.append(unreadable_pages(parsed))
-                due = _due(feed, feed.records(parsed, branches), attempts)
+                due = _due(feed, feed.records(parsed, branches), attempts.result())
                 merges[feed.entity], its_counts = _merge_records(warehouse, feed, due)
                 counts.append(its_counts)
             except Exception as error:
@@ -108,13 +109,14 @@ def sync_entities(
                 errors[feed.entity] = f"{type(error).__name__}: {error}"
 
     with concurrently(warehouse.spark) as start:
+        attempts = start(open_attempts)
         for _, sharing_a_table in groupby(feeds, lambda feed: feed.target.name):
             start(sync_in_turn, list(sharing_a_table))
 
     run = SyncRun(merges, errors, reduce(DataFrame.unionByName, counts))
     with concurrently(warehouse.spark) as start:
         start(quarantine_pages, warehouse, unreadable)
-        finished = history.upsert(_finished_attempts(attempts, run, started_at, time.monotonic() - clock))
+        finished = history.upsert(_finished_attempts(attempts.result(), run, started_at, time.monotonic() - clock))
     state.replace(sync_log.advance_state(state.read(), finished))
     return run
 
@@ -125,11 +127,17 @@ def rebuild_state(warehouse: Warehouse) -> DataFrame:
 
 
 def load_all_documents(warehouse: Warehouse) -> DataFrame:
-    """A first load: publish the lines of every landed invoice and slip as the whole order table."""
-    pages = warehouse.landed(FEED_PAGES)
-    lines = combine_documents(INVOICES.rows(pages), SLIPS.rows(pages)).withColumn("ingested_at", F.col("fetched_at"))
-    table = stamped(lines, "first_load", "fetched_at", *INVOICES.position).select(*RAW_ORDERS.columns)
-    return KeyedTable(warehouse, RAW_ORDERS).replace(table)
+    """A first load: publish the lines of every landed invoice and slip as the whole order table.
+
+    It can be repeated, but it refuses to replace an order table that other jobs have written.
+    """
+    orders, pages = KeyedTable(warehouse, RAW_ORDERS), warehouse.landed(FEED_PAGES)
+    if orders.is_published and not orders.version.notes.get("first_load"):
+        raise FileExistsError(f"The warehouse {warehouse.root} already has an order table.")
+    lines = combine_documents(INVOICES.rows(pages), SLIPS.rows(pages)).selectExpr(
+        *RAW_ORDERS.content, "fetched_at AS ingested_at", f"CAST(NULL AS {RAW_ORDERS.columns['delivery']}) AS delivery"
+    )
+    return orders.replace(lines, first_load=True)
 
 
 def quarantine_pages(warehouse: Warehouse, unreadable: Sequence[DataFrame]) -> None:

@@ -1,7 +1,7 @@
 """Kinds of data checks, and running any number of them with one pass over each table.
 
-Most checks map a row to a finding or to nothing. The findings of all checks are counted together by
-value, so a value that fails on a third of the rows still crosses the shuffle as one row per task.
+A row gives a finding for each check that it concerns. Findings are counted by check and value, so a
+value that fails on a third of the rows still crosses the shuffle as one row per task.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,14 +10,16 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.literals import constant_rows
+from tillworks.functions.literals import constant
+from tillworks.session import concurrently, materialize
 
 NOT_NULL, RANGE, ACCEPTED_VALUES, UNIQUE = "not_null", "range", "accepted_values", "unique"
 RELATIONSHIPS, FRESHNESS = "relationships", "freshness"
 MAX_FORECAST_AGE_DAYS = 14
+LABELS = ("kind", "model", "subject", "parent")
 
 Reader = Callable[[str], DataFrame]
 
@@ -74,55 +76,67 @@ def freshness(runs: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def run_checks(checks: Sequence[Check], read: Reader, as_of: date) -> DataFrame:
+def run_checks(spark: SparkSession, checks: Sequence[Check], read: Reader, as_of: date) -> DataFrame:
     """One row per check, also where its table is empty. ``read`` gives a table or model by name.
 
     ``bad_rows`` are the rows that break the rule; of a repeated key, those beyond the first.
     ``bad_values`` counts their different values. ``failures`` is the latter for ``unique`` and
     ``accepted_values`` checks and the former for the others.
     """
+    by_model: dict[str, list[Check]] = {}
+    for check in checks:
+        by_model.setdefault(check.model, []).append(check)
+    with concurrently(spark) as start:
+        parts = [start(lambda its: materialize(_check_model(its, read, as_of)), its) for its in by_model.values()]
+    failures = f"IF(kind IN ('{UNIQUE}', '{ACCEPTED_VALUES}'), bad_values, bad_rows)"
+    results = reduce(DataFrame.unionByName, (part.result() for part in parts)).coalesce(1)
+    return results.selectExpr("*", f"{failures} AS failures", f"{failures} = 0 AS passed")
+
+
+def _check_model(checks: Sequence[Check], read: Reader, as_of: date) -> DataFrame:
     parts = [_missing_parents(check, read) for check in checks if check.kind == RELATIONSHIPS]
     parts += [_staleness(check, read, as_of) for check in checks if check.kind == FRESHNESS]
     if row_checks := [check for check in checks if check.kind not in (RELATIONSHIPS, FRESHNESS)]:
-        parts.append(_count_findings(row_checks, read))
-    failures = f"IF(kind IN ('{UNIQUE}', '{ACCEPTED_VALUES}'), bad_values, bad_rows)"
-    return reduce(DataFrame.unionByName, parts).selectExpr("*", f"{failures} AS failures", f"{failures} = 0 AS passed")
-
-
-def _count_findings(checks: Sequence[Check], read: Reader) -> DataFrame:
-    # A table's findings are numbered on from one that every row has, which gives its row count.
-    listed, findings = [], []
-    for model in dict.fromkeys(check.model for check in checks):
-        own, first = [check for check in checks if check.model == model], len(listed) + len(findings)
-        listed += [{**vars(check), "numbers": [first, first + place]} for place, check in enumerate(own, 1)]
-        found = read(model).select(F.posexplode(F.array(F.lit(""), *map(_finding, own))))
-        findings.append(found.where("col IS NOT NULL").selectExpr(f"pos + {first} AS number", "col AS value"))
-    values = reduce(DataFrame.union, findings).groupBy("number", "value").agg(F.expr("count(*) AS rows"))
-    totals = values.groupBy("number").agg(
-        F.expr("sum(rows) AS rows"), F.expr("count(*) AS values"), F.expr("count_if(rows > 1) AS repeated")
+        parts.append(_count_findings(read(checks[0].model), row_checks))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _count_findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    # Checks are numbered from 1. Every row has finding 0, which counts the rows.
+    numbers = F.array(F.lit(0), *(F.when(_concerns(check), n) for n, check in enumerate(checks, 1)))
+    found = rows.withColumn("_check", F.explode(numbers)).where("_check IS NOT NULL")
+    values = [
+        F.expr(f"IF(_check = {number}, {column}, NULL)")
+        for number, check in enumerate(checks, 1)
+        if check.kind in (UNIQUE, ACCEPTED_VALUES)
+        for column in check.subject.split(",")
+    ]
+    totals = (
+        found.groupBy("_check", *values)
+        .count()
+        .groupBy("_check")
+        .agg(F.expr("struct(sum(count) AS rows, count(*) AS values, count_if(count > 1) AS repeated) AS totals"))
+        .selectExpr("map_from_entries(collect_list(struct(_check, totals))) AS totals")
     )
-    ddl = "kind string, model string, subject string, parent string, numbers array<int>"
-    wanted = constant_rows(totals.sparkSession, listed, ddl).selectExpr("*", "posexplode(numbers) AS (own, number)")
+    listed = constant([vars(check) for check in checks], f"array<struct<{', '.join(f'{it} string' for it in LABELS)}>>")
     return (
-        wanted.join(totals, "number", "left")
-        .fillna(0)
-        .groupBy("kind", "model", "subject", "parent")
-        .agg(
-            F.expr("sum((1 - own) * rows) AS checked_rows"),
-            F.expr(f"sum(own * IF(kind = '{UNIQUE}', rows - values, rows)) AS bad_rows"),
-            F.expr(f"sum(own * IF(kind = '{UNIQUE}', repeated, values)) AS bad_values"),
+        totals.select("totals", F.posexplode(listed))
+        .selectExpr("col.*", "totals[0] AS whole", "totals[pos + 1] AS own")
+        .selectExpr(
+            *LABELS,
+            "coalesce(whole.rows, 0) AS checked_rows",
+            f"coalesce(IF(kind = '{UNIQUE}', own.rows - own.values, own.rows), 0) AS bad_rows",
+            f"coalesce(IF(kind = '{UNIQUE}', own.repeated, own.values), 0) AS bad_values",
         )
     )
 
 
-def _finding(check: Check) -> Column:
+def _concerns(check: Check) -> Column:
     if check.kind == UNIQUE:
-        *leading, last = (f"string({column})" for column in check.subject.split(","))
-        # Lengths keep the parts of a key apart whatever text they hold.
-        return F.concat(*(F.expr(f"concat(length({part}), ':', {part})") for part in leading), F.expr(last))
+        return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in check.subject.split(",")))
     if check.kind == ACCEPTED_VALUES:
-        return F.when(~F.col(check.subject).isin(*check.allowed), F.col(check.subject).cast("string"))
-    return F.expr(f"IF(NOT ({check.rule}), '', NULL)")
+        return ~F.col(check.subject).isin(*check.allowed)
+    return F.expr(f"NOT ({check.rule})")
 
 
 def _missing_parents(check: Check, read: Reader) -> DataFrame:
@@ -145,5 +159,5 @@ def _staleness(check: Check, read: Reader, as_of: date) -> DataFrame:
 
 
 def _labelled(totals: DataFrame, check: Check) -> DataFrame:
-    labels = (F.lit(getattr(check, name)).cast("string").alias(name) for name in ("kind", "model", "subject", "parent"))
+    labels = (F.lit(getattr(check, name)).cast("string").alias(name) for name in LABELS)
     return totals.select(*labels, "*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.literals import first_match
 from tillworks.models import customers, demand, inventory, products, replenishment, retention, segments, staging
+from tillworks.operators.filters import where_computed
 from tillworks.quality.checks import (
     Check,
     accepted_values,
@@ -106,6 +107,5 @@ def checks_on(models: Iterable[str]) -> list[Check]:
 
 def suspect_lines(lines: DataFrame) -> DataFrame:
     """The staged lines behind failed revenue and margin checks, usually a mistyped cost or discount."""
-    # A generator keeps the filter from being pushed below the margin, which it would compute again.
-    reason = F.explode(F.array(first_match(SUSPECT_RULES))).alias("reason")
-    return lines.select("order_id", "product_code", "revenue", "gross_margin_pct", reason).where("reason IS NOT NULL")
+    judged = lines.select("order_id", "product_code", "revenue", "gross_margin_pct", first_match(SUSPECT_RULES).alias("reason"))
+    return where_computed(judged, F.col("reason").isNotNull())

@@ -34,6 +34,19 @@ def upserted_last_hour(history: DataFrame, now: datetime) -> DataFrame:
     return successes.groupBy("entity_name").agg(F.sum("rows_upserted").alias("upserted_last_hour"))
 
 
+def lagging_feeds(state: DataFrame, now: datetime, tolerance: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The accounts and entities of the sync state whose mark is missing or too far behind, with the last error."""
+    behind = state.where(F.col("last_synced_at").isNull() | (F.col("last_synced_at") < time_literal(now - tolerance)))
+    return behind.select(
+        "source_system",
+        "entity_name",
+        "last_synced_at",
+        F.expr(f"(TIMESTAMP_NTZ '{now}' - last_synced_at) DIV INTERVAL 1 MINUTE AS minutes_behind"),
+        "last_run_status",
+        "error_message",
+    )
+
+
 def poll_summaries(history: DataFrame) -> DataFrame:
     """Each account's polls with their totals, their failure gate and whether they called for a rebuild."""
     polls = history.groupBy("source_system", F.window("started_at", POLL_INTERVAL).start.alias("poll_start")).agg(

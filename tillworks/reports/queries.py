@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.defaults import AS_OF, MONITOR_TIME
-from tillworks.models.customers import customer_activity
+from tillworks.models.customers import customer_totals
 from tillworks.models.inventory import stock_cover
 from tillworks.models.products import product_sales
 from tillworks.models.queries import inventory_health, stg_orders, stg_products
@@ -14,6 +14,7 @@ from tillworks.models.segments import MEASURES, with_scores, with_segments
 from tillworks.reports import customers, monitoring, products, sales, stock
 from tillworks.schemas import RAW_INVENTORY, SYNC_HISTORY
 from tillworks.session import materialize
+from tillworks.sources.sync_log import state_from_history
 from tillworks.sources.tables import read_table
 
 
@@ -117,6 +118,11 @@ def mon_upserted_last_hour(spark: SparkSession, source_dir: str, now: datetime =
     return monitoring.upserted_last_hour(read_table(spark, source_dir, SYNC_HISTORY), now)
 
 
+def mon_lagging_feeds(spark: SparkSession, source_dir: str, now: datetime = MONITOR_TIME) -> DataFrame:
+    """The shop accounts and entities whose changes are missing from the warehouse for over half an hour."""
+    return monitoring.lagging_feeds(state_from_history(read_table(spark, source_dir, SYNC_HISTORY)), now)
+
+
 def sync_batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The totals of each past poll, with its failure gate and its decision to rebuild the marts."""
     return monitoring.poll_summaries(read_table(spark, source_dir, SYNC_HISTORY))
@@ -131,8 +137,8 @@ def _product_sales(spark: SparkSession, source_dir: str, as_of: date) -> DataFra
 
 
 def _segmented(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    activity = customer_activity(stg_orders(spark, source_dir), as_of)
-    measures = activity.select("customer_id", *MEASURES.values(), "last_order_date")
+    totals = customer_totals(stg_orders(spark, source_dir), as_of)
+    measures = totals.select("customer_id", *MEASURES.values(), "last_order_date")
     return with_segments(with_scores(materialize(measures)))
 
 

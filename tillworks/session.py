@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build plans a few hundred small stages; these two make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,13 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``. Only a local session may do without the setting.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if configured is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillworks-"))
+    return configured or context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

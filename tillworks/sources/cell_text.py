@@ -1,0 +1,79 @@
+"""The text of the cells in one ``.xlsx`` or ``.csv`` file. All interpretation is left to Spark.
+
+This module travels to the executors with the job and must import nothing from the package.
+"""
+
+import csv
+import io
+import re
+import zlib
+from datetime import datetime, timedelta
+from xml.etree import ElementTree
+from zipfile import BadZipFile, ZipFile
+
+Sheet = tuple[str, list[str | None], list[list[str | None]]]
+
+# Ids of the built-in number formats that show a date.
+DATE_FORMATS = {"14", "15", "16", "17", "22"}
+RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, csv.Error, LookupError, ValueError, OverflowError)
+
+
+def read_sheets(file_name: str, content: bytes) -> list[Sheet] | None:
+    """Each sheet's name, first row and further rows; None if the file is damaged."""
+    try:
+        if file_name.lower().endswith(".csv"):
+            tables = {"": list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))}
+        else:
+            tables = _workbook_tables(ZipFile(io.BytesIO(content)))
+    except DAMAGE:
+        return None
+    return [(name, rows[0] if rows else [], rows[1:]) for name, rows in tables.items()]
+
+
+def _workbook_tables(archive: ZipFile) -> dict[str, list[list[str | None]]]:
+    def elements(part: str, path: str) -> list[ElementTree.Element]:
+        name = part[1:] if part.startswith("/") else f"xl/{part}"
+        return ElementTree.fromstring(archive.read(name)).findall(path) if name in archive.namelist() else []
+
+    shared = [_text(it) for it in elements("sharedStrings.xml", "{*}si")]
+    custom = {it.get("numFmtId"): it.get("formatCode", "") for it in elements("styles.xml", "{*}numFmts/*")}
+    dated = DATE_FORMATS | {it for it, code in custom.items() if re.search("[dyDY]", _without_literals(code))}
+    date_styles = {str(n) for n, it in enumerate(elements("styles.xml", "{*}cellXfs/*")) if it.get("numFmtId") in dated}
+    from_1904 = any(it.get("date1904") in ("1", "true") for it in elements("workbook.xml", "{*}workbookPr"))
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+
+    def cell_text(cell: ElementTree.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        if not value:
+            return "".join(map(_text, cell.findall("{*}is"))) or None
+        if kind != "n":
+            return shared[int(value)] if kind == "s" else value
+        if cell.get("s") in date_styles:
+            return str(day_zero + timedelta(seconds=round(float(value) * 86_400)))
+        return f"{float(value):.15g}"
+
+    def row_texts(row: ElementTree.Element) -> list[str | None]:
+        texts: list[str | None] = []
+        for cell in row.findall("{*}c"):
+            texts += [None] * (_column_number(cell.get("r", "")) - 1 - len(texts)) + [cell_text(cell)]
+        return texts
+
+    parts = {it.get("Id"): it.get("Target") for it in elements("_rels/workbook.xml.rels", "*")}
+    return {
+        sheet.get("name"): list(filter(any, map(row_texts, elements(parts[sheet.get(RELATION_ID)], "{*}sheetData/*"))))
+        for sheet in elements("workbook.xml", "{*}sheets/*")
+    }
+
+
+def _text(string: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in (*string.findall("{*}t"), *string.findall("{*}r/{*}t")))
+
+
+def _without_literals(number_format: str) -> str:
+    return re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", number_format)
+
+
+def _column_number(address: str) -> int:
+    letters = address.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))

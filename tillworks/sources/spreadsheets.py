@@ -1,0 +1,25 @@
+"""Read a folder of spreadsheet files as order workbooks, with the files spread over the cluster."""
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.schemas import ORDER_FILES
+from tillworks.sources import cell_text
+
+# Sent along with each job, so that the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(cell_text)
+
+
+def read_spreadsheets(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``order_files`` row per ``.xlsx`` and ``.csv`` file below a folder, received when it was last changed.
+
+    A damaged file has no sheets, so the load refuses it and goes on.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{xlsx,XLSX,csv,CSV}")
+    sheets = F.udf(cell_text.read_sheets, ORDER_FILES.columns["sheets"], useArrow=True)
+    return reader.load(folder).select(
+        F.col("path").alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
+        sheets("path", "content").alias("sheets"),
+    )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.models.staging import LINE_REVENUE, VALID_LINE
+from tillworks.models.staging import DOCUMENT_CODE, LINE_REVENUE, VALID_LINE
+from tillworks.operators.filters import narrow_to_keys
 from tillworks.operators.versions import last_per_key
+from tillworks.session import materialize
 from tillworks.sources import feeds
 
 DOCUMENT = ["source_system", "document_code"]
@@ -14,17 +16,14 @@ def stale_lines(orders: DataFrame, pages: DataFrame) -> DataFrame:
     """The stored lines whose document, as last delivered, is cancelled or no longer sells them."""
     invoices = _last_documents(pages, feeds.INVOICES, "invoiceDetails", feeds.INVOICE_SOURCE)
     slips = _last_documents(pages, feeds.SLIPS, "orderDetails", feeds.SLIP_SOURCE)
-    stored = (
-        orders.where(F.col("source_system").isin(feeds.INVOICE_SOURCE, feeds.SLIP_SOURCE))
-        .withColumn("suffix", F.substring_index("order_id", "_", -1))
-        .withColumn("document_code", F.expr("left(order_id, length(order_id) - length(suffix) - 1)"))
-        .withColumn("line_no", F.expr("try_cast(suffix AS int)"))
-    )
+    documents = materialize(invoices.union(slips))
+    stored = narrow_to_keys(orders.withColumn("document_code", F.expr(DOCUMENT_CODE)), documents, DOCUMENT)
     still_sold = F.expr("line_no > 0 AND get(sold, line_no - 1)") & (
         F.col("order_id") == feeds.line_id("document_code", "line_no")
     )
     return (
-        stored.join(invoices.union(slips), DOCUMENT)
+        stored.join(documents, DOCUMENT)
+        .withColumn("line_no", F.expr("try_cast(substring_index(order_id, '_', -1) AS int)"))
         .where(F.col("cancelled") | ~still_sold.eqNullSafe(True))
         .selectExpr(
             "order_id",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.models import sales
 from tillworks.models.staging import LINE_REVENUE, RETAIL, VALID_LINE, stg_orders
-from tillworks.operators.merge import Merged, merge, rows_with_keys
+from tillworks.operators.merge import Merged, merge
 from tillworks.plans.order_batches import batch_deliveries
 from tillworks.schemas import LINE_COLUMNS, LOAD_COLUMNS, ORDER_BATCHES, RAW_ORDERS, TableSpec
 from tillworks.streaming.runner import Batch, Pace, start_stream
@@ -80,8 +80,8 @@ def start_live_sales(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuer
             return
         if shown == merged.base_revision:
             removed, added = merged.changes()
-            change = _window_parts(added, 1).union(_window_parts(removed, -1))
-            before = rows_with_keys(windows.read(), change, LIVE_SALES.key)
+            change = _window_totals(_window_parts(added, 1).union(_window_parts(removed, -1)))
+            before = windows.read().join(change, list(LIVE_SALES.key), "left_semi")
             windows.upsert(_window_totals(change.unionByName(before)), revision=revision)
         else:
             windows.replace(_window_totals(_window_parts(merged.table.read(), 1)), revision=revision)

@@ -47,12 +47,14 @@ class Warehouse:
 
     The source folder holds the landed input and the stored tables to start from; a stored table that
     it lacks starts empty. Without a ``root`` the warehouse is a new one in the shared working folder.
+    ``model_options``, such as ``min_sales_days``, hold for every model that is built in it.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, **model_options: Any):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+        self.model_options = model_options
         self.files = Files(spark)
         if not self.files.exists(str(source_dir)):
             raise FileNotFoundError(f"The source folder {source_dir} doesn't exist.")
