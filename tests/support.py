@@ -1,9 +1,12 @@
 """Builders of small input tables, and comparisons of results. All names and numbers are made up."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -92,7 +95,9 @@ def land(source_dir, name, rows):
     """Add one more file to a source table."""
     folder = Path(source_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    draft, landed = folder / "_draft", folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(landed)
 
 
 def write_source(source_dir, **tables):
@@ -102,7 +107,8 @@ def write_source(source_dir, **tables):
 
 
 def frame(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, ", ".join(f"{it} {INPUT_TABLES[name].columns[it]}" for it in table.column_names))
 
 
 def values(rows, *columns):
@@ -134,13 +140,18 @@ def assert_same(rows, expected):
     )
 
 
+def plan_of(rows, mode="simple"):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def stop_at(monkeypatch, table_name, after=0, error=Stop):
     """Make a job stop as it is about to publish a table, once ``after`` of its versions have gone through."""
-    from_now_on = iter(range(after + 1))
-    create = Files.create
+    attempts, create = count(), Files.create
 
     def create_or_stop(files, location, text):
-        if f"/{table_name}/versions/" in location and next(from_now_on, None) == after:
+        if f"/{table_name}/versions/" in location and next(attempts) == after:
             raise error(table_name)
         create(files, location, text)
 

@@ -80,6 +80,7 @@ def components(series: DataFrame, as_of: date, settings: ForecastSettings) -> Da
 
     The trend is in units a day. The effects are factors on it, or units added to it in additive mode.
     ``slope_change`` is the change in yearly growth that sets in on that day, if it is a change point.
+    Those lie about two months apart; a sharp bend between two shows a little in the yearly effect too.
     """
     days = _fitted_days(series, as_of, settings, ("yhat", *COMPONENTS, "slope_change"), with_past=True)
     return days.withColumn("is_change_point", F.col("slope_change") != 0)

@@ -78,7 +78,8 @@ def merge(
     notes = table.version.notes
     if label is None or notes.get("label") != label:
         table.compact_if_due()
-        notes = _publish(table, _classify(table.read(), deliveries, table.spec, keep_stored or {}), label)
+        typed = deliveries.selectExpr(*table.spec.typed(deliveries.columns))
+        notes = _publish(table, _classify(table.read(), typed, table.spec, keep_stored or {}), label)
     outcome = table.read_staged(notes["folder"], _outcome_ddl(table.spec))
     return Merged(table, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
 

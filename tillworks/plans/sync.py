@@ -157,8 +157,7 @@ def _running_attempts(state: DataFrame, pages: DataFrame, feeds: list[Feed], sta
         "window_from AS sync_window_from",
         "window_to AS sync_window_to",
     )
-    unknown = {name: F.lit(None).cast(kind) for name, kind in SYNC_HISTORY.columns.items()}
-    return attempts.withColumns({name: null for name, null in unknown.items() if name not in attempts.columns})
+    return attempts.selectExpr("*", *(f"NULL AS {it}" for it in SYNC_HISTORY.columns if it not in attempts.columns))
 
 
 def _finished_attempts(attempts: DataFrame, run: SyncRun, started_at: datetime, seconds: float) -> DataFrame:
@@ -192,11 +191,10 @@ def _merge_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tupl
     log.info("Synced %s into %s: %s", feed.entity, feed.target.name, merged.counts)
 
     if feed.is_snapshot:
-        fetched = "coalesce(array_size(record.inventories), 0)"
         actions = deliveries.selectExpr("account", "'updated' AS action")
     else:
-        fetched, actions = "1", merged.row_actions(deliveries, "account")
-    tallies = records.selectExpr("source_system", fetched, "0", "0").union(
+        actions = merged.row_actions(deliveries, "account")
+    tallies = records.selectExpr("source_system", "1", "0", "0").union(
         actions.selectExpr("account", "0", "int(action != 'skipped')", "int(action = 'skipped')")
     )
     counts = tallies.toDF("source_system", *COUNTS).groupBy("source_system").agg(*(F.sum(it).alias(it) for it in COUNTS))

@@ -1,6 +1,6 @@
 """Declared schemas of the stored tables and of the input that waits to be loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 
@@ -21,6 +21,10 @@ class TableSpec:
         """The columns that come from the source, without the loader's bookkeeping."""
         return [name for name in self.columns if name not in LOAD_COLUMNS]
 
+    def typed(self, names: Iterable[str]) -> list[str]:
+        """Expressions that select the named columns, each in its declared type if it has one."""
+        return [f"CAST({it} AS {self.columns[it]}) AS {it}" if it in self.columns else it for it in names]
+
 
 # Kept by the loader: when a key first arrived, and which delivery its current values came from.
 LOAD_COLUMNS = {

@@ -81,18 +81,17 @@ def customer_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def stock_rows(records: DataFrame) -> DataFrame:
+def stock_rows(entries: DataFrame) -> DataFrame:
     """One row per product and branch entry, as of the day of the poll."""
-    entries = records.where("code IS NOT NULL").selectExpr("*", "posexplode(record.inventories) AS (pos, entry)")
     return _rows(
-        entries,
+        entries.where("code IS NOT NULL"),
         entry_no=F.expr("pos + 1"),
         snapshot_date=F.expr("date(fetched_at)"),
         product_code=F.col("code"),
-        branch_id=F.col("entry.branchId"),
-        qty_on_hand=F.expr("coalesce(entry.onHand, 0.0)"),
-        qty_reserved=F.expr("coalesce(entry.reserved, 0.0)"),
-        warehouse_loc=F.coalesce(clean("entry.branchName"), F.lit(DEFAULT_LOCATION)),
+        branch_id=F.col("record.branchId"),
+        qty_on_hand=F.expr("coalesce(record.onHand, 0.0)"),
+        qty_reserved=F.expr("coalesce(record.reserved, 0.0)"),
+        warehouse_loc=F.coalesce(clean("record.branchName"), F.lit(DEFAULT_LOCATION)),
     )
 
 
@@ -133,13 +132,15 @@ class Feed:
         return parse_pages(pages.where(F.col("entity_name") == self.entity), f"{COMMON_FIELDS}, {self.fields}")
 
     def records(self, parsed: DataFrame, branches: Sequence[int] = ()) -> DataFrame:
-        """The records of parsed pages; documents and stock only of the given branches, if any are given."""
+        """The records of parsed pages, or for stock their branch entries.
+
+        Documents and stock are limited to ``branches`` if any are given.
+        """
         records = page_records(parsed)
-        if branches and self.target is RAW_ORDERS:
-            return records.where(F.col("record.branchId").isin(*branches))
-        if branches and self.is_snapshot:
-            entries = F.filter("record.inventories", lambda entry: entry["branchId"].isin(*branches))
-            return records.withColumn("record", F.col("record").withField("inventories", entries))
+        if self.is_snapshot:
+            records = records.selectExpr("* EXCEPT (record)", "posexplode(record.inventories) AS (pos, record)")
+        if branches and "branchId" in records.schema["record"].dataType.names:
+            records = records.where(F.col("record.branchId").isin(*branches))
         return records
 
     def rows(self, pages: DataFrame, branches: Sequence[int] = ()) -> DataFrame:

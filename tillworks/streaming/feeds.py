@@ -106,5 +106,4 @@ def _merge_pages(warehouse: Warehouse, batch: Batch, feeds: Sequence[Feed], targ
         "count(*) AS pages", "count_if(records IS NULL) AS unreadable_pages", "coalesce(sum(records), 0) AS records"
     )
     known = {"query_id": batch.query_id, "batch_id": batch.batch_id, **merged.counts}
-    constants = {name: F.lit(value).cast(AUDIT_COLUMNS[name]) for name, value in known.items()}
-    KeyedTable(warehouse, audit_of(target)).upsert(audit.withColumns(constants))
+    KeyedTable(warehouse, audit_of(target)).upsert(audit.withColumns({name: F.lit(known[name]) for name in known}))

@@ -148,7 +148,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows, one per key, in place of stored rows with their keys; return them as stored."""
         self.compact_if_due()
-        folder = self.stage(rows.select(*self.spec.columns))
+        folder = self.stage(rows.selectExpr(*self.spec.typed(self.spec.columns)))
         self.publish_changes(folder, notes)
         return self.read_staged(folder)
 
@@ -208,7 +208,7 @@ class RunTable(Table):
 
     def replace_run(self, run_id: str, rows: DataFrame) -> DataFrame:
         """Publish the rows of a run in place of any that it had, and return them as stored."""
-        folder = self.stage(rows.withColumn("run_id", F.lit(run_id)).select(*self.spec.columns))
+        folder = self.stage(rows.withColumn("run_id", F.lit(run_id)).selectExpr(*self.spec.typed(self.spec.columns)))
         self._publish(changes={**self.version.changes, run_id: folder})
         return self.read_staged(folder)
 
