@@ -127,7 +127,8 @@ def _orders(dice):
     ids += ["D1", "", "_001", "D1_", "D1_1", "D1_0001", "D1_000", "D1_-01", "D_1_001", "LONG_1001", "LONG_1002"]
     orders = [_line(dice, order_id) for order_id in ids]
     valid = {"qty_sold": 1, "selling_price": 100}
-    for code, first_age, days in [("GONE", 900, 30), ("YOUNG", 58, 30), ("SIXTY", 59, 30), ("FEW", 99, 29), ("AHEAD", -1, 30)]:
+    on_the_limits = [("GONE", 900, 30), ("YOUNG", 58, 30), ("SIXTY", 59, 30), ("FEW", 99, 29), ("AHEAD", -1, 30)]
+    for code, first_age, days in on_the_limits:
         dated = [{"product_code": code, "order_date": NOON - timedelta(first_age - n)} for n in range(days)]
         orders += [_line(dice, f"{code}_{n:03d}") | valid | sale for n, sale in enumerate(dated)]
     return orders
@@ -248,10 +249,10 @@ def _record(dice, entity):
         codes = ["C1", "C2", " C2", "C4", "C99", None]
         return _draw(dice, code=codes, type=[0, 1, 7, None], createdDate=FEED_TIMES, **texts, **common)
     if entity == "inventory":
-        stock = {"branchId": [1, 2, 3, None], "branchName": FEED_TEXTS, "onHand": FEED_AMOUNTS, "reserved": FEED_AMOUNTS}
+        stock = dict(branchId=[1, 2, 3, None], branchName=FEED_TEXTS, onHand=FEED_AMOUNTS, reserved=FEED_AMOUNTS)
         return _draw(dice, code=PRODUCTS, inventories=[_some(dice, lambda: _draw(dice, **stock))])
     amounts = dict.fromkeys(("price", "discount", "costPrice"), FEED_AMOUNTS)
-    sold = {"productCode": PRODUCTS, "productName": FEED_TEXTS, "note": FEED_TEXTS, "quantity": [1, 1, 2.345, 0, -1, None]}
+    sold = dict(productCode=PRODUCTS, productName=FEED_TEXTS, note=FEED_TEXTS, quantity=[1, 1, 2.345, 0, -1, None])
     methods = ["Cash", "Card", " Debt ", "cash", "Wallet", None, ABSENT]
     return _draw(
         dice,
@@ -301,7 +302,7 @@ def _sheet(dice):
 
 def _files(dice):
     books = [[_sheet(dice) for _ in range(dice.randrange(1, 4))] for _ in range(40)]
-    books += [None, [], [None], [{"sheet_name": "orders", "header": None, "cells": [["a"]]}], [_sheet(dice) | {"cells": None}]]
+    books += [None, [], [None], [_sheet(dice) | {"header": None}], [_sheet(dice) | {"cells": None}]]
     return [
         {"file_name": f"{dice.choice('aBđ')}{n}.xlsx", "received_at": NOON - timedelta(n % 3), "sheets": sheets}
         for n, sheets in enumerate(books)

@@ -107,8 +107,8 @@ def write_source(source_dir, **tables):
 
 
 def frame(spark, name, rows):
-    table = arrow_table(name, rows)
-    return spark.createDataFrame(table, ", ".join(f"{it} {INPUT_TABLES[name].columns[it]}" for it in table.column_names))
+    table, types = arrow_table(name, rows), INPUT_TABLES[name].columns
+    return spark.createDataFrame(table, ", ".join(f"{it} {types[it]}" for it in table.column_names))
 
 
 def values(rows, *columns):
@@ -133,7 +133,7 @@ def stated(source_dir, name):
 def assert_same(rows, expected):
     """A DataFrame has the columns, types and rows of an Arrow table, in any order."""
     actual = rows.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert [(it.name, it.type) for it in actual.schema] == [(it.name, it.type) for it in expected.schema]
     found, wanted = _bag(actual), _bag(expected)
     assert not (found - wanted or wanted - found), (
         f"surplus {sorted(found - wanted, key=str)[:3]}, missing {sorted(wanted - found, key=str)[:3]}"

@@ -63,7 +63,8 @@ def test_each_kind_of_check_counts_its_failures(spark):
         checks.unique("child", "code", "n"),
         checks.refers_to("child", "code", "parent"),
     ]
-    assert values(checks.run_checks(spark, rules, tables.get, AS_OF), "kind", "checked_rows", "bad_rows", "failures") == [
+    results = checks.run_checks(spark, rules, tables.get, AS_OF)
+    assert values(results, "kind", "checked_rows", "bad_rows", "failures") == [
         ("accepted_values", 9, 3, 2),
         ("not_null", 9, 2, 2),
         ("range", 9, 1, 1),
@@ -74,7 +75,8 @@ def test_each_kind_of_check_counts_its_failures(spark):
 
 @pytest.mark.parametrize(("day", "passed"), [(16, True), (15, False)])
 def test_a_forecast_is_fresh_for_fourteen_days(spark, day, passed):
-    runs = [{"status": "SUCCESS", "run_finished_at": NOON.replace(day=day)}, {"status": "FAILED", "run_finished_at": NOON}]
+    finished = {"SUCCESS": NOON.replace(day=day), "FAILED": NOON}
+    runs = [{"status": status, "run_finished_at": moment} for status, moment in finished.items()]
     assert checks.freshness(frame(spark, "raw_forecast_runs", runs), AS_OF).first().passed is passed
 
 

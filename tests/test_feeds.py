@@ -37,7 +37,7 @@ def test_lines_are_numbered_before_any_is_skipped(rows_of):
 
 
 def test_cancelled_empty_and_nameless_documents_give_nothing(rows_of):
-    skipped = [invoice("A", status=2), invoice("B", invoiceDetails=[]), invoice("C", invoiceDetails=None), invoice("\t")]
+    skipped = [invoice("A", status=2), invoice("B", invoiceDetails=[]), invoice("C", invoiceDetails=None), invoice(" ")]
     assert values(rows_of(INVOICES, *skipped, invoice("D", status=None)), "order_id") == ["D_001"]
 
 

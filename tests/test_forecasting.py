@@ -48,14 +48,16 @@ def sales_by_day(source_dir):
 def test_the_weekly_run_covers_and_fits_every_trained_product(spark, request, tmp_path, shop):
     warehouse = Warehouse(spark, request.getfixturevalue(shop), str(tmp_path))
     run = forecast.run_weekly_forecast(warehouse, AS_OF)
-    trained = [it for it in stated(warehouse.source_dir, "forecast_eligibility").to_pylist() if it["outcome"] == "trained"]
+    products = stated(warehouse.source_dir, "forecast_eligibility").to_pylist()
+    trained = [it for it in products if it["outcome"] == "trained"]
     sold = sales_by_day(warehouse.source_dir)
     days = [(it["product_code"], days_ago(age)) for it in trained for age in range(-90, it["training_days"])]
     expected = sorted((*day, sold.get(day, 0) if day[1] <= AS_OF else None) for day in days)
     assert values(run.results, "product_code", "ds", "actual_qty") == expected
     assert breaking(run.results, ORDERED) == 0
 
-    past = run.results.where("is_actual").selectExpr("*", "avg(actual_qty) OVER (PARTITION BY product_code) AS naive_qty")
+    mean = F.expr("avg(actual_qty) OVER (PARTITION BY product_code)")
+    past = run.results.where("is_actual").withColumn("naive_qty", mean)
     fit = evaluation.pooled_accuracy(past).first()
     assert fit.rmse < fit.naive_rmse and fit.forecast_over_actual == pytest.approx(1, abs=0.02)
     assert 0.70 <= fit.interval_coverage <= 0.98
@@ -178,7 +180,8 @@ def test_a_rerun_replaces_its_rows_and_other_settings_make_another_run(warehouse
     runs = values(warehouse.stored("raw_forecast_runs"), *columns)
     assert runs == [("SUCCESS", 1, 0, 0, 77, 0), ("SUCCESS", 2, 1, 0, 310, 0)]
     assert warehouse.stored("raw_forecast_results").count() == 387
-    assert values(Table(warehouse, TableSpec("demand_forecast")).read(), "product_code", "forecast_qty_30d") == [("B", 35)]
+    mart = Table(warehouse, TableSpec("demand_forecast")).read()
+    assert values(mart, "product_code", "forecast_qty_30d") == [("B", 35)]
 
 
 @pytest.mark.parametrize(

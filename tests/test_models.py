@@ -35,7 +35,8 @@ def test_staging_drops_invalid_lines_and_derives_money(staged):
 
 
 def test_growth_compares_with_the_last_day_on_which_the_channel_sold(staged):
-    lines = staged(line("A", 9, qty_sold=3), line("B", 5, order_type="wholesale"), line("C"), line("D", customer_id=None))
+    earlier = [line("A", 9, qty_sold=3), line("B", 5, order_type="wholesale")]
+    lines = staged(*earlier, line("C"), line("D", customer_id=None))
     today = sales.sales_daily(lines).where(f"date = DATE '{AS_OF}'")
     assert values(today, "unique_customers", "prev_day_revenue", "revenue_growth_pct") == [(2, 300, Decimal("-33.33"))]
 
@@ -139,7 +140,8 @@ def test_stock_status_limits(spark, staged, no_products):
 def test_days_out_of_stock_cost_what_days_in_stock_sell(spark, staged):
     levels = [0, 0, 0, 5, 5]
     stock = [{"snapshot_date": days_ago(age), "product_code": "P1", "qty_on_hand": it} for age, it in enumerate(levels)]
-    losses = inventory.stockout_losses(frame(spark, "raw_inventory", stock), staged(line("A", 4, qty_sold=4), line("B")))
+    lines = staged(line("A", 4, qty_sold=4), line("B"))
+    losses = inventory.stockout_losses(frame(spark, "raw_inventory", stock), lines)
     assert values(losses, "days_out_of_stock", "lost_qty", "lost_revenue") == [(3, 5, 500)]
 
 
@@ -159,7 +161,14 @@ def test_growth_in_thirds_that_adds_up_to_a_half_rounds_away_from_zero(staged):
 
 
 def test_stock_alert_limits(spark):
-    alerts = {0: "OUT_OF_STOCK", 2.99: "CRITICAL_LOW", 3: "NEED_REORDER", 10: "ADEQUATE", 30: "ADEQUATE", 30.01: "OVERSTOCK"}
+    alerts = {
+        0: "OUT_OF_STOCK",
+        2.99: "CRITICAL_LOW",
+        3: "NEED_REORDER",
+        10: "ADEQUATE",
+        30: "ADEQUATE",
+        30.01: "OVERSTOCK",
+    }
     days = [
         {"product_code": str(qty), "ds": days_ago(-ahead), "yhat": 10, "yhat_upper": "12.01", "is_actual": False}
         for qty, ahead in product(alerts, [-1, 30, 31, 91])

@@ -15,7 +15,8 @@ from tillworks.operators.versions import last_per_key, most_rows_per_key, with_p
 
 def skewed(spark, count):
     dice = Random(count)
-    rows = [(f"k{n}", dice.choice([7, dice.randrange(20), dice.randrange(10**6)]), dice.randrange(3)) for n in range(count)]
+    numbers = [dice.choice([7, dice.randrange(20), dice.randrange(10**6)]) for _ in range(count)]
+    rows = [(f"k{n}", number, dice.randrange(3)) for n, number in enumerate(numbers)]
     return rows, spark.createDataFrame(rows, "key string, a long, b int")
 
 
@@ -64,7 +65,8 @@ def test_a_hot_key_is_spread_over_tasks_when_looking_back(spark):
 
 
 def test_the_last_row_wins_whole(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, turn int, value string")
+    versions = [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
+    rows = spark.createDataFrame(versions, "key string, turn int, value string")
     assert values(last_per_key(rows, ["key"], ["turn"]), "key", "value") == [(None, "x"), ("a", None)]
 
 

@@ -49,13 +49,14 @@ def test_refused_files_and_rejected_rows_are_reported_and_stop_nothing(warehouse
     mixed = workbook("mixed", HEADER, row("A"), row(""), row("B", day="31/06/2026"), row("C", qty="two"))
     warehouse = warehouse_of(order_files=[mixed, workbook("short", HEADER[:3], row("D"))])
     load = load_order_files(warehouse)
-    assert load.counts == {"files": 2, "refused_files": 1, "rejected_rows": 4, "inserted": 1, "updated": 0, "skipped": 0}
+    assert load.counts == dict(files=2, refused_files=1, rejected_rows=4, inserted=1, updated=0, skipped=0)
     reports = KeyedTable(warehouse, FILE_REPORTS).read()
     assert values(reports, "file_name", "missing_columns", "rejected_rows") == [
         ("mixed", "", 3),
         ("short", "qty_sold,selling_price", 1),
     ]
-    assert ("bad_quantity", row("C", qty="two")) in values(KeyedTable(warehouse, REJECTED_ROWS).read(), "reason", "cells")
+    quarantine = KeyedTable(warehouse, REJECTED_ROWS).read()
+    assert ("bad_quantity", row("C", qty="two")) in values(quarantine, "reason", "cells")
 
 
 def test_a_column_that_a_file_lacks_keeps_its_earlier_value(warehouse_of):

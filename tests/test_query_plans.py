@@ -33,6 +33,6 @@ def test_no_query_pairs_all_rows_or_sorts_a_table_in_one_task(large_cluster, odd
 
 def test_a_report_reads_only_its_columns_and_days(spark, sample_dir):
     plan = plan_of(reports.report_revenue_trend(spark, sample_dir), "formatted")
-    [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", columns) == ["order_date", "qty_sold", "selling_price", "discount_amount", "order_type"]
+    columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
+    assert columns == ["order_date", "qty_sold", "selling_price", "discount_amount", "order_type"]
     assert "GreaterThanOrEqual(order_date,2026-05-31T00:00)" in plan

@@ -15,7 +15,7 @@ from tillworks.forecasting.design import COMPONENTS, ForecastSettings, build_des
 from tillworks.forecasting.solvers import forecast_batches
 from tillworks.models.demand import MIN_SALES_DAYS, product_days
 from tillworks.models.staging import recent
-from tillworks.session import shuffle_partitions
+from tillworks.session import task_count
 
 PREDICTIONS = ("yhat", "yhat_lower", "yhat_upper")
 LARGEST_PREDICTION = 9_999_999_999.99
@@ -92,7 +92,7 @@ def _fitted_days(
     design = build_design(as_of, settings)
     fit = partial(forecast_batches, design=design, columns=columns, from_day=0 if with_past else design.train_days)
     # The rows are small but costly, so their number of partitions must not follow from their size.
-    spread = series.where("long_enough").repartition(shuffle_partitions(series.sparkSession), "product_code")
+    spread = series.where("long_enough").repartition(task_count(series.sparkSession), "product_code")
     schema = ", ".join(["product_code string", "ds date", *(f"{name} double" for name in columns)])
     return spread.mapInArrow(fit, schema).withColumn("is_actual", F.col("ds") <= F.lit(as_of))
 

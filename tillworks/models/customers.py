@@ -53,7 +53,8 @@ def customer_metrics(lines: DataFrame, as_of: date) -> DataFrame:
 
 def customer_totals(lines: DataFrame, as_of: date) -> DataFrame:
     """Volume, money and dates of each customer who bought in the last year, against the year before."""
-    two_years = _known_buyers(lines, as_of, 2 * PERIOD_DAYS).withColumn("age", F.datediff(F.lit(as_of), "order_date_day"))
+    age = F.datediff(F.lit(as_of), "order_date_day")
+    two_years = _known_buyers(lines, as_of, 2 * PERIOD_DAYS).withColumn("age", age)
     now, before = f"FILTER (WHERE age <= {PERIOD_DAYS})", f"FILTER (WHERE age > {PERIOD_DAYS})"
     totals = two_years.groupBy("customer_id").agg(
         F.expr("min(age) AS recency_days"),

@@ -13,7 +13,7 @@ from tillworks.functions.calendar import holiday_days
 from tillworks.functions.literals import first_match, lookup
 from tillworks.functions.numbers import rounded_ratio
 from tillworks.models.staging import recent
-from tillworks.session import shuffle_partitions
+from tillworks.session import task_count
 
 MIN_SALES_DAYS = 30
 PATTERN_DAYS = 730
@@ -57,7 +57,7 @@ def demand_history(lines: DataFrame, as_of: date, min_sales_days: int = MIN_SALE
         product_days(lines)
         .withColumnRenamed("ds", "sold_on")
         # A fixed number, because partitions sized by these rows would be too few for the days they become.
-        .repartition(shuffle_partitions(lines.sparkSession), "product_code")
+        .repartition(task_count(lines.sparkSession), "product_code")
         .withColumns(
             {
                 "selling_days": F.count("*").over(all_days),

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import margin_pct
 

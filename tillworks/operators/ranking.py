@@ -39,29 +39,11 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], key: str, tiles: in
     the tiles, so the table itself is never shuffled.
     """
     placed = rows.withColumns({name: F.struct(measure, key) for name, measure in measures.items()})
-    names = list(measures)
-    sliced = with_slices(placed.select(*names), names)
-
-    # Where each tile ends: the measure's number, the slice, and the place within that slice.
-    ends = set()
-    for number, rows_before in enumerate(_rows_before_slices(sliced, names).values()):
-        size, longer = divmod(rows_before[-1], tiles)
-        for rank in (tile * size + min(tile, longer) for tile in range(1, tiles)):
-            in_slice = bisect_left(rows_before, rank) - 1
-            ends.add((number, in_slice, rank - rows_before[in_slice]))
-
-    candidates = _by_order(sliced, names).where(f"(pos, col) IN ({_listed(it[:2] for it in ends)})")
-    own = (f"IF(pos = {number}, {name}, NULL) AS {name}" for number, name in enumerate(names))
-    last_rows = (
-        candidates.selectExpr("pos", "col", *own)
-        .withColumn("place", F.row_number().over(Window.partitionBy("pos", "col").orderBy(*names)))
-        .where(f"(pos, col, place) IN ({_listed(ends)})")
-        .select("pos", F.coalesce(*map(F.to_json, names)))
-    )
-    tile, types = {name: F.lit(1) for name in names}, dict(placed.dtypes)
-    for number, last in last_rows.collect():
-        name = names[number]
-        tile[name] += (F.expr(name) > F.from_json(F.lit(last), types[name])).cast("int")
+    names, types = list(measures), dict(placed.dtypes)
+    tile = {name: F.lit(1) for name in names}
+    for order, last_row in _tile_ends(with_slices(placed.select(*names), names), names, tiles).collect():
+        name = names[order]
+        tile[name] += (F.expr(name) > F.from_json(F.lit(last_row), types[name])).cast("int")
     return placed.withColumns(tile)
 
 
@@ -71,19 +53,39 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
+def _tile_ends(sliced: DataFrame, names: list[str], tiles: int) -> DataFrame:
+    """For each order's number, the last value, as JSON, of every tile but the final one."""
+    ends = set()
+    for order, rows_before in enumerate(_rows_before_slices(sliced, names).values()):
+        size, longer = divmod(rows_before[-1], tiles)
+        for rank in (tile * size + min(tile, longer) for tile in range(1, tiles)):
+            part = bisect_left(rows_before, rank) - 1
+            ends.add((order, part, rank - rows_before[part]))
+    return (
+        _once_per_order(sliced, names)
+        .where(f"(_order, _slice) IN ({_listed(end[:2] for end in ends)})")
+        .selectExpr("_order", "_slice", *(f"IF(_order = {n}, {name}, NULL) AS {name}" for n, name in enumerate(names)))
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_order", "_slice").orderBy(*names)))
+        .where(f"(_order, _slice, _place) IN ({_listed(ends)})")
+        .select("_order", F.coalesce(*map(F.to_json, names)))
+    )
+
+
 def _rows_before_slices(sliced: DataFrame, names: list[str]) -> dict[str, list[int]]:
     """Per order, the number of rows before each slice, followed by the number of all rows."""
-    sizes = {(number, part): size for number, part, size in _by_order(sliced, names).groupBy("pos", "col").count().collect()}
+    # One row per slice, and their number has a fixed limit.
+    counted = _once_per_order(sliced, names).groupBy("_order", "_slice").count().collect()
+    sizes = {(order, part): size for order, part, size in counted}
     parts = range(max((part for _, part in sizes), default=0) + 1)
     return {
-        name: list(accumulate((sizes.get((number, part), 0) for part in parts), initial=0))
-        for number, name in enumerate(names)
+        name: list(accumulate((sizes.get((order, part), 0) for part in parts), initial=0))
+        for order, name in enumerate(names)
     }
 
 
-def _by_order(sliced: DataFrame, names: list[str]) -> DataFrame:
-    """Each row once per order: ``pos`` numbers the order, and ``col`` is the row's slice of it."""
-    return sliced.selectExpr(*names, f"posexplode(array({_listed(f'{name}_slice' for name in names)}))")
+def _once_per_order(sliced: DataFrame, names: list[str]) -> DataFrame:
+    slices = _listed(f"{name}_slice" for name in names)
+    return sliced.selectExpr(*names, f"posexplode(array({slices})) AS (_order, _slice)")
 
 
 def _listed(items: Iterable[object]) -> str:

@@ -1,12 +1,12 @@
 """Cut a sort order into slices of similar size, so that ordered work needs no single sorted partition."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import shuffle_partitions
+from tillworks.session import task_count
 
 ROWS_PER_SLICE = 100_000
 MIN_SLICES, MAX_SLICES = 24, 6_000
@@ -21,20 +21,28 @@ def with_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     one. The boundaries come from a bounded random probe and affect only the balance, never a result.
     """
     row_count = rows.count()
-    wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(row_count / ROWS_PER_SLICE))
+    wanted = max(task_count(rows.sparkSession), math.ceil(row_count / ROWS_PER_SLICE))
     probes = PROBES_PER_SLICE * min(max(wanted, MIN_SLICES), MAX_SLICES)
     spaced = (f"filter(sort_array(collect_list({it})), (_, i) -> i % {PROBES_PER_SLICE} = 0)" for it in columns)
     probe = rows.sample(min(1.0, probes / max(row_count, 1)), seed=0)
     probed, *boundaries = probe.selectExpr("count(*)", *(f"to_json({it})" for it in spaced)).first()
 
-    def assign(frame: DataFrame, template: str) -> DataFrame:
-        return frame.withColumns({f"{it}_slice": F.expr(template.format(it)) for it in columns})
-
     types = dict(rows.dtypes)
     limits = {f"{it}_limits": F.from_json(F.lit(text), f"array<{types[it]}>") for it, text in zip(columns, boundaries)}
-    # A binary search for the number of boundaries up to the value, unrolled so that it is compiled.
-    sliced = assign(rows.withColumns(limits), "0")
-    for power in reversed(range(math.ceil(probed / PROBES_PER_SLICE).bit_length())):
-        step = 1 << power
-        sliced = assign(sliced, f"{{0}}_slice + IF(get({{0}}_limits, {{0}}_slice + {step - 1}) <= {{0}}, {step}, 0)")
-    return assign(sliced, "2 * {0}_slice - IF(get({0}_limits, {0}_slice - 1) = {0}, 1, 0)").drop(*limits)
+    # Cast once here, or every comparison would do it to make a struct's fields nullable.
+    sliced = rows.withColumns(limits | {it: F.expr(f"CAST({it} AS {types[it]})") for it in columns})
+    for step in _binary_search(math.ceil(probed / PROBES_PER_SLICE)):
+        names = ({"value": it, "limits": f"{it}_limits", "passed": f"{it}_slice"} for it in columns)
+        sliced = sliced.withColumns({its["passed"]: F.expr(step.format(**its)) for its in names})
+    return sliced.drop(*limits)
+
+
+def _binary_search(boundaries: int) -> Iterator[str]:
+    """SQL for each step of counting the limits that a value has passed, and then for its slice number.
+
+    The search is unrolled because Spark compiles plain expressions, but interprets a loop in a lambda.
+    """
+    yield "0"
+    for power in reversed(range(boundaries.bit_length())):
+        yield f"{{passed}} + IF(get({{limits}}, {{passed}} + {2**power - 1}) <= {{value}}, {2**power}, 0)"
+    yield "2 * {passed} - IF(get({limits}, {passed} - 1) = {value}, 1, 0)"

@@ -194,10 +194,12 @@ def _merge_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tupl
         actions = deliveries.selectExpr("account", "'updated' AS action")
     else:
         actions = merged.row_actions(deliveries, "account")
-    tallies = records.selectExpr("source_system", "1", "0", "0").union(
-        actions.selectExpr("account", "0", "int(action != 'skipped')", "int(action = 'skipped')")
+    events = records.selectExpr("source_system", "'fetched' AS action").union(actions)
+    counts = events.groupBy("source_system").agg(
+        F.expr("count_if(action = 'fetched') AS rows_fetched"),
+        F.expr("count_if(action IN ('inserted', 'updated')) AS rows_upserted"),
+        F.expr("count_if(action = 'skipped') AS rows_skipped"),
     )
-    counts = tallies.toDF("source_system", *COUNTS).groupBy("source_system").agg(*(F.sum(it).alias(it) for it in COUNTS))
     return merged, materialize(counts.withColumn("entity_name", F.lit(feed.entity)))
 
 

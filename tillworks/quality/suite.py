@@ -107,5 +107,5 @@ def checks_on(models: Iterable[str]) -> list[Check]:
 
 def suspect_lines(lines: DataFrame) -> DataFrame:
     """The staged lines behind failed revenue and margin checks, usually a mistyped cost or discount."""
-    judged = lines.select("order_id", "product_code", "revenue", "gross_margin_pct", first_match(SUSPECT_RULES).alias("reason"))
-    return where_computed(judged, F.col("reason").isNotNull())
+    money = lines.select("order_id", "product_code", "revenue", "gross_margin_pct")
+    return where_computed(money.withColumn("reason", first_match(SUSPECT_RULES)), F.col("reason").isNotNull())

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.models.inventory import DEAD, RESTOCK, RUNNING_OUT, SLOW, SOLD_OUT
 from tillworks.operators.ranking import top
 
+LISTED = ("product_code", "position", "product_name")
+
 
 def stock_counts(health: DataFrame) -> DataFrame:
     """One row: products sold out, running low, to reorder, and slow or dead, with the quantity tied up."""
@@ -27,14 +29,11 @@ def stock_status(health: DataFrame) -> DataFrame:
 
 def reorder(health: DataFrame, count: int = 20) -> DataFrame:
     """The products that most urgently need reordering. Those sold out for a month or more come first."""
-    return top(health.where("need_reorder"), count, F.asc_nulls_first("days_of_stock"), "product_code").select(
-        "product_code", "position", "product_name", "qty_on_hand", "days_of_stock", "avg_daily_sales_30d", "stock_status"
-    )
+    urgent = top(health.where("need_reorder"), count, F.asc_nulls_first("days_of_stock"), "product_code")
+    return urgent.select(*LISTED, "qty_on_hand", "days_of_stock", "avg_daily_sales_30d", "stock_status")
 
 
 def dead_stock(health: DataFrame, count: int = 20) -> DataFrame:
     """The largest stocks of products that no longer sell."""
-    dead = health.where(F.col("stock_status") == DEAD)
-    return top(dead, count, F.desc("qty_on_hand"), "product_code").select(
-        "product_code", "position", "product_name", "category_l1", "qty_on_hand", "days_since_last_sale", "last_sale_date"
-    )
+    largest = top(health.where(F.col("stock_status") == DEAD), count, F.desc("qty_on_hand"), "product_code")
+    return largest.select(*LISTED, "category_l1", "qty_on_hand", "days_since_last_sale", "last_sale_date")

@@ -21,6 +21,10 @@ PAYMENT_METHODS = ("Cash", "Card", "Transfer", "Voucher", "Debt")
 CONTRACTOR_TOTAL = 50_000_000
 DEFAULT_LOCATION = "main"
 INVOICE_SOURCE, SLIP_SOURCE = "pos", "pos_order"
+CHANNEL_RULES = (
+    (f"record.customerType = {COMPANY}", "wholesale"),
+    (f"record.total >= {CONTRACTOR_TOTAL}", "contractor"),
+)
 
 # Where a row came from. Order lines have a source_system of their own, so the shop's is the account.
 ORIGIN = ("page_id", "record_no", "fetched_at", "account")
@@ -174,7 +178,6 @@ FEEDS = {feed.entity: feed for feed in (INVOICES, SLIPS, PRODUCTS, CUSTOMERS, ST
 
 def _document_lines(records: DataFrame, details: str, sold_at: Column, source: str) -> DataFrame:
     method = strip(F.expr("get(record.payments, 0).method"))
-    channels = [(f"record.customerType = {COMPANY}", "wholesale"), (f"record.total >= {CONTRACTOR_TOTAL}", "contractor")]
     documents = _rows(
         records.where(f"code IS NOT NULL AND NOT record.status <=> {CANCELLED}"),
         code=F.col("code"),
@@ -182,7 +185,7 @@ def _document_lines(records: DataFrame, details: str, sold_at: Column, source: s
         customer_id=F.coalesce(clean("record.customerCode"), F.expr("string(record.customerId)")),
         customer_phone=clean("record.customerPhone"),
         payment_method=F.when(method.isin(*PAYMENT_METHODS), F.lower(method)).otherwise("unknown"),
-        order_type=first_match(channels, otherwise="retail"),
+        order_type=first_match(CHANNEL_RULES, otherwise="retail"),
         staff_id=F.expr("string(record.soldById)"),
         description=clean("record.description"),
         details=F.col(f"record.{details}"),

@@ -5,7 +5,7 @@ from. So they need no watermark: no page is too late, and an old one never overw
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tillworks.operators.merge import ACTIONS, merge, stamped
 from tillworks.plans.sync import quarantine_pages
 from tillworks.reports.monitoring import hourly_attempts
 from tillworks.schemas import FEED_PAGES, LOAD_COLUMNS, RAW_ORDERS, SYNC_HISTORY, TableSpec
-from tillworks.session import concurrently, materialize
+from tillworks.session import concurrently, materialize, setting
 from tillworks.sources.feeds import INVOICES, SLIPS, STOCK, Feed
 from tillworks.sources.pages import unreadable_pages
 from tillworks.streaming.runner import Batch, Pace, start_stream
@@ -47,6 +47,7 @@ HOURLY_SYNCS = TableSpec(
     },
     key=("hour_start", "entity_name"),
 )
+MONITOR_PARTITIONS = 4
 AUDIT_COLUMNS = {
     "query_id": "string",
     **dict.fromkeys(("batch_id", "pages", "unreadable_pages", "records", *ACTIONS), "bigint"),
@@ -60,16 +61,14 @@ def audit_of(target: TableSpec) -> TableSpec:
 
 def start_order_sync(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Merge invoices and order slips into the order table as their pages land."""
-    return start_stream(
-        warehouse, "order_sync", FEED_PAGES, lambda batch: _merge_pages(warehouse, batch, (INVOICES, SLIPS), RAW_ORDERS), pace
-    )
+    merge_pages = partial(_merge_pages, warehouse, (INVOICES, SLIPS), RAW_ORDERS)
+    return start_stream(warehouse, "order_sync", FEED_PAGES, merge_pages, pace)
 
 
 def start_stock_levels(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the last known stock of every product in every branch as stock pages land."""
-    return start_stream(
-        warehouse, "stock_levels", FEED_PAGES, lambda batch: _merge_pages(warehouse, batch, (STOCK,), BRANCH_STOCK), pace
-    )
+    merge_pages = partial(_merge_pages, warehouse, (STOCK,), BRANCH_STOCK)
+    return start_stream(warehouse, "stock_levels", FEED_PAGES, merge_pages, pace)
 
 
 def stock_levels(warehouse: Warehouse) -> DataFrame:
@@ -89,10 +88,12 @@ def start_sync_monitor(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQu
     def write_updated_hours(batch: Batch) -> None:
         KeyedTable(warehouse, HOURLY_SYNCS).upsert(batch.rows)
 
-    return start_stream(warehouse, "sync_monitor", SYNC_HISTORY, write_updated_hours, pace, hourly_attempts)
+    # A stream keeps the settings that it started with, and opens a state store for every partition.
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", MONITOR_PARTITIONS):
+        return start_stream(warehouse, "sync_monitor", SYNC_HISTORY, write_updated_hours, pace, hourly_attempts)
 
 
-def _merge_pages(warehouse: Warehouse, batch: Batch, feeds: Sequence[Feed], target: TableSpec) -> None:
+def _merge_pages(warehouse: Warehouse, feeds: Sequence[Feed], target: TableSpec, batch: Batch) -> None:
     with concurrently(warehouse.spark) as start:
         parsing = [start(materialize, feed.parse(batch.rows)) for feed in feeds]
         parsed = [pages.result() for pages in parsing]
