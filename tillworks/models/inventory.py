@@ -14,7 +14,7 @@ from tillworks.operators.versions import last_per_key
 NEVER_SOLD_DAYS = 999
 REORDER_BELOW_DAYS = 14
 
-# Stock statuses, as the dashboards label them.
+# Stock statuses, as the dashboards label them, the most urgent first.
 SOLD_OUT, RUNNING_OUT, RESTOCK = "HẾT HÀNG", "SẮP HẾT", "CẦN NHẬP"
 DEAD, SLOW, NORMAL = "HÀNG CHẾT", "CHẬM BÁN", "BÌNH THƯỜNG"
 STATUSES = (SOLD_OUT, RUNNING_OUT, RESTOCK, DEAD, SLOW, NORMAL)

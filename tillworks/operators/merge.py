@@ -28,10 +28,12 @@ class Merged:
     """What a merge did to a table that was at ``base_revision``.
 
     ``outcome`` has one row per delivered key: the row as it is now stored, its ``action``, and the
-    ``previous`` content and ``previous_delivery``, which are null for a new key.
+    ``previous`` content and ``previous_delivery``, which are null for a new key. ``untouched`` has the
+    rest of the table.
     """
 
     table: KeyedTable
+    untouched: DataFrame
     outcome: DataFrame
     counts: Mapping[str, int]
     base_revision: int
@@ -39,9 +41,9 @@ class Merged:
 
     def table_with_actions(self, *extra: str) -> DataFrame:
         """The whole merged table, with what the merge did to each row."""
-        spec = self.table.spec
-        rows = self.table.read().join(self.outcome.select(*spec.key, "action"), list(spec.key), "left")
-        return rows.selectExpr(*spec.content, *extra, "coalesce(action, 'untouched') AS action")
+        columns = [*self.table.spec.content, *extra]
+        delivered = self.outcome.select(*columns, "action")
+        return self.untouched.selectExpr(*columns, "'untouched' AS action").union(delivered)
 
     def changes(self) -> tuple[DataFrame, DataFrame]:
         """The contents that the merge took out of the table, and those that it put in."""
@@ -75,13 +77,14 @@ def merge(
     ``label`` returns that merge's result. ``keep_stored`` names columns that keep their stored value
     where a condition on the last delivery holds.
     """
-    notes = table.version.notes
+    table.compact_if_due()
+    spec, stored, notes = table.spec, table.read(), table.version.notes
     if label is None or notes.get("label") != label:
-        table.compact_if_due()
-        typed = deliveries.selectExpr(*table.spec.typed(deliveries.columns))
-        notes = _publish(table, _classify(table.read(), typed, table.spec, keep_stored or {}), label)
-    outcome = table.read_staged(notes["folder"], _outcome_ddl(table.spec))
-    return Merged(table, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
+        typed = deliveries.selectExpr(*spec.typed(deliveries.columns))
+        notes = _publish(table, _classify(stored, typed, spec, keep_stored or {}), label)
+    outcome = table.read_staged(notes["folder"], _outcome_ddl(spec))
+    untouched = stored.join(outcome, list(spec.key), "left_anti")
+    return Merged(table, untouched, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
 
 
 def row_actions(stored: DataFrame, deliveries: DataFrame, spec: TableSpec, most_per_key: int, *keep: str) -> DataFrame:

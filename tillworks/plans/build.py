@@ -119,7 +119,7 @@ def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = (
     if unknown := chosen - checked:
         raise ValueError(f"There are no checks on {sorted(unknown)}; choose from {sorted(checked)}.")
     outcomes = run_checks(warehouse.spark, checks_on(chosen), published_models(warehouse, as_of), as_of)
-    results = Table(warehouse, CHECK_RESULTS).replace(outcomes, as_of=str(as_of))
+    results = Table(warehouse, CHECK_RESULTS).replace(outcomes.hint("rebalance"), as_of=str(as_of))
     failed = sorted(
         f"{it.kind} on {it.model}.{it.subject}: {it.failures}" for it in results.where("NOT passed").collect()
     )

@@ -1,10 +1,12 @@
 """Named batch jobs that return what they published.
 
 Each takes a session, a source folder, which is never changed, and optionally the ``output_dir`` of a
-warehouse. Without one it starts a new warehouse in the shared working folder.
+warehouse. Without one it starts a new warehouse in the shared working folder. Further ``options``
+go to the job itself: ``branches``, ``entities``, ``select``, ``models``, ``settings`` and so on.
 """
 
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,87 +80,99 @@ def sync_state(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return sync.rebuild_state(Warehouse(spark, source_dir, output_dir))
 
 
-def invoice_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def invoice_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Sync the invoices; return the whole order table with what happened to each line."""
-    return _synced_table(Warehouse(spark, source_dir, output_dir), "invoices")
+    return _synced_table(Warehouse(spark, source_dir, output_dir), "invoices", **options)
 
 
-def order_slip_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_slip_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Sync the order slips; return the whole order table with what happened to each line."""
-    return _synced_table(Warehouse(spark, source_dir, output_dir), "orders")
+    return _synced_table(Warehouse(spark, source_dir, output_dir), "orders", **options)
 
 
-def product_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Sync the products; return the whole catalogue with what happened to each row."""
-    return _synced_table(Warehouse(spark, source_dir, output_dir), "products")
+    return _synced_table(Warehouse(spark, source_dir, output_dir), "products", **options)
 
 
-def customer_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Sync the customers; return the whole customer table with what happened to each row."""
-    return _synced_table(Warehouse(spark, source_dir, output_dir), "customers")
+    return _synced_table(Warehouse(spark, source_dir, output_dir), "customers", **options)
 
 
-def inventory_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
     """Sync the stock; return all snapshots. A stored row that was counted again is updated, even if equal."""
-    return _synced_table(Warehouse(spark, source_dir, output_dir), "inventory").replace("skipped", "updated", "action")
+    snapshots = _synced_table(Warehouse(spark, source_dir, output_dir), "inventory", **options)
+    return snapshots.replace("skipped", "updated", "action")
 
 
 def poll_cycle(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, started_at: datetime = POLL_START
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    started_at: datetime = POLL_START,
+    **options: Any,
 ) -> DataFrame:
     """Run the 15-minute job; return its counts per entity."""
-    return poll.run_poll(Warehouse(spark, source_dir, output_dir), started_at).summary
+    return poll.run_poll(Warehouse(spark, source_dir, output_dir), started_at, **options).summary
 
 
 def full_refresh_sync(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, started_at: datetime = POLL_START
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    started_at: datetime = POLL_START,
+    **options: Any,
 ) -> DataFrame:
     """Sync the last year of every entity again; return how each table changed."""
-    run = sync.sync_entities(Warehouse(spark, source_dir, output_dir), started_at, full_refresh=True)
+    run = sync.sync_entities(Warehouse(spark, source_dir, output_dir), started_at, full_refresh=True, **options)
     return run.raise_if_any_failed().table_changes()
 
 
 def warehouse_build(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:
     """Publish all eleven models; return each one's row count and control total."""
-    return build.build_models(Warehouse(spark, source_dir, output_dir), as_of).control_totals()
+    return build.build_models(Warehouse(spark, source_dir, output_dir), as_of, **options).control_totals()
 
 
-def dq_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def dq_suite(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
+) -> DataFrame:
     """Run and publish all data checks; return each one's outcome."""
-    checks = build.check_warehouse(Warehouse(spark, source_dir, output_dir), as_of)
+    checks = build.check_warehouse(Warehouse(spark, source_dir, output_dir), as_of, **options)
     return checks.results.select("kind", "model", "subject", "failures", "passed")
 
 
 def nightly_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:
     """Run the nightly job; return the daily sales mart that it published."""
-    return nightly.run_nightly(Warehouse(spark, source_dir, output_dir), as_of).build.published["sales_daily"]
+    run = nightly.run_nightly(Warehouse(spark, source_dir, output_dir), as_of, **options)
+    return run.build.published["sales_daily"]
 
 
 def weekly_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:
     """Run the weekly job; return the daily predictions that it stored."""
-    results = forecast.run_weekly_forecast(Warehouse(spark, source_dir, output_dir), as_of).results
+    results = forecast.run_weekly_forecast(Warehouse(spark, source_dir, output_dir), as_of, **options).results
     sold = F.col("actual_qty").cast("decimal(38,2)")
     return results.drop("run_id", "model_type", "created_at").withColumn("actual_qty", sold)
 
 
 def weekly_reorder_advice(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:
     """Publish and return purchase advice from a fresh forecast."""
-    return forecast.publish_reorder_advice(Warehouse(spark, source_dir, output_dir), as_of)
+    return forecast.publish_reorder_advice(Warehouse(spark, source_dir, output_dir), as_of, **options)
 
 
 def forecast_holdout(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:
     """Test the demand model on the last 90 days and publish its accuracy; return those days."""
-    days, _ = forecast.publish_holdout(Warehouse(spark, source_dir, output_dir), as_of)
+    days, _ = forecast.publish_holdout(Warehouse(spark, source_dir, output_dir), as_of, **options)
     return days
 
 
@@ -169,5 +183,6 @@ def forecast_run_cleanup(
     return forecast.retire_runs(Warehouse(spark, source_dir, output_dir), cutoff)
 
 
-def _synced_table(warehouse: Warehouse, entity: str) -> DataFrame:
-    return sync.sync_entities(warehouse, POLL_START, [entity]).raise_if_any_failed().merges[entity].table_with_actions()
+def _synced_table(warehouse: Warehouse, entity: str, started_at: datetime = POLL_START, **options: Any) -> DataFrame:
+    run = sync.sync_entities(warehouse, started_at, [entity], **options).raise_if_any_failed()
+    return run.merges[entity].table_with_actions()

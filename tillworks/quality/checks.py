@@ -89,7 +89,7 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], read: Reader, as_of
     with concurrently(spark) as start:
         parts = [start(lambda its: materialize(_check_model(its, read, as_of)), its) for its in by_model.values()]
     failures = f"IF(kind IN ('{UNIQUE}', '{ACCEPTED_VALUES}'), bad_values, bad_rows)"
-    results = reduce(DataFrame.unionByName, (part.result() for part in parts)).coalesce(1)
+    results = reduce(DataFrame.unionByName, (part.result() for part in parts))
     return results.selectExpr("*", f"{failures} AS failures", f"{failures} = 0 AS passed")
 
 

@@ -1,35 +1,51 @@
-"""The dashboard reports by name, each with the model that it reads."""
+"""The dashboard reports by name, each with the model that it reads and the order in which to show it."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillworks.models.inventory import STATUSES
 from tillworks.models.registry import Models
 from tillworks.reports import customers, products, sales, stock
 
-REPORTS_BY_MODEL = {
-    "sales_daily": (
-        sales.latest_day,
-        sales.revenue_trend,
-        sales.channel_split,
-        sales.top_days,
-        sales.b2b_totals,
-        sales.b2b_trend,
-    ),
-    "stg_orders": (sales.top_b2b,),
-    "product_performance": (
-        products.top_products,
-        products.category_revenue,
-        products.top_brands,
-        products.slow_movers,
-    ),
-    "rfm": (customers.vip_totals, customers.segments, customers.top_vip),
-    "inventory_health": (stock.stock_counts, stock.stock_status, stock.reorder, stock.dead_stock),
+
+class Report(NamedTuple):
+    function: Callable[..., DataFrame]
+    model: str
+    order: tuple[str, ...] = ()
+
+
+REPORTS = {
+    it.function.__name__: it
+    for it in (
+        Report(sales.latest_day, "sales_daily"),
+        Report(sales.revenue_trend, "sales_daily", ("date",)),
+        Report(sales.channel_split, "sales_daily", ("-total_revenue", "channel")),
+        Report(sales.top_days, "sales_daily", ("position",)),
+        Report(sales.b2b_totals, "sales_daily"),
+        Report(sales.b2b_trend, "sales_daily", ("date", "channel")),
+        Report(sales.top_b2b, "stg_orders", ("position",)),
+        Report(products.top_products, "product_performance", ("measure", "product_rank", "product_code")),
+        Report(products.category_revenue, "product_performance", ("-total_revenue", "category")),
+        Report(products.top_brands, "product_performance", ("position",)),
+        Report(products.slow_movers, "product_performance", ("position",)),
+        Report(customers.vip_totals, "rfm"),
+        Report(customers.segments, "rfm", ("-customers", "segment")),
+        Report(customers.top_vip, "rfm", ("position",)),
+        Report(stock.stock_counts, "inventory_health"),
+        Report(stock.stock_status, "inventory_health", (f"array_position(array{STATUSES}, stock_status)",)),
+        Report(stock.reorder, "inventory_health", ("position",)),
+        Report(stock.dead_stock, "inventory_health", ("position",)),
+    )
 }
-REPORTS = {it.__name__: (it, model) for model, functions in REPORTS_BY_MODEL.items() for it in functions}
 
 
 def report(name: str, read: Models) -> DataFrame:
-    """One report, from the models that ``read`` gives."""
+    """One report in its order, from the models that ``read`` gives."""
     if name not in REPORTS:
         raise ValueError(f"Unknown report {name!r}; choose from {list(REPORTS)}.")
-    function, model = REPORTS[name]
-    return read.apply(function, [model])
+    function, model, order = REPORTS[name]
+    rows = read.apply(function, [model])
+    return rows.orderBy(*map(F.expr, order)) if order else rows

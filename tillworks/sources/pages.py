@@ -24,7 +24,7 @@ def parse_pages(pages: DataFrame, record_fields: str = COMMON_FIELDS) -> DataFra
     framed = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
     schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean"
     return (
-        pages.distinct()
+        pages.dropDuplicates(["page_id"])
         # As a generator, the parser runs once per page however many filters follow.
         .select(*PAGE_COLUMNS, "body", F.inline(F.array(F.from_json(framed, schema, STRICT_JSON))))
         .selectExpr(
