@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_same, batch, days_ago, invoice, land, line, page, stated, stop_at, values
+from tests.support import NOON, assert_same, batch, days_ago, invoice, land, line, page, stated, stop_at, values
+from tillworks.plans.sync import sync_entities
 from tillworks.sources.pages import UNREADABLE_PAGES
 from tillworks.streaming import feeds, orders, queries
 from tillworks.streaming.runner import Pace
@@ -87,6 +88,14 @@ def test_each_batch_of_pages_has_one_audit_row_even_if_it_is_replayed(warehouse_
     assert values(KeyedTable(warehouse, UNREADABLE_PAGES).read(), "page_id") == [2]
 
 
+def test_the_monitor_sees_the_attempts_of_the_warehouse_itself(spark, warehouse_of):
+    warehouse = warehouse_of(feed_pages=[page(1, "products", {"code": "P"})])
+    assert queries.stream_sync_hourly(spark, warehouse.source_dir, warehouse.root).isEmpty()
+    sync_entities(warehouse, NOON, ["products"])
+    hours = queries.stream_sync_hourly(spark, warehouse.source_dir, warehouse.root)
+    assert values(hours, "hour_start", "attempts", "succeeded", "rows_upserted") == [(NOON, 1, 1, 1)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(warehouse_of):
     warehouse = warehouse_of()
     stream = orders.start_order_upsert(warehouse, Pace(every="200 milliseconds"))

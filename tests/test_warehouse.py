@@ -104,8 +104,9 @@ def test_a_merge_that_stops_before_publishing_is_simply_repeated(warehouse_of, m
 
 @pytest.mark.parametrize("bytes_per_bucket", [1 << 30, 2000], ids=["plain", "bucketed"])
 def test_many_merges_with_compaction_equal_a_dictionary(warehouse_of, monkeypatch, bytes_per_bucket):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 3)
     monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", bytes_per_bucket)
+    monkeypatch.setattr(warehouse_module, "MIN_BUCKETS", 2)
     dice, expected = Random(2), {f"K{n}": 1 for n in range(10)}
     warehouse = warehouse_of(raw_orders=[line(it) for it in expected])
     source_files = {path: path.read_bytes() for path in Path(warehouse.source_dir).rglob("part-*")}
@@ -113,13 +114,15 @@ def test_many_merges_with_compaction_equal_a_dictionary(warehouse_of, monkeypatc
         changes = [(f"K{dice.randrange(20)}", dice.randrange(3)) for _ in range(8)]
         expected.update(changes)
         table = load(warehouse, batch(batch_id, *(line(key, qty_sold=qty) for key, qty in changes))).table
-    assert quantities(warehouse) == expected
-    assert len(table.version.changes) <= 2 and table.version.snapshot
+        assert values(table.read(), "order_id", "qty_sold") == sorted(expected.items())
+    assert len(table.version.changes) <= 3 and table.version.snapshot
+    assert (table.version.buckets > 1) == (bytes_per_bucket == 2000)
     assert source_files == {path: path.read_bytes() for path in Path(warehouse.source_dir).rglob("part-*")}
 
 
 def test_a_bucketed_snapshot_is_never_shuffled(spark, warehouse_of, monkeypatch):
     monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(warehouse_module, "MIN_BUCKETS", 2)
     written = warehouse_of(raw_orders=[line(f"K{n}") for n in range(50)])
     load(written, batch(1, line("K1", qty_sold=2)))
     session = spark.newSession()

@@ -150,14 +150,13 @@ def _classify(
 def _publish(table: KeyedTable, outcome: DataFrame, label: str | None) -> dict[str, Any]:
     """Write a merge's outcome and return notes on it. It becomes a change set unless it holds no news."""
     observation = Observation()
-    folder = table.stage(
-        outcome.observe(
-            observation,
-            F.expr("count_if(NOT delivery <=> previous_delivery) AS newer"),
-            F.expr("coalesce(max(deliveries), 0) AS most_per_key"),
-            *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS),
-        )
+    observed = outcome.observe(
+        observation,
+        F.expr("count_if(NOT delivery <=> previous_delivery) AS newer"),
+        F.expr("coalesce(max(deliveries), 0) AS most_per_key"),
+        *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS),
     )
+    folder = table.stage(observed, "merge")
     totals = observation.get
     notes = {
         "label": label,

@@ -64,7 +64,7 @@ def feed_records(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Set unreadable feed pages aside; return one row per record of the others."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     parsed = materialize(pages.parse_pages(warehouse.landed(FEED_PAGES)))
-    sync.quarantine_pages(warehouse, [pages.unreadable_pages(parsed)])
+    sync.quarantine_pages(warehouse, [parsed])
     return pages.page_records(parsed).selectExpr(
         "page_id", "record_no", *pages.POLL, "record.id AS record_id", "code", "modified_at"
     )

@@ -12,14 +12,15 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.literals import constant_rows, lookup
 from tillworks.functions.times import time_literal
-from tillworks.operators.merge import Merged, merge, net_actions, stamped
+from tillworks.operators.merge import Merged, net_actions
+from tillworks.plans.entity_sync import EntitySync
 from tillworks.schemas import FEED_PAGES, RAW_ORDERS, SYNC_HISTORY
-from tillworks.session import concurrently, materialize
+from tillworks.session import concurrently
 from tillworks.sources import sync_log
 from tillworks.sources.feeds import FEEDS, INVOICES, SLIPS, Feed, combine_documents
 from tillworks.sources.pages import UNREADABLE_PAGES, unreadable_pages
@@ -27,8 +28,8 @@ from tillworks.warehouse import KeyedTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+FINISHED_ATTEMPTS = "finished"
 COUNTS = ("rows_fetched", "rows_upserted", "rows_skipped")
-COUNTS_DDL = ", ".join(["source_system string", "entity_name string", *(f"{name} bigint" for name in COUNTS)])
 
 
 class SyncFailed(RuntimeError):
@@ -84,40 +85,31 @@ def sync_entities(
     stock to some branches. A ``full_refresh`` first sets the existing marks back a year.
     """
     feeds, clock = choose_feeds(entities), time.monotonic()
-    pages = warehouse.landed(FEED_PAGES)
+    spark, pages = warehouse.spark, warehouse.landed(FEED_PAGES)
     state, history = Table(warehouse, sync_log.SYNC_STATE), KeyedTable(warehouse, SYNC_HISTORY)
-    merges, errors, unreadable = {}, {}, []
-    counts = [constant_rows(warehouse.spark, [], COUNTS_DDL)]
+    syncs = [EntitySync(feed) for feed in feeds]
 
-    def open_attempts() -> DataFrame:
+    with concurrently(spark) as start:
+        for it in syncs:
+            start(it.attempt, it.parse, pages)
         if not state.is_published:
             state.replace(sync_log.state_from_history(history.read()))
         if full_refresh:
             state.replace(sync_log.rewind_marks(state.read(), [feed.entity for feed in feeds], started_at))
-        return history.upsert(_running_attempts(state.read(), pages, feeds, started_at))
-
-    def sync_in_turn(sharing_a_table: list[Feed]) -> None:
-        for feed in sharing_a_table:
-            try:
-                parsed = materialize(feed.parse(pages))
-                unreadable.append(unreadable_pages(parsed))
-                due = _due(feed, feed.records(parsed, branches), attempts.result())
-                merges[feed.entity], its_counts = _merge_records(warehouse, feed, due)
-                counts.append(its_counts)
-            except Exception as error:
-                log.exception("Syncing %s failed", feed.entity)
-                errors[feed.entity] = f"{type(error).__name__}: {error}"
+        attempts = history.upsert(_running_attempts(state.read(), pages, feeds, started_at))
 
-    with concurrently(warehouse.spark) as start:
-        attempts = start(open_attempts)
-        for _, sharing_a_table in groupby(feeds, lambda feed: feed.target.name):
-            start(sync_in_turn, list(sharing_a_table))
+    with concurrently(spark) as start:
+        start(quarantine_pages, warehouse, [it.parsed for it in syncs if not it.error])
+        for _, sharing_a_table in groupby(syncs, lambda it: it.feed.target.name):
+            start(_fill_table, warehouse, list(sharing_a_table), attempts, branches)
 
-    run = SyncRun(merges, errors, reduce(DataFrame.unionByName, counts))
-    with concurrently(warehouse.spark) as start:
-        start(quarantine_pages, warehouse, unreadable)
-        finished = history.upsert(_finished_attempts(attempts.result(), run, started_at, time.monotonic() - clock))
-    state.replace(sync_log.advance_state(state.read(), finished))
+    run = SyncRun(
+        merges={it.feed.entity: it.merged for it in syncs if not it.error},
+        errors={it.feed.entity: it.error for it in syncs if it.error},
+        counts=reduce(DataFrame.unionByName, [it.counts for it in syncs if not it.error], _no_counts(spark)),
+    )
+    finished = _finished_attempts(attempts, run, started_at, time.monotonic() - clock)
+    state.replace(sync_log.advance_state(state.read(), history.upsert(finished, FINISHED_ATTEMPTS)))
     return run
 
 
@@ -140,10 +132,26 @@ def load_all_documents(warehouse: Warehouse) -> DataFrame:
     return orders.replace(lines, first_load=True)
 
 
-def quarantine_pages(warehouse: Warehouse, unreadable: Sequence[DataFrame]) -> None:
-    """Set unreadable pages aside, so that someone can have them fetched again."""
-    if unreadable:
-        KeyedTable(warehouse, UNREADABLE_PAGES).upsert(reduce(DataFrame.union, unreadable).hint("rebalance"))
+def quarantine_pages(warehouse: Warehouse, parsed: Sequence[DataFrame]) -> None:
+    """Set the unreadable ones among parsed pages aside, so that someone can have them fetched again."""
+    if parsed:
+        unreadable = reduce(DataFrame.union, map(unreadable_pages, parsed))
+        KeyedTable(warehouse, UNREADABLE_PAGES).upsert(unreadable.hint("rebalance"))
+
+
+def _fill_table(warehouse: Warehouse, syncs: list[EntitySync], attempts: DataFrame, branches: Sequence[int]) -> None:
+    """Merge the entities of one table in turn. What comes before and after a merge needn't wait."""
+    with concurrently(warehouse.spark) as start:
+        selections = [start(it.attempt, it.select_due, attempts, branches) for it in syncs]
+        for it, selection in zip(syncs, selections):
+            selection.result()
+            it.attempt(it.merge, warehouse)
+            start(it.attempt, it.count)
+
+
+def _no_counts(spark: SparkSession) -> DataFrame:
+    columns = [*(f"{name} string" for name in sync_log.ENTITY), *(f"{name} bigint" for name in COUNTS)]
+    return constant_rows(spark, [], ", ".join(columns))
 
 
 def _running_attempts(state: DataFrame, pages: DataFrame, feeds: list[Feed], started_at: datetime) -> DataFrame:
@@ -175,34 +183,6 @@ def _finished_attempts(attempts: DataFrame, run: SyncRun, started_at: datetime,
     )
 
 
-def _due(feed: Feed, records: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The records that changed in their account's window. One without a change time might have."""
-    if feed.is_snapshot:
-        return records
-    windows = attempts.where(F.col("entity_name") == feed.entity).selectExpr(
-        "source_system AS account", "sync_window_from"
-    )
-    return records.join(windows, F.expr("source_system = account AND modified_at < sync_window_from"), "left_anti")
-
-
-def _merge_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> tuple[Merged, DataFrame]:
-    deliveries = materialize(stamped(feed.to_rows(records), feed.entity, "fetched_at", *feed.position))
-    merged = merge(KeyedTable(warehouse, feed.target), deliveries)
-    log.info("Synced %s into %s: %s", feed.entity, feed.target.name, merged.counts)
-
-    if feed.is_snapshot:
-        actions = deliveries.selectExpr("account", "'updated' AS action")
-    else:
-        actions = merged.row_actions(deliveries, "account")
-    events = records.selectExpr("source_system", "'fetched' AS action").union(actions)
-    counts = events.groupBy("source_system").agg(
-        F.expr("count_if(action = 'fetched') AS rows_fetched"),
-        F.expr("count_if(action IN ('inserted', 'updated')) AS rows_upserted"),
-        F.expr("count_if(action = 'skipped') AS rows_skipped"),
-    )
-    return merged, materialize(counts.withColumn("entity_name", F.lit(feed.entity)))
-
-
 def _table_change(merges: list[Merged]) -> DataFrame:
     table = merges[-1].table
     rows = table.read().selectExpr("'stored' AS action").union(net_actions(merges).select("action"))

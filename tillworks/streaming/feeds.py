@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.models.inventory import QTY_AVAILABLE
 from tillworks.operators.merge import ACTIONS, merge, stamped
-from tillworks.plans.sync import quarantine_pages
+from tillworks.plans.sync import FINISHED_ATTEMPTS, quarantine_pages
 from tillworks.reports.monitoring import hourly_attempts
 from tillworks.schemas import FEED_PAGES, LOAD_COLUMNS, RAW_ORDERS, SYNC_HISTORY, TableSpec
 from tillworks.session import concurrently, materialize, setting
 from tillworks.sources.feeds import INVOICES, SLIPS, STOCK, Feed
-from tillworks.sources.pages import unreadable_pages
 from tillworks.streaming.runner import Batch, Pace, start_stream
 from tillworks.warehouse import KeyedTable, Warehouse
 
@@ -83,21 +82,28 @@ def stock_levels(warehouse: Warehouse) -> DataFrame:
 
 
 def start_sync_monitor(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep hourly totals of the sync log. The state is a row per hour and entity, so no row is too late."""
+    """Keep hourly totals of the landed sync log and of the attempts that this warehouse's syncs finish.
+
+    The state is one row per hour and entity, so it needs no watermark and no row is too late.
+    """
+    own_attempts = KeyedTable(warehouse, SYNC_HISTORY).stream_staged(FINISHED_ATTEMPTS)
+
+    def hourly(landed: DataFrame) -> DataFrame:
+        return hourly_attempts(landed.union(own_attempts))
 
     def write_updated_hours(batch: Batch) -> None:
         KeyedTable(warehouse, HOURLY_SYNCS).upsert(batch.rows)
 
     # A stream keeps the settings that it started with, and opens a state store for every partition.
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", MONITOR_PARTITIONS):
-        return start_stream(warehouse, "sync_monitor", SYNC_HISTORY, write_updated_hours, pace, hourly_attempts)
+        return start_stream(warehouse, "sync_monitor", SYNC_HISTORY, write_updated_hours, pace, hourly)
 
 
 def _merge_pages(warehouse: Warehouse, feeds: Sequence[Feed], target: TableSpec, batch: Batch) -> None:
     with concurrently(warehouse.spark) as start:
         parsing = [start(materialize, feed.parse(batch.rows)) for feed in feeds]
         parsed = [pages.result() for pages in parsing]
-        start(quarantine_pages, warehouse, [unreadable_pages(pages) for pages in parsed])
+        start(quarantine_pages, warehouse, parsed)
         rows = reduce(DataFrame.union, (feed.to_rows(feed.records(pages)) for feed, pages in zip(feeds, parsed)))
         deliveries = stamped(rows.dropna(subset=target.key), FEED_PAGES.name, "fetched_at", *feeds[0].position)
         merged = merge(KeyedTable(warehouse, target), deliveries, batch.label)

@@ -10,23 +10,24 @@ import hashlib
 import json
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.files import Files
-from tillworks.operators.versions import last_per_key
 from tillworks.schemas import INPUT_TABLES, RAW_FORECAST_RESULTS, TableSpec
 from tillworks.session import shared_folder
 from tillworks.sources.tables import read_table, table_path
 
 MAX_CHANGE_SETS = 48
-BYTES_PER_BUCKET = 1 << 30
-MAX_BUCKETS = 1 << 16
+BYTES_PER_BUCKET = 256 * 2**20
+# A bucket is read by one task, so a table that would have only a few is better off with none.
+MIN_BUCKETS, MAX_BUCKETS = 32, 2**16
+# A data folder's name begins with the number of the version that it was written for.
+VERSION_OF_FOLDER = "int(left(substring_index(_metadata.file_path, '/', -2), 10))"
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class Table:
     def read(self) -> DataFrame:
         if not self.version.schema:
             raise FileNotFoundError(f"The table {self.spec.name} hasn't been published yet.")
-        return self._spark.read.schema(self.version.schema).parquet(*self._snapshot_paths())
+        return self._scan(self._snapshot_paths())
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows as the whole table, and return them as stored."""
@@ -107,14 +108,18 @@ class Table:
         self._publish(schema=_ddl(rows), snapshot=folder, buckets=1, changes={}, notes=notes)
         return self.read()
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows to a new folder, which no reader sees until a version names it."""
-        folder = uuid.uuid4().hex
+    def stage(self, rows: DataFrame, tag: str = "snapshot") -> str:
+        """Write rows to a new folder, which isn't part of the table until a version names it."""
+        folder = self._new_folder(tag)
         rows.write.parquet(self._path(folder))
         return folder
 
     def read_staged(self, folder: str, ddl: str | None = None) -> DataFrame:
-        return self._spark.read.schema(ddl or self.version.schema).parquet(self._path(folder))
+        return self._scan([self._path(folder)], ddl)
+
+    def stream_staged(self, tag: str) -> DataFrame:
+        """All rows that are ever written under a tag, as a stream."""
+        return self._spark.readStream.schema(self.version.schema).parquet(self._path(f"*-{tag}-*"))
 
     def _publish(self, changed: bool = True, **parts: Any) -> None:
         number, revision = self.version.number + 1, self.version.revision + changed
@@ -122,6 +127,15 @@ class Table:
         self._warehouse.files.create(f"{self._home}/versions/{number:010d}.json", json.dumps(asdict(version)))
         self.version = version
 
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.spec.typed(self.spec.columns))
+
+    def _scan(self, paths: Iterable[str], ddl: str | None = None) -> DataFrame:
+        return self._spark.read.schema(ddl or self.version.schema).parquet(*paths)
+
+    def _new_folder(self, tag: str) -> str:
+        return f"{self.version.number + 1:010d}-{tag}-{uuid.uuid4().hex}"
+
     def _path(self, folder: str) -> str:
         return f"{self._home}/data/{folder}"
 
@@ -136,19 +150,21 @@ class KeyedTable(Table):
     """A snapshot and the change sets written since, so that a load writes only what was delivered."""
 
     def read(self) -> DataFrame:
-        key = list(self.spec.key)
-        sets = [self.read_staged(folder) for folder in self.version.changes.values()]
-        if not sets:
+        key, folders = list(self.spec.key), self.version.changes.values()
+        if not folders:
             return self._read_snapshot()
-        changes = reduce(DataFrame.union, (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(sets)))
-        newest = last_per_key(changes, key, ["_set"]) if len(sets) > 1 else changes
+        changes = self._scan(map(self._path, folders))
         untouched = self._read_snapshot().join(changes, key, "left_anti")
-        return untouched.unionByName(newest.drop("_set")).select(*self.spec.columns)
+        if len(folders) > 1:
+            changes = changes.withColumn("_version", F.expr(VERSION_OF_FOLDER))
+            replaced = " AND ".join([*(f"own.{it} = other.{it}" for it in key), "own._version < other._version"])
+            changes = changes.alias("own").join(changes.alias("other"), F.expr(replaced), "left_anti").drop("_version")
+        return untouched.unionByName(changes).select(*self.spec.columns)
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str = "changes", **notes: Any) -> DataFrame:
         """Publish rows, one per key, in place of stored rows with their keys; return them as stored."""
         self.compact_if_due()
-        folder = self.stage(rows.selectExpr(*self.spec.typed(self.spec.columns)))
+        folder = self.stage(self._as_declared(rows), tag)
         self.publish_changes(folder, notes)
         return self.read_staged(folder)
 
@@ -170,15 +186,15 @@ class KeyedTable(Table):
         if buckets == 1:
             folder = self.stage(rows)
         else:
-            folder = uuid.uuid4().hex
+            folder = self._new_folder("buckets")
             writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
             writer.saveAsTable(self._catalog_name(folder), format="parquet", path=self._path(folder))
         self._publish(changed=False, snapshot=folder, buckets=buckets, changes={})
 
     def _buckets_needed(self) -> int:
         paths = [*self._snapshot_paths(), *map(self._path, self.version.changes.values())]
-        size = sum(map(self._warehouse.files.size, paths))
-        return min(max(math.ceil(size / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+        buckets = math.ceil(sum(map(self._warehouse.files.size, paths)) / BYTES_PER_BUCKET)
+        return min(buckets, MAX_BUCKETS) if buckets >= MIN_BUCKETS else 1
 
     def _read_snapshot(self) -> DataFrame:
         if self.version.buckets == 1:
@@ -203,12 +219,12 @@ class RunTable(Table):
         runs = self.version.changes
         if not runs:
             return super().read()
-        written = self._spark.read.schema(self.version.schema).parquet(*map(self._path, runs.values()))
+        written = self._scan(map(self._path, runs.values()))
         return super().read().where(~F.col("run_id").isin(*runs)).union(written)
 
     def replace_run(self, run_id: str, rows: DataFrame) -> DataFrame:
         """Publish the rows of a run in place of any that it had, and return them as stored."""
-        folder = self.stage(rows.withColumn("run_id", F.lit(run_id)).selectExpr(*self.spec.typed(self.spec.columns)))
+        folder = self.stage(self._as_declared(rows.withColumn("run_id", F.lit(run_id))), "run")
         self._publish(changes={**self.version.changes, run_id: folder})
         return self.read_staged(folder)
 
