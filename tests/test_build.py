@@ -8,8 +8,8 @@ from tillworks.defaults import AS_OF
 from tillworks.models.registry import MODELS, choose_models
 from tillworks.plans.build import build_models, check_warehouse, publish_reports
 from tillworks.quality import checks
-from tillworks.schemas import INPUT_TABLES, TableSpec
-from tillworks.warehouse import Table, Warehouse
+from tillworks.schemas import INPUT_TABLES
+from tillworks.warehouse import Warehouse
 
 
 def run(warehouse, *words):
@@ -110,8 +110,9 @@ def test_commands_work_on_one_warehouse_in_turn(warehouse_of, capsys):
         ["retire-runs", "--before", "2020-01-01"],
         ["build", "--select", "sales_daily"],
         ["monitor"],
+        ["table", "order_file_reports", "--where", "NOT accepted"],
         ["report", "--only", "latest_day"],
     ):
         assert run(warehouse, *words) == cli.SUCCEEDED, words
     assert "|2026-06-30|     100.0000|           1|" in capsys.readouterr().out
-    assert values(Table(warehouse, TableSpec("demand_forecast")).read(), "forecast_qty_30d") == [2]
+    assert values(warehouse.stored("demand_forecast"), "forecast_qty_30d") == [2]

@@ -16,6 +16,7 @@ from tillworks.functions.calendar import holidays
 from tillworks.models.demand import demand_history
 from tillworks.models.staging import stg_orders
 from tillworks.plans import forecast
+from tillworks.plans import queries as jobs
 from tillworks.schemas import TableSpec
 from tillworks.warehouse import Table, Warehouse
 
@@ -63,7 +64,20 @@ def test_the_weekly_run_covers_and_fits_every_trained_product(spark, request, tm
     assert 0.70 <= fit.interval_coverage <= 0.98
 
     advice = forecast.publish_reorder_advice(warehouse, AS_OF)
-    assert_same(advice, Table(warehouse, TableSpec("demand_forecast")).read().select(advice.columns).toArrow())
+    assert_same(advice, warehouse.stored("demand_forecast").select(advice.columns).toArrow())
+
+
+@pytest.mark.parametrize("job", [jobs.weekly_forecast, jobs.forecast_holdout, jobs.weekly_reorder_advice])
+def test_forecasts_do_not_depend_on_how_products_are_spread(spark, sample_dir, job):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    assert_same(job(spark, sample_dir), job(narrow, sample_dir).toArrow())
+
+
+def test_components_explain_the_weekly_forecast(spark, odd_dir):
+    parts = queries.forecast_components(spark, odd_dir).withColumn("explained", F.expr(" * ".join(COMPONENTS)))
+    both = jobs.weekly_forecast(spark, odd_dir).join(parts.drop("yhat"), ["product_code", "ds"], "full")
+    assert breaking(both, "abs(yhat - explained) < 0.0051") == 0
 
 
 def test_both_modes_beat_last_week_on_days_that_they_have_not_seen(spark, sample_dir):
@@ -172,6 +186,14 @@ def test_seasonal_factors_reproduce_both_margins(spark, sample_dir):
     assert np.allclose(weekdays.groupby("product_code").mean(), 1)
 
 
+def test_seasonal_factors_are_fitted_to_the_training_days(spark, odd_dir):
+    history = stated(odd_dir, "demand_history").to_pandas()
+    training = history[history.ds >= days_ago(730)].groupby("product_code").filter(lambda days: len(days) >= 60)
+    cells = training.groupby(["product_code", "month", "day_of_week"]).qty_sold.agg(day_count="size", actual_qty="sum")
+    found = values(queries.seasonal_factor_fit(spark, odd_dir), *cells.index.names, *cells.columns)
+    assert found == sorted(cells.reset_index().itertuples(index=False, name=None))
+
+
 def test_a_rerun_replaces_its_rows_and_other_settings_make_another_run(warehouse_of):
     warehouse = warehouse_of(raw_orders=daily("A", 60) + daily("B", 70) + daily("SHORT", 59))
     for settings in (USUAL, USUAL, replace(USUAL, horizon_days=7, products=("B",))):
@@ -180,7 +202,7 @@ def test_a_rerun_replaces_its_rows_and_other_settings_make_another_run(warehouse
     runs = values(warehouse.stored("raw_forecast_runs"), *columns)
     assert runs == [("SUCCESS", 1, 0, 0, 77, 0), ("SUCCESS", 2, 1, 0, 310, 0)]
     assert warehouse.stored("raw_forecast_results").count() == 387
-    mart = Table(warehouse, TableSpec("demand_forecast")).read()
+    mart = warehouse.stored("demand_forecast")
     assert values(mart, "product_code", "forecast_qty_30d") == [("B", 35)]
 
 

@@ -8,10 +8,9 @@ import pytest
 
 from tests.support import Stop, line, stop_at, values, workbook
 from tillworks.defaults import AS_OF
-from tillworks.plans.nightly import NIGHTLY_RUNS, run_nightly
-from tillworks.plans.order_files import FILE_REPORTS, REJECTED_ROWS, load_order_files
+from tillworks.plans.nightly import run_nightly
+from tillworks.plans.order_files import load_order_files
 from tillworks.sources.spreadsheets import read_spreadsheets
-from tillworks.warehouse import KeyedTable
 
 HEADER = ["Mã đơn", " NGÀY BÁN ", "mã sp", "SL", "price"]
 
@@ -50,12 +49,12 @@ def test_refused_files_and_rejected_rows_are_reported_and_stop_nothing(warehouse
     warehouse = warehouse_of(order_files=[mixed, workbook("short", HEADER[:3], row("D"))])
     load = load_order_files(warehouse)
     assert load.counts == dict(files=2, refused_files=1, rejected_rows=4, inserted=1, updated=0, skipped=0)
-    reports = KeyedTable(warehouse, FILE_REPORTS).read()
+    reports = warehouse.stored("order_file_reports")
     assert values(reports, "file_name", "missing_columns", "rejected_rows") == [
         ("mixed", "", 3),
         ("short", "qty_sold,selling_price", 1),
     ]
-    quarantine = KeyedTable(warehouse, REJECTED_ROWS).read()
+    quarantine = warehouse.stored("rejected_order_rows")
     assert ("bad_quantity", row("C", qty="two")) in values(quarantine, "reason", "cells")
 
 
@@ -100,7 +99,7 @@ def test_the_nightly_job_loads_nothing_twice_after_a_stop(warehouse_of, monkeypa
     run = run_nightly(warehouse, AS_OF)
     assert values(run.build.published["sales_daily"], "date", "total_orders") == [(AS_OF, 2)]
     assert run.checks.failed == ["range on stg_orders.gross_margin_pct: 2"]
-    summaries = KeyedTable(warehouse, NIGHTLY_RUNS).read()
+    summaries = warehouse.stored("nightly_runs")
     assert values(summaries, "outcome", "inserted", "updated", "skipped") == [
         ("CHECKS_FAILED", 0, 0, 2),
         ("FAILED", 1, 1, 0),

@@ -114,7 +114,7 @@ def test_a_poll_rebuilds_once_for_each_change_even_across_a_stop(warehouse_of, m
     with pytest.raises(Stop):
         rebuilt(15)
     assert rebuilt(30) and not rebuilt(45)
-    assert values(Table(warehouse, TableSpec("sales_daily")).read(), "total_orders") == [1]
+    assert values(warehouse.stored("sales_daily"), "total_orders") == [1]
     assert not Table(warehouse, TableSpec("demand_forecast")).is_published
 
 

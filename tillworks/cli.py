@@ -142,6 +142,11 @@ def _monitor(warehouse: Warehouse, args: Namespace) -> None:
     _show("Lagging feeds", monitoring.lagging_feeds(state_from_history(history), args.now))
 
 
+def _table(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the first rows of a stored or published table."""
+    _show(args.name, warehouse.stored(args.name).where(args.where))
+
+
 def _compact(warehouse: Warehouse, _: Namespace) -> None:
     """Fold the change sets of the stored tables into snapshots, and list the folders no longer in use."""
     for table in (KeyedTable(warehouse, spec) for spec in INPUT_TABLES.values() if spec.key):
@@ -213,5 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
     command(_report, dated).add_argument("--only", choices=REPORTS, metavar="REPORT", **some)
     command(_monitor).add_argument("--now", type=datetime.fromisoformat, default=utc_now())
+    showing = command(_table)
+    showing.add_argument("name")
+    showing.add_argument("--where", default="true", help="a SQL condition on the rows")
     command(_compact)
     return parser

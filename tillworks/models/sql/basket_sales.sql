@@ -1,10 +1,8 @@
 -- uses: stg_orders
 -- Sales per day and source in whole documents.
 SELECT date, source_system, count(*) AS baskets, sum(size)::BIGINT AS lines, sum(value) AS total_revenue,
-    round(((lines * 10000000)::HUGEINT
-        // nullif((baskets * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_basket_lines,
-    round(((total_revenue * 100000)::HUGEINT
-        // nullif((baskets * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::DECIMAL(38,0) AS avg_basket_value
+    {{ lines / baskets, 2 }} AS avg_basket_lines,
+    {{ total_revenue / baskets, 0 }} AS avg_basket_value
 FROM (
     SELECT order_date_day AS date, source_system, regexp_replace(order_id, '(?s)^(.+)_[^_]*$', '\1') AS document,
         count(*) AS size, sum(revenue) AS value

@@ -2,17 +2,13 @@
 -- Each customer's last year, compared with the year before.
 SELECT customer_id, (DATE '2026-06-30' - last_order_date)::INT AS recency_days, order_count, total_revenue,
     active_days, total_qty, total_gross_profit,
-    round(((total_revenue * 100000)::HUGEINT
-        // nullif((order_count * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::DECIMAL(38,0) AS avg_order_value,
+    {{ total_revenue / order_count, 0 }} AS avg_order_value,
     max_order_value, first_order_date, last_order_date,
     (last_order_date - first_order_date + 1)::INT AS customer_lifetime_days,
     avg_days_between_orders, stddev_days_between_orders,
-    if(total_revenue > 0, round(((total_gross_profit * 1000000000)::HUGEINT
-        // nullif((total_revenue * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2), 0)
-        AS gross_margin_pct,
+    if(total_revenue > 0, {{ 100 * total_gross_profit / total_revenue, 2 }}, 0) AS gross_margin_pct,
     ifnull(earlier_lines, 0) AS prev_order_count, ifnull(earlier_revenue, 0) AS prev_total_revenue,
-    if(earlier_revenue > 0, round((((total_revenue - earlier_revenue) * 1000000000)::HUGEINT
-        // nullif((earlier_revenue * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2), NULL)
+    if(earlier_revenue > 0, {{ 100 * (total_revenue - earlier_revenue) / earlier_revenue, 2 }}, NULL)
         AS revenue_yoy_pct,
     customer_preferences.* EXCLUDE (customer_id)
 FROM (

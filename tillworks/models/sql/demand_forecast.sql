@@ -4,14 +4,11 @@ SELECT product_code, product_name, category_l1, category_l2, brand, list_price,
     ifnull(qty_on_hand, 0)::DECIMAL(10,2) AS current_stock_qty, demand.* EXCLUDE (product_code),
     ceil(greatest(forecast_qty_30d - current_stock_qty, 0))::BIGINT AS suggested_reorder_qty,
     ceil(greatest(forecast_upper_30d - current_stock_qty, 0))::BIGINT AS safety_reorder_qty,
-    if(forecast_qty_30d > 0, round(((current_stock_qty * 3000000)::HUGEINT
-        // nullif((forecast_qty_30d * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::BIGINT, NULL)
-        AS days_of_stock,
+    if(forecast_qty_30d > 0, {{ 30 * current_stock_qty / forecast_qty_30d, 0 }}::BIGINT, NULL) AS days_of_stock,
     backtest_mape_pct, forecast_trust,
     ['OUT_OF_STOCK', 'CRITICAL_LOW', 'NEED_REORDER', 'OVERSTOCK', 'ADEQUATE'][list_position([
         current_stock_qty = 0 AND forecast_qty_30d > 0, current_stock_qty < 0.3 * forecast_qty_30d,
-        current_stock_qty < forecast_qty_30d, current_stock_qty > 1.5 * forecast_qty_90d, true], true)]
-        AS stock_alert
+        current_stock_qty < forecast_qty_30d, current_stock_qty > 1.5 * forecast_qty_90d, true], true)] AS stock_alert
 FROM (
     SELECT product_code,
         ifnull(sum(yhat) FILTER (ahead BETWEEN 0 AND 30), 0) AS forecast_qty_30d,

@@ -1,8 +1,7 @@
 -- uses: latest_results
 -- How far each product's latest forecast can be trusted.
 SELECT product_code, run_id, count(ape_pct) AS scored_days,
-    round(((sum(ape_pct) * 10000000)::HUGEINT
-        // nullif((scored_days * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS backtest_mape_pct,
+    {{ sum(ape_pct) / scored_days, 2 }} AS backtest_mape_pct,
     ['HIGH', 'MEDIUM', 'LOW', 'UNRELIABLE'][list_position([sum(ape_pct - 15) <= 0, sum(ape_pct - 30) <= 0,
         sum(ape_pct - 50) <= 0, true], true)] AS forecast_trust
 FROM latest_results

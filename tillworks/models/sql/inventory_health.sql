@@ -11,7 +11,6 @@ FROM (
         ifnull(qty_30d, 0)::DOUBLE / 30 AS avg_daily_sales_30d,
         ifnull(qty_90d, 0)::DOUBLE / 90 AS avg_daily_sales_90d,
         last_sale_date, ifnull(days_since_last_sale, 999) AS days_since_last_sale,
-        round(((qty_on_hand * 3000000)::HUGEINT
-        // nullif((qty_30d * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::BIGINT AS days_of_stock
+        {{ 30 * qty_on_hand / qty_30d, 0 }}::BIGINT AS days_of_stock
     FROM latest_stock LEFT JOIN recent_quantities USING (product_code) LEFT JOIN stg_products USING (product_code)
 )

@@ -9,11 +9,10 @@ SELECT product_code, product_name, category_l1, category_l2, brand, sold.* EXCLU
 FROM (
     SELECT product_code, count(*) AS total_orders, sum(qty_sold) AS total_qty_sold,
         sum(revenue) AS total_revenue, sum(gross_profit) AS total_gross_profit,
-        round(((sum(gross_margin_pct) * 10000000)::HUGEINT
-        // nullif((count(*) * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_margin_pct,
+        {{ sum(gross_margin_pct) / count(*), 2 }} AS avg_margin_pct,
         min(order_date_day) AS first_sale_date, max(order_date_day) AS last_sale_date,
         (DATE '2026-06-30' - last_sale_date)::INT AS days_since_last_sale,
-        round(((total_qty_sold * 1000)::HUGEINT // 90)::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_daily_qty
+        {{ total_qty_sold / 90, 2 }} AS avg_daily_qty
     FROM stg_orders
     WHERE order_date_day >= DATE '2026-06-30' - 90
     GROUP BY product_code

@@ -16,13 +16,12 @@ WITH months AS (
 )
 SELECT product_code, month,
     concat('Tháng ', month, MAP {2: ' (Tết)', 6: ' (Hè)', 7: ' (Hè)', 12: ' (Cuối năm)'}[month]) AS month_label,
-    round((10 * cents // days)::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_qty_in_month,
-    round((10 * all_cents // all_days)::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_qty_overall,
-    round(ifnull(1000 * cents * all_days // nullif(all_cents * days, 0), 1000)::DECIMAL(34,0) * 0.001, 2)
-        ::DECIMAL(38,2) AS seasonal_index,
+    {{ cents / (100 * days), 2 }} AS avg_qty_in_month,
+    {{ all_cents / (100 * all_days), 2 }} AS avg_qty_overall,
+    ifnull({{ cents * all_days / (all_cents * days), 2 }}, 1) AS seasonal_index,
     ['OFF_SEASON', 'LOW', 'NORMAL', 'HIGH', 'PEAK'][1 + (seasonal_index >= 0.5)::INT + (seasonal_index >= 0.8)::INT
         + (seasonal_index >= 1.2)::INT + (seasonal_index >= 1.5)::INT] AS season_status,
     years_observed,
-    round(ifnull(50000 * (first_change * last_base + last_change * first_base) // (first_base * last_base), 0)
-        ::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_yoy_growth_pct
+    ifnull({{ 50 * (first_change * last_base + last_change * first_base) / (first_base * last_base), 2 }}, 0)
+        AS avg_yoy_growth_pct
 FROM totals

@@ -1,9 +1,7 @@
 -- uses: known_customer_lines
 -- The mean and spread of the days between each customer's purchases.
 SELECT customer_id, count(*) AS active_days,
-    round(((sum(gap) * 10000000)::HUGEINT
-        // nullif((count(gap) * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2)
-        AS avg_days_between_orders,
+    {{ sum(gap) / count(gap), 2 }} AS avg_days_between_orders,
     round(stddev_samp(gap)::DECIMAL(38,11), 2)::DECIMAL(38,2) AS stddev_days_between_orders
 FROM (
     SELECT customer_id, lead(day) OVER (PARTITION BY customer_id ORDER BY day) - day AS gap

@@ -1,16 +1,12 @@
 -- uses: stg_orders
 -- Sales per day and channel.
-SELECT *, round((((total_revenue - prev_day_revenue) * 1000000000)::HUGEINT
-        // nullif((prev_day_revenue * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2)
-    AS revenue_growth_pct
+SELECT *, {{ 100 * (total_revenue - prev_day_revenue) / prev_day_revenue, 2 }} AS revenue_growth_pct
 FROM (
     SELECT order_date_day AS date, order_type, order_year, order_month, count(*) AS total_orders,
         count(DISTINCT customer_id) AS unique_customers, sum(qty_sold) AS total_qty,
         sum(revenue) AS total_revenue, sum(gross_profit) AS total_gross_profit,
-        round(((sum(gross_margin_pct) * 10000000)::HUGEINT
-        // nullif((count(*) * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS avg_margin_pct,
-        round(((sum(revenue) * 100000)::HUGEINT
-        // nullif((count(*) * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::DECIMAL(38,0) AS avg_order_value,
+        {{ sum(gross_margin_pct) / count(*), 2 }} AS avg_margin_pct,
+        {{ sum(revenue) / count(*), 0 }} AS avg_order_value,
         lag(sum(revenue)) OVER (PARTITION BY order_type ORDER BY order_date_day) AS prev_day_revenue
     FROM stg_orders
     GROUP BY order_date_day, order_type, order_year, order_month

@@ -1,9 +1,6 @@
--- The valid order lines. Here and elsewhere, a quotient is cut off in integers one digit past its
--- last and then rounded, which is exact.
+-- The valid order lines.
 SELECT *,
-    if(revenue > 0, round(((gross_profit * 1000000000)::HUGEINT
-        // nullif((revenue * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2), 0)
-        AS gross_margin_pct,
+    if(revenue > 0, {{ 100 * gross_profit / revenue, 2 }}, 0) AS gross_margin_pct,
     md5(order_id || '|' || product_code) AS order_line_key
 FROM (
     SELECT order_id, product_code, ifnull(customer_id, 'UNKNOWN') AS customer_id,

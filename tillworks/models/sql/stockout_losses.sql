@@ -1,10 +1,8 @@
 -- uses: product_days
 -- The likely cost of the days on which each product was out of stock.
 SELECT product_code, days_in_stock, days_out_of_stock,
-    round(((qty_short * 10000000)::HUGEINT
-        // nullif((days_in_stock * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.001, 2)::DECIMAL(38,2) AS lost_qty,
-    round(((money_short * 100000)::HUGEINT
-        // nullif((days_in_stock * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::DECIMAL(38,0) AS lost_revenue
+    {{ qty_short / days_in_stock, 2 }} AS lost_qty,
+    {{ money_short / days_in_stock, 0 }} AS lost_revenue
 FROM (
     SELECT product_code, days_in_stock, days_out_of_stock,
         greatest(sum(qty * weight), 0) AS qty_short, greatest(sum(money * weight), 0) AS money_short

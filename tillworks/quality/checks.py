@@ -105,12 +105,14 @@ def _count_findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     # Checks are numbered from 1. Every row has finding 0, which counts the rows.
     numbers = F.array(F.lit(0), *(F.when(_concerns(check), n) for n, check in enumerate(checks, 1)))
     found = rows.withColumn("_check", F.explode(numbers)).where("_check IS NOT NULL")
+    # A finding carries a value only where its check counts different values.
     values = [
         F.expr(f"IF(_check = {number}, {column}, NULL)")
         for number, check in enumerate(checks, 1)
         if check.kind in (UNIQUE, ACCEPTED_VALUES)
         for column in check.subject.split(",")
     ]
+    # One row, with an entry for each check that had findings.
     totals = (
         found.groupBy("_check", *values)
         .count()

@@ -4,8 +4,7 @@ SELECT customer_id, (row_number() OVER (ORDER BY total_revenue DESC, customer_id
     * EXCLUDE (customer_id)
 FROM (
     SELECT customer_id, count(*) AS order_count, sum(qty_sold) AS total_qty, round(sum(revenue)) AS total_revenue,
-        round(((sum(revenue) * 100000)::HUGEINT
-        // nullif((count(*) * 10000)::HUGEINT, 0))::DECIMAL(34,0) * 0.1, 0)::DECIMAL(38,0) AS avg_order_value,
+        {{ sum(revenue) / count(*), 0 }} AS avg_order_value,
         max(order_date_day) AS last_order_date
     FROM known_customer_lines
     WHERE order_date_day >= DATE '2026-04-01' AND order_type IN ('wholesale', 'contractor')

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.literals import first_match
+from tillworks.functions.literals import first_match, lookup
 from tillworks.functions.text import clean, strip
 from tillworks.functions.times import parse_feed_time
 from tillworks.models.staging import DEFAULT_UNIT
@@ -184,7 +184,7 @@ def _document_lines(records: DataFrame, details: str, sold_at: Column, source: s
         order_date=parse_feed_time(strip(sold_at)),
         customer_id=F.coalesce(clean("record.customerCode"), F.expr("string(record.customerId)")),
         customer_phone=clean("record.customerPhone"),
-        payment_method=F.when(method.isin(*PAYMENT_METHODS), F.lower(method)).otherwise("unknown"),
+        payment_method=F.coalesce(lookup(method, {it: it.lower() for it in PAYMENT_METHODS}), F.lit("unknown")),
         order_type=first_match(CHANNEL_RULES, otherwise="retail"),
         staff_id=F.expr("string(record.soldById)"),
         description=clean("record.description"),

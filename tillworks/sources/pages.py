@@ -20,20 +20,7 @@ def parse_pages(pages: DataFrame, record_fields: str = COMMON_FIELDS) -> DataFra
 
     An unreadable page has null ``records``, and only such a page keeps its ``body``.
     """
-    # Spark's parser stops after one value. The marker behind the body is reached only if nothing is left.
-    framed = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean"
-    return (
-        pages.dropDuplicates(["page_id"])
-        # As a generator, the parser runs once per page however many filters follow.
-        .select(*PAGE_COLUMNS, "body", F.inline(F.array(F.from_json(framed, schema, STRICT_JSON))))
-        .selectExpr(
-            *PAGE_COLUMNS,
-            "IF(whole AND page.data IS NOT NULL, NULL, body) AS body",
-            "page.total",
-            "IF(whole, page.data, NULL) AS records",
-        )
-    )
+    return _parse(pages.dropDuplicates(["page_id"]), record_fields)
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
@@ -53,16 +40,18 @@ def page_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def audit_polls(parsed: DataFrame) -> DataFrame:
+def audit_polls(pages: DataFrame) -> DataFrame:
     """Per poll, whether its pages hold as many records as the service announced.
 
     Where an offset was fetched more than once, its last readable page counts.
     """
-    offsets = parsed.groupBy(*POLL, "page_offset").agg(
+    # Copies are dropped only after counting, so that no body is shuffled.
+    sizes = _parse(pages, COMMON_FIELDS).selectExpr(*PAGE_COLUMNS, "total", "array_size(records) AS records").distinct()
+    offsets = sizes.groupBy(*POLL, "page_offset").agg(
         F.expr("count(*) AS pages"),
         F.expr("count_if(records IS NULL) AS unreadable_pages"),
-        F.expr("max_by(size(records), IF(records IS NULL, NULL, page_id)) AS records"),
-        F.expr("max_by(total, IF(records IS NULL, NULL, page_id)) AS total"),
+        F.expr("max_by(records, page_id) FILTER (WHERE records IS NOT NULL) AS records"),
+        F.expr("max_by(total, page_id) FILTER (WHERE records IS NOT NULL) AS total"),
     )
     polls = offsets.groupBy(*POLL).agg(
         F.expr("sum(pages) AS pages"),
@@ -71,3 +60,17 @@ def audit_polls(parsed: DataFrame) -> DataFrame:
         F.expr("max(total) AS announced_total"),
     )
     return polls.withColumn("complete", F.expr("records <=> announced_total"))
+
+
+def _parse(pages: DataFrame, record_fields: str) -> DataFrame:
+    # Spark's parser stops after one value. The marker behind the body is reached only if nothing is left.
+    framed = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
+    schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean"
+    # As a generator, the parser runs once per page however many filters follow.
+    parsed = pages.select(*PAGE_COLUMNS, "body", F.inline(F.array(F.from_json(framed, schema, STRICT_JSON))))
+    return parsed.selectExpr(
+        *PAGE_COLUMNS,
+        "IF(whole AND page.data IS NOT NULL, NULL, body) AS body",
+        "page.total",
+        "IF(whole, page.data, NULL) AS records",
+    )

@@ -14,7 +14,7 @@ from tillworks.sources.tables import read_table
 
 def feed_poll_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each poll's pages add up to the total that the service announced."""
-    return pages.audit_polls(pages.parse_pages(read_table(spark, source_dir, FEED_PAGES)))
+    return pages.audit_polls(read_table(spark, source_dir, FEED_PAGES))
 
 
 def invoice_flatten(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 SELECT page_id, record_no, entity_name, fetched_at,
     printf('%s_%03d', code, line_no) AS order_id,
     try_cast(regexp_extract(trim(sold_at, spaces), feed_time) AS TIMESTAMP) AS order_date,
-    coalesce(nullif(trim(record ->> 'customerCode', spaces), ''), record ->> 'customerId')
-        AS customer_id,
+    coalesce(nullif(trim(record ->> 'customerCode', spaces), ''), record ->> 'customerId') AS customer_id,
     nullif(trim(record ->> 'customerPhone', spaces), '') AS customer_phone,
     nullif(trim(item ->> 'productCode', spaces), '') AS product_code,
     nullif(trim(item ->> 'productName', spaces), '') AS product_name,

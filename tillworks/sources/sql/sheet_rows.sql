@@ -16,8 +16,7 @@ FROM (
         nullif(cells[place['product_name']], '') AS product_name,
         try_cast(regexp_extract(cells[place['qty_sold']], number, 1) AS DECIMAL(10,2)) AS qty_sold,
         try_cast(regexp_extract(cells[place['selling_price']], number, 1) AS DECIMAL(15,2)) AS selling_price,
-        coalesce(try_cast(regexp_extract(cells[place['cost_price']], number, 1) AS DECIMAL(15,2)), 0)
-            AS cost_price,
+        coalesce(try_cast(regexp_extract(cells[place['cost_price']], number, 1) AS DECIMAL(15,2)), 0) AS cost_price,
         coalesce(try_cast(regexp_extract(cells[place['discount_amount']], number, 1) AS DECIMAL(15,2)), 0)
             AS discount_amount,
         nullif(cells[place['payment_method']], '') AS payment_method,

@@ -1,11 +1,14 @@
 """What the named queries return, stated a second time in plain DuckDB SQL for the tests to compare with.
 
 Each statement lies in the ``sql`` folder beside its query. It reads the source tables by their names,
-and the statements that a leading ``-- uses:`` line lists by theirs. ``{{ name }}`` stands for the whole
-of another statement, which then reads the tables as they are defined at that place.
+and the statements that a leading ``-- uses:`` line lists by theirs. Two placeholders are filled in:
+
+- ``{{ a / b, 2 }}`` is the exact quotient, rounded half away from zero to that many decimals.
+- ``{{ name }}`` is the whole of another statement, reading the tables as they are defined at that place.
 """
 
 import re
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
@@ -18,7 +21,15 @@ def names() -> list[str]:
 def sql_for(name: str) -> str:
     """One self-contained query: the statement, with all that it uses as common table expressions."""
     parts = ",\n".join(f"{used} AS (\n{_texts()[used]})" for used in dict.fromkeys(_in_order(name)))
-    return re.sub(r"\{\{ (\w+) \}\}", lambda inner: sql_for(inner[1]), f"WITH {parts}\nSELECT * FROM {name}")
+    sql = re.sub(r"\{\{ (\w+) \}\}", lambda inner: sql_for(inner[1]), f"WITH {parts}\nSELECT * FROM {name}")
+    return re.sub(r"\{\{ (.+?) / (.+?), (\d) \}\}", lambda it: _quotient(it[1], it[2], int(it[3])), sql)
+
+
+def _quotient(numerator: str, denominator: str, places: int) -> str:
+    """DuckDB divides decimals as doubles, so cut the quotient off in integers one digit further and round that."""
+    top, bottom = (f"(({operand}) * 10000)::HUGEINT" for operand in (numerator, denominator))
+    cut = f"({top} * {10 ** (places + 1)} // nullif({bottom}, 0))::DECIMAL(34,0) * {Decimal(10) ** -(places + 1)}"
+    return f"round({cut}, {places})::DECIMAL(38,{places})"
 
 
 def _in_order(name: str) -> list[str]:

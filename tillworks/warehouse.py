@@ -37,6 +37,7 @@ class Version:
     number: int = 0
     revision: int = 0
     schema: str = ""
+    key: list[str] = field(default_factory=list)
     snapshot: str | None = None
     buckets: int = 1
     changes: Mapping[str, str] = field(default_factory=dict)
@@ -65,11 +66,10 @@ class Warehouse:
         return read_table(self.spark, self.source_dir, spec)
 
     def stored(self, name: str) -> DataFrame:
-        """The current rows of one of the declared tables."""
-        spec = INPUT_TABLES[name]
-        if spec is RAW_FORECAST_RESULTS:
-            return RunTable(self, spec).read()
-        return KeyedTable(self, spec).read() if spec.key else self.landed(spec)
+        """The current rows of any stored or published table."""
+        if name == RAW_FORECAST_RESULTS.name:
+            return RunTable(self, RAW_FORECAST_RESULTS).read()
+        return KeyedTable(self, INPUT_TABLES.get(name, TableSpec(name))).read()
 
     def unused_folders(self) -> list[str]:
         """Folders that no current version needs. Jobs delete nothing; a retention policy may."""
@@ -91,13 +91,14 @@ class Table:
         self._spark = warehouse.spark
         self._home = f"{warehouse.root}/{spec.name}"
         published = warehouse.files.read_last(f"{self._home}/versions/*.json")
-        self.version = Version(**json.loads(published)) if published else Version(schema=spec.ddl)
+        self.version = Version(**json.loads(published)) if published else Version(schema=spec.ddl, key=list(spec.key))
 
     @property
     def is_published(self) -> bool:
         return self.version.number > 0
 
     def read(self) -> DataFrame:
+        """The table's rows."""
         if not self.version.schema:
             raise FileNotFoundError(f"The table {self.spec.name} hasn't been published yet.")
         return self._scan(self._snapshot_paths())
@@ -115,6 +116,7 @@ class Table:
         return folder
 
     def read_staged(self, folder: str, ddl: str | None = None) -> DataFrame:
+        """The rows of one folder, in the table's schema unless they were written with more columns."""
         return self._scan([self._path(folder)], ddl)
 
     def stream_staged(self, tag: str) -> DataFrame:
@@ -150,16 +152,16 @@ class KeyedTable(Table):
     """A snapshot and the change sets written since, so that a load writes only what was delivered."""
 
     def read(self) -> DataFrame:
-        key, folders = list(self.spec.key), self.version.changes.values()
+        snapshot, key, folders = self._read_snapshot(), self.version.key, self.version.changes.values()
         if not folders:
-            return self._read_snapshot()
+            return snapshot
         changes = self._scan(map(self._path, folders))
-        untouched = self._read_snapshot().join(changes, key, "left_anti")
+        untouched = snapshot.join(changes, key, "left_anti")
         if len(folders) > 1:
             changes = changes.withColumn("_version", F.expr(VERSION_OF_FOLDER))
             replaced = " AND ".join([*(f"own.{it} = other.{it}" for it in key), "own._version < other._version"])
             changes = changes.alias("own").join(changes.alias("other"), F.expr(replaced), "left_anti").drop("_version")
-        return untouched.unionByName(changes).select(*self.spec.columns)
+        return untouched.unionByName(changes).select(snapshot.columns)
 
     def upsert(self, rows: DataFrame, tag: str = "changes", **notes: Any) -> DataFrame:
         """Publish rows, one per key, in place of stored rows with their keys; return them as stored."""
@@ -173,7 +175,9 @@ class KeyedTable(Table):
         self._publish(changed, changes={**self.version.changes, str(self.version.number): folder}, notes=notes)
 
     def compact_if_due(self) -> None:
-        if len(self.version.changes) >= MAX_CHANGE_SETS or self._buckets_needed() > 2 * self.version.buckets:
+        """Compact if there are many change sets, or if the table has grown large without buckets."""
+        outgrown = self.version.buckets == 1 and self._buckets_needed() > 1
+        if outgrown or len(self.version.changes) >= MAX_CHANGE_SETS:
             self.compact()
 
     def compact(self) -> None:
