@@ -48,6 +48,8 @@ BROKEN_BODIES = [
     '{"total":1,"data":[{"code":"D1"}]}}',
     '[{"data":[{"code":"D1"}]}]',
     "{'data':[]}",
+    '{"data":[{"code":"D1","payments":[{"method":"Cash"}}],"status":1}]}',
+    '{"data":[{"code":"D1","invoiceDetails":[{"price":1}x,{"price":2}],"status":1}]}',
     '{"total":1,"data":{"code":"D1"}}',
     '{"total":9,"data":null}',
 ]

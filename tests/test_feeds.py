@@ -99,9 +99,10 @@ def test_a_feed_without_records_keeps_its_table_schema(rows_of, feed):
     assert rows.isEmpty() and rows.dtypes == [(name, feed.target.columns[name]) for name in feed.target.content]
 
 
-def test_broken_pages_are_set_aside_whole(spark):
+@pytest.mark.parametrize("parse", [pages.parse_pages, INVOICES.parse])
+def test_broken_pages_are_set_aside_whole(spark, parse):
     landed = [page(n, "invoices", body=body) for n, body in enumerate(BROKEN_BODIES)]
-    parsed = pages.parse_pages(frame(spark, "feed_pages", landed * 2 + [page(99, "invoices")]))
+    parsed = parse(frame(spark, "feed_pages", landed * 2 + [page(99, "invoices")]))
     assert values(pages.unreadable_pages(parsed), "page_id", "body") == list(enumerate(BROKEN_BODIES))
     assert pages.page_records(parsed).isEmpty()
 

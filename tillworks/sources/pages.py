@@ -12,7 +12,8 @@ UNREADABLE_PAGES = TableSpec("unreadable_pages", FEED_PAGES.columns, key=("page_
 PAGE_COLUMNS = ("page_id", "source_system", "entity_name", "fetched_at", "page_offset")
 POLL = ("source_system", "entity_name", "fetched_at")
 COMMON_FIELDS = "id bigint, code string, modifiedDate string"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TROUBLE = "trouble"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": TROUBLE}
 
 
 def parse_pages(pages: DataFrame, record_fields: str = COMMON_FIELDS) -> DataFrame:
@@ -65,12 +66,14 @@ def audit_polls(pages: DataFrame) -> DataFrame:
 def _parse(pages: DataFrame, record_fields: str) -> DataFrame:
     # Spark's parser stops after one value. The marker behind the body is reached only if nothing is left.
     framed = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean"
+    schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean, {TROUBLE} string"
     # As a generator, the parser runs once per page however many filters follow.
     parsed = pages.select(*PAGE_COLUMNS, "body", F.inline(F.array(F.from_json(framed, schema, STRICT_JSON))))
-    return parsed.selectExpr(
-        *PAGE_COLUMNS,
-        "IF(whole AND page.data IS NOT NULL, NULL, body) AS body",
-        "page.total",
-        "IF(whole, page.data, NULL) AS records",
+    # The parser carries on both after a field of the wrong type and after some syntax errors. Skipping
+    # over the body without reading any field tells the two apart.
+    valid = F.when(F.col(TROUBLE).isNull(), F.col("whole")).otherwise(
+        F.from_json(framed, "whole boolean", STRICT_JSON)["whole"]
+    )
+    return parsed.withColumn("records", F.when(valid, F.col("page.data"))).selectExpr(
+        *PAGE_COLUMNS, "IF(records IS NULL, body, NULL) AS body", "page.total", "records"
     )
