@@ -6,10 +6,12 @@ from zipfile import ZipFile
 
 import pytest
 
-from tests.support import Stop, line, stop_at, values, workbook
+from tests.support import Stop, assert_same, line, stated, stop_at, values, workbook
 from tillworks.defaults import AS_OF
+from tillworks.plans import queries
 from tillworks.plans.nightly import run_nightly
 from tillworks.plans.order_files import load_order_files
+from tillworks.sources import workbooks
 from tillworks.sources.spreadsheets import read_spreadsheets
 
 HEADER = ["Mã đơn", " NGÀY BÁN ", "mã sp", "SL", "price"]
@@ -58,6 +60,12 @@ def test_refused_files_and_rejected_rows_are_reported_and_stop_nothing(warehouse
     assert ("bad_quantity", row("C", qty="two")) in values(quarantine, "reason", "cells")
 
 
+@pytest.mark.parametrize("query", [queries.order_file_lines, queries.order_file_rejects])
+def test_rows_keep_their_numbers_when_a_sheet_is_read_in_parts(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(workbooks, "ROWS_PER_PART", 3)
+    assert_same(query(spark, odd_dir), stated(odd_dir, query.__name__))
+
+
 def test_a_column_that_a_file_lacks_keeps_its_earlier_value(warehouse_of):
     stored = [line("A", notes="stored", staff_id="7"), line("B", notes="stored")]
     files = [

@@ -29,6 +29,7 @@ HEADER_ALIASES = {
 }
 REQUIRED_COLUMNS = ("order_id", "order_date", "product_code", "qty_sold", "selling_price")
 WORKBOOK_SOURCE = "excel"
+ROWS_PER_PART = 10_000
 
 REJECT_REASONS = (
     ("NOT accepted", "file_refused"),
@@ -75,10 +76,17 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
         name: F.coalesce(parse_number(F.col(name), LINE_COLUMNS[name]), F.expr("0.0"))
         for name in ("qty_sold", "selling_price", "cost_price", "discount_amount")
     }
+    # A file is one row of its table, so a long sheet is cut into parts for several tasks to read.
+    part = f"struct(start, slice(cells, start + 1, {ROWS_PER_PART}))"
+    parts = sheets.where("cells IS NOT NULL").selectExpr(
+        *file_columns,
+        f"struct({', '.join(places)}) AS place",
+        f"inline(transform(sequence(0, size(cells), {ROWS_PER_PART}), start -> {part})) AS (start, part)",
+    )
     return (
-        sheets.selectExpr(*file_columns, f"struct({', '.join(places)}) AS place", "cells")
-        .selectExpr(*file_columns, "place", "posexplode(cells) AS (pos, cells)")
-        .selectExpr(*file_columns, "place", "cells", "pos + 1 AS row_no", *texts)
+        parts.repartition("file_name", "start")
+        .selectExpr(*file_columns, "place", "start", "posexplode(part) AS (pos, cells)")
+        .selectExpr(*file_columns, "place", "cells", "start + pos + 1 AS row_no", *texts)
         .withColumns(
             {
                 **numbers,
