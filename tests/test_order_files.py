@@ -6,7 +6,7 @@ from zipfile import ZipFile
 
 import pytest
 
-from tests.support import Stop, assert_same, line, stated, stop_at, values, workbook
+from tests.support import Stop, assert_same, land, line, stated, stop_at, values, workbook
 from tillworks.defaults import AS_OF
 from tillworks.plans import queries
 from tillworks.plans.nightly import run_nightly
@@ -112,3 +112,11 @@ def test_the_nightly_job_loads_nothing_twice_after_a_stop(warehouse_of, monkeypa
         ("CHECKS_FAILED", 0, 0, 2),
         ("FAILED", 1, 1, 0),
     ]
+
+
+def test_the_nightly_checks_see_the_models_that_the_night_built(warehouse_of):
+    warehouse = warehouse_of(raw_orders=[line("A")])
+    assert run_nightly(warehouse, AS_OF).checks.passed
+    land(warehouse.source_dir, "order_files", [workbook("uncoded", HEADER, ["B", "30/06/2026", "", "1", "100"])])
+    checks = run_nightly(warehouse, AS_OF).checks
+    assert checks.results.count() == 86 and "not_null on product_performance.product_code: 1" in checks.failed

@@ -1,7 +1,7 @@
 """Rebuild, publish and check the models of a warehouse."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tillworks.models.registry import MODELS, STAGING, Model, Models, choose_models
-from tillworks.quality.checks import run_checks
+from tillworks.quality.checks import Check, Reader, run_checks
 from tillworks.quality.suite import SUITE, checks_on
 from tillworks.reports.dashboards import REPORTS, report
 from tillworks.schemas import TableSpec
@@ -22,12 +22,25 @@ log = logging.getLogger(__name__)
 CHECK_RESULTS = TableSpec("check_results")
 
 
+@dataclass(frozen=True)
+class CheckRun:
+    """The published results of a run of checks, and a description of each that failed."""
+
+    results: DataFrame
+    failed: list[str]
+
+    @property
+    def passed(self) -> bool:
+        return not self.failed
+
+
 @dataclass(frozen=True)
 class Build:
-    """The models that a build published, and those that it skipped behind a failed check."""
+    """The models that a build published, those that it skipped behind a failed check, and its checks if any."""
 
     published: Mapping[str, DataFrame]
     skipped: list[str]
+    checks: CheckRun | None
 
     def control_totals(self) -> DataFrame:
         """Per published model, its number of rows and the sum of its control column."""
@@ -42,18 +55,6 @@ class Build:
         return reduce(DataFrame.union, totals)
 
 
-@dataclass(frozen=True)
-class CheckRun:
-    """The published results of a run of checks, and a description of each that failed."""
-
-    results: DataFrame
-    failed: list[str]
-
-    @property
-    def passed(self) -> bool:
-        return not self.failed
-
-
 def published_models(warehouse: Warehouse, as_of: date, inputs: Mapping[str, DataFrame] | None = None) -> Models:
     """The warehouse's tables and models by name. A model that was never published is computed instead."""
 
@@ -74,12 +75,14 @@ def build_models(
     select: Iterable[str] = (),
     exclude: Iterable[str] = (),
     stop_at_failed_checks: bool = False,
+    checks: Sequence[Check] = (),
     inputs: Mapping[str, DataFrame] | None = None,
 ) -> Build:
     """Publish the chosen models or layers, each as soon as those that it reads are published.
 
     Staging models become views of the session. The others are written, and get a view too. With
-    ``stop_at_failed_checks``, models downstream of a failed check keep their old rows. ``inputs`` are
+    ``stop_at_failed_checks``, models downstream of a failed check keep their old rows. ``checks`` are
+    run along the way, each once its model is built, and their results are published. ``inputs`` are
     read in place of the stored tables of their names.
     """
     models = choose_models(select, exclude)
@@ -88,8 +91,8 @@ def build_models(
     usable: dict[str, Future[bool]] = {}
 
     def is_usable(name: str) -> bool:
-        checks = checks_on([name]) if stop_at_failed_checks else []
-        return not checks or run_checks(warehouse.spark, checks, read, as_of).where("NOT passed").isEmpty()
+        gates = checks_on([name]) if stop_at_failed_checks else []
+        return not gates or run_checks(warehouse.spark, gates, read, as_of).where("NOT passed").isEmpty()
 
     def build(model: Model) -> bool:
         if not all(usable[name].result() for name in model.inputs if name in usable):
@@ -101,15 +104,21 @@ def build_models(
         published[model.name].createOrReplaceTempView(model.name)
         return is_usable(model.name)
 
+    def read_once_built(name: str) -> DataFrame:
+        if name in usable:
+            usable[name].result()
+        return read(name)
+
     with concurrently(warehouse.spark) as start:
         for table in {name for model in models for name in model.inputs if name not in MODELS}:
             usable[table] = start(is_usable, table)
         for model in models:
             usable[model.name] = start(build, model)
+        checked = _publish_checks(warehouse, checks, read_once_built, as_of) if checks else None
 
     skipped = [model.name for model in models if model.name not in published]
     log.info("Published %d models as of %s; skipped %s", len(published), as_of, skipped or "none")
-    return Build(published, skipped)
+    return Build(published, skipped, checked)
 
 
 def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = ()) -> CheckRun:
@@ -118,14 +127,7 @@ def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = (
     chosen = set(models) or checked
     if unknown := chosen - checked:
         raise ValueError(f"There are no checks on {sorted(unknown)}; choose from {sorted(checked)}.")
-    outcomes = run_checks(warehouse.spark, checks_on(chosen), published_models(warehouse, as_of), as_of)
-    results = Table(warehouse, CHECK_RESULTS).replace(outcomes.hint("rebalance"), as_of=str(as_of))
-    failed = sorted(
-        f"{it.kind} on {it.model}.{it.subject}: {it.failures}" for it in results.where("NOT passed").collect()
-    )
-    if failed:
-        log.warning("%d data checks failed: %s", len(failed), "; ".join(failed))
-    return CheckRun(results, failed)
+    return _publish_checks(warehouse, checks_on(chosen), published_models(warehouse, as_of), as_of)
 
 
 def publish_reports(warehouse: Warehouse, as_of: date, names: Iterable[str] = ()) -> dict[str, DataFrame]:
@@ -135,3 +137,14 @@ def publish_reports(warehouse: Warehouse, as_of: date, names: Iterable[str] = ()
     with concurrently(warehouse.spark) as start:
         tables = {name: start(Table(warehouse, TableSpec(f"report_{name}")).replace, reports[name]) for name in reports}
     return {name: table.result() for name, table in tables.items()}
+
+
+def _publish_checks(warehouse: Warehouse, checks: Sequence[Check], read: Reader, as_of: date) -> CheckRun:
+    outcomes = run_checks(warehouse.spark, checks, read, as_of)
+    results = Table(warehouse, CHECK_RESULTS).replace(outcomes.hint("rebalance"), as_of=str(as_of))
+    failed = sorted(
+        f"{it.kind} on {it.model}.{it.subject}: {it.failures}" for it in results.where("NOT passed").collect()
+    )
+    if failed:
+        log.warning("%d data checks failed: %s", len(failed), "; ".join(failed))
+    return CheckRun(results, failed)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import utc_now
-from tillworks.plans.build import Build, CheckRun, build_models, check_warehouse
+from tillworks.plans.build import Build, CheckRun, build_models
 from tillworks.plans.order_files import FileLoad, load_order_files
+from tillworks.quality.suite import SUITE
 from tillworks.schemas import TableSpec
 from tillworks.warehouse import KeyedTable, Warehouse
 
@@ -54,14 +55,13 @@ def run_nightly(
     try:
         load = load_order_files(warehouse, files)
         summary |= load.counts
-        build = build_models(warehouse, as_of, stop_at_failed_checks=stop_at_failed_checks)
-        checks = check_warehouse(warehouse, as_of)
-        outcome = "SUCCESS" if checks.passed else "CHECKS_FAILED"
-        summary |= {"outcome": outcome, "skipped_models": build.skipped, "failed_checks": checks.failed}
+        build = build_models(warehouse, as_of, stop_at_failed_checks=stop_at_failed_checks, checks=SUITE)
+        outcome = "SUCCESS" if build.checks.passed else "CHECKS_FAILED"
+        summary |= {"outcome": outcome, "skipped_models": build.skipped, "failed_checks": build.checks.failed}
     except Exception as error:
         summary["error_message"] = f"{type(error).__name__}: {error}"
         raise
     finally:
         row = constant_rows(warehouse.spark, [summary | {"finished_at": utc_now()}], NIGHTLY_RUNS.ddl)
         KeyedTable(warehouse, NIGHTLY_RUNS).upsert(row)
-    return NightlyRun(load, build, checks)
+    return NightlyRun(load, build, build.checks)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.registry import choose_models
-from tillworks.plans.build import CheckRun, build_models, check_warehouse
+from tillworks.plans.build import CheckRun, build_models
 from tillworks.plans.sync import COUNTS, SyncFailed, SyncRun, choose_feeds, sync_entities
 from tillworks.quality.suite import checks_on
 from tillworks.schemas import TableSpec
@@ -61,8 +61,7 @@ def run_poll(
 
 def _rebuild(warehouse: Warehouse, started_at: datetime, tables: list[str]) -> CheckRun:
     models = [model.name for model in choose_models(exclude=WEEKLY_MODELS)]
-    build_models(warehouse, started_at.date(), select=models)
-    return check_warehouse(warehouse, started_at.date(), {check.model for check in checks_on(tables + models)})
+    return build_models(warehouse, started_at.date(), select=models, checks=checks_on(tables + models)).checks
 
 
 def _entity_totals(warehouse: Warehouse, feeds: list[Feed], sync: SyncRun) -> DataFrame:
