@@ -15,15 +15,25 @@ PRODUCTS_PER_FIT = 128
 MAX_NEWTON_STEPS = 25
 # How far one step may move any day's log demand, and the move below which the next would hardly matter.
 LONGEST_STEP, SETTLED_STEP = 1.5, 0.1
+# The priors weigh in by the noise, so some is assumed even in a perfectly regular series.
 LEAST_NOISE = 1e-4
+# A prior precision that pins a weight to zero.
 SWITCHED_OFF = 1e12
+# The share by which the level of demand grows less certain with each day ahead.
 LEVEL_DRIFT_PER_DAY = 0.001
+
 MAX_SCALING_PASSES = 100_000
+# Factors have settled when each month's total is met within this share or this many units.
+SETTLED_SHARE, SETTLED_UNITS = 2e-4, 0.01
 
 
 @dataclass(frozen=True)
 class Design:
-    """The regressors of the demand model, with one row per day: first the training days, then the horizon."""
+    """The regressors of the demand model, with one row per day: first the training days, then the horizon.
+
+    ``component``, ``prior_sd`` and ``bends_on`` describe the columns of ``matrix``. The last is the
+    number of the day on which a column bends the trend, or -1.
+    """
 
     days: np.ndarray
     train_days: int
@@ -72,13 +82,15 @@ def scale_factors(cells: pa.Array) -> pa.Array:
         month[unsettled] = _share(by_month[unsettled], np.einsum("pmw,pw->pm", days[unsettled], weekday[unsettled]))
         weekday[unsettled] = _share(by_weekday[unsettled], np.einsum("pmw,pm->pw", days[unsettled], month[unsettled]))
         missed = month[unsettled] * np.einsum("pmw,pw->pm", days[unsettled], weekday[unsettled]) - by_month[unsettled]
-        unsettled = unsettled[(np.abs(missed) > np.maximum(2e-4 * by_month[unsettled], 0.01)).any(axis=1)]
+        allowed = np.maximum(SETTLED_SHARE * by_month[unsettled], SETTLED_UNITS)
+        unsettled = unsettled[(np.abs(missed) > allowed).any(axis=1)]
     level = weekday.mean(axis=1, keepdims=True)
     factors = np.hstack([month * level, weekday / level])
     return pa.FixedSizeListArray.from_arrays(factors.ravel(), 12 + 7).cast(pa.list_(pa.float64()))
 
 
 def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """A matrix of products by days for each output column. Fits are relative to each product's mean."""
     day = np.arange(len(design.days))
     observed = day[: design.train_days] >= first_day[:, None]
     level = sold.sum(axis=1, keepdims=True) / observed.sum(axis=1, keepdims=True)
