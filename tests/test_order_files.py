@@ -6,10 +6,11 @@ from zipfile import ZipFile
 
 import pytest
 
-from tests.support import Stop, assert_same, land, line, stated, stop_at, values, workbook
+from tests.support import Stop, assert_same, batch, land, line, stated, stop_at, values, workbook
 from tillworks.defaults import AS_OF
 from tillworks.plans import queries
 from tillworks.plans.nightly import run_nightly
+from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.order_files import load_order_files
 from tillworks.sources import workbooks
 from tillworks.sources.spreadsheets import read_spreadsheets
@@ -74,7 +75,7 @@ def test_a_column_that_a_file_lacks_keeps_its_earlier_value(warehouse_of):
     ]
     warehouse = warehouse_of(raw_orders=stored, order_files=files)
     for expected_updates in (2, 0):
-        load = load_order_files(warehouse)
+        load = load_order_files(warehouse, reload=True)
         assert load.counts["updated"] == expected_updates
         assert values(load.merged.table.read(), "order_id", "qty_sold", "notes", "staff_id", "cost_price") == [
             ("A", 3, "sent", "7", 0),
@@ -82,6 +83,24 @@ def test_a_column_that_a_file_lacks_keeps_its_earlier_value(warehouse_of):
         ]
 
 
+@pytest.mark.parametrize("stopped_at", ["raw_orders", "rejected_order_rows", "loaded_order_files"])
+def test_a_file_counts_as_loaded_only_when_its_whole_load_is_done(warehouse_of, monkeypatch, stopped_at):
+    warehouse = warehouse_of(order_files=[workbook("one", HEADER, row("A"), row(""))])
+    stop_at(monkeypatch, stopped_at)
+    with pytest.raises(Stop):
+        load_order_files(warehouse)
+    assert [load_order_files(warehouse).counts["files"] for _ in range(2)] == [1, 0]
+    assert warehouse.stored("raw_orders").count() == warehouse.stored("rejected_order_rows").count() == 1
+
+
+def test_a_loaded_workbook_does_not_undo_a_later_correction(warehouse_of):
+    corrections = batch(1, line("A", qty_sold=2))
+    warehouse = warehouse_of(order_files=[workbook("one", HEADER, row("A"))], order_batches=corrections)
+    for load in (load_order_files, load_order_batches, load_order_files):
+        load(warehouse)
+    assert values(warehouse.stored("raw_orders"), "qty_sold") == [2]
+
+
 def test_spreadsheet_files_load_like_landed_workbooks(spark, warehouse_of, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -90,8 +109,9 @@ def test_spreadsheet_files_load_like_landed_workbooks(spark, warehouse_of, tmp_p
     # Made up for the test: a file that is not a workbook at all.
     (inbox / "broken.xlsx").write_bytes(b"not a workbook")
     (inbox / "readme.txt").write_text("ignored")
-    load = load_order_files(warehouse_of(), read_spreadsheets(spark, str(inbox)))
-    assert (load.counts["files"], load.counts["refused_files"]) == (3, 1)
+    warehouse = warehouse_of()
+    load, again = (load_order_files(warehouse, read_spreadsheets(spark, str(inbox))) for _ in range(2))
+    assert (load.counts["files"], load.counts["refused_files"], again.counts["files"]) == (3, 1, 0)
     columns = ("order_id", "order_date", "product_code", "qty_sold", "selling_price", "notes")
     assert values(load.merged.table.read(), *columns) == [
         ("C1", datetime(2026, 6, 1), "P1", 2, 50, "a,\nb"),
@@ -109,7 +129,7 @@ def test_the_nightly_job_loads_nothing_twice_after_a_stop(warehouse_of, monkeypa
     assert run.checks.failed == ["range on stg_orders.gross_margin_pct: 2"]
     summaries = warehouse.stored("nightly_runs")
     assert values(summaries, "outcome", "inserted", "updated", "skipped") == [
-        ("CHECKS_FAILED", 0, 0, 2),
+        ("CHECKS_FAILED", 0, 0, 0),
         ("FAILED", 1, 1, 0),
     ]
 

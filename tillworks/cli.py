@@ -77,7 +77,7 @@ def _sync(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load_files(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the order workbooks into the order table."""
-    order_files.load_order_files(warehouse, _files(warehouse, args))
+    order_files.load_order_files(warehouse, _files(warehouse, args), reload=args.reload)
 
 
 def _load_batches(warehouse: Warehouse, _: Namespace) -> None:
@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_poll, syncing)
     command(_forecast, dated, fitting).add_argument("--run-id")
     command(_sync, syncing).add_argument("--full-refresh", action="store_true", help="set the marks back a year")
-    command(_load_files, files)
+    command(_load_files, files).add_argument("--reload", action="store_true", help="also take files loaded before")
     command(_load_batches)
     command(_first_load)
     building = command(_build, dated, gated)

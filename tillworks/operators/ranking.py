@@ -50,6 +50,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], key: str, tiles: in
 def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 in a ``position`` column."""
     leaders = rows.orderBy(*order).limit(count)
+    # This window has no partitions, but it sees only the leaders.
     return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -32,6 +32,11 @@ REJECTED_ROWS = TableSpec(
     {"file_name": "string", "row_no": "int", "order_id": "string", "reason": "string", "cells": "array<string>"},
     key=("file_name", "row_no"),
 )
+LOADED_FILES = TableSpec(
+    "loaded_order_files",
+    {"target": "string", "file_name": "string", "received_at": "timestamp_ntz"},
+    key=("target", "file_name", "received_at"),
+)
 
 # A file without one of these columns says nothing about it, so a line keeps the value that it had.
 CARRIED_COLUMNS = ("customer_id", "customer_phone", "product_name", "payment_method", "staff_id", "notes")
@@ -45,18 +50,27 @@ class FileLoad:
     counts: dict[str, int]
 
 
-def load_order_files(warehouse: Warehouse, files: DataFrame | None = None, target: TableSpec = RAW_ORDERS) -> FileLoad:
+def load_order_files(
+    warehouse: Warehouse, files: DataFrame | None = None, target: TableSpec = RAW_ORDERS, reload: bool = False
+) -> FileLoad:
     """Merge the valid rows of workbooks, by default the landed ones, into an order table.
 
     Refused files and rejected rows stop nothing; they go to the file reports and the quarantine.
+    Files that an earlier load finished are left out unless ``reload`` is set, so that an old workbook
+    doesn't undo what the feeds have corrected since.
     """
-    sheets = workbooks.order_sheets(warehouse.landed(ORDER_FILES) if files is None else files)
+    loaded = KeyedTable(warehouse, LOADED_FILES)
+    files = (warehouse.landed(ORDER_FILES) if files is None else files).withColumn("target", F.lit(target.name))
+    if loaded.is_published and not reload:
+        files = files.join(loaded.read(), list(LOADED_FILES.key), "left_anti")
+    sheets = workbooks.order_sheets(files)
     rows = materialize(workbooks.sheet_rows(sheets))
     with concurrently(warehouse.spark) as start:
         start(quarantine_rejects, warehouse, rows)
         totals = start(lambda: _file_totals(report_files(warehouse, sheets, rows)))
         unstated = {name: F.col(f"stated_{name}").isNull() for name in CARRIED_COLUMNS}
         merged = merge(KeyedTable(warehouse, target), _last_statements(rows), keep_stored=unstated)
+    loaded.upsert(files)
     counts = {**totals.result(), **merged.counts}
     log.info("Loaded order files: %s. See the table %s for each file.", counts, FILE_REPORTS.name)
     return FileLoad(merged, counts)
