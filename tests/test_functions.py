@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillworks.functions import calendar
+from tillworks.functions.literals import constant_rows
 from tillworks.functions.numbers import parse_number, rounded_ratio
 from tillworks.functions.text import WHITE_SPACE, clean
 from tillworks.functions.times import parse_feed_time, parse_sheet_time
@@ -64,6 +65,12 @@ def test_cleaning_strips_every_kind_of_white_space(spark):
     assert applied(spark, clean, expected) == expected
 
 
+def test_constant_rows_keep_their_values_exactly(spark):
+    row = {"text": "it's \"đ\"\n\U0001f6d2", "at": datetime(2026, 3, 8, 2, 30, 0, 123_456), "count": 2**62 + 1}
+    rows = constant_rows(spark, [row, {}], "text string, at timestamp_ntz, count bigint")
+    assert [it.asDict() for it in rows.collect()] == [row, dict.fromkeys(row)]
+
+
 def test_the_calendar_has_thirteen_holidays_a_year(spark):
     assert len(calendar.holidays()) == 13 * 7
     assert calendar.holiday_days(spark).count() == 54 * 7

@@ -88,6 +88,13 @@ def test_each_batch_of_pages_has_one_audit_row_even_if_it_is_replayed(warehouse_
     assert values(KeyedTable(warehouse, UNREADABLE_PAGES).read(), "page_id") == [2]
 
 
+def test_two_streams_into_one_table_do_not_take_each_others_batches_for_replays(warehouse_of):
+    warehouse = warehouse_of(order_batches=batch(1, line("B")), feed_pages=[page(1, "invoices", invoice("A"))])
+    for start in (orders.start_order_upsert, feeds.start_order_sync):
+        start(warehouse).awaitTermination()
+    assert values(warehouse.stored("raw_orders"), "order_id") == ["A_001", "B"]
+
+
 def test_the_monitor_sees_the_attempts_of_the_warehouse_itself(spark, warehouse_of):
     warehouse = warehouse_of(feed_pages=[page(1, "products", {"code": "P"})])
     assert queries.stream_sync_hourly(spark, warehouse.source_dir, warehouse.root).isEmpty()

@@ -1,6 +1,7 @@
 """Start a stream whose micro-batches are published to a warehouse."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,16 @@ def start_stream(
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Hand over a landed table batch by batch, resuming from the stream's checkpoint in the warehouse."""
-
-    def hand_over(rows: DataFrame, batch_id: int) -> None:
-        handle(Batch(rows, warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
-
+    # The id lasts as long as the checkpoint. The first batch can begin before it is known here.
+    query_id: Future[str] = Future()
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
+    query = (
         transform(stream_table(warehouse.spark, warehouse.source_dir, source, pace.files_per_batch))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .foreachBatch(hand_over)
+        .foreachBatch(lambda rows, batch_id: handle(Batch(rows, query_id.result(), batch_id)))
         .trigger(**trigger)
         .start()
     )
+    query_id.set_result(query.id)
+    return query
