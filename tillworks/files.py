@@ -1,6 +1,8 @@
-"""The few file operations that publishing needs, on any file system that Spark can reach."""
+"""The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +37,12 @@ class Files:
         """The text of the last file, by name, that matches a glob pattern."""
         system, path = self._resolve(pattern)
         matches = system.globStatus(path)
-        if not matches:
-            return None
-        stream = system.open(matches[len(matches) - 1].getPath())
+        return self.read(matches[len(matches) - 1].getPath().toString()) if matches else None
+
+    def read(self, location: str) -> str:
+        """The text of a file."""
+        system, path = self._resolve(location)
+        stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -55,6 +60,17 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
+    @contextmanager
+    def own_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name for the length of a block, and then remove that folder."""
+        location = f"{parent}/scratch-{uuid.uuid4().hex}"
+        system, path = self._resolve(location)
+        system.mkdirs(path)
+        try:
+            yield location
+        finally:
+            system.delete(path, True)
+
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._settings), path
