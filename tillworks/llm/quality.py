@@ -237,6 +237,8 @@ def _word_histograms(words: Words, common: Mapping[str, Sequence[str]], width: i
 
 
 def _character_histograms(texts: pa.Array) -> np.ndarray:
+    """A number counts as one digit, so that a long one doesn't make a short text look like a table."""
+    texts = pc.replace_substring_regex(texts, r"\d+", "0")
     points = np.frombuffer(unpack(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     classes = np.zeros(int(points.max(initial=127)) + 1, np.uint8)
     for point in [*range(128), *np.unique(points[points > 127]).tolist()]:

@@ -36,14 +36,14 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. The Dirichlet
     prior gives every word ``prior`` documents, shared between the classes by their size. A word is toxic
-    if its odds ratio reaches ``min_odds_ratio`` and its likelihood-ratio statistic ``min_g``; a lexicon
-    holds the ``max_words`` most significant.
+    if its odds ratio reaches ``min_odds_ratio`` and its likelihood-ratio statistic ``min_g``, by default
+    that of p = 0.001. A lexicon holds the ``max_words`` most significant.
     """
 
     max_examples: int = 100_000
     prior: float = 2.0
-    min_odds_ratio: float = 4.0
-    min_g: float = 15.0
+    min_odds_ratio: float = 8.0
+    min_g: float = 10.83
     max_words: int = 20_000
 
 
