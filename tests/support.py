@@ -2,11 +2,12 @@
 
 import io
 import json
-from collections import Counter
-from contextlib import redirect_stdout
+import re
+from collections import Counter, namedtuple
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from tillworks import statements
 from tillworks.defaults import AS_OF
 from tillworks.files import Files
 from tillworks.schemas import INPUT_TABLES
+from tillworks.session import setting
 
 NOON = datetime.combine(AS_OF, time(12))
 TEXTS = pa.list_(pa.string())
@@ -35,6 +37,9 @@ ARROW_TYPES = {
 }
 
 
+Scan = namedtuple("Scan", "location files")
+
+
 class Stop(BaseException):
     """Stands for a killed process: no handler in the library gets to tidy up."""
 
@@ -119,9 +124,8 @@ def values(rows, *columns):
 
 def duckdb_rows(source_dir, sql):
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(source_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -146,6 +150,34 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that holds, after the block, Spark's record of each query that the block ran."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(n) for n in reversed(range(listed.size())))
+
+    last = next((it.executionId() for it in executions()), -1)
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        yield found
+    found += takewhile(lambda it: it.executionId() > last, executions())
+
+
+@contextmanager
+def executed_scans(spark):
+    """Yield a list that holds, after the block, each Parquet scan that read any files, with their number."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+    with executed_plans(spark) as plans:
+        yield scans
+    for number in (it.executionId() for it in plans):
+        graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        read = re.findall(r"number of files read: ([1-9]\d*).*?Location: (.*?), PartitionFilters", graph)
+        scans += (Scan(location, int(files)) for files, location in read)
+
+
 def stop_at(monkeypatch, table_name, after=0, error=Stop):
     """Make a job stop as it is about to publish a table, once ``after`` of its versions have gone through."""
     attempts, create = count(), Files.create

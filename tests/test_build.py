@@ -2,11 +2,25 @@
 
 import pytest
 
-from tests.support import NOON, assert_same, batch, frame, invoice, line, page, stated, stop_at, values
+from tests.support import (
+    NOON,
+    assert_same,
+    batch,
+    executed_scans,
+    frame,
+    invoice,
+    line,
+    page,
+    stated,
+    stop_at,
+    values,
+    workbook,
+)
 from tillworks import cli
 from tillworks.defaults import AS_OF
 from tillworks.models.registry import MODELS, choose_models
 from tillworks.plans.build import build_models, check_warehouse, publish_reports
+from tillworks.plans.queries import scheduled_jobs
 from tillworks.quality import checks
 from tillworks.schemas import INPUT_TABLES
 from tillworks.warehouse import Warehouse
@@ -19,7 +33,7 @@ def run(warehouse, *words):
 def test_models_are_listed_after_their_inputs():
     known = set(INPUT_TABLES)
     for model in MODELS.values():
-        assert known >= set(model.inputs)
+        assert known >= set(model.sources)
         known.add(model.name)
 
 
@@ -37,6 +51,13 @@ def test_staging_is_published_as_views_and_the_rest_as_tables(spark, warehouse_o
     assert spark.sql("SELECT * FROM stg_orders JOIN sales_daily ON order_date_day = date").count() == 1
 
 
+def test_a_build_passes_over_the_orders_four_times(spark, warehouse_of):
+    warehouse = warehouse_of(raw_orders=[line(f"L{age}", age) for age in range(40)])
+    with executed_scans(spark) as scans:
+        build_models(warehouse, AS_OF)
+    assert sum("raw_orders" in scan.location for scan in scans) == 4
+
+
 def test_a_failed_check_can_hold_back_the_models_behind_it(warehouse_of):
     warehouse = warehouse_of(raw_orders=[line("A")], raw_products=[{"product_code": "UNPRICED"}])
     chosen = ["staging", "sales_daily", "inventory_health"]
@@ -94,6 +115,21 @@ def test_the_exit_status_tells_what_went_wrong(warehouse_of, monkeypatch):
     assert run(warehouse, "sync", "--full-refresh", "--entities", "customers", "products") == cli.FAILED
 
 
+def test_the_schedule_brings_feed_and_workbook_sales_to_the_forecast(spark, warehouse_of):
+    header = ["order_id", "date", "product_code", "qty", "price"]
+    sheet = workbook("shop", header, ["A_001", "30/06/2026", "P1", "1", "300"], ["W", "29/06/2026", "P1", "1", "100"])
+    stock = page(2, "inventory", {"code": "P1", "inventories": [{"onHand": 7}]})
+    warehouse = warehouse_of(
+        raw_orders=[line(f"L{age}", age) for age in range(2, 60)],
+        feed_pages=[page(1, "invoices", invoice("A")), stock],
+        order_files=[sheet],
+    )
+    totals = {model: (*rest,) for model, *rest in scheduled_jobs(spark, warehouse.source_dir, warehouse.root).collect()}
+    assert list(totals) == list(MODELS)
+    assert [totals[it] for it in ("sales_daily", "demand_history", "demand_forecast")] == [(60, 6200), (60, 60), (1, 7)]
+    assert values(warehouse.stored("job_outcomes"), "outcome") == ["SUCCESS"] * 3
+
+
 def test_commands_work_on_one_warehouse_in_turn(warehouse_of, capsys):
     lines = [line(f"L{age}", age) for age in range(1, 8)]
     warehouse = warehouse_of(feed_pages=[page(1, "invoices", invoice("A"))], order_batches=batch(1, *lines))
@@ -103,7 +139,7 @@ def test_commands_work_on_one_warehouse_in_turn(warehouse_of, capsys):
         ["stream", "order-upsert"],
         ["load-batches"],
         ["load-files"],
-        ["compact"],
+        ["upkeep"],
         ["forecast", *young_shop],
         ["advise", *young_shop],
         ["holdout", *young_shop],

@@ -112,6 +112,14 @@ def test_a_field_of_the_wrong_type_does_not_lose_the_page(rows_of):
     assert values(rows_of(INVOICES, odd, invoice("B")), "order_id", "selling_price") == [("A_001", 0), ("B_001", 100)]
 
 
+def test_an_element_that_is_no_object_still_counts_as_a_record(spark, rows_of):
+    landed = frame(spark, "feed_pages", [page(1, "products", 7, {"code": "R"}, "text", [1], None)])
+    records = pages.page_records(pages.parse_pages(landed))
+    assert values(records, "record_no", "code") == [(1, None), (2, "R"), (3, None), (4, None), (5, None)]
+    assert values(pages.audit_polls(landed), "unreadable_pages", "records", "complete") == [(0, 5, True)]
+    assert values(rows_of(INVOICES, 7, invoice("A")), "record_no", "order_id", "qty_sold") == [(2, "A_001", 1)]
+
+
 def test_lines_go_stale_with_the_last_version_of_their_document(spark):
     stored = [line(it, source_system="pos") for it in ("A_001", "A_002", "B_001", "C_001", "UNSEEN_001")]
     landed = [

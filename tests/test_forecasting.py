@@ -2,21 +2,24 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, Stop, assert_same, days_ago, frame, line, stated, stop_at, values
+from tests.support import NOON, Stop, assert_same, batch, days_ago, frame, line, stated, stop_at, values
 from tillworks.defaults import AS_OF
-from tillworks.forecasting import demand_model, evaluation, queries
+from tillworks.forecasting import demand_model, evaluation, queries, solvers
 from tillworks.forecasting.design import ADDITIVE, COMPONENTS, MODES, ForecastSettings
 from tillworks.forecasting.factors import seasonal_factors
 from tillworks.functions.calendar import holidays
-from tillworks.models.demand import demand_history
+from tillworks.models.demand import demand_history, product_days
 from tillworks.models.staging import stg_orders
 from tillworks.plans import forecast
 from tillworks.plans import queries as jobs
+from tillworks.plans.build import build_models
+from tillworks.plans.order_batches import load_order_batches
 from tillworks.schemas import TableSpec
 from tillworks.warehouse import Table, Warehouse
 
@@ -30,7 +33,7 @@ def daily(code, days, qty_on=lambda day: 5):
 
 
 def history_of(spark, lines):
-    return demand_history(stg_orders(frame(spark, "raw_orders", lines)), AS_OF, min_sales_days=1)
+    return demand_history(product_days(stg_orders(frame(spark, "raw_orders", lines))), AS_OF, min_sales_days=1)
 
 
 def series_of(spark, lines):
@@ -166,8 +169,57 @@ def test_a_product_that_cannot_be_fitted_stops_no_other(spark):
     series = series_of(spark, daily("A", 60) + daily("B", 60))
     # Made up for the test: no stored quantity can be infinite.
     damaged = F.expr("transform(sales, it -> struct(it.at, IF(product_code = 'B', double('inf'), it.qty) AS qty))")
-    days = demand_model.forecast(series.withColumn("sales", damaged), AS_OF, USUAL)
-    assert set(values(days, "product_code", "yhat")) == {("A", 5)}
+    fits = demand_model.fit_products(series.withColumn("sales", damaged), AS_OF, USUAL)
+    assert set(values(demand_model.predicted_days(fits), "product_code", "yhat")) == {("A", 5)}
+    outcomes = values(evaluation.product_outcomes(series, fits), "product_code", "outcome", "reason", "result_rows")
+    assert outcomes == [("A", "succeeded", None, 150), ("B", "failed", "fit_not_finite", 0)]
+
+
+def test_fits_that_run_out_of_steps_are_named(spark, monkeypatch):
+    monkeypatch.setattr(solvers, "MAX_NEWTON_STEPS", 1)
+    series = series_of(spark, daily("FLAT", 60) + daily("SUNDAYS", 90, lambda day: 50 * (day.weekday() == 6)))
+    troubled = demand_model.troubled_products(demand_model.fit_products(series, AS_OF, USUAL))
+    assert troubled.collect() == [("SUNDAYS", "fit_not_settled", False)]
+
+
+def test_a_huge_day_is_stored_exactly_and_its_clipped_forecast_is_named(warehouse_of):
+    lines = [line(f"L{age}_{n}", age, qty_sold="99999999.99") for age in range(60) for n in range(101)]
+    run = forecast.run_weekly_forecast(warehouse_of(raw_orders=lines), AS_OF)
+    assert set(values(run.results.where("is_actual"), "actual_qty")) == {Decimal("10099999998.99")}
+    assert values(run.outcomes, "outcome", "warning") == [("succeeded", "prediction_clipped")]
+
+
+def test_one_bulk_sale_does_not_multiply_the_safety_stock(warehouse_of):
+    lines = daily("BULK", 700, lambda day: 5000 if day == days_ago(335) else 1) + daily("EVEN", 700, lambda day: 1)
+    advice = forecast.publish_reorder_advice(warehouse_of(raw_orders=lines), AS_OF)
+    assert values(advice, "suggested_reorder_qty", "safety_reorder_qty") == [(30, 31)] * 2
+
+
+def test_a_stopped_or_failed_rerun_leaves_the_good_run_in_use(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of(raw_orders=daily("A", 60))
+    run_id = forecast.run_weekly_forecast(warehouse, AS_OF).header["run_id"]
+
+    def rerun(error, batch_id, lines):
+        load_order_batches(warehouse, frame(spark, "order_batches", batch(batch_id, *lines)))
+        with pytest.raises(error):
+            forecast.run_weekly_forecast(warehouse, AS_OF)
+        mart = build_models(warehouse, AS_OF, select=["demand_forecast"]).published["demand_forecast"]
+        assert values(mart, "product_code", "forecast_qty_30d") == [("A", 150)]
+        return values(warehouse.stored("raw_forecast_runs"), "run_id", "status")
+
+    stop_at(monkeypatch, "raw_forecast_results")
+    assert rerun(Stop, 1, daily("A", 60, lambda day: 9)) == [(run_id, "SUCCESS"), (f"{run_id}-rerun", "RUNNING")]
+    assert rerun(forecast.TooFewForecasts, 2, daily("B", 40) + daily("C", 40))[1] == (f"{run_id}-rerun", "FAILED")
+    outcomes = warehouse.stored("forecast_outcomes").where("run_id LIKE '%-rerun'")
+    assert values(outcomes, "reason") == [None, "short_history", "short_history"]
+
+
+@pytest.mark.parametrize("days", [[], [60, 59, 40]], ids=["empty", "refused"])
+def test_every_product_is_accounted_for_even_if_the_run_is_refused(spark, warehouse_of, days):
+    warehouse = warehouse_of(raw_orders=[it for length in days for it in daily(f"P{length}", length)])
+    expected = [(f"P{it}", "skipped", "short_history", 0, it, None) for it in (40, 59)]
+    expected.append(("P60", "succeeded", None, 150, 60, 0))
+    assert sorted(jobs.forecast_product_outcomes(spark, warehouse.source_dir).collect()) == expected[: len(days)]
 
 
 def test_seasonal_factors_reproduce_both_margins(spark, sample_dir):
@@ -227,6 +279,7 @@ def test_a_stopped_cleanup_is_finished_by_the_next(warehouse_of, monkeypatch):
         forecast.retire_runs(warehouse, NOON)
     assert sorted(forecast.retire_runs(warehouse, NOON).collect()) == [("new", "kept", 1, 1), ("old", "orphan", 1, 0)]
     assert forecast.retire_runs(warehouse, NOON).collect() == [("new", "kept", 1, 1)]
+    assert warehouse.files.names(f"{warehouse.root}/raw_forecast_results/data") == []
 
 
 @pytest.mark.parametrize("wrong", [{"mode": "cubic"}, {"horizon_days": 0}, {"interval_width": 1}])

@@ -76,3 +76,9 @@ def test_the_calendar_has_thirteen_holidays_a_year(spark):
     assert calendar.holiday_days(spark).count() == 54 * 7
     fridays = [it.day for it in calendar.holidays() if it.name == "black_friday"]
     assert fridays[1:3] == [date(2023, 11, 24), date(2024, 11, 29)]
+
+
+def test_years_beyond_the_lunar_table_keep_their_other_holidays(caplog):
+    found = calendar.holidays(calendar.years_around(date(2028, 6, 1), date(2028, 12, 31)))
+    assert [sum(it.day.year == year for it in found) for year in (2027, 2028, 2029)] == [0, 13, 11]
+    assert "no lunar holidays for [2029]" in caplog.text

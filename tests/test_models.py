@@ -113,7 +113,8 @@ def test_value_and_next_order_follow_the_customers_rhythm(staged):
 def test_selling_speed_limits(staged, no_products):
     cases = {(61, 90): "CHẬM BÁN", (60, "89.55"): "BÁN CHẠY", (0, "89.54"): "BÌNH THƯỜNG", (0, "26.54"): "CHẬM"}
     lines = staged(*(line(label, age, product_code=label, qty_sold=qty) for (age, qty), label in cases.items()))
-    found = values(products.product_sales(lines, no_products, AS_OF), "product_code", "sales_velocity")
+    sold = products.product_sales(demand.product_days(lines), no_products, AS_OF)
+    found = values(sold, "product_code", "sales_velocity")
     assert found == sorted((label, label) for label in cases.values())
 
 
@@ -132,7 +133,8 @@ def test_stock_status_limits(spark, staged, no_products):
     ]
     stock = [{"snapshot_date": AS_OF, "product_code": f"P{n}", "qty_on_hand": it[0]} for n, it in enumerate(cases)]
     lines = staged(*(line(f"L{n}", it[1], product_code=f"P{n}", qty_sold=30) for n, it in enumerate(cases)))
-    health = inventory.inventory_health(frame(spark, "raw_inventory", stock), lines, no_products, AS_OF)
+    days = demand.product_days(lines)
+    health = inventory.inventory_health(frame(spark, "raw_inventory", stock), days, no_products, AS_OF)
     expected = [(f"P{n}", *it[2:]) for n, it in enumerate(cases)]
     assert values(health, "product_code", "stock_status", "need_reorder") == expected
 
@@ -148,7 +150,7 @@ def test_days_out_of_stock_cost_what_days_in_stock_sell(spark, staged):
 def test_history_has_every_day_of_products_with_thirty_selling_days(staged):
     enough = [line(f"A{n}", 3 * n - 3, product_code="A") for n in range(30)]
     too_few = [line(f"B{n}", n, product_code="B") for n in range(29)]
-    history = demand.demand_history(staged(*enough, *too_few), AS_OF)
+    history = demand.demand_history(demand.product_days(staged(*enough, *too_few)), AS_OF)
     assert values(history, "product_code", "ds") == [("A", days_ago(age)) for age in range(84, -1, -1)]
     assert sum(values(history, "qty_sold")) == 29
 
@@ -156,7 +158,8 @@ def test_history_has_every_day_of_products_with_thirty_selling_days(staged):
 def test_growth_in_thirds_that_adds_up_to_a_half_rounds_away_from_zero(staged):
     # Two thirds up and then 3,001 in 30,000 up: a mean of exactly 38.335%.
     junes = [line("A", 730, qty_sold=18_000), line("B", 365, qty_sold=30_000), line("C", qty_sold=33_001)]
-    seasonality = demand.product_seasonality(demand.demand_history(staged(*junes), AS_OF, min_sales_days=1), AS_OF)
+    history = demand.demand_history(demand.product_days(staged(*junes)), AS_OF, min_sales_days=1)
+    seasonality = demand.product_seasonality(history, AS_OF)
     assert values(seasonality.where("month = 6"), "avg_yoy_growth_pct", "season_status") == [(Decimal("38.34"), "PEAK")]
 
 

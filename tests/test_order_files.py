@@ -2,18 +2,17 @@
 
 from datetime import datetime
 from decimal import Decimal
-from zipfile import ZipFile
 
 import pytest
 
-from tests.support import Stop, assert_same, batch, land, line, stated, stop_at, values, workbook
+from tests.support import Stop, assert_same, batch, frame, land, line, plan_of, stated, stop_at, values, workbook
 from tillworks.defaults import AS_OF
 from tillworks.plans import queries
 from tillworks.plans.nightly import run_nightly
 from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.order_files import load_order_files
 from tillworks.sources import workbooks
-from tillworks.sources.spreadsheets import read_spreadsheets
+from tillworks.sources.csv_files import read_csv_files
 
 HEADER = ["Mã đơn", " NGÀY BÁN ", "mã sp", "SL", "price"]
 
@@ -22,40 +21,15 @@ def row(order_id, *more, day="30/06/2026", qty="1"):
     return [order_id, day, "P1", qty, "100", *more]
 
 
-def write_xlsx(path):
-    """A cover sheet and an order sheet with shared, inline and rich text, gaps, a styled date and a formula."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    relations = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    header = "".join(f'<c r="{column}1" t="s"><v>{n}</v></c>' for n, column in enumerate(["A", "B", "C", "E", "AA"]))
-    parts = {
-        "workbook.xml": f"""<workbook {main} {relations}><sheets><sheet name="Cover" r:id="a"/>
-            <sheet name="Đơn hàng" r:id="b"/></sheets></workbook>""",
-        "_rels/workbook.xml.rels": """<Relationships><Relationship Id="b" Target="/xl/worksheets/2.xml"/>
-            <Relationship Id="a" Target="worksheets/1.xml"/></Relationships>""",
-        "sharedStrings.xml": f"<sst {main}>{''.join(f'<si><t>{text}</t></si>' for text in HEADER)}</sst>",
-        "styles.xml": f"""<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>
-            <numFmt numFmtId="165" formatCode="[Red]#,##0 &quot;VND&quot;"/></numFmts>
-            <cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
-        "worksheets/1.xml": f"<worksheet {main}><sheetData/></worksheet>",
-        "worksheets/2.xml": f"""<worksheet {main}><sheetData><row>{header}</row><row><c r="A2" s="1"/></row>
-            <row><c r="A3" t="inlineStr"><is><r><t>X</t></r><r><t>1</t></r></is></c><c r="B3" s="1"><v>46203.5</v></c>
-            <c r="C3"><v>7001</v></c><c r="E3"><v>1.1000000000000001</v></c>
-            <c r="AA3" s="2"><f>2*50</f><v>100</v></c></row></sheetData></worksheet>""",
-    }
-    with ZipFile(path, "w") as archive:
-        for name, text in parts.items():
-            archive.writestr(f"xl/{name}", text)
-
-
 def test_refused_files_and_rejected_rows_are_reported_and_stop_nothing(warehouse_of):
     mixed = workbook("mixed", HEADER, row("A"), row(""), row("B", day="31/06/2026"), row("C", qty="two"))
     warehouse = warehouse_of(order_files=[mixed, workbook("short", HEADER[:3], row("D"))])
     load = load_order_files(warehouse)
     assert load.counts == dict(files=2, refused_files=1, rejected_rows=4, inserted=1, updated=0, skipped=0)
     reports = warehouse.stored("order_file_reports")
-    assert values(reports, "file_name", "missing_columns", "rejected_rows") == [
-        ("mixed", "", 3),
-        ("short", "qty_sold,selling_price", 1),
+    assert values(reports, "file_name", "missing_columns", "headers", "rejected_rows") == [
+        ("mixed", "", ",".join(HEADER), 3),
+        ("short", "qty_sold,selling_price", "Mã đơn, NGÀY BÁN ,mã sp", 1),
     ]
     quarantine = warehouse.stored("rejected_order_rows")
     assert ("bad_quantity", row("C", qty="two")) in values(quarantine, "reason", "cells")
@@ -101,22 +75,39 @@ def test_a_loaded_workbook_does_not_undo_a_later_correction(warehouse_of):
     assert values(warehouse.stored("raw_orders"), "qty_sold") == [2]
 
 
-def test_spreadsheet_files_load_like_landed_workbooks(spark, warehouse_of, tmp_path):
+def test_every_header_is_accounted_for(spark):
+    files = [workbook("shop", ["SL", " Qty\xa0", None, " ", "prise"]), workbook("bare", [])]
+    audit = workbooks.header_audit(workbooks.order_sheets(frame(spark, "order_files", files)))
+    assert values(audit, "position", "header", "matched_column", "status") == [
+        (1, "SL", "qty_sold", "used"),
+        (2, " Qty\xa0", "qty_sold", "repeated"),
+        (3, None, None, "blank"),
+        (4, " ", None, "blank"),
+        (5, "prise", None, "unknown"),
+    ]
+
+
+def test_csv_files_load_like_landed_workbooks(spark, warehouse_of, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    write_xlsx(inbox / "shop.xlsx")
-    (inbox / "till.csv").write_text(f'{",".join(HEADER)},notes\r\nC1,01/06/2026,P1,2,50,"a,\nb"\r\n', "utf-8-sig")
-    # Made up for the test: a file that is not a workbook at all.
-    (inbox / "broken.xlsx").write_bytes(b"not a workbook")
-    (inbox / "readme.txt").write_text("ignored")
-    warehouse = warehouse_of()
-    load, again = (load_order_files(warehouse, read_spreadsheets(spark, str(inbox))) for _ in range(2))
-    assert (load.counts["files"], load.counts["refused_files"], again.counts["files"]) == (3, 1, 0)
+    rows = ['2026063000000001,01/06/2026,P1,2,50,"a,\n""b"""', "", ",,,,,"]
+    rows.append('2026063000000002,30/06/2026,7,1.1,100,32" TV')
+    (inbox / "till.csv").write_text("\r\n".join([",".join([*HEADER, "notes"]), *rows, ""]), "utf-8-sig", newline="")
+    (inbox / "other.CSV").write_text("price,qty,product_code,date,order_id\n5,1,P2,02/06/2026,X1")
+    # Made up for the test: files that aren't CSV at all.
+    (inbox / "old.xls").write_bytes(b"not a workbook")
+    (inbox / "broken.csv").write_bytes(b"\xff\xfe")
+    warehouse, files = warehouse_of(), read_csv_files(spark, str(inbox))
+    assert "Python" not in plan_of(files)
+    load, again = (load_order_files(warehouse, files) for _ in range(2))
+    assert (load.counts["files"], load.counts["refused_files"], again.counts["files"]) == (4, 2, 0)
     columns = ("order_id", "order_date", "product_code", "qty_sold", "selling_price", "notes")
     assert values(load.merged.table.read(), *columns) == [
-        ("C1", datetime(2026, 6, 1), "P1", 2, 50, "a,\nb"),
-        ("X1", datetime(2026, 6, 30, 12), "7001", Decimal("1.1"), 100, None),
+        ("2026063000000001", datetime(2026, 6, 1), "P1", 2, 50, 'a,\n"b"'),
+        ("2026063000000002", datetime(2026, 6, 30), "7", Decimal("1.1"), 100, '32" TV'),
+        ("X1", datetime(2026, 6, 2), "P2", 1, 5, None),
     ]
+    assert values(warehouse.stored("rejected_order_rows"), "row_no") == [2, 3]
 
 
 def test_the_nightly_job_loads_nothing_twice_after_a_stop(warehouse_of, monkeypatch):

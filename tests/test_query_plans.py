@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of
 from tillworks.catalog import named_queries
 from tillworks.reports import queries as reports
 
@@ -12,6 +12,8 @@ FITTED_IN_PYTHON = {"seasonal_factor_fit", "forecast_components", "forecast_mode
 READ_ONLY_QUERIES = {
     name: query for name, query in named_queries().items() if not re.search("plans|streaming|quality", query.__module__)
 }
+# Between them, these run every step of the loads, the syncs, the build, the checks, the forecast and the streams.
+JOBS = ("scheduled_jobs", "warehouse_upkeep", "forecast_run_cleanup", "stream_order_sync", "stream_sales_tumbling")
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,17 @@ def test_no_query_pairs_all_rows_or_sorts_a_table_in_one_task(large_cluster, odd
         assert re.search(r"Aggregate\(keys?=\[]", gathered)
 
 
-def test_a_report_reads_only_its_columns_and_days(spark, sample_dir):
+@pytest.mark.parametrize("name", JOBS)
+def test_no_step_of_a_job_pairs_all_rows_or_sorts_a_table_in_one_task(large_cluster, odd_dir, name):
+    with executed_plans(large_cluster) as steps:
+        named_queries()[name](large_cluster, odd_dir).collect()
+    assert len(steps) > 3
+    for plan in (step.physicalPlanDescription() for step in steps):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) NULLS)", plan)
+
+
+def test_a_report_reads_only_its_columns_and_pushes_its_days_to_the_scan(spark, sample_dir):
     plan = plan_of(reports.report_revenue_trend(spark, sample_dir), "formatted")
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
     assert columns == ["order_date", "qty_sold", "selling_price", "discount_amount", "order_type"]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import odd_tables
-from tests.support import NOON, assert_same, batch, days_ago, invoice, land, line, page, stated, stop_at, values
-from tillworks.plans.sync import sync_entities
-from tillworks.sources.pages import UNREADABLE_PAGES
+from tests.support import NOON, Stop, assert_same, batch, days_ago, invoice, land, line, page, stated, stop_at, values
+from tillworks.plans.sync import quarantined_pages, sync_entities
+from tillworks.reports.monitoring import hourly_attempts
 from tillworks.streaming import feeds, orders, queries
 from tillworks.streaming.runner import Pace
 from tillworks.warehouse import KeyedTable, Table
@@ -85,7 +85,7 @@ def test_each_batch_of_pages_has_one_audit_row_even_if_it_is_replayed(warehouse_
     feeds.start_order_sync(warehouse).awaitTermination()
     columns = ("batch_id", "pages", "unreadable_pages", "records", "inserted", "skipped")
     assert values(KeyedTable(warehouse, audit).read(), *columns) == [(0, 3, 1, 3, 2, 0), (1, 1, 0, 1, 0, 1)]
-    assert values(KeyedTable(warehouse, UNREADABLE_PAGES).read(), "page_id") == [2]
+    assert values(quarantined_pages(warehouse), "page_id") == [2]
 
 
 def test_two_streams_into_one_table_do_not_take_each_others_batches_for_replays(warehouse_of):
@@ -103,6 +103,34 @@ def test_the_monitor_sees_the_attempts_of_the_warehouse_itself(spark, warehouse_
     assert values(hours, "hour_start", "attempts", "succeeded", "rows_upserted") == [(NOON, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("stopped_at", ["sync_history", "sync_state"])
+def test_the_monitor_equals_the_log_after_a_sync_is_stopped_and_rerun(spark, warehouse_of, monkeypatch, stopped_at):
+    landed = {"sync_id": 1, "source_system": "shop", "entity_name": "products", "started_at": NOON, "status": "FAILED"}
+    warehouse = warehouse_of(feed_pages=[page(1, "products", {"code": "P"})], sync_history=[landed])
+
+    def attempts():
+        hours = queries.stream_sync_hourly(spark, warehouse.source_dir, warehouse.root)
+        assert_same(hours, hourly_attempts(warehouse.stored("sync_history")).toArrow())
+        return values(hours, "attempts")
+
+    stop_at(monkeypatch, stopped_at, after=1)
+    with pytest.raises(Stop):
+        sync_entities(warehouse, NOON, ["products"])
+    assert attempts() == [2]
+    sync_entities(warehouse, NOON, ["products"])
+    assert attempts() == [2]
+
+
+def test_both_page_streams_run_side_by_side(warehouse_of):
+    warehouse = warehouse_of()
+    for n in range(3):
+        broken = [page(10 * n, "invoices", body="cut off"), page(10 * n + 1, "inventory", body="cut off")]
+        land(warehouse.source_dir, "feed_pages", broken)
+    for stream in [start(warehouse, FILE_BY_FILE) for start in (feeds.start_order_sync, feeds.start_stock_levels)]:
+        stream.awaitTermination()
+    assert values(quarantined_pages(warehouse), "page_id") == [0, 1, 10, 11, 20, 21]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(warehouse_of):
     warehouse = warehouse_of()
     stream = orders.start_order_upsert(warehouse, Pace(every="200 milliseconds"))

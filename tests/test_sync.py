@@ -4,8 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import NOON, Stop, assert_same, invoice, item, land, page, slip, stop_at, values
+from tests.support import NOON, Stop, assert_same, batch, invoice, item, land, line, page, slip, stop_at, values
 from tillworks.defaults import POLL_START
+from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.poll import run_poll
 from tillworks.plans.sync import SyncFailed, load_all_documents, sync_entities
 from tillworks.schemas import TableSpec
@@ -46,14 +47,43 @@ def test_a_sync_takes_what_changed_since_the_mark_and_logs_it(warehouse_of):
     assert values(attempt, *columns) == [("SUCCESS", NOON, POLL_START, 2, 2)]
 
 
-def test_an_old_record_that_stays_due_never_overwrites_its_correction(warehouse_of):
-    pages = [page(1, "invoices", invoice("A", modifiedDate=None)), page(2, "invoices", invoice("A", item(quantity=2)))]
-    warehouse = warehouse_of(feed_pages=pages)
-    counts = [sync_entities(warehouse, start, ["invoices"]).counts for start in (POLL_START, NEXT_POLL)]
-    assert [values(it, "rows_fetched", "rows_upserted", "rows_skipped") for it in counts] == [[(2, 2, 0)], [(1, 0, 1)]]
+def test_an_old_page_that_lands_late_never_overwrites_its_correction(warehouse_of):
+    warehouse = warehouse_of(feed_pages=[page(2, "invoices", invoice("A", item(quantity=2)))])
+    sync_entities(warehouse, POLL_START, ["invoices"])
+    land(warehouse.source_dir, "feed_pages", [page(1, "invoices", invoice("A", modifiedDate=None))] * 2)
+    counts = sync_entities(warehouse, NEXT_POLL, ["invoices"]).counts
+    assert values(counts, "rows_fetched", "undated_records", "rows_upserted", "rows_skipped") == [(1, 1, 0, 1)]
     assert values(warehouse.stored("raw_orders"), "qty_sold") == [2]
 
 
+def test_a_late_page_is_judged_by_the_mark_of_the_first_sync_that_missed_it(warehouse_of):
+    warehouse = warehouse_of(sync_history=[SYNCED_AT_NOON])
+    for start in (POLL_START, NEXT_POLL):
+        sync_entities(warehouse, start, ["invoices"])
+    between = POLL_START + timedelta(minutes=5)
+    late = page(1, "invoices", invoice("LATE"), invoice("OLD", modifiedDate=BEFORE_THE_MARK))
+    later = page(2, "invoices", invoice("NEW", modifiedDate=between.isoformat()), invoice("SEEN"), fetched_at=between)
+    land(warehouse.source_dir, "feed_pages", [late, later])
+    sync_entities(warehouse, NEXT_POLL + timedelta(minutes=15), ["invoices"])
+    assert order_ids(warehouse) == ["LATE_001", "NEW_001"]
+
+
+def test_only_a_full_refresh_takes_a_consumed_page_again(warehouse_of):
+    stock = page(2, "inventory", {"code": "P", "inventories": [{"onHand": 1}]})
+    pages = [page(1, "invoices", invoice("A", modifiedDate=None)), stock]
+    warehouse = warehouse_of(feed_pages=pages, order_batches=batch(1, line("A_001", qty_sold=9)))
+    sync_entities(warehouse, POLL_START, ["invoices", "inventory"])
+    load_order_batches(warehouse)
+    land(warehouse.source_dir, "feed_pages", pages)
+    summary = run_poll(warehouse, NEXT_POLL, ["invoices", "inventory"]).summary
+    assert values(summary, "rows_fetched", "marts_rebuilt") == [(0, False)] * 2
+    assert values(warehouse.stored("raw_orders"), "qty_sold") == [9]
+
+    sync_entities(warehouse, NEXT_POLL + timedelta(minutes=15), ["invoices"], full_refresh=True)
+    load_order_batches(warehouse)
+    assert values(warehouse.stored("raw_orders"), "qty_sold") == [1]
+
+
 def test_a_failing_entity_keeps_its_mark_and_stops_no_other(warehouse_of, monkeypatch):
     pages = [page(1, "invoices", invoice("A")), page(2, "orders", slip("S"))]
     warehouse = warehouse_of(feed_pages=pages, sync_history=[SYNCED_AT_NOON])
@@ -61,6 +91,9 @@ def test_a_failing_entity_keeps_its_mark_and_stops_no_other(warehouse_of, monkey
     assert sync_entities(warehouse, POLL_START, ["invoices", "orders"]).errors == {"invoices": "OSError: raw_orders"}
     assert order_ids(warehouse) == ["S_001"]
     assert marks(warehouse) == {"invoices": NOON, "orders": POLL_START}
+    failed, succeeded = warehouse.stored("sync_history").where("synced_here").sort("entity_name").collect()
+    assert POLL_START < failed.started_at < failed.finished_at < succeeded.finished_at
+    assert succeeded.finished_at - succeeded.started_at == timedelta(milliseconds=succeeded.duration_ms)
     assert_same(Table(warehouse, SYNC_STATE).read(), state_from_history(warehouse.stored("sync_history")).toArrow())
 
     sync_entities(warehouse, NEXT_POLL, ["invoices"])
@@ -68,7 +101,9 @@ def test_a_failing_entity_keeps_its_mark_and_stops_no_other(warehouse_of, monkey
     assert_same(Table(warehouse, SYNC_STATE).read(), state_from_history(warehouse.stored("sync_history")).toArrow())
 
 
-@pytest.mark.parametrize(("table", "after"), [("raw_orders", 0), ("sync_history", 1), ("sync_state", 1)])
+@pytest.mark.parametrize(
+    ("table", "after"), [("raw_orders", 0), ("consumed_pages", 0), ("sync_history", 1), ("sync_state", 1)]
+)
 def test_a_stopped_sync_restarts_from_the_old_mark(warehouse_of, monkeypatch, table, after):
     warehouse = warehouse_of(feed_pages=[page(1, "invoices", invoice("A"))], sync_history=[SYNCED_AT_NOON])
     stop_at(monkeypatch, table, after)

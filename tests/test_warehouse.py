@@ -1,5 +1,6 @@
 """Publishing tables and merging into them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -9,14 +10,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, Stop, batch, frame, line, plan_of, stop_at, values
-from tillworks import warehouse as warehouse_module
+from tests.support import NOON, Stop, batch, days_ago, executed_scans, frame, land, line, page, stop_at, values
+from tillworks.defaults import AS_OF, POLL_START
+from tillworks.models.inventory import latest_snapshot
 from tillworks.operators import versions
 from tillworks.operators.merge import merge
+from tillworks.plans.build import build_models
 from tillworks.plans.order_batches import batch_counts, batch_deliveries, load_order_batches
+from tillworks.plans.sync import sync_entities
+from tillworks.plans.upkeep import run_upkeep
 from tillworks.schemas import RAW_ORDERS, TableSpec
 from tillworks.session import shared_folder
-from tillworks.warehouse import KeyedTable, Table, Warehouse
+from tillworks.warehouse import NO_DAY, CopyDiffers, Table, Warehouse
 
 NUMBERS = TableSpec("numbers")
 
@@ -44,7 +49,18 @@ def test_a_reader_keeps_its_version_and_an_overtaken_writer_fails(spark, warehou
     fast.replace(spark.range(2))
     with pytest.raises(FileExistsError):
         slow.replace(spark.range(3))
-    assert (old.count(), Table(warehouse, NUMBERS).read().count(), len(warehouse.unused_folders())) == (1, 2, 2)
+    assert (old.count(), Table(warehouse, NUMBERS).read().count(), len(fast.superseded())) == (1, 2, 2)
+
+
+def test_of_many_writers_at_once_exactly_one_publishes(warehouse_of):
+    warehouse = warehouse_of()
+    for number in range(1, 12):
+        writers = [Table(warehouse, NUMBERS) for _ in range(6)]
+        with ThreadPoolExecutor(len(writers)) as pool:
+            attempts = [pool.submit(it.annotate, writer=n) for n, it in enumerate(writers)]
+        version = Table(warehouse, NUMBERS).version
+        assert [{"writer": n} for n, it in enumerate(attempts) if not it.exception()] == [version.notes]
+        assert version.number == number
 
 
 def test_a_stored_table_that_the_source_lacks_starts_empty(spark, tmp_path):
@@ -89,7 +105,7 @@ def test_replayed_late_and_empty_batches_publish_nothing(warehouse_of):
 def test_a_merge_repeated_under_its_label_reports_what_it_first_did(spark, warehouse_of):
     warehouse = warehouse_of()
     deliveries = batch_deliveries(frame(spark, "order_batches", batch(1, line("A"))))
-    first, again = (merge(KeyedTable(warehouse, RAW_ORDERS), deliveries, "batch 1") for _ in range(2))
+    first, again = (merge(warehouse.table(RAW_ORDERS), deliveries, "batch 1") for _ in range(2))
     assert again.counts == first.counts and again.table.version.number == 1
 
 
@@ -102,37 +118,84 @@ def test_a_merge_that_stops_before_publishing_is_simply_repeated(warehouse_of, m
     assert load_order_batches(warehouse).counts["updated"] == 1
 
 
-@pytest.mark.parametrize("bytes_per_bucket", [1 << 30, 2000], ids=["plain", "bucketed"])
-def test_many_merges_with_compaction_equal_a_dictionary(warehouse_of, monkeypatch, bytes_per_bucket):
-    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 3)
-    monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", bytes_per_bucket)
-    monkeypatch.setattr(warehouse_module, "MIN_BUCKETS", 2)
-    dice, expected = Random(2), {f"K{n}": 1 for n in range(10)}
-    warehouse = warehouse_of(raw_orders=[line(it) for it in expected])
+def test_landed_batches_are_loaded_once_unless_they_grow(warehouse_of):
+    rows = batch(1, line("A"), line("B"))
+    warehouse = warehouse_of(order_batches=rows[:1])
+    assert [sum(load_order_batches(warehouse).counts.values()) for _ in range(2)] == [1, 0]
+    land(warehouse.source_dir, "order_batches", rows)
+    assert load_order_batches(warehouse).counts == {"inserted": 1, "updated": 0, "skipped": 1}
+
+
+def test_many_merges_with_upkeep_equal_a_dictionary(warehouse_of):
+    dice, expected = Random(2), {f"K{n}": (1, days_ago(n % 5)) for n in range(10)}
+    warehouse = warehouse_of(raw_orders=[line(f"K{n}", n % 5) for n in range(10)])
     source_files = {path: path.read_bytes() for path in Path(warehouse.source_dir).rglob("part-*")}
-    for batch_id in range(6):
-        changes = [(f"K{dice.randrange(20)}", dice.randrange(3)) for _ in range(8)]
-        expected.update(changes)
-        table = load(warehouse, batch(batch_id, *(line(key, qty_sold=qty) for key, qty in changes))).table
-        assert values(table.read(), "order_id", "qty_sold") == sorted(expected.items())
-    assert len(table.version.changes) <= 3 and table.version.snapshot
-    assert (table.version.buckets > 1) == (bytes_per_bucket == 2000)
+    for batch_id, all_days in enumerate([None, False, None, True, None, None, False]):
+        times = [None, *(line("", age)["order_date"] for age in range(8))]
+        keys = [f"K{dice.randrange(14)}" for _ in range(4)]
+        rows = [line(key, qty_sold=dice.randrange(2), order_date=dice.choice(times)) for key in keys]
+        expected |= {it["order_id"]: (it["qty_sold"], it["order_date"] and it["order_date"].date()) for it in rows}
+        load(warehouse, batch(batch_id, *rows))
+        if all_days is not None:
+            run_upkeep(warehouse, all_days)
+        found = values(warehouse.stored("raw_orders"), "order_id", "qty_sold", "sale_day")
+        assert found == [(key, *expected[key]) for key in sorted(expected)]
+    assert not warehouse.table(RAW_ORDERS).version.changes
     assert source_files == {path: path.read_bytes() for path in Path(warehouse.source_dir).rglob("part-*")}
 
 
-def test_a_bucketed_snapshot_is_never_shuffled(spark, warehouse_of, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "BYTES_PER_BUCKET", 1000)
-    monkeypatch.setattr(warehouse_module, "MIN_BUCKETS", 2)
-    written = warehouse_of(raw_orders=[line(f"K{n}") for n in range(50)])
-    load(written, batch(1, line("K1", qty_sold=2)))
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    for table in session.catalog.listTables(pattern="raw_orders_*"):
-        session.sql(f"DROP TABLE {table.name}")
-    rows = Warehouse(session, written.source_dir, written.root).stored("raw_orders")
-    plan = plan_of(rows)
-    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
-    assert sum(values(rows, "qty_sold")) == 51
+def test_date_windows_and_merges_open_only_their_days(spark, warehouse_of):
+    stock = [{"snapshot_date": days_ago(age), "product_code": "P1", "qty_on_hand": age} for age in range(5)]
+    counted = page(1, "inventory", {"code": "P1", "inventories": [{"onHand": 9}]})
+    lines = [line(f"L{age}", age) for age in range(0, 400, 40)]
+    warehouse = warehouse_of(raw_orders=lines, raw_inventory=stock, feed_pages=[counted])
+    assert len(run_upkeep(warehouse, all_days=True).days["raw_orders"]) == 10
+
+    def files_opened(step, day="sale_day="):
+        with executed_scans(spark) as scans:
+            step()
+        assert not [scan for scan in scans if "source/raw_orders" in scan.location]
+        return sum(scan.files for scan in scans if day in scan.location)
+
+    assert files_opened(lambda: build_models(warehouse, AS_OF, select=["product_performance"])) == 3
+    assert files_opened(lambda: load(warehouse, batch(1, line("L200", 1)))) == 1
+    assert files_opened(lambda: build_models(warehouse, AS_OF, select=["product_performance"])) == 3
+    assert values(warehouse.stored("product_performance"), "total_orders") == [4]
+    assert warehouse.stored("raw_orders").count() == 10
+    assert files_opened(latest_snapshot(warehouse.stored("raw_inventory")).collect, "snapshot_date=") == 1
+    assert files_opened(lambda: sync_entities(warehouse, POLL_START, ["inventory"]), "snapshot_date=") == 1
+
+
+def test_upkeep_rewrites_only_changed_days_and_removes_only_its_own_copies(spark, warehouse_of):
+    earlier = warehouse_of(raw_orders=[line(it, age) for age, it in enumerate("ABCD")])
+    Table(earlier, NUMBERS).replace(spark.range(1))
+    warehouse = Warehouse(spark, earlier.source_dir, earlier.root)
+    for count in (2, 3):
+        Table(warehouse, NUMBERS).replace(spark.range(count))
+    load(warehouse, batch(5, line("A", qty_sold=2), line("B", order_date=None), line("C", 2)))
+    upkeep = run_upkeep(warehouse)
+    assert upkeep.days == {"raw_orders": [str(AS_OF), NO_DAY]}
+    assert [Path(it).exists() for it in (*upkeep.removed, *upkeep.left)] == [False, False, True]
+    assert warehouse.stored("numbers").count() == 3
+
+    # The day of C wasn't rewritten, yet C still knows its newer delivery.
+    version = load(warehouse, batch(4, line("C", 2, qty_sold=7))).table.version
+    assert quantities(warehouse) == {"A": 2, "B": 1, "C": 1, "D": 1}
+    assert not run_upkeep(warehouse).days and warehouse.table(RAW_ORDERS).version == version
+
+
+def test_an_upkeep_that_stops_or_miscopies_leaves_the_table_whole(warehouse_of, monkeypatch):
+    warehouse = warehouse_of(raw_orders=[line("A"), line("B")])
+    load(warehouse, batch(1, line("A", qty_sold=2)))
+    with monkeypatch.context() as patch, pytest.raises(CopyDiffers):
+        stage = Table.stage
+        patch.setattr(Table, "stage", lambda table, rows, *rest: stage(table, rows.where("order_id != 'B'"), *rest))
+        run_upkeep(warehouse)
+    stop_at(monkeypatch, "raw_orders")
+    with pytest.raises(Stop):
+        run_upkeep(warehouse)
+    assert quantities(warehouse) == {"A": 2, "B": 1}
+    assert run_upkeep(warehouse).days and quantities(warehouse) == {"A": 2, "B": 1}
 
 
 @pytest.mark.parametrize("rows_per_task", [1000, 2], ids=["plain", "hot key"])

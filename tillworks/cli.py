@@ -16,23 +16,23 @@ from tillworks.forecasting.design import MODES, ForecastSettings
 from tillworks.functions.times import utc_now
 from tillworks.models.demand import MIN_SALES_DAYS
 from tillworks.models.registry import LAYERS, MODELS
-from tillworks.plans import build, forecast, nightly, order_batches, order_files, poll, sync
+from tillworks.plans import build, forecast, nightly, order_batches, order_files, poll, schedule, sync, upkeep
 from tillworks.quality.suite import SUITE
 from tillworks.reports import monitoring
 from tillworks.reports.dashboards import REPORTS
-from tillworks.schemas import INPUT_TABLES
+from tillworks.schemas import FEED_PAGES, TableSpec
 from tillworks.session import session_builder
+from tillworks.sources.csv_files import read_csv_files
 from tillworks.sources.feeds import FEEDS
-from tillworks.sources.spreadsheets import read_spreadsheets
-from tillworks.sources.sync_log import state_from_history
 from tillworks.streaming import feeds, orders
 from tillworks.streaming.runner import Pace
-from tillworks.warehouse import KeyedTable, Warehouse
+from tillworks.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, NO_HISTORY = 0, 1, 3
 SHOWN_ROWS = 100
+LAGGING_FEEDS = TableSpec("lagging_feeds")
 
 STREAMS = {
     "order-sync": feeds.start_order_sync,
@@ -69,6 +69,13 @@ def _poll(warehouse: Warehouse, args: Namespace) -> None:
     poll.run_poll(warehouse, args.started_at, args.entities, args.branches)
 
 
+def _schedule(warehouse: Warehouse, args: Namespace) -> int:
+    """Run the poll, the nightly job and the weekly forecast in turn."""
+    run = schedule.run_schedule(warehouse, args.started_at)
+    _show("Jobs", run.outcomes)
+    return FAILED if run.failed else SUCCEEDED
+
+
 def _sync(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the landed feed records into the stored tables."""
     run = sync.sync_entities(warehouse, args.started_at, args.entities, args.branches, args.full_refresh)
@@ -88,6 +95,7 @@ def _load_batches(warehouse: Warehouse, _: Namespace) -> None:
 def _first_load(warehouse: Warehouse, _: Namespace) -> None:
     """Fill a new warehouse's order table from all landed invoices and order slips."""
     sync.load_all_documents(warehouse)
+    upkeep.run_upkeep(warehouse, all_days=True)
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> int:
@@ -135,11 +143,15 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _monitor(warehouse: Warehouse, args: Namespace) -> None:
-    """Show how the feed syncs are doing."""
+    """Show how the feed syncs are doing, and publish the whole list of those that lag."""
     history = warehouse.stored("sync_history")
     _show("Last attempts", monitoring.last_syncs(history))
     _show("Upserted in the last hour", monitoring.upserted_last_hour(history, args.now))
-    _show("Lagging feeds", monitoring.lagging_feeds(state_from_history(history), args.now))
+    lagging = monitoring.lagging_feeds(history, warehouse.stored(FEED_PAGES.name), args.now)
+    listed = Table(warehouse, LAGGING_FEEDS).replace(lagging, now=str(args.now))
+    worst_first = listed.orderBy("last_synced_at", "source_system", "entity_name")
+    _show(f"Lagging feeds, the worst first; all {listed.count()} are in the table {LAGGING_FEEDS.name}", worst_first)
+    _show("Unreadable pages", sync.quarantined_pages(warehouse).groupBy("entity_name").count())
 
 
 def _table(warehouse: Warehouse, args: Namespace) -> None:
@@ -147,16 +159,13 @@ def _table(warehouse: Warehouse, args: Namespace) -> None:
     _show(args.name, warehouse.stored(args.name).where(args.where))
 
 
-def _compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Fold the change sets of the stored tables into snapshots, and list the folders no longer in use."""
-    for table in (KeyedTable(warehouse, spec) for spec in INPUT_TABLES.values() if spec.key):
-        if table.version.changes:
-            table.compact()
-    print(*warehouse.unused_folders(), sep="\n")
+def _upkeep(warehouse: Warehouse, args: Namespace) -> None:
+    """Compact what the loads have changed, and list the superseded copies of earlier runs."""
+    print(*upkeep.run_upkeep(warehouse, args.all_days).left, sep="\n")
 
 
 def _files(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
-    return read_spreadsheets(warehouse.spark, args.files) if args.files else None
+    return read_csv_files(warehouse.spark, args.files) if args.files else None
 
 
 def _settings(args: Namespace) -> ForecastSettings:
@@ -185,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="folder that the jobs publish to")
     common.add_argument("--min-sales-days", type=int, default=MIN_SALES_DAYS, help="selling days to get a history")
     dated.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="the day taken as today")
-    files.add_argument("--files", help="folder of .xlsx and .csv files to load instead of the landed workbooks")
+    files.add_argument("--files", help="folder of CSV files to load instead of the landed workbooks")
     gated.add_argument("--stop-at-failed-checks", action="store_true", help="skip the models behind a failed check")
     syncing.add_argument("--entities", choices=FEEDS, **some)
     syncing.add_argument("--branches", type=int, **some, help="take documents and stock of these branches only")
@@ -201,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_nightly, dated, files, gated)
     command(_poll, syncing)
     command(_forecast, dated, fitting).add_argument("--run-id")
+    command(_schedule).add_argument("--started-at", type=datetime.fromisoformat, default=utc_now())
     command(_sync, syncing).add_argument("--full-refresh", action="store_true", help="set the marks back a year")
     command(_load_files, files).add_argument("--reload", action="store_true", help="also take files loaded before")
     command(_load_batches)
@@ -221,5 +231,5 @@ def _parser() -> argparse.ArgumentParser:
     showing = command(_table)
     showing.add_argument("name")
     showing.add_argument("--where", default="true", help="a SQL condition on the rows")
-    command(_compact)
+    command(_upkeep).add_argument("--all-days", action="store_true", help="also partition the source's tables by day")
     return parser

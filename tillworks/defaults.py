@@ -9,4 +9,6 @@ from datetime import date, datetime
 AS_OF = date(2026, 6, 30)
 MONITOR_TIME = datetime(2026, 6, 30, 12)
 POLL_START = datetime(2026, 6, 30, 23)
+NEXT_POLL_START = datetime(2026, 6, 30, 23, 15)
+LATE_PAGES_FROM = datetime(2026, 6, 30, 18)
 KEEP_RUNS_FROM = datetime(2026, 5, 1)

@@ -1,18 +1,24 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Small-file access through the Hadoop file systems of a session."""
+    """Small-file access through the Hadoop file systems of a session.
+
+    It removes nothing but what lies in the folders that it has named itself.
+    """
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
+        self._reserved: set[str] = set()
 
     def exists(self, location: str) -> bool:
         system, path = self._resolve(location)
@@ -22,22 +28,18 @@ class Files:
         system, path = self._resolve(location)
         return system.getFileStatus(path).isDirectory()
 
-    def size(self, location: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        system, path = self._resolve(location)
-        return system.getContentSummary(path).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         system, path = self._resolve(folder)
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the last file, by name, that matches a glob pattern."""
-        system, path = self._resolve(pattern)
-        matches = system.globStatus(path)
-        return self.read(matches[len(matches) - 1].getPath().toString()) if matches else None
+    def last_number(self, location_of: Callable[[int], str]) -> int:
+        """The last of some files numbered from 1 without gaps, or 0. It takes a few lookups and no listing."""
+        beyond = 1
+        while self.exists(location_of(beyond)):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda it: not self.exists(location_of(it))) - 1
 
     def read(self, location: str) -> str:
         """The text of a file."""
@@ -49,7 +51,11 @@ class Files:
             stream.close()
 
     def create(self, location: str, text: str) -> None:
-        """Make a new file appear with all of its text at once. An existing file is never replaced."""
+        """Make a new file appear with all of its text at once, or raise FileExistsError.
+
+        Of two writers at the same moment only one succeeds on a local or mounted disk, and wherever a
+        rename refuses to overwrite, as on HDFS. An object store without atomic renames can't promise that.
+        """
         system, path = self._resolve(location)
         draft = self._path(f"{location}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
@@ -57,19 +63,36 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(path) or not system.rename(draft, path):
-            raise FileExistsError(location)
+        try:
+            if system.getUri().getScheme() == "file":
+                # A local rename would overwrite; a hard link never does.
+                os.link(*(system.makeQualified(it).toUri().getPath() for it in (draft, path)))
+            elif system.exists(path) or not system.rename(draft, path):
+                raise FileExistsError(location)
+        finally:
+            system.delete(draft, False)
+
+    def reserve(self, parent: str, prefix: str) -> str:
+        """A random name for a new folder, which ``remove_own`` may later remove."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._reserved.add(f"{parent}/{name}")
+        return name
+
+    def remove_own(self, location: str) -> bool:
+        """Remove a reserved folder or one of its subfolders, and say whether it was one. Any other stays."""
+        system, path = self._resolve(location)
+        parent, _, name = location.rpartition("/")
+        is_own = location in self._reserved or (parent in self._reserved and name != "..")
+        return is_own and system.delete(path, True)
 
     @contextmanager
     def own_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder with a random name for the length of a block, and then remove that folder."""
-        location = f"{parent}/scratch-{uuid.uuid4().hex}"
-        system, path = self._resolve(location)
-        system.mkdirs(path)
+        """The location of a new folder, which is removed when the block ends."""
+        location = f"{parent}/{self.reserve(parent, 'scratch')}"
         try:
             yield location
         finally:
-            system.delete(path, True)
+            self.remove_own(location)
 
     def _resolve(self, location: str):
         path = self._path(location)

@@ -18,7 +18,6 @@ from tillworks.models.staging import recent
 from tillworks.session import task_count
 
 PREDICTIONS = ("yhat", "yhat_lower", "yhat_upper")
-LARGEST_PREDICTION = 9_999_999_999.99
 
 
 def eligibility(
@@ -27,7 +26,7 @@ def eligibility(
     """Whether each sold product has the selling days and the history to be forecast."""
     span = f"least(datediff(DATE '{as_of}', first_sale_date), {settings.train_window_days}) + 1"
     return (
-        product_days(lines)
+        product_days(lines.where("product_code IS NOT NULL"))
         .groupBy("product_code")
         .agg(
             F.expr("count(*) AS days_with_sales"),
@@ -57,33 +56,55 @@ def training_series(history: DataFrame, as_of: date, settings: ForecastSettings)
     numbered = days.withColumn("at", F.datediff("ds", F.lit(as_of)) + settings.train_window_days)
     series = numbered.groupBy("product_code").agg(
         F.expr("greatest(min(at - days_since_launch), 0) AS first_day"),
-        F.expr("collect_list(struct(at, double(qty_sold) AS qty)) AS sales"),
+        F.expr("collect_list(struct(at, qty_sold AS qty)) AS sales"),
     )
     latest_start = settings.train_window_days + 1 - settings.min_history_days
-    return series.withColumn("long_enough", F.col("first_day") <= latest_start)
+    return series.selectExpr(
+        "product_code",
+        "first_day",
+        "CAST(sales AS array<struct<at: int, qty: double>>) AS sales",
+        "sales.qty AS quantities",
+        f"first_day <= {latest_start} AS long_enough",
+    )
 
 
 def forecast(series: DataFrame, as_of: date, settings: ForecastSettings, with_past: bool = True) -> DataFrame:
     """The predicted quantity and its interval for each product and day, through the end of the horizon."""
-    days = _fitted_days(series, as_of, settings, (*PREDICTIONS, "actual_qty"), with_past)
-    return days.selectExpr(
+    return predicted_days(fit_products(series, as_of, settings, with_past))
+
+
+def fit_products(series: DataFrame, as_of: date, settings: ForecastSettings, with_past: bool = True) -> DataFrame:
+    """The ``forecast`` with any ``trouble`` of each product's fit. A product that failed has one row without a day."""
+    return _fitted_days(series, as_of, settings, PREDICTIONS, with_past).selectExpr(
         "product_code",
         "ds",
-        *(f"CAST({_hundredths(f'least({it}, {LARGEST_PREDICTION})')} AS decimal(12,2)) AS {it}" for it in PREDICTIONS),
+        *(f"CAST(bigint(rint({it} * 100)) * 0.01 AS decimal(12,2)) AS {it}" for it in PREDICTIONS),
         "is_actual",
-        f"CAST(IF(is_actual, {_hundredths('actual_qty')}, NULL) AS decimal(38,2)) AS actual_qty",
+        "IF(is_actual, coalesce(actual_qty, 0), NULL) AS actual_qty",
+        "trouble",
     )
 
 
+def predicted_days(fits: DataFrame) -> DataFrame:
+    """The forecast in the rows of ``fit_products``."""
+    return fits.where("ds IS NOT NULL").drop("trouble")
+
+
+def troubled_products(fits: DataFrame) -> DataFrame:
+    """The products whose fit had ``trouble``, and whether they ``failed`` for it."""
+    return fits.where("trouble IS NOT NULL").selectExpr("product_code", "trouble", "ds IS NULL AS failed").distinct()
+
+
 def components(series: DataFrame, as_of: date, settings: ForecastSettings) -> DataFrame:
     """Each day's prediction taken apart into the trend and the weekly, monthly, yearly and holiday effects.
 
     The trend is in units a day. The effects are factors on it, or units added to it in additive mode.
     ``slope_change`` is the change in yearly growth that sets in on that day, if it is a change point.
     Those lie about two months apart; a sharp bend between two shows a little in the yearly effect too.
+    ``trouble`` says what went wrong with a fit, and a product that failed has one row without a day.
     """
     days = _fitted_days(series, as_of, settings, ("yhat", *COMPONENTS, "slope_change"), with_past=True)
-    return days.withColumn("is_change_point", F.col("slope_change") != 0)
+    return days.drop("actual_qty").withColumn("is_change_point", F.col("slope_change") != 0)
 
 
 def _fitted_days(
@@ -93,9 +114,6 @@ def _fitted_days(
     fit = partial(forecast_batches, design=design, columns=columns, from_day=0 if with_past else design.train_days)
     # The rows are small but costly, so their number of partitions must not follow from their size.
     spread = series.where("long_enough").repartition(task_count(series.sparkSession), "product_code")
-    schema = ", ".join(["product_code string", "ds date", *(f"{name} double" for name in columns)])
+    fitted = ", ".join(f"{name} double" for name in columns)
+    schema = f"product_code string, ds date, {fitted}, actual_qty decimal(38,2), trouble string"
     return spread.mapInArrow(fit, schema).withColumn("is_actual", F.col("ds") <= F.lit(as_of))
-
-
-def _hundredths(quantity: str) -> str:
-    return f"bigint(rint({quantity} * 100)) * 0.01"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tillworks.forecasting.solvers import Design
-from tillworks.functions.calendar import holidays
+from tillworks.functions.calendar import holidays, years_around
 
 MULTIPLICATIVE, ADDITIVE = MODES = ("multiplicative", "additive")
 YEAR = 365.25
@@ -92,7 +92,7 @@ def _cycles(days: np.ndarray) -> list[_Regressor]:
 
 def _holidays(days: np.ndarray) -> list[_Regressor]:
     windows: dict[str, list[date]] = {}
-    for holiday in holidays():
+    for holiday in holidays(years_around(days[0].item(), days[-1].item())):
         windows.setdefault(holiday.name, []).extend(holiday.window)
     return [
         _Regressor("holiday", HOLIDAY_SD, np.isin(days, np.array(window, dtype=days.dtype)))

@@ -1,17 +1,24 @@
 """How good forecasts are: on their training days, on held-out days, and against what sold afterwards."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.forecasting.demand_model import PREDICTIONS, forecast, training_series
+from tillworks.forecasting.demand_model import (
+    PREDICTIONS,
+    fit_products,
+    predicted_days,
+    training_series,
+    troubled_products,
+)
 from tillworks.forecasting.design import MODES, ForecastSettings
 from tillworks.models.demand import MIN_SALES_DAYS, demand_history, product_days
 from tillworks.models.replenishment import latest_run_id
 from tillworks.models.staging import recent
+from tillworks.session import materialize
 
 # A mean percentage error over fewer days with sales says too little to report.
 MIN_SCORED_DAYS = 10
@@ -30,6 +37,20 @@ def run_scores(results: DataFrame) -> DataFrame:
     )
 
 
+def product_outcomes(series: DataFrame, fits: DataFrame) -> DataFrame:
+    """Whether each product succeeded, was skipped or failed, and why; its rows, its error and any ``warning``."""
+    fitted = fits.groupBy("product_code", "trouble").agg(F.expr("count(ds) AS days"), _mape("actual_qty"))
+    return series.join(fitted, "product_code", "left").selectExpr(
+        "product_code",
+        "CASE WHEN NOT long_enough THEN 'skipped' WHEN days > 0 THEN 'succeeded' ELSE 'failed' END AS outcome",
+        "CASE WHEN NOT long_enough THEN 'short_history' WHEN days = 0 THEN trouble END AS reason",
+        "coalesce(days, 0) AS result_rows",
+        "bigint(size(filter(sales, it -> it.qty > 0))) AS scored_days",
+        "mape",
+        "IF(days > 0, trouble, NULL) AS warning",
+    )
+
+
 def run_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Every listed run with its scores, and whether it is the one that the forecast mart uses."""
     return (
@@ -58,23 +79,42 @@ def realised_error(runs: DataFrame, results: DataFrame, lines: DataFrame, as_of:
     return errors.join(runs.where("status = 'SUCCESS'"), "run_id", "left_semi")
 
 
-def holdout(
-    lines: DataFrame, as_of: date, settings: ForecastSettings, min_sales_days: int = MIN_SALES_DAYS
-) -> DataFrame:
-    """Forecast the horizon that ends on ``as_of`` from the sales before it, beside what was really sold.
+@dataclass(frozen=True)
+class Split:
+    """The training ``series`` up to a ``cutoff``, and the ``sales`` per product and day from a week before it."""
+
+    cutoff: date
+    series: DataFrame
+    sales: DataFrame
+
+    def fit(self, settings: ForecastSettings) -> DataFrame:
+        """The days after the cutoff, as ``fit_products`` gives them."""
+        return fit_products(self.series, self.cutoff, settings, with_past=False)
+
+    def compare(self, fits: DataFrame) -> DataFrame:
+        """Predictions beside what was really sold. ``naive_qty``, the forecast to beat, repeats the last week."""
+        same_weekday = F.expr(f"date_sub(DATE '{self.cutoff}', pmod(datediff(DATE '{self.cutoff}', ds), 7))")
+        days = predicted_days(fits).drop("actual_qty").withColumn("same_weekday", same_weekday)
+        compared = _with_sales(days, self.sales, "ds", "actual_qty")
+        return _with_sales(compared, self.sales, "same_weekday", "naive_qty").select(
+            "product_code", "ds", "actual_qty", "naive_qty", *PREDICTIONS
+        )
+
 
-    ``naive_qty`` is the forecast to beat: it repeats the last week of training.
-    """
+def split_off_horizon(
+    lines: DataFrame, as_of: date, settings: ForecastSettings, min_sales_days: int = MIN_SALES_DAYS
+) -> Split:
+    """Hold out the horizon that ends on ``as_of``, in one pass over the lines."""
     cutoff = as_of - timedelta(settings.horizon_days)
-    history = demand_history(lines.where(F.col("order_date_day") <= F.lit(cutoff)), cutoff, min_sales_days)
-    predicted = forecast(training_series(history, cutoff, settings), cutoff, settings, with_past=False)
-    same_weekday = F.expr(f"date_sub(DATE '{cutoff}', pmod(datediff(DATE '{cutoff}', ds), 7))")
-    sales = product_days(recent(lines, cutoff, 6))
-    days = predicted.drop("actual_qty").withColumn("same_weekday", same_weekday)
-    compared = _with_sales(days, sales, "ds", "actual_qty")
-    return _with_sales(compared, sales, "same_weekday", "naive_qty").select(
-        "product_code", "ds", "actual_qty", "naive_qty", *PREDICTIONS
-    )
+    days = materialize(product_days(lines).drop("gross_profit", "margin_sum"))
+    history = demand_history(days.where(F.col("ds") <= F.lit(cutoff)), cutoff, min_sales_days)
+    return Split(cutoff, training_series(history, cutoff, settings), recent(days, cutoff, 6, "ds"))
+
+
+def holdout(lines: DataFrame, as_of: date, settings: ForecastSettings) -> DataFrame:
+    """Forecast the horizon that ends on ``as_of`` from the sales before it, beside what was really sold."""
+    split = split_off_horizon(lines, as_of, settings)
+    return split.compare(split.fit(settings))
 
 
 def pooled_accuracy(held_out: DataFrame) -> DataFrame:
@@ -89,11 +129,14 @@ def pooled_accuracy(held_out: DataFrame) -> DataFrame:
 
 
 def compare_modes(lines: DataFrame, as_of: date, settings: ForecastSettings) -> DataFrame:
-    """The holdout accuracy of the multiplicative and of the additive model, to choose between them."""
-    scores = (
-        pooled_accuracy(holdout(lines, as_of, replace(settings, mode=mode))).selectExpr(f"'{mode}' AS mode", "*")
-        for mode in MODES
-    )
+    """The holdout accuracy of the multiplicative and of the additive model, and their fits that had trouble."""
+    split = split_off_horizon(lines, as_of, settings)
+    split = replace(split, series=materialize(split.series))
+    scores = []
+    for mode in MODES:
+        fits = materialize(split.fit(replace(settings, mode=mode)))
+        troubled = troubled_products(fits).select(F.count("*")).scalar().alias("troubled_products")
+        scores.append(pooled_accuracy(split.compare(fits)).select(F.lit(mode).alias("mode"), "*", troubled))
     return reduce(DataFrame.union, scores)
 
 

@@ -21,6 +21,11 @@ LEAST_NOISE = 1e-4
 SWITCHED_OFF = 1e12
 # The share by which the level of demand grows less certain with each day ahead.
 LEVEL_DRIFT_PER_DAY = 0.001
+# A day that sold over ten times as much as the product's third-best day is a one-off, and is fitted as that day.
+ONE_OFF_RANK, ONE_OFF_FACTOR = 3, 10
+LARGEST_PREDICTION = 9_999_999_999.99
+# What can go wrong with a product's fit. After the first two it has no forecast.
+SINGULAR, NOT_FINITE, UNSETTLED, CLIPPED = "singular_fit", "fit_not_finite", "fit_not_settled", "prediction_clipped"
 
 MAX_SCALING_PASSES = 100_000
 # Factors have settled when each month's total is met within this share or this many units.
@@ -56,18 +61,30 @@ class Design:
 def forecast_batches(
     batches: Iterator[pa.RecordBatch], design: Design, columns: Sequence[str], from_day: int
 ) -> Iterator[pa.RecordBatch]:
-    """Fit each product and emit its days from ``from_day`` on. A product whose fit breaks down emits none."""
+    """Fit each product and emit its days from ``from_day`` on, with any ``trouble`` that its fit had.
+
+    A product whose fit breaks down emits one row without a day, and stops no other.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, PRODUCTS_PER_FIT):
             products = batch.slice(start, PRODUCTS_PER_FIT)
-            first_day = products["first_day"].to_numpy()
+            first_day, sales = products["first_day"].to_numpy(), products["sales"]
             with np.errstate(all="ignore"):
-                fitted = _predict(design, _dense(products["sales"], "qty", len(design.days)), first_day, columns)
-            sound = np.isfinite(fitted["yhat_upper"]).all(axis=1, keepdims=True)
-            wanted = sound & (np.arange(len(design.days)) >= np.maximum(first_day, from_day)[:, None])
+                fitted, trouble = _predict(design, _dense(sales, "qty", len(design.days)), first_day, columns)
+            failed, day = np.isin(trouble, [SINGULAR, NOT_FINITE]), np.arange(len(design.days))
+            wanted = np.where(failed[:, None], day == 0, day >= np.maximum(first_day, from_day)[:, None])
             product, day = np.nonzero(wanted)
-            keys = {"product_code": products["product_code"].take(product), "ds": design.days[day]}
-            yield pa.record_batch(keys | {name: fitted[name][wanted] for name in columns})
+            # Quantities sold are looked up, not computed, so that they stay exact decimals.
+            entry = _dense(sales, np.arange(len(sales.flatten())) + 1, len(design.days))[wanted].astype(int)
+            yield pa.record_batch(
+                {
+                    "product_code": products["product_code"].take(product),
+                    "ds": pa.array(design.days[day], mask=failed[product]),
+                    **{name: pa.array(fitted[name][wanted], mask=failed[product]) for name in columns},
+                    "actual_qty": products["quantities"].flatten().take(pa.array(entry - 1, mask=entry == 0)),
+                    "trouble": pa.array(trouble, pa.string(), mask=trouble == "").take(product),
+                }
+            )
 
 
 def scale_factors(cells: pa.Array) -> pa.Array:
@@ -89,20 +106,29 @@ def scale_factors(cells: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(factors.ravel(), 12 + 7).cast(pa.list_(pa.float64()))
 
 
-def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray, columns: Sequence[str]) -> dict[str, np.ndarray]:
-    """A matrix of products by days for each output column. Fits are relative to each product's mean."""
+def _predict(
+    design: Design, sold: np.ndarray, first_day: np.ndarray, columns: Sequence[str]
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A matrix of products by days for each output column, and each product's trouble.
+
+    Fits are relative to each product's mean.
+    """
     day = np.arange(len(design.days))
     observed = day[: design.train_days] >= first_day[:, None]
+    good_day = np.partition(sold, -ONE_OFF_RANK, axis=1)[:, [-ONE_OFF_RANK]]
+    sold = np.where((good_day > 0) & (sold > ONE_OFF_FACTOR * good_day), good_day, sold)
     level = sold.sum(axis=1, keepdims=True) / observed.sum(axis=1, keepdims=True)
     relative = np.where(level > 0, sold[:, : design.train_days] / level, 1)
-    weights, noise = _fit(design, relative, observed, first_day)
+    weights, noise, trouble = _fit(design, relative, observed, first_day)
 
     mean = np.maximum(_mean(design, weights @ design.matrix.T), 0)
     drift = mean * LEVEL_DRIFT_PER_DAY * np.maximum(day - design.train_days + 1, 0)
     margin = design.interval_z * np.sqrt(noise * (mean if design.multiplicative else 1) + drift**2)
     bounds = {"yhat": mean, "yhat_lower": np.maximum(mean - margin, 0), "yhat_upper": mean + margin}
     # The last bits depend on which products share a batch; dropping them makes reruns agree.
-    fitted = {name: np.round(level * values, 6) for name, values in bounds.items()}
+    fitted = {name: np.minimum(np.round(level * values, 6), LARGEST_PREDICTION) for name, values in bounds.items()}
+    highest = (level * bounds["yhat_upper"]).max(axis=1)
+    worse = [trouble == SINGULAR, ~np.isfinite(highest), highest > LARGEST_PREDICTION]
 
     for name in set(columns).intersection(design.component):
         effect = weights[:, design.component == name] @ design.matrix[:, design.component == name].T
@@ -110,12 +136,13 @@ def _predict(design: Design, sold: np.ndarray, first_day: np.ndarray, columns: S
             fitted[name] = level * _mean(design, effect)
         else:
             fitted[name] = np.exp(effect) if design.multiplicative else level * effect
-    return fitted | {"actual_qty": sold, "slope_change": weights @ (design.bends_on[:, None] == day)}
+    fitted["slope_change"] = weights @ (design.bends_on[:, None] == day)
+    return fitted, np.select(worse, [SINGULAR, NOT_FINITE, CLIPPED], trouble)
 
 
 def _fit(
     design: Design, relative: np.ndarray, observed: np.ndarray, first_day: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ridge regression by Newton's method: quasi-Poisson with a log link, or least squares if additive."""
     matrix = design.matrix[: design.train_days]
     pairs, pair_column = design.pairs
@@ -130,31 +157,45 @@ def _fit(
         residual = np.where(seen, relative[products] - mean, 0)
         return mean, residual, np.maximum((residual**2).sum(axis=1) / seen.sum(axis=1), LEAST_NOISE)[:, None]
 
-    weights, moving = np.zeros(precision.shape), np.arange(len(relative))
+    weights, moving, trouble = np.zeros(precision.shape), np.arange(len(relative)), np.full(len(relative), "", object)
     for _ in range(MAX_NEWTON_STEPS):
         mean, residual, noise = misfit(moving)
         shrinkage = noise * precision[moving]
         curvature = ((mean if design.multiplicative else observed[moving]) @ pairs).take(pair_column, axis=1)
         curvature[:, diagonal, diagonal] += shrinkage
-        step = np.linalg.solve(curvature, (residual @ matrix - shrinkage * weights[moving])[:, :, None])[:, :, 0]
+        step, singular = _solve(curvature, residual @ matrix - shrinkage * weights[moving])
+        trouble[moving[singular]] = SINGULAR
         reach = np.abs(observed[moving] * (step @ matrix.T)).max(axis=1)
         weights[moving] += step / np.maximum(reach / LONGEST_STEP, 1)[:, None]
         moving = moving[reach > SETTLED_STEP]
         if not moving.size:
             break
-    return np.where(too_early, 0, weights), misfit(slice(None))[2]
+    trouble[moving] = UNSETTLED
+    return np.where(too_early, 0, weights), misfit(slice(None))[2], trouble
+
+
+def _solve(matrices: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The solution of each system, and whether it is singular; then its solution is zero."""
+    try:
+        return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0], np.zeros(len(targets), bool)
+    except np.linalg.LinAlgError:
+        if len(targets) == 1:
+            return np.zeros_like(targets), np.ones(1, bool)
+        alone = (_solve(matrix[None], target[None]) for matrix, target in zip(matrices, targets))
+        return tuple(map(np.concatenate, zip(*alone)))
 
 
 def _mean(design: Design, linear: np.ndarray) -> np.ndarray:
     return np.exp(linear) if design.multiplicative else 1 + linear
 
 
-def _dense(lists: pa.Array, field: str, width: int) -> np.ndarray:
-    """One matrix row per list of structs, with each struct's ``field`` in the column named by its ``at``."""
+def _dense(lists: pa.Array, field: str | np.ndarray, width: int) -> np.ndarray:
+    """One matrix row per list of structs, with each struct's ``field`` or given value in its column ``at``."""
     entries = lists.flatten()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     dense = np.zeros((len(lists), width))
-    dense[rows, entries.field("at").to_numpy()] = entries.field(field).to_numpy(zero_copy_only=False)
+    values = entries.field(field).to_numpy(zero_copy_only=False) if isinstance(field, str) else field
+    dense[rows, entries.field("at").to_numpy()] = values
     return dense
 
 

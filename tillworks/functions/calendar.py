@@ -1,5 +1,7 @@
 """The Vietnamese retail calendar: holidays with the days they affect, and selling seasons."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.literals import constant_rows, lookup
 
-# Solar dates of the lunar holidays. The calendar covers the years listed here; add to both to extend it.
+log = logging.getLogger(__name__)
+
+# Solar dates of the lunar holidays. Add to both for further years.
 LUNAR_NEW_YEAR_STARTS = (
     date(2022, 1, 29),
     date(2023, 1, 20),
@@ -27,6 +31,7 @@ MID_AUTUMN_DAYS = (
     date(2027, 9, 15),
     date(2028, 10, 3),
 )
+LUNAR_YEARS = tuple(day.year for day in LUNAR_NEW_YEAR_STARTS)
 LUNAR_NEW_YEAR_BREAK_DAYS = 9
 
 # Holidays and sale days on the same (month, day) every year.
@@ -65,11 +70,13 @@ class Holiday:
         return [self.day + timedelta(offset) for offset in range(-self.days_before, self.days_after + 1)]
 
 
-def holidays() -> list[Holiday]:
-    """Every holiday of the years that the calendar covers."""
-    found = [Holiday("tet_lunar_new_year", day, 7, 7) for day in LUNAR_NEW_YEAR_STARTS]
-    found += [Holiday("mid_autumn", day, 3, 1) for day in MID_AUTUMN_DAYS]
-    for year in (day.year for day in LUNAR_NEW_YEAR_STARTS):
+def holidays(years: Collection[int] = LUNAR_YEARS) -> list[Holiday]:
+    """Every holiday of some years. It warns of years whose lunar holidays aren't listed, which get the others."""
+    if unlisted := sorted(set(years) - set(LUNAR_YEARS)):
+        log.warning("The calendar has no lunar holidays for %s.", unlisted)
+    found = [Holiday("tet_lunar_new_year", day, 7, 7) for day in LUNAR_NEW_YEAR_STARTS if day.year in years]
+    found += [Holiday("mid_autumn", day, 3, 1) for day in MID_AUTUMN_DAYS if day.year in years]
+    for year in years:
         month_end = date(year, 11, 30)
         last_friday = month_end - timedelta((month_end.weekday() - FRIDAY) % 7)
         found.append(Holiday("black_friday", last_friday, 1, 2))
@@ -77,19 +84,24 @@ def holidays() -> list[Holiday]:
     return found
 
 
-def holiday_days(spark: SparkSession) -> DataFrame:
+def holiday_days(spark: SparkSession, years: Collection[int] = LUNAR_YEARS) -> DataFrame:
     """One row per holiday and ``day`` of its window, which makes a match on windows an equi-join.
 
     It has 54 rows per calendar year whatever the data, so it is always safe to broadcast.
     """
     rows = (
         {"holiday": it.name, "holiday_date": it.day, "window_start": it.window[0], "window_end": it.window[-1]}
-        for it in holidays()
+        for it in holidays(years)
     )
     windows = constant_rows(spark, rows, "holiday string, holiday_date date, window_start date, window_end date")
     return windows.selectExpr("*", "explode(sequence(window_start, window_end)) AS day")
 
 
+def years_around(first: date, last: date) -> range:
+    """The years whose holidays can affect a span of days. New Year's window begins on the day before."""
+    return range(first.year, (last + timedelta(1)).year + 1)
+
+
 def season(day: str) -> Column:
     """The selling season of a date column."""
     by_month = {month: name for name, months in SEASONS.items() for month in months}

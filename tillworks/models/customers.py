@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import margin_pct, percentage, rounded_ratio
@@ -40,63 +40,27 @@ METRIC_COLUMNS = (
 def customer_metrics(lines: DataFrame, as_of: date) -> DataFrame:
     """The customer base table: totals, buying rhythm and habits.
 
-    All three parts end up partitioned by customer, so joining them shuffles nothing more, and a
-    part whose columns a reader doesn't select is never computed.
+    Both parts end up partitioned by customer, so joining them shuffles nothing more, and the habits
+    aren't computed for a reader that doesn't select them.
     """
-    return (
-        customer_totals(lines, as_of)
-        .join(purchase_intervals(lines, as_of), "customer_id", "left")
-        .join(customer_preferences(lines, as_of), "customer_id", "left")
-        .select(*METRIC_COLUMNS)
-    )
+    habits = customer_preferences(lines, as_of)
+    return customer_activity(lines, as_of).join(habits, "customer_id", "left").select(*METRIC_COLUMNS)
+
+
+def customer_activity(lines: DataFrame, as_of: date) -> DataFrame:
+    """``customer_totals`` and ``purchase_intervals`` together, from one pass over the lines."""
+    return _totals(_customer_days(_known_buyers(lines, as_of, 2 * PERIOD_DAYS), as_of), as_of, *_rhythm(as_of))
 
 
 def customer_totals(lines: DataFrame, as_of: date) -> DataFrame:
     """Volume, money and dates of each customer who bought in the last year, against the year before."""
-    age = F.datediff(F.lit(as_of), "order_date_day")
-    two_years = _known_buyers(lines, as_of, 2 * PERIOD_DAYS).withColumn("age", age)
-    now, before = f"FILTER (WHERE age <= {PERIOD_DAYS})", f"FILTER (WHERE age > {PERIOD_DAYS})"
-    totals = two_years.groupBy("customer_id").agg(
-        F.expr("min(age) AS recency_days"),
-        F.expr(f"count(*) {now} AS order_count"),
-        F.expr(f"CAST(sum(qty_sold) {now} AS decimal(38,2)) AS total_qty"),
-        F.expr(f"sum(revenue) {now} AS total_revenue"),
-        F.expr(f"sum(gross_profit) {now} AS total_gross_profit"),
-        F.expr(f"CAST(max(revenue) {now} AS decimal(38,0)) AS max_order_value"),
-        F.expr(f"min(order_date_day) {now} AS first_order_date"),
-        F.expr("max(order_date_day) AS last_order_date"),
-        F.expr(f"count(*) {before} AS prev_order_count"),
-        F.expr(f"coalesce(sum(revenue) {before}, 0) AS prev_total_revenue"),
-    )
-    change = percentage("total_revenue - prev_total_revenue", "prev_total_revenue")
-    return totals.where("order_count > 0").withColumns(
-        {
-            "avg_order_value": rounded_ratio("total_revenue", "order_count", places=0),
-            "customer_lifetime_days": F.expr("datediff(last_order_date, first_order_date) + 1"),
-            "gross_margin_pct": margin_pct("total_gross_profit", "total_revenue"),
-            "revenue_yoy_pct": F.when(F.expr("prev_total_revenue > 0"), change),
-        }
-    )
+    two_years = _known_buyers(lines, as_of, 2 * PERIOD_DAYS)
+    return _totals(two_years.selectExpr("*", "1 AS lines", "revenue AS top_revenue"), as_of)
 
 
 def purchase_intervals(lines: DataFrame, as_of: date) -> DataFrame:
-    """The mean and spread of the days between each customer's purchases in the last year.
-
-    Lines are reduced to days first, so even the largest customer's window is no longer than the calendar.
-    """
-    days = _known_buyers(lines, as_of, PERIOD_DAYS).select("customer_id", "order_date_day").distinct()
-    day_before = F.lag("order_date_day").over(Window.partitionBy("customer_id").orderBy("order_date_day"))
-    # From whole numbers, so that a deviation that is exactly on a half doesn't come out just below it.
-    variance = "try_divide(count(gap) * sum(gap * gap) - sum(gap) * sum(gap), count(gap) * (count(gap) - 1))"
-    return (
-        days.withColumn("gap", F.datediff("order_date_day", day_before).cast("bigint"))
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(*) AS active_days"),
-            rounded_ratio("sum(gap)", "count(gap)").alias("avg_days_between_orders"),
-            F.expr(f"CAST(sqrt({variance}) AS decimal(38,2)) AS stddev_days_between_orders"),
-        )
-    )
+    """The mean and spread of the days between each customer's purchases in the last year."""
+    return _customer_days(_known_buyers(lines, as_of, PERIOD_DAYS), as_of).groupBy("customer_id").agg(*_rhythm(as_of))
 
 
 def customer_preferences(lines: DataFrame, as_of: date) -> DataFrame:
@@ -119,5 +83,58 @@ def customer_preferences(lines: DataFrame, as_of: date) -> DataFrame:
     return choices.groupBy("customer_id").agg(*favourites).withColumn("customer_segment_b2b_b2c", buyer_kind)
 
 
+def _customer_days(lines: DataFrame, as_of: date) -> DataFrame:
+    """Each customer's totals per day, and the ``gap`` since their last purchase if that was in the last year.
+
+    Lines are reduced to days first, so even the largest customer's window is no longer than the calendar.
+    """
+    days = lines.groupBy("customer_id", "order_date_day").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("max(revenue) AS top_revenue"),
+        *(F.sum(name).alias(name) for name in ("qty_sold", "revenue", "gross_profit")),
+    )
+    day_before = F.lag("order_date_day").over(Window.partitionBy("customer_id").orderBy("order_date_day"))
+    gap = f"IF(datediff(DATE '{as_of}', day_before) <= {PERIOD_DAYS}, datediff(order_date_day, day_before), NULL)"
+    return days.withColumn("day_before", day_before).withColumn("gap", F.expr(gap).cast("bigint"))
+
+
+def _rhythm(as_of: date) -> list[Column]:
+    # From whole numbers, so that a deviation that is exactly on a half doesn't come out just below it.
+    variance = "try_divide(count(gap) * sum(gap * gap) - sum(gap) * sum(gap), count(gap) * (count(gap) - 1))"
+    return [
+        F.expr(f"count_if(datediff(DATE '{as_of}', order_date_day) <= {PERIOD_DAYS}) AS active_days"),
+        rounded_ratio("sum(gap)", "count(gap)").alias("avg_days_between_orders"),
+        F.expr(f"CAST(sqrt({variance}) AS decimal(38,2)) AS stddev_days_between_orders"),
+    ]
+
+
+def _totals(parts: DataFrame, as_of: date, *extra: Column) -> DataFrame:
+    """Add up rows that each stand for some ``lines`` of one customer and day."""
+    now, before = f"FILTER (WHERE age <= {PERIOD_DAYS})", f"FILTER (WHERE age > {PERIOD_DAYS})"
+    aged = parts.withColumn("age", F.datediff(F.lit(as_of), "order_date_day"))
+    totals = aged.groupBy("customer_id").agg(
+        F.expr("min(age) AS recency_days"),
+        F.expr(f"sum(lines) {now} AS order_count"),
+        F.expr(f"CAST(sum(qty_sold) {now} AS decimal(38,2)) AS total_qty"),
+        F.expr(f"sum(revenue) {now} AS total_revenue"),
+        F.expr(f"sum(gross_profit) {now} AS total_gross_profit"),
+        F.expr(f"CAST(max(top_revenue) {now} AS decimal(38,0)) AS max_order_value"),
+        F.expr(f"min(order_date_day) {now} AS first_order_date"),
+        F.expr("max(order_date_day) AS last_order_date"),
+        F.expr(f"coalesce(sum(lines) {before}, 0) AS prev_order_count"),
+        F.expr(f"coalesce(sum(revenue) {before}, 0) AS prev_total_revenue"),
+        *extra,
+    )
+    change = percentage("total_revenue - prev_total_revenue", "prev_total_revenue")
+    return totals.where("order_count > 0").withColumns(
+        {
+            "avg_order_value": rounded_ratio("total_revenue", "order_count", places=0),
+            "customer_lifetime_days": F.expr("datediff(last_order_date, first_order_date) + 1"),
+            "gross_margin_pct": margin_pct("total_gross_profit", "total_revenue"),
+            "revenue_yoy_pct": F.when(F.expr("prev_total_revenue > 0"), change),
+        }
+    )
+
+
 def _known_buyers(lines: DataFrame, as_of: date, days: int) -> DataFrame:
     return recent(lines, as_of, days).where(f"customer_id != '{WALK_IN}'")

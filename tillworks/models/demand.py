@@ -4,12 +4,12 @@ Lines are summed per product and day before anything is grouped by product alone
 has no more rows than any other product: one per calendar day.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.calendar import holiday_days
+from tillworks.functions.calendar import holiday_days, years_around
 from tillworks.functions.literals import first_match, lookup
 from tillworks.functions.numbers import rounded_ratio
 from tillworks.models.staging import recent
@@ -34,30 +34,31 @@ MONTH_LABELS = {month: f"Tháng {month}{MONTH_NOTES.get(month, '')}" for month i
 
 
 def product_days(lines: DataFrame) -> DataFrame:
-    """The totals of each product on each day ``ds`` on which it sold."""
-    return (
-        lines.where("product_code IS NOT NULL")
-        .groupBy("product_code", F.col("order_date_day").alias("ds"))
-        .agg(
-            F.expr("CAST(sum(qty_sold) AS decimal(38,2)) AS qty_sold"),
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("count(*) AS order_count"),
-        )
+    """The totals of each product on each day ``ds`` on which it sold. Lines without a code are one product.
+
+    All models of products start from these rows, so that a build passes over the lines once for them.
+    """
+    return lines.groupBy("product_code", F.col("order_date_day").alias("ds")).agg(
+        F.expr("CAST(sum(qty_sold) AS decimal(38,2)) AS qty_sold"),
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("count(*) AS order_count"),
+        F.expr("sum(gross_profit) AS gross_profit"),
+        F.expr("sum(gross_margin_pct) AS margin_sum"),
     )
 
 
-def demand_history(lines: DataFrame, as_of: date, min_sales_days: int = MIN_SALES_DAYS) -> DataFrame:
+def demand_history(days: DataFrame, as_of: date, min_sales_days: int = MIN_SALES_DAYS) -> DataFrame:
     """One row per day from a product's first sale to ``as_of``, for products that sold on enough days.
 
-    Each selling day generates the empty days up to the next one, so no calendar has to be joined.
+    Each of the ``product_days`` generates the empty days up to the next one, so no calendar is joined.
     """
     product = Window.partitionBy("product_code").orderBy("sold_on")
     all_days = product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = (
-        product_days(lines)
+        days.where("product_code IS NOT NULL")
         .withColumnRenamed("ds", "sold_on")
         # A fixed number, because partitions sized by these rows would be too few for the days they become.
-        .repartition(task_count(lines.sparkSession), "product_code")
+        .repartition(task_count(days.sparkSession), "product_code")
         .withColumns(
             {
                 "selling_days": F.count("*").over(all_days),
@@ -122,7 +123,8 @@ def product_seasonality(history: DataFrame, as_of: date) -> DataFrame:
 
 def holiday_demand_lift(history: DataFrame, as_of: date) -> DataFrame:
     """Each product's mean daily quantity around each holiday, relative to its days outside all holidays."""
-    calendar = F.broadcast(holiday_days(history.sparkSession).selectExpr("day AS ds", "holiday"))
+    years = years_around(as_of - timedelta(PATTERN_DAYS), as_of)
+    calendar = F.broadcast(holiday_days(history.sparkSession, years).selectExpr("day AS ds", "holiday"))
     ordinary = F.max(F.expr("IF(holiday IS NULL, holiday_avg_qty, NULL)")).over(Window.partitionBy("product_code"))
     return (
         recent(history, as_of, PATTERN_DAYS, "ds")

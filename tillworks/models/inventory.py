@@ -29,8 +29,9 @@ QTY_AVAILABLE = "CAST(qty_on_hand - coalesce(qty_reserved, 0.0) AS decimal(38,2)
 
 
 def latest_snapshot(inventory: DataFrame) -> DataFrame:
-    """The stock rows of the last day that has any. The day is pushed down to the scan as a filter."""
-    return inventory.where(F.col("snapshot_date") == inventory.agg(F.max("snapshot_date")).scalar())
+    """The stock rows of the last day that has any. As a constant, the day skips all other partitions."""
+    (day,) = inventory.selectExpr("string(max(snapshot_date))").first()
+    return inventory.where(F.col("snapshot_date") == F.lit(day).cast("date"))
 
 
 def with_current_stock(rows: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -40,19 +41,19 @@ def with_current_stock(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     return stocked.withColumn("current_stock_qty", F.expr("coalesce(current_stock_qty, 0.0)"))
 
 
-def inventory_health(inventory: DataFrame, lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """The stock mart: each product of the latest snapshot against its selling speed.
+def inventory_health(inventory: DataFrame, days: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """The stock mart: each product of the latest snapshot against its selling speed in ``product_days``.
 
     Without sales in the last 30 days nothing says how long stock lasts, so ``days_of_stock`` is null,
     and so is ``need_reorder`` unless the product is sold out.
     """
     catalogue = products.select("product_code", "product_name", "category_l1", "brand")
-    return catalogue.join(stock_cover(inventory, lines, as_of), "product_code", "right")
+    return catalogue.join(stock_cover(inventory, days, as_of), "product_code", "right")
 
 
-def stock_cover(inventory: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+def stock_cover(inventory: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
     """The stock mart without its catalogue columns."""
-    stock = latest_snapshot(inventory).join(sales_velocity(lines, as_of), "product_code", "left")
+    stock = latest_snapshot(inventory).join(sales_velocity(days, as_of), "product_code", "left")
     return (
         stock.withColumn("days_of_stock", rounded_ratio("qty_on_hand", "qty_30d", places=0, times=30))
         .selectExpr(

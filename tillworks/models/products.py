@@ -22,20 +22,20 @@ CATALOGUE_COLUMNS = ("product_code", "product_name", "category_l1", "category_l2
 RANKED_TOTALS = {"revenue_rank": "total_revenue", "qty_rank": "total_qty_sold", "profit_rank": "total_gross_profit"}
 
 
-def product_sales(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """The last 90 days of each sold product, with its catalogue entry. Lines without a code form one row."""
+def product_sales(days: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """The last 90 ``product_days`` of each product, with its catalogue entry. Lines without a code form one row."""
     totals = (
-        recent(lines, as_of, PERFORMANCE_DAYS)
+        recent(days, as_of, PERFORMANCE_DAYS, "ds")
         .groupBy("product_code")
         .agg(
-            F.expr("count(*) AS total_orders"),
+            F.expr("sum(order_count) AS total_orders"),
             F.expr("CAST(sum(qty_sold) AS decimal(38,2)) AS total_qty_sold"),
             F.expr("sum(revenue) AS total_revenue"),
             F.expr("sum(gross_profit) AS total_gross_profit"),
-            rounded_ratio("sum(gross_margin_pct)", "count(*)").alias("avg_margin_pct"),
-            F.expr("min(order_date_day) AS first_sale_date"),
-            F.expr("max(order_date_day) AS last_sale_date"),
-            F.expr(f"datediff(DATE '{as_of}', max(order_date_day)) AS days_since_last_sale"),
+            rounded_ratio("sum(margin_sum)", "sum(order_count)").alias("avg_margin_pct"),
+            F.expr("min(ds) AS first_sale_date"),
+            F.expr("max(ds) AS last_sale_date"),
+            F.expr(f"datediff(DATE '{as_of}', max(ds)) AS days_since_last_sale"),
         )
         .withColumn("avg_daily_qty", rounded_ratio("total_qty_sold", str(PERFORMANCE_DAYS)))
         .withColumn("sales_velocity", first_match(SPEED_RULES, otherwise=SLOW))
@@ -43,20 +43,20 @@ def product_sales(lines: DataFrame, products: DataFrame, as_of: date) -> DataFra
     return products.select(*CATALOGUE_COLUMNS).join(totals, "product_code", "right")
 
 
-def product_performance(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+def product_performance(days: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """The product mart: ``product_sales`` ranked by revenue, quantity and profit."""
-    sales = materialize(product_sales(lines, products, as_of))
+    sales = materialize(product_sales(days, products, as_of))
     ranked = with_ranks(sales, {rank: -F.col(total) for rank, total in RANKED_TOTALS.items()}, "product_code")
     return ranked.selectExpr("* EXCEPT (sales_velocity)", "sales_velocity")
 
 
-def sales_velocity(lines: DataFrame, as_of: date) -> DataFrame:
-    """Each product's daily average over 30 and 90 days, the exact ``qty_30d`` behind it, and its last sale."""
-    aged = lines.where("product_code IS NOT NULL").withColumn("age", F.datediff(F.lit(as_of), "order_date_day"))
+def sales_velocity(days: DataFrame, as_of: date) -> DataFrame:
+    """From ``product_days``: the daily average over 30 and 90 days, the exact ``qty_30d``, and the last sale."""
+    aged = days.where("product_code IS NOT NULL").withColumn("age", F.datediff(F.lit(as_of), "ds"))
     totals = aged.groupBy("product_code").agg(
         F.expr("coalesce(sum(qty_sold) FILTER (WHERE age <= 30), 0) AS qty_30d"),
         F.expr("coalesce(sum(qty_sold) FILTER (WHERE age <= 90), 0) AS qty_90d"),
-        F.expr("max(order_date_day) AS last_sale_date"),
+        F.expr("max(ds) AS last_sale_date"),
         F.expr("min(age) AS days_since_last_sale"),
     )
     return totals.selectExpr(

@@ -63,7 +63,7 @@ def product_performance(spark: SparkSession, source_dir: str, as_of: date = AS_O
 
 def sales_velocity(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each product's average daily sales and the time since its last sale."""
-    return products.sales_velocity(stg_orders(spark, source_dir), as_of).drop("qty_30d")
+    return products.sales_velocity(demand.product_days(stg_orders(spark, source_dir)), as_of).drop("qty_30d")
 
 
 def inventory_health(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -138,7 +138,7 @@ def winback_call_list(spark: SparkSession, source_dir: str, as_of: date = AS_OF)
 
 def demand_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A gap-free daily demand series for every product that has sold on enough days."""
-    return demand.demand_history(stg_orders(spark, source_dir), as_of)
+    return Models.over(spark, source_dir, as_of)("demand_history")
 
 
 def product_seasonality(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -169,8 +169,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -
 
 
 def _with_rhythm(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    lines = stg_orders(spark, source_dir)
-    return customers.customer_totals(lines, as_of).join(customers.purchase_intervals(lines, as_of), "customer_id")
+    return customers.customer_activity(stg_orders(spark, source_dir), as_of)
 
 
 def _measures(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:

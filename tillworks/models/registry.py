@@ -1,5 +1,6 @@
 """The eleven models of the warehouse and what each one reads."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -24,12 +25,18 @@ class Model:
     function: Callable[..., DataFrame]
     layer: str
     inputs: tuple[str, ...]
-    control_column: str
+    control_column: str = ""
 
     @property
     def name(self) -> str:
         return self.function.__name__
 
+    @property
+    def sources(self) -> list[str]:
+        """The tables and models that it depends on, looking through the steps that are never published."""
+        hidden = STEPS.keys() - MODELS.keys()
+        return [it for name in self.inputs for it in (STEPS[name].sources if name in hidden else [name])]
+
 
 # Every model comes after those that it reads.
 MODELS = {
@@ -38,13 +45,13 @@ MODELS = {
         Model(staging.stg_orders, STAGING, ("raw_orders",), "revenue"),
         Model(staging.stg_products, STAGING, ("raw_products",), "list_price"),
         Model(customers.customer_metrics, INTERMEDIATE, ("stg_orders",), "total_revenue"),
-        Model(demand.demand_history, INTERMEDIATE, ("stg_orders",), "qty_sold"),
+        Model(demand.demand_history, INTERMEDIATE, ("product_days",), "qty_sold"),
         Model(demand.product_seasonality, INTERMEDIATE, ("demand_history",), "seasonal_index"),
         Model(sales.sales_daily, MARTS, ("stg_orders",), "total_revenue"),
         Model(segments.rfm, MARTS, ("customer_metrics",), "rfm_total"),
         Model(retention.customer_360, MARTS, ("rfm", "customer_metrics"), "crm_priority_score"),
-        Model(products.product_performance, MARTS, ("stg_orders", "stg_products"), "total_revenue"),
-        Model(inventory.inventory_health, MARTS, ("raw_inventory", "stg_orders", "stg_products"), "qty_available"),
+        Model(products.product_performance, MARTS, ("product_days", "stg_products"), "total_revenue"),
+        Model(inventory.inventory_health, MARTS, ("raw_inventory", "product_days", "stg_products"), "qty_available"),
         Model(
             replenishment.demand_forecast,
             MARTS,
@@ -53,6 +60,8 @@ MODELS = {
         ),
     )
 }
+# Besides the models, what several of them read and no build publishes.
+STEPS = MODELS | {"product_days": Model(demand.product_days, INTERMEDIATE, ("stg_orders",))}
 
 
 def choose_models(select: Iterable[str] = (), exclude: Iterable[str] = ()) -> list[Model]:
@@ -71,26 +80,32 @@ class Models:
     """Tables and models by name: as ``stored`` gives them, or computed from their inputs where it gives None.
 
     ``as_of`` and the other options, such as ``min_sales_days``, go to every function that takes them.
+    If it is known which models are ``wanted``, whatever they would compute more than once is materialized.
     """
 
-    # Scoring passes over this model several times.
-    MATERIALIZED = ("customer_metrics",)
-
-    def __init__(self, stored: Callable[[str], DataFrame | None], as_of: date, **options: Any):
+    def __init__(
+        self, stored: Callable[[str], DataFrame | None], as_of: date, wanted: Iterable[str] = (), **options: Any
+    ):
         self._stored, self._options = stored, {"as_of": as_of, **options}
         self._frames: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in (*INPUT_TABLES, *MODELS)}
+        self._locks = {name: Lock() for name in (*INPUT_TABLES, *STEPS)}
+        # Scoring alone passes over the customer metrics several times.
+        self._materialized = {"customer_metrics", *_shared_steps(wanted)}
 
     @classmethod
-    def over(cls, spark: SparkSession, source_dir: str, as_of: date) -> "Models":
+    def over(cls, spark: SparkSession, source_dir: str, as_of: date, wanted: Iterable[str] = ()) -> "Models":
         """The models of a source folder, with nothing published."""
-        return cls(lambda name: None if name in MODELS else read_table(spark, source_dir, INPUT_TABLES[name]), as_of)
+
+        def stored(name: str) -> DataFrame | None:
+            return None if name in STEPS else read_table(spark, source_dir, INPUT_TABLES[name])
+
+        return cls(stored, as_of, wanted)
 
     def __call__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._frames:
                 stored = self._stored(name)
-                self._frames[name] = self._compute(MODELS[name]) if stored is None else stored
+                self._frames[name] = self._compute(STEPS[name]) if stored is None else stored
         return self._frames[name]
 
     def apply(self, function: Callable[..., DataFrame], inputs: Iterable[str]) -> DataFrame:
@@ -100,4 +115,14 @@ class Models:
 
     def _compute(self, model: Model) -> DataFrame:
         rows = self.apply(model.function, model.inputs)
-        return materialize(rows) if model.name in self.MATERIALIZED else rows
+        return materialize(rows) if model.name in self._materialized else rows
+
+
+def _shared_steps(wanted: Iterable[str]) -> set[str]:
+    """The steps beyond staging that have more than one reader when some models are computed."""
+    readers, waiting = Counter(), list(set(wanted))
+    while waiting:
+        readers[name := waiting.pop()] += 1
+        if name in STEPS and readers[name] == 1:
+            waiting += STEPS[name].inputs
+    return {name for name, count in readers.items() if count > 1 and name in STEPS and STEPS[name].layer != STAGING}

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tillworks.functions.numbers import margin_pct
+from tillworks.schemas import RAW_ORDERS
 
 # Labels that stand in for missing values.
 WALK_IN = "UNKNOWN"
@@ -23,9 +24,11 @@ DOCUMENT_CODE = "nullif(left(order_id, length(order_id) - length(substring_index
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """The valid order lines, with their calendar fields, revenue, profit, margin and line key."""
+    # A warehouse's order table comes with its partition column, so that date windows skip the other days.
+    day = RAW_ORDERS.day if RAW_ORDERS.day in raw_orders.columns else "date(order_date)"
     priced = (
         raw_orders.where(VALID_LINE)
-        .selectExpr("*", "date(order_date) AS order_date_day", f"{LINE_REVENUE} AS revenue")
+        .selectExpr("*", f"{day} AS order_date_day", f"{LINE_REVENUE} AS revenue")
         .selectExpr("*", "revenue - qty_sold * coalesce(cost_price, 0.0) AS gross_profit")
         .withColumn("gross_margin_pct", margin_pct("gross_profit", "revenue"))
     )

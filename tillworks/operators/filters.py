@@ -15,10 +15,13 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     The wanted keys are folded into a bitmap of fixed size, which is therefore always safe to
     broadcast. An exact join afterwards moves only the rows that get through.
     """
-    hashed = f"xxhash64({', '.join(key)})"
-    word, bit = f"pmod(shiftright({hashed}, 6), {FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), "left_semi")
+    return _probe(rows, wanted, key, "left_semi")
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, for wide rows with few copies. Repeats are found by key alone, and only they move."""
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    return _probe(rows, repeated, key, "left_anti").union(narrow_to_keys(rows, repeated, key).dropDuplicates([*key]))
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -28,3 +31,10 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     For ladders built on ladders that multiplies the work. A filter can't pass the generator used here.
     """
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {FILTER_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), how)

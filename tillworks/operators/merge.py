@@ -8,10 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillworks.operators.filters import narrow_to_keys
 from tillworks.operators.versions import with_previous
 from tillworks.schemas import LOAD_COLUMNS, TableSpec
-from tillworks.warehouse import KeyedTable
+from tillworks.warehouse import KeyedTable, day_label
 
 ACTIONS = ("inserted", "updated", "skipped")
 ACTION = "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous = content THEN 'skipped' ELSE 'updated' END"
@@ -28,12 +27,10 @@ class Merged:
     """What a merge did to a table that was at ``base_revision``.
 
     ``outcome`` has one row per delivered key: the row as it is now stored, its ``action``, and the
-    ``previous`` content and ``previous_delivery``, which are null for a new key. ``untouched`` has the
-    rest of the table.
+    ``previous`` content and ``previous_delivery``, which are null for a new key.
     """
 
     table: KeyedTable
-    untouched: DataFrame
     outcome: DataFrame
     counts: Mapping[str, int]
     base_revision: int
@@ -43,7 +40,8 @@ class Merged:
         """The whole merged table, with what the merge did to each row."""
         columns = [*self.table.spec.content, *extra]
         delivered = self.outcome.select(*columns, "action")
-        return self.untouched.selectExpr(*columns, "'untouched' AS action").union(delivered)
+        untouched = self.table.read().join(self.outcome, list(self.table.spec.key), "left_anti")
+        return untouched.selectExpr(*columns, "'untouched' AS action").union(delivered)
 
     def changes(self) -> tuple[DataFrame, DataFrame]:
         """The contents that the merge took out of the table, and those that it put in."""
@@ -77,14 +75,12 @@ def merge(
     ``label`` returns that merge's result. ``keep_stored`` names columns that keep their stored value
     where a condition on the last delivery holds.
     """
-    table.compact_if_due()
-    spec, stored, notes = table.spec, table.read(), table.version.notes
+    spec, notes = table.spec, table.version.notes
     if label is None or notes.get("label") != label:
         typed = deliveries.selectExpr(*spec.typed(deliveries.columns))
-        notes = _publish(table, _classify(stored, typed, spec, keep_stored or {}), label)
+        notes = _publish(table, _classify(table.rows_for(typed), typed, spec, keep_stored or {}), label)
     outcome = table.read_staged(notes["folder"], _outcome_ddl(spec))
-    untouched = stored.join(outcome, list(spec.key), "left_anti")
-    return Merged(table, untouched, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
+    return Merged(table, outcome, notes["counts"], notes["base_revision"], notes["most_per_key"])
 
 
 def row_actions(stored: DataFrame, deliveries: DataFrame, spec: TableSpec, most_per_key: int, *keep: str) -> DataFrame:
@@ -125,7 +121,7 @@ def _classify(
         F.min("delivery.at").alias("first_seen"),
         F.count("*").alias("deliveries"),
     )
-    known = narrow_to_keys(stored, deliveries, spec.key).selectExpr(
+    known = stored.selectExpr(
         *spec.key, f"struct({', '.join(spec.content)}) AS previous", "delivery AS previous_delivery", "ingested_at"
     )
     delivered = ", ".join(
@@ -155,6 +151,7 @@ def _publish(table: KeyedTable, outcome: DataFrame, label: str | None) -> dict[s
         F.expr("count_if(NOT delivery <=> previous_delivery) AS newer"),
         F.expr("coalesce(max(deliveries), 0) AS most_per_key"),
         *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS),
+        *_days_touched(table.spec),
     )
     folder = table.stage(observed, "merge")
     totals = observation.get
@@ -167,10 +164,25 @@ def _publish(table: KeyedTable, outcome: DataFrame, label: str | None) -> dict[s
     }
     changed = totals["inserted"] + totals["updated"] > 0
     if changed or totals["newer"]:
-        table.publish_changes(folder, notes, changed)
+        altered = dict.fromkeys([*totals.get("entered", ()), *totals.get("left", ())], True)
+        table.publish_merge(folder, notes, changed, dict.fromkeys(totals.get("delivered", ()), False) | altered)
     return notes
 
 
+def _days_touched(spec: TableSpec) -> list[Column]:
+    """For a table with days, those of all delivered rows, and those that changed rows entered and left."""
+    sets = {
+        "delivered": (spec.dated_by, "true"),
+        "entered": (spec.dated_by, "action != 'skipped'"),
+        "left": (f"previous.{spec.dated_by}", "action = 'updated'"),
+    }
+    return [
+        F.expr(f"collect_set(IF({condition}, {day_label(moment)}, NULL))").alias(name)
+        for name, (moment, condition) in sets.items()
+        if spec.day
+    ]
+
+
 def _outcome_ddl(spec: TableSpec) -> str:
     content = ", ".join(f"{name} {spec.columns[name]}" for name in spec.content)
     return f"{spec.ddl}, action string, previous struct<{content}>, previous_delivery {LOAD_COLUMNS['delivery']}"

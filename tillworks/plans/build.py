@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillworks.models.registry import MODELS, STAGING, Model, Models, choose_models
+from tillworks.models.registry import MODELS, STAGING, STEPS, Model, Models, choose_models
 from tillworks.quality.checks import Check, Reader, run_checks
 from tillworks.quality.suite import SUITE, checks_on
 from tillworks.reports.dashboards import REPORTS, report
@@ -42,31 +42,34 @@ class Build:
     skipped: list[str]
     checks: CheckRun | None
 
-    def control_totals(self) -> DataFrame:
-        """Per published model, its number of rows and the sum of its control column."""
+    def control_totals(self, **columns: str) -> DataFrame:
+        """Per published model, its number of rows and the sum of its control column, or of another one named."""
+        columns = {name: model.control_column for name, model in MODELS.items()} | columns
         totals = (
             rows.selectExpr(
                 f"'{name}' AS model",
                 "count(*) AS row_count",
-                f"CAST(coalesce(sum({MODELS[name].control_column}), 0) AS decimal(38,4)) AS control_total",
+                f"CAST(coalesce(sum({columns[name]}), 0) AS decimal(38,4)) AS control_total",
             )
             for name, rows in self.published.items()
         )
         return reduce(DataFrame.union, totals)
 
 
-def published_models(warehouse: Warehouse, as_of: date, inputs: Mapping[str, DataFrame] | None = None) -> Models:
+def published_models(
+    warehouse: Warehouse, as_of: date, inputs: Mapping[str, DataFrame] | None = None, wanted: Iterable[str] = ()
+) -> Models:
     """The warehouse's tables and models by name. A model that was never published is computed instead."""
 
     def stored(name: str) -> DataFrame | None:
         if inputs and name in inputs:
             return inputs[name]
-        if name not in MODELS:
+        if name not in STEPS:
             return warehouse.stored(name)
         table = Table(warehouse, TableSpec(name))
         return table.read() if table.is_published else None
 
-    return Models(stored, as_of, **warehouse.model_options)
+    return Models(stored, as_of, wanted, **warehouse.model_options)
 
 
 def build_models(
@@ -86,7 +89,7 @@ def build_models(
     read in place of the stored tables of their names.
     """
     models = choose_models(select, exclude)
-    read = published_models(warehouse, as_of, inputs)
+    read = published_models(warehouse, as_of, inputs, [model.name for model in models])
     published: dict[str, DataFrame] = {}
     usable: dict[str, Future[bool]] = {}
 
@@ -95,7 +98,7 @@ def build_models(
         return not gates or run_checks(warehouse.spark, gates, read, as_of).where("NOT passed").isEmpty()
 
     def build(model: Model) -> bool:
-        if not all(usable[name].result() for name in model.inputs if name in usable):
+        if not all(usable[name].result() for name in model.sources if name in usable):
             return False
         if model.layer != STAGING:
             rows = read.apply(model.function, model.inputs)
@@ -110,7 +113,7 @@ def build_models(
         return read(name)
 
     with concurrently(warehouse.spark) as start:
-        for table in {name for model in models for name in model.inputs if name not in MODELS}:
+        for table in {name for model in models for name in model.sources if name not in MODELS}:
             usable[table] = start(is_usable, table)
         for model in models:
             usable[model.name] = start(build, model)
@@ -127,7 +130,7 @@ def check_warehouse(warehouse: Warehouse, as_of: date, models: Iterable[str] = (
     chosen = set(models) or checked
     if unknown := chosen - checked:
         raise ValueError(f"There are no checks on {sorted(unknown)}; choose from {sorted(checked)}.")
-    return _publish_checks(warehouse, checks_on(chosen), published_models(warehouse, as_of), as_of)
+    return _publish_checks(warehouse, checks_on(chosen), published_models(warehouse, as_of, wanted=chosen), as_of)
 
 
 def publish_reports(warehouse: Warehouse, as_of: date, names: Iterable[str] = ()) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """The steps that take one entity from landed pages to merged and counted rows."""
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -10,17 +11,22 @@ from pyspark.sql import functions as F
 from tillworks.operators.merge import Merged, merge, stamped
 from tillworks.session import materialize
 from tillworks.sources.feeds import Feed
-from tillworks.warehouse import KeyedTable, Warehouse
+from tillworks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class EntitySync:
-    """One entity's progress through ``parse``, ``select_due``, ``merge`` and ``count``, in that order."""
+    """One entity's progress through ``parse``, ``select_due``, ``merge`` and ``count``, in that order.
+
+    ``began`` and ``ended`` are the monotonic times at which its first step began and its last one ended.
+    """
 
     def __init__(self, feed: Feed):
         self.feed = feed
         self.error: str | None = None
+        self.began: float | None = None
+        self.ended: float | None = None
         self.parsed: DataFrame | None = None
         self.records: DataFrame | None = None
         self.deliveries: DataFrame | None = None
@@ -30,29 +36,27 @@ class EntitySync:
     def attempt(self, step: Callable[..., None], *arguments: Any) -> None:
         """Take a step unless an earlier one failed. A failure is kept in ``error`` instead of being raised."""
         if self.error is None:
+            self.began = self.began or time.monotonic()
             try:
                 step(*arguments)
             except Exception as error:
                 log.exception("Syncing %s failed", self.feed.entity)
                 self.error = f"{type(error).__name__}: {error}"
+            self.ended = time.monotonic()
 
     def parse(self, pages: DataFrame) -> None:
-        """Parse the entity's pages, once for all that follows."""
-        self.parsed = materialize(self.feed.parse(pages))
+        """Parse the entity's share of the new pages, once for all that follows."""
+        self.parsed = materialize(self.feed.parse(pages, are_distinct=True))
 
-    def select_due(self, attempts: DataFrame, branches: Sequence[int]) -> None:
-        """Keep the records that changed in their account's window. One without a change time might have."""
+    def select_due(self, branches: Sequence[int]) -> None:
+        """Keep the records that changed since their page's mark. One without a change time might have."""
         feed, records = self.feed, self.feed.records(self.parsed, branches)
-        if not feed.is_snapshot:
-            windows = attempts.where(F.col("entity_name") == feed.entity).withColumnRenamed("source_system", "account")
-            too_old = F.expr("source_system = account AND modified_at < sync_window_from")
-            records = records.join(windows, too_old, "left_anti")
-        self.records = records
+        self.records = records = records if feed.is_snapshot else records.where("nvl(modified_at >= mark, true)")
         self.deliveries = materialize(stamped(feed.to_rows(records), feed.entity, "fetched_at", *feed.position))
 
     def merge(self, warehouse: Warehouse) -> None:
         """Merge the due rows into the entity's table."""
-        self.merged = merge(KeyedTable(warehouse, self.feed.target), self.deliveries)
+        self.merged = merge(warehouse.table(self.feed.target), self.deliveries)
         log.info("Synced %s into %s: %s", self.feed.entity, self.feed.target.name, self.merged.counts)
 
     def count(self) -> None:
@@ -61,9 +65,11 @@ class EntitySync:
             actions = self.deliveries.selectExpr("account", "'updated' AS action")
         else:
             actions = self.merged.row_actions(self.deliveries, "account")
-        events = self.records.selectExpr("source_system", "'fetched' AS action").union(actions)
+        kind = "'fetched'" if self.feed.is_snapshot else "IF(modified_at IS NULL, 'undated', 'fetched')"
+        events = self.records.selectExpr("source_system", f"{kind} AS action").union(actions)
         counts = events.groupBy("source_system").agg(
-            F.expr("count_if(action = 'fetched') AS rows_fetched"),
+            F.expr("count_if(action IN ('fetched', 'undated')) AS rows_fetched"),
+            F.expr("count_if(action = 'undated') AS undated_records"),
             F.expr("count_if(action IN ('inserted', 'updated')) AS rows_upserted"),
             F.expr("count_if(action = 'skipped') AS rows_skipped"),
         )

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.forecasting import evaluation
-from tillworks.forecasting.demand_model import forecast, training_series
+from tillworks.forecasting.demand_model import fit_products, predicted_days, training_series, troubled_products
 from tillworks.forecasting.design import ForecastSettings
 from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import time_literal, utc_now
 from tillworks.models.demand import demand_history
 from tillworks.models.replenishment import reorder_advice
 from tillworks.plans.build import build_models, published_models
-from tillworks.schemas import RAW_FORECAST_RESULTS, RAW_FORECAST_RUNS, TableSpec
-from tillworks.session import materialize
-from tillworks.warehouse import KeyedTable, RunTable, Table, Warehouse
+from tillworks.schemas import FORECAST_RESULTS, PRODUCT_OUTCOMES, RAW_FORECAST_RUNS, TableSpec
+from tillworks.session import concurrently, materialize
+from tillworks.warehouse import RunTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +29,29 @@ HOLDOUT = TableSpec("forecast_holdout")
 HOLDOUT_ACCURACY = TableSpec("forecast_holdout_accuracy")
 
 
-class NoDemandHistory(RuntimeError):
+class RunRefused(RuntimeError):
+    """A run that came to its end but mustn't be used. ``outcomes`` says what became of each product."""
+
+    def __init__(self, message: str, outcomes: DataFrame):
+        super().__init__(message)
+        self.outcomes = outcomes
+
+
+class NoDemandHistory(RunRefused):
     """There is nothing to learn from, so trying again won't help."""
 
 
-class TooFewForecasts(RuntimeError):
+class TooFewForecasts(RunRefused):
     """Fewer than half of the products with a demand history got a forecast."""
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The header and the stored results of a successful run."""
+    """The header, the stored results and each product's outcome of a successful run."""
 
     header: dict[str, Any]
     results: DataFrame
+    outcomes: DataFrame
 
 
 def run_weekly_forecast(
@@ -51,12 +60,16 @@ def run_weekly_forecast(
     """Rebuild the demand history, forecast every product, store the run and rebuild the forecast mart.
 
     By default the run's id follows from its day and settings, so running it again replaces its rows.
-    A run that fails is marked so, and the mart goes on using the last successful one.
+    A run that fails is marked so, and the mart goes on using the last successful one. The rerun of a
+    successful run is therefore listed as ``<id>-rerun`` until it has passed. Each product's outcome is
+    stored in any case.
     """
-    run_id = run_id or f"fc-{as_of:%Y%m%d}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:6]}"
-    runs = KeyedTable(warehouse, RAW_FORECAST_RUNS)
+    run_id = run_id or default_run_id(as_of, settings)
+    runs, stored = warehouse.table(RAW_FORECAST_RUNS), RunTable(warehouse, FORECAST_RESULTS)
+    is_rerun = not runs.read().where((F.col("run_id") == run_id) & (F.col("status") == "SUCCESS")).isEmpty()
+    attempt_id = f"{run_id}-rerun" if is_rerun else run_id
     header = {
-        "run_id": run_id,
+        "run_id": attempt_id,
         "run_started_at": utc_now(),
         "horizon_days": settings.horizon_days,
         "train_window_days": settings.train_window_days,
@@ -64,33 +77,51 @@ def run_weekly_forecast(
 
     def record(**fields: Any) -> DataFrame:
         header.update(fields)
-        return runs.upsert(constant_rows(warehouse.spark, [header], RAW_FORECAST_RUNS.ddl))
+        row = constant_rows(warehouse.spark, [header], RAW_FORECAST_RUNS.ddl)
+        runs.replace(runs.read().where(~F.col("run_id").isin(attempt_id, header["run_id"])).union(row).coalesce(1))
+        return row
 
     record(status="RUNNING")
     try:
-        series, skipped, trainable = _training_data(warehouse, as_of, settings)
-        rows = _result_rows(forecast(series, as_of, settings), settings, header["run_started_at"])
-        results = RunTable(warehouse, RAW_FORECAST_RESULTS).replace_run(run_id, rows)
-        header |= _scores(results)
-        header |= {"sku_skipped": skipped, "sku_failed": trainable - header["sku_count"]}
-        if 2 * header["sku_count"] < skipped + trainable:
-            raise TooFewForecasts(f"Only {header['sku_count']} of {skipped + trainable} products were forecast.")
+        history = build_models(warehouse, as_of, select=["demand_history"]).published["demand_history"]
+        series = materialize(training_series(history, as_of, settings))
+        fits = materialize(fit_products(series, as_of, settings))
+        with concurrently(warehouse.spark) as start:
+            staged = start(stored.stage_run, run_id, _result_rows(fits, settings, header["run_started_at"]))
+            outcomes = _store_outcomes(warehouse, attempt_id, evaluation.product_outcomes(series, fits))
+            header |= _counts(outcomes)
+        failure = _failure(header, outcomes)
+        if not (failure and is_rerun):
+            stored.publish_runs({run_id: staged.result()})
+        if failure:
+            raise failure
+        if is_rerun:
+            outcomes = _store_outcomes(warehouse, run_id, outcomes, attempt_id)
     except Exception as error:
         record(status="FAILED", run_finished_at=utc_now(), error_message=f"{type(error).__name__}: {error}")
         raise
-    this_run = record(status="SUCCESS", run_finished_at=utc_now())
+    this_run = record(run_id=run_id, status="SUCCESS", run_finished_at=utc_now())
     log.info("Forecast run stored: %s", header)
-    inputs = {RAW_FORECAST_RUNS.name: this_run, RAW_FORECAST_RESULTS.name: results}
+    inputs = {RAW_FORECAST_RUNS.name: this_run, FORECAST_RESULTS.name: stored.read_staged(staged.result())}
     build_models(warehouse, as_of, select=["demand_forecast"], inputs=inputs)
-    return ForecastRun(header, results)
+    return ForecastRun(header, inputs[FORECAST_RESULTS.name], outcomes)
+
+
+def default_run_id(as_of: date, settings: ForecastSettings) -> str:
+    """The id of the run of a day with some settings."""
+    return f"fc-{as_of:%Y%m%d}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:6]}"
 
 
 def publish_reorder_advice(
     warehouse: Warehouse, as_of: date, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
-    """Set a fresh forecast against the latest stock and publish what to buy, without storing a run."""
-    history = published_models(warehouse, as_of).apply(demand_history, ["stg_orders"])
-    ahead = forecast(training_series(history, as_of, settings), as_of, settings, with_past=False)
+    """Set a fresh forecast against the latest stock and publish what to buy, without storing a run.
+
+    Products whose fit had trouble are listed in ``reorder_advice_troubles``.
+    """
+    history = published_models(warehouse, as_of).apply(demand_history, ["product_days"])
+    fits = fit_products(training_series(history, as_of, settings), as_of, settings, with_past=False)
+    ahead = predicted_days(_report_troubles(warehouse, REORDER_ADVICE, fits))
     advice = reorder_advice(ahead, warehouse.stored("raw_inventory"), as_of)
     return Table(warehouse, REORDER_ADVICE).replace(advice, as_of=str(as_of))
 
@@ -98,25 +129,29 @@ def publish_reorder_advice(
 def publish_holdout(
     warehouse: Warehouse, as_of: date, settings: ForecastSettings = ForecastSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """Test the model on the last horizon before ``as_of``; publish those days and the pooled accuracy."""
-    held_out = published_models(warehouse, as_of).apply(partial(evaluation.holdout, settings=settings), ["stg_orders"])
+    """Test the model on the last horizon before ``as_of``; publish those days, the accuracy and any troubles."""
+    read = published_models(warehouse, as_of)
+    split = read.apply(partial(evaluation.split_off_horizon, settings=settings), ["stg_orders"])
+    held_out = split.compare(_report_troubles(warehouse, HOLDOUT, split.fit(settings)))
     days = Table(warehouse, HOLDOUT).replace(held_out, as_of=str(as_of))
     return days, Table(warehouse, HOLDOUT_ACCURACY).replace(evaluation.pooled_accuracy(days), as_of=str(as_of))
 
 
 def retire_runs(warehouse: Warehouse, started_before: datetime) -> DataFrame:
-    """Drop the runs that started before a time, and all results without a remaining run.
+    """Drop the runs that started before a time, and all results without a remaining run. No kept one is rewritten.
 
     The runs go first. If the job stops there, their results are orphans that the next one drops.
     Returns, per run id, whether it was kept, expired or an orphan, and its rows before and after.
     """
-    runs, results = KeyedTable(warehouse, RAW_FORECAST_RUNS), RunTable(warehouse, RAW_FORECAST_RESULTS)
+    runs, results = warehouse.table(RAW_FORECAST_RUNS), RunTable(warehouse, FORECAST_RESULTS)
     is_kept = F.col("run_started_at") >= time_literal(started_before)
     listed = runs.read().select("run_id", F.when(is_kept, "kept").otherwise("expired").alias("action"))
     fates = materialize(listed.join(_rows_per_run(results, "rows_before"), "run_id", "full").fillna("orphan"))
-    if not fates.where("action != 'kept'").isEmpty():
-        kept_runs = runs.replace(runs.read().where(is_kept))
-        results.replace(results.read().join(kept_runs, "run_id", "left_semi"))
+    # One id per weekly run.
+    if dropped := dict.fromkeys(it.run_id for it in fates.where("action != 'kept'").collect()):
+        runs.replace(runs.read().where(is_kept))
+        for table in (RunTable(warehouse, PRODUCT_OUTCOMES), results):
+            table.publish_runs(dropped)
     return fates.join(_rows_per_run(results, "rows_after"), "run_id", "left").fillna(0)
 
 
@@ -124,26 +159,39 @@ def _rows_per_run(results: Table, name: str) -> DataFrame:
     return results.read().groupBy("run_id").agg(F.count("*").alias(name))
 
 
-def _training_data(warehouse: Warehouse, as_of: date, settings: ForecastSettings) -> tuple[DataFrame, int, int]:
-    """The series of the rebuilt history, and how many of them are too short and long enough."""
-    history = build_models(warehouse, as_of, select=["demand_history"]).published["demand_history"]
-    series = materialize(training_series(history, as_of, settings))
-    skipped, trainable = series.selectExpr("count_if(NOT long_enough)", "count_if(long_enough)").first()
-    if skipped + trainable == 0:
-        raise NoDemandHistory("The demand history is empty: none of the chosen products has sold on enough days.")
-    return series, skipped, trainable
+def _result_rows(fits: DataFrame, settings: ForecastSettings, created_at: datetime) -> DataFrame:
+    origin = {"model_type": F.lit(f"ridge_{settings.mode}"), "created_at": time_literal(created_at)}
+    return predicted_days(fits).withColumns(origin)
+
+
+def _store_outcomes(warehouse: Warehouse, run_id: str, outcomes: DataFrame, *replaced: str) -> DataFrame:
+    table = RunTable(warehouse, PRODUCT_OUTCOMES)
+    folder = table.stage_run(run_id, outcomes)
+    table.publish_runs(dict.fromkeys(replaced) | {run_id: folder})
+    return table.read_staged(folder)
 
 
-def _result_rows(days: DataFrame, settings: ForecastSettings, created_at: datetime) -> DataFrame:
-    return days.withColumns(
-        {
-            "actual_qty": F.col("actual_qty").try_cast(RAW_FORECAST_RESULTS.columns["actual_qty"]),
-            "model_type": F.lit(f"ridge_{settings.mode}"),
-            "created_at": time_literal(created_at),
-        }
+def _counts(outcomes: DataFrame) -> dict[str, Any]:
+    counts = outcomes.selectExpr(
+        "count_if(outcome = 'succeeded') AS sku_count",
+        "count_if(outcome = 'skipped') AS sku_skipped",
+        "count_if(outcome = 'failed') AS sku_failed",
+        "coalesce(sum(result_rows), 0) AS result_rows",
+        "avg(mape) AS avg_mape",
     )
+    return counts.first().asDict()
+
+
+def _failure(counts: dict[str, Any], outcomes: DataFrame) -> RunRefused | None:
+    products = counts["sku_count"] + counts["sku_skipped"] + counts["sku_failed"]
+    if not products:
+        return NoDemandHistory("The demand history is empty: no chosen product has sold on enough days.", outcomes)
+    if 2 * counts["sku_count"] < products:
+        return TooFewForecasts(f"Only {counts['sku_count']} of {products} products were forecast.", outcomes)
+    return None
 
 
-def _scores(results: DataFrame) -> dict[str, Any]:
-    scores = evaluation.run_scores(results).select("sku_count", "result_rows", "avg_mape").first()
-    return scores.asDict() if scores else {"sku_count": 0, "result_rows": 0}
+def _report_troubles(warehouse: Warehouse, result: TableSpec, fits: DataFrame) -> DataFrame:
+    fits = materialize(fits)
+    Table(warehouse, TableSpec(f"{result.name}_troubles")).replace(troubled_products(fits))
+    return fits

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillworks.operators.filters import narrow_to_keys
 from tillworks.operators.merge import ACTIONS, Merged, merge, row_actions, stamped
 from tillworks.operators.versions import most_rows_per_key
-from tillworks.schemas import BATCH_ARRIVAL, ORDER_BATCHES, RAW_ORDERS
-from tillworks.warehouse import KeyedTable, Warehouse
+from tillworks.schemas import BATCH_ARRIVAL, ORDER_BATCHES, RAW_ORDERS, TableSpec
+from tillworks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOADED_BATCHES = TableSpec("loaded_order_batches", {"batch_id": "bigint", "batch_rows": "bigint"}, key=("batch_id",))
+
 
 def batch_deliveries(batches: DataFrame) -> DataFrame:
     """Batch rows stamped with their order of arrival."""
@@ -20,9 +22,21 @@ def batch_deliveries(batches: DataFrame) -> DataFrame:
 
 
 def load_order_batches(warehouse: Warehouse, batches: DataFrame | None = None) -> Merged:
-    """Merge batches, by default the landed ones, into the order table. Nothing is validated here."""
-    deliveries = batch_deliveries(warehouse.landed(ORDER_BATCHES) if batches is None else batches)
-    merged = merge(KeyedTable(warehouse, RAW_ORDERS), deliveries)
+    """Merge batches into the order table. Nothing is validated here.
+
+    By default these are the landed batches that no earlier load finished, so that an old one doesn't undo
+    later corrections. A batch counts as new again if more of its rows have landed since.
+    """
+    loaded, sizes = warehouse.table(LOADED_BATCHES), None
+    if batches is None:
+        batches = warehouse.landed(ORDER_BATCHES)
+        sizes = batches.groupBy("batch_id").agg(F.countDistinct("row_no").alias("batch_rows"))
+        if loaded.is_published:
+            sizes = sizes.join(loaded.read(), list(LOADED_BATCHES.columns), "left_anti")
+            batches = narrow_to_keys(batches, sizes, ["batch_id"]).join(sizes, "batch_id", "left_semi")
+    merged = merge(warehouse.table(RAW_ORDERS), batch_deliveries(batches))
+    if sizes is not None:
+        loaded.upsert(sizes)
     log.info("Loaded order batches: %s", merged.counts)
     return merged
 

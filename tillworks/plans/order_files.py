@@ -22,6 +22,7 @@ FILE_REPORTS = TableSpec(
         "found_columns": "string",
         "missing_columns": "string",
         "accepted": "boolean",
+        "headers": "string",
         "data_rows": "bigint",
         "rejected_rows": "bigint",
     },
@@ -69,7 +70,7 @@ def load_order_files(
         start(quarantine_rejects, warehouse, rows)
         totals = start(lambda: _file_totals(report_files(warehouse, sheets, rows)))
         unstated = {name: F.col(f"stated_{name}").isNull() for name in CARRIED_COLUMNS}
-        merged = merge(KeyedTable(warehouse, target), _last_statements(rows), keep_stored=unstated)
+        merged = merge(warehouse.table(target), _last_statements(rows), keep_stored=unstated)
     loaded.upsert(files)
     counts = {**totals.result(), **merged.counts}
     log.info("Loaded order files: %s. See the table %s for each file.", counts, FILE_REPORTS.name)
@@ -77,9 +78,10 @@ def load_order_files(
 
 
 def report_files(warehouse: Warehouse, sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Publish, per file, the required columns that it lacks and how many of its rows were rejected."""
+    """Publish, per file, its headers, the required columns that it lacks and how many of its rows were rejected."""
     counts = rows.groupBy("file_name").agg(F.expr("count(*) AS data_rows"), F.expr("count(reason) AS rejected_rows"))
-    reports = workbooks.header_report(sheets).join(counts, "file_name", "left").fillna(0)
+    headers = "coalesce(array_join(header, ',', ''), '') AS headers"
+    reports = workbooks.header_report(sheets, headers).join(counts, "file_name", "left").fillna(0)
     return KeyedTable(warehouse, FILE_REPORTS).upsert(reports)
 
 

@@ -35,28 +35,37 @@ class Poll:
 
 
 def run_poll(
-    warehouse: Warehouse, started_at: datetime, entities: Iterable[str] = (), branches: Sequence[int] = ()
+    warehouse: Warehouse,
+    started_at: datetime,
+    entities: Iterable[str] = (),
+    branches: Sequence[int] = (),
+    fetched_before: datetime | None = None,
 ) -> Poll:
     """Sync, then rebuild and check every model but the forecast mart, unless nothing was upserted.
 
     Raises ``SyncFailed`` if more than half of the entities failed. Changes merged by a poll that
     stopped before its rebuild reach the marts with the next one.
     """
-    feeds = choose_feeds(entities)
-    sync = sync_entities(warehouse, started_at, [feed.entity for feed in feeds], branches)
+    feeds, last_poll = choose_feeds(entities), Table(warehouse, LAST_POLL)
+    # The tables' revisions stay noted from the start of a poll until one has come to its end.
+    if not last_poll.version.notes:
+        last_poll.annotate(**_revisions(warehouse))
+    names = [feed.entity for feed in feeds]
+    sync = sync_entities(warehouse, started_at, names, branches, fetched_before=fetched_before)
     if 2 * len(sync.errors) > len(feeds):
         raise SyncFailed(sync.errors)
 
-    last_poll = Table(warehouse, LAST_POLL)
-    revisions = {feed.target.name: Table(warehouse, feed.target).version.revision for feed in FEEDS.values()}
-    behind = any(revision != last_poll.version.notes.get(name, 0) for name, revision in revisions.items())
-    rebuild = behind or not sync.counts.where("rows_upserted > 0").isEmpty()
+    revisions = _revisions(warehouse)
+    rebuild = revisions != last_poll.version.notes or not sync.counts.where("rows_upserted > 0").isEmpty()
     with concurrently(warehouse.spark) as start:
         totals = start(lambda: materialize(_entity_totals(warehouse, feeds, sync)))
         checks = _rebuild(warehouse, started_at, list(revisions)) if rebuild else None
     log.info("Poll of %s done; marts rebuilt: %s", started_at, rebuild)
-    summary = totals.result().withColumn("marts_rebuilt", F.lit(rebuild))
-    return Poll(sync, checks, last_poll.replace(summary, **revisions))
+    return Poll(sync, checks, last_poll.replace(totals.result().withColumn("marts_rebuilt", F.lit(rebuild))))
+
+
+def _revisions(warehouse: Warehouse) -> dict[str, int]:
+    return {feed.target.name: Table(warehouse, feed.target).version.revision for feed in FEEDS.values()}
 
 
 def _rebuild(warehouse: Warehouse, started_at: datetime, tables: list[str]) -> CheckRun:

@@ -11,8 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.defaults import AS_OF, KEEP_RUNS_FROM, POLL_START
-from tillworks.plans import build, forecast, nightly, order_batches, order_files, poll, sync
+from tillworks.defaults import AS_OF, KEEP_RUNS_FROM, LATE_PAGES_FROM, NEXT_POLL_START, POLL_START
+from tillworks.plans import build, forecast, nightly, order_batches, order_files, poll, schedule, sync, upkeep
 from tillworks.schemas import FEED_PAGES, LINE_COLUMNS, ORDER_BATCHES, ORDER_FILES, RAW_ORDERS
 from tillworks.session import materialize
 from tillworks.sources import pages, workbooks
@@ -30,7 +30,7 @@ def order_file_lines(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def order_file_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish and return, per workbook, the required columns that it lacks and its rejected rows."""
+    """Publish and return, per workbook, its headers, the required columns that it lacks and its rejected rows."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     sheets = workbooks.order_sheets(warehouse.landed(ORDER_FILES))
     return order_files.report_files(warehouse, sheets, workbooks.sheet_rows(sheets))
@@ -77,7 +77,8 @@ def order_feed_union(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def sync_state(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and return the mark and last outcome of each shop account and entity."""
-    return sync.rebuild_state(Warehouse(spark, source_dir, output_dir))
+    state = sync.rebuild_state(Warehouse(spark, source_dir, output_dir))
+    return state.withColumns({name: F.col(name).cast("int") for name in ("rows_fetched", "rows_upserted")})
 
 
 def invoice_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options: Any) -> DataFrame:
@@ -114,7 +115,41 @@ def poll_cycle(
     **options: Any,
 ) -> DataFrame:
     """Run the 15-minute job; return its counts per entity."""
-    return poll.run_poll(Warehouse(spark, source_dir, output_dir), started_at, **options).summary
+    run = poll.run_poll(Warehouse(spark, source_dir, output_dir), started_at, **options)
+    return run.summary.drop("undated_records")
+
+
+def second_poll_cycle(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    starts: tuple[datetime, datetime] = (POLL_START, NEXT_POLL_START),
+    late_from: datetime = LATE_PAGES_FROM,
+) -> DataFrame:
+    """Poll twice, leaving the pages fetched from some time on to the second poll; return the counts of both."""
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    first, second = poll.run_poll(warehouse, starts[0], fetched_before=late_from), poll.run_poll(warehouse, starts[1])
+    return first.summary.selectExpr("1 AS poll_no", "*").union(second.summary.selectExpr("2", "*"))
+
+
+def scheduled_jobs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, started_at: datetime = POLL_START
+) -> DataFrame:
+    """Run the poll, the nightly job and the weekly forecast; return each model's row count and control total.
+
+    The forecast mart's total is its stock, which doesn't depend on the demand model.
+    """
+    run = schedule.run_schedule(Warehouse(spark, source_dir, output_dir), started_at)
+    return run.models.control_totals(demand_forecast="current_stock_qty")
+
+
+def warehouse_upkeep(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the order batches and tidy the warehouse; return, per sale day, what became of its lines."""
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    before = warehouse.stored(RAW_ORDERS.name)
+    movements = materialize(upkeep.day_movements(before, order_batches.load_order_batches(warehouse)))
+    upkeep.run_upkeep(warehouse)
+    return upkeep.account_for_days(movements, warehouse.stored(RAW_ORDERS.name))
 
 
 def full_refresh_sync(
@@ -161,6 +196,17 @@ def weekly_forecast(
     return results.drop("run_id", "model_type", "created_at").withColumn("actual_qty", sold)
 
 
+def forecast_product_outcomes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
+) -> DataFrame:
+    """Run the weekly job; return what became of each product, also if the run as a whole is refused."""
+    try:
+        outcomes = forecast.run_weekly_forecast(Warehouse(spark, source_dir, output_dir), as_of, **options).outcomes
+    except forecast.RunRefused as refusal:
+        outcomes = refusal.outcomes
+    return outcomes.drop("run_id", "warning")
+
+
 def weekly_reorder_advice(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = AS_OF, **options: Any
 ) -> DataFrame:

@@ -1,35 +1,39 @@
 """Incremental sync: merge the landed records that changed since each shop account's mark.
 
-A mark moves only after its table and its log rows are published. A run that stops earlier is repeated
-from the old mark, and merging the same records again changes nothing.
+Each page is consumed once, however late it lands. It counts as consumed, and a mark moves, only after
+its table is published. A run that stops earlier is repeated from the old mark, and merging the same
+records again changes nothing.
 """
 
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.literals import constant_rows, lookup
+from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import time_literal
 from tillworks.operators.merge import Merged, net_actions
 from tillworks.plans.entity_sync import EntitySync
-from tillworks.schemas import FEED_PAGES, RAW_ORDERS, SYNC_HISTORY
-from tillworks.session import concurrently
+from tillworks.plans.new_pages import CONSUMED_PAGES, new_pages
+from tillworks.schemas import FEED_PAGES, RAW_ORDERS, SYNC_LOG
+from tillworks.session import concurrently, materialize
 from tillworks.sources import sync_log
 from tillworks.sources.feeds import FEEDS, INVOICES, SLIPS, Feed, combine_documents
 from tillworks.sources.pages import UNREADABLE_PAGES, unreadable_pages
-from tillworks.warehouse import KeyedTable, Table, Warehouse
+from tillworks.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-FINISHED_ATTEMPTS = "finished"
-COUNTS = ("rows_fetched", "rows_upserted", "rows_skipped")
+# What each version of the log notes about the attempts that it brings, for the hourly monitor.
+LOGGED_ATTEMPTS = "entities array<string>, times array<timestamp_ntz>"
+COUNTS = ("rows_fetched", "undated_records", "rows_upserted", "rows_skipped")
 
 
 class SyncFailed(RuntimeError):
@@ -78,38 +82,49 @@ def sync_entities(
     entities: Iterable[str] = (),
     branches: Sequence[int] = (),
     full_refresh: bool = False,
+    fetched_before: datetime | None = None,
 ) -> SyncRun:
     """Sync some entities, or all five, and log an attempt for every shop account.
 
-    An entity that fails keeps its mark and doesn't stop the others. ``branches`` limits documents and
-    stock to some branches. A ``full_refresh`` first sets the existing marks back a year.
+    An entity that fails keeps its mark and its pages, and doesn't stop the others. ``branches`` limits
+    documents and stock to some branches. A ``full_refresh`` sets the existing marks back a year and
+    takes consumed pages again. Pages that weren't ``fetched_before`` a given time are left for later.
     """
     feeds, clock = choose_feeds(entities), time.monotonic()
-    spark, pages = warehouse.spark, warehouse.landed(FEED_PAGES)
-    state, history = Table(warehouse, sync_log.SYNC_STATE), KeyedTable(warehouse, SYNC_HISTORY)
-    syncs = [EntitySync(feed) for feed in feeds]
-
+    spark, names, syncs = warehouse.spark, [feed.entity for feed in feeds], [EntitySync(feed) for feed in feeds]
+    state, history, consumed = map(warehouse.table, (sync_log.SYNC_STATE, SYNC_LOG, CONSUMED_PAGES))
+    landed = warehouse.landed(FEED_PAGES)
+
+    if not state.is_published:
+        state.replace(sync_log.state_from_history(history.read()))
+    if full_refresh:
+        state.replace(sync_log.rewind_marks(state.read(), names, started_at))
+    running = _running_attempts(state.read(), landed, feeds, started_at)
+    attempts = history.upsert(running, entities=names, times=[started_at.isoformat()])
+
+    chosen = landed.where(F.col("entity_name").isin(names))
+    if fetched_before:
+        chosen = chosen.where(F.col("fetched_at") < time_literal(fetched_before))
+    done = consumed.read() if consumed.is_published and not full_refresh else None
+    pages = materialize(new_pages(chosen, done, history.read().where("synced_here"), started_at))
     with concurrently(spark) as start:
         for it in syncs:
             start(it.attempt, it.parse, pages)
-        if not state.is_published:
-            state.replace(sync_log.state_from_history(history.read()))
-        if full_refresh:
-            state.replace(sync_log.rewind_marks(state.read(), [feed.entity for feed in feeds], started_at))
-        attempts = history.upsert(_running_attempts(state.read(), pages, feeds, started_at))
-
     with concurrently(spark) as start:
         start(quarantine_pages, warehouse, [it.parsed for it in syncs if not it.error])
         for _, sharing_a_table in groupby(syncs, lambda it: it.feed.target.name):
-            start(_fill_table, warehouse, list(sharing_a_table), attempts, branches)
+            start(_fill_table, warehouse, list(sharing_a_table), branches)
 
     run = SyncRun(
         merges={it.feed.entity: it.merged for it in syncs if not it.error},
         errors={it.feed.entity: it.error for it in syncs if it.error},
         counts=reduce(DataFrame.unionByName, [it.counts for it in syncs if not it.error], _no_counts(spark)),
     )
-    finished = _finished_attempts(attempts, run, started_at, time.monotonic() - clock)
-    state.replace(sync_log.advance_state(state.read(), history.upsert(finished, FINISHED_ATTEMPTS)))
+    consumed.upsert(pages.where(F.col("entity_name").isin(list(run.merges))))
+    outcomes = [_outcome(it, started_at, clock) for it in syncs]
+    times = [it.isoformat() for it in (started_at, *(outcome["started_at"] for outcome in outcomes))]
+    finished = history.upsert(_finished_attempts(attempts, outcomes, run.counts), entities=names, times=times)
+    state.replace(sync_log.advance_state(state.read(), finished))
     return run
 
 
@@ -123,7 +138,7 @@ def load_all_documents(warehouse: Warehouse) -> DataFrame:
 
     It can be repeated, but it refuses to replace an order table that other jobs have written.
     """
-    orders, pages = KeyedTable(warehouse, RAW_ORDERS), warehouse.landed(FEED_PAGES)
+    orders, pages = warehouse.table(RAW_ORDERS), warehouse.landed(FEED_PAGES)
     if orders.is_published and not orders.version.notes.get("first_load"):
         raise FileExistsError(f"The warehouse {warehouse.root} already has an order table.")
     lines = combine_documents(INVOICES.rows(pages), SLIPS.rows(pages)).selectExpr(
@@ -132,17 +147,28 @@ def load_all_documents(warehouse: Warehouse) -> DataFrame:
     return orders.replace(lines, first_load=True)
 
 
-def quarantine_pages(warehouse: Warehouse, parsed: Sequence[DataFrame]) -> None:
-    """Set the unreadable ones among parsed pages aside, so that someone can have them fetched again."""
+def quarantine_pages(warehouse: Warehouse, parsed: Sequence[DataFrame], writer: str = "") -> None:
+    """Set the unreadable ones among parsed pages aside, so that someone can have them fetched again.
+
+    Each ``writer`` has a table of its own, so that jobs with different targets can run side by side.
+    """
     if parsed:
         unreadable = reduce(DataFrame.union, map(unreadable_pages, parsed))
-        KeyedTable(warehouse, UNREADABLE_PAGES).upsert(unreadable.hint("rebalance"))
+        spec = replace(UNREADABLE_PAGES, name=f"{UNREADABLE_PAGES.name}_{writer}".rstrip("_"))
+        warehouse.table(spec).upsert(unreadable.hint("rebalance"))
 
 
-def _fill_table(warehouse: Warehouse, syncs: list[EntitySync], attempts: DataFrame, branches: Sequence[int]) -> None:
+def quarantined_pages(warehouse: Warehouse) -> DataFrame:
+    """The pages that any writer has set aside."""
+    others = (it for it in warehouse.files.names(warehouse.root) if it.startswith(f"{UNREADABLE_PAGES.name}_"))
+    tables = (warehouse.table(replace(UNREADABLE_PAGES, name=it)).read() for it in (UNREADABLE_PAGES.name, *others))
+    return reduce(DataFrame.union, tables).dropDuplicates(["page_id"])
+
+
+def _fill_table(warehouse: Warehouse, syncs: list[EntitySync], branches: Sequence[int]) -> None:
     """Merge the entities of one table in turn. What comes before and after a merge needn't wait."""
     with concurrently(warehouse.spark) as start:
-        selections = [start(it.attempt, it.select_due, attempts, branches) for it in syncs]
+        selections = [start(it.attempt, it.select_due, branches) for it in syncs]
         for it, selection in zip(syncs, selections):
             selection.result()
             it.attempt(it.merge, warehouse)
@@ -164,23 +190,30 @@ def _running_attempts(state: DataFrame, pages: DataFrame, feeds: list[Feed], sta
         "'RUNNING' AS status",
         "window_from AS sync_window_from",
         "window_to AS sync_window_to",
+        "true AS synced_here",
     )
-    return attempts.selectExpr("*", *(f"NULL AS {it}" for it in SYNC_HISTORY.columns if it not in attempts.columns))
-
-
-def _finished_attempts(attempts: DataFrame, run: SyncRun, started_at: datetime, seconds: float) -> DataFrame:
-    error = lookup(F.col("entity_name"), run.errors)
-    counted = attempts.drop(*COUNTS).join(run.counts, sync_log.ENTITY, "left")
-    return counted.withColumns(
-        {
-            "finished_at": time_literal(started_at + timedelta(seconds=seconds)),
-            "duration_ms": F.lit(int(seconds * 1000)),
-            "status": F.when(error.isNull(), "SUCCESS").otherwise("FAILED"),
-            "rows_fetched": F.expr("try_cast(coalesce(rows_fetched, 0) AS int)"),
-            "rows_upserted": F.expr("try_cast(coalesce(rows_upserted, 0) AS int)"),
-            "error_message": error,
-        }
-    )
+    return attempts.selectExpr("*", *(f"NULL AS {it}" for it in SYNC_LOG.columns if it not in attempts.columns))
+
+
+def _outcome(sync: EntitySync, started_at: datetime, clock: float) -> dict[str, Any]:
+    """An entity's status, and its own times on the clock of a run that ``started_at`` the monotonic ``clock``."""
+    began, ended = (int(1000 * (moment - clock)) for moment in (sync.began, sync.ended))
+    return {
+        "entity_name": sync.feed.entity,
+        "started_at": started_at + timedelta(milliseconds=began),
+        "finished_at": started_at + timedelta(milliseconds=ended),
+        "duration_ms": ended - began,
+        "status": "FAILED" if sync.error else "SUCCESS",
+        "error_message": sync.error,
+    }
+
+
+def _finished_attempts(attempts: DataFrame, outcomes: list[dict[str, Any]], counts: DataFrame) -> DataFrame:
+    ddl = ", ".join(f"{name} {SYNC_LOG.columns[name]}" for name in outcomes[0])
+    started = attempts.select("sync_id", *sync_log.ENTITY, "sync_window_from", "sync_window_to", "synced_here")
+    # One row per entity.
+    ended = started.join(F.broadcast(constant_rows(attempts.sparkSession, outcomes, ddl)), "entity_name")
+    return ended.join(counts, sync_log.ENTITY, "left").fillna(0, list(COUNTS))
 
 
 def _table_change(merges: list[Merged]) -> DataFrame:

@@ -51,5 +51,6 @@ def dq_freshness(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> D
 
 def _run(spark: SparkSession, source_dir: str, as_of: date, kind: str, *columns: str) -> DataFrame:
     chosen = [check for check in (*SUITE, *INPUT_CHECKS) if check.kind == kind]
-    results = checks.run_checks(spark, chosen, Models.over(spark, source_dir, as_of), as_of)
+    read = Models.over(spark, source_dir, as_of, wanted=[check.model for check in chosen])
+    results = checks.run_checks(spark, chosen, read, as_of)
     return results.selectExpr("model", "subject", *columns)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import time_literal
 from tillworks.operators.ranking import top
+from tillworks.sources.feeds import FEEDS
+from tillworks.sources.sync_log import ENTITY, state_from_history
 
 POLL_INTERVAL = "15 minutes"
 
@@ -34,8 +36,17 @@ def upserted_last_hour(history: DataFrame, now: datetime) -> DataFrame:
     return successes.groupBy("entity_name").agg(F.sum("rows_upserted").alias("upserted_last_hour"))
 
 
-def lagging_feeds(state: DataFrame, now: datetime, tolerance: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """The accounts and entities of the sync state whose mark is missing or too far behind, with the last error."""
+def lagging_feeds(
+    history: DataFrame, pages: DataFrame, now: datetime, tolerance: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """The accounts and entities whose mark is missing or too far behind, with the last error.
+
+    Every account in the log or the landed pages should have all five feeds, so one that never ran, or
+    never finished, is listed too.
+    """
+    accounts = history.select("source_system").union(pages.select("source_system")).distinct()
+    expected = accounts.withColumn("entity_name", F.explode(F.lit(list(FEEDS))))
+    state = expected.join(state_from_history(history), ENTITY, "full")
     behind = state.where(F.col("last_synced_at").isNull() | (F.col("last_synced_at") < time_literal(now - tolerance)))
     return behind.select(
         "source_system",
@@ -59,12 +70,18 @@ def poll_summaries(history: DataFrame) -> DataFrame:
     return gated.withColumn("rebuild_marts", F.expr("NOT gate_failed AND total_upserted != 0"))
 
 
-def hourly_attempts(history: DataFrame) -> DataFrame:
-    """Attempts, outcomes and upserted rows per clock hour and entity. It also takes a stream."""
+def hourly_attempts(history: DataFrame, weight: str = "1") -> DataFrame:
+    """Attempts, outcomes and upserted rows per clock hour and entity. A row is ``weight`` attempts."""
     return history.groupBy(F.window("started_at", "1 hour").start.alias("hour_start"), "entity_name").agg(
-        F.expr("count(*) AS attempts"),
+        F.expr(f"sum({weight}) AS attempts"),
         F.expr("count_if(status = 'SUCCESS') AS succeeded"),
         F.expr("count_if(status = 'FAILED') AS failed"),
         F.expr("coalesce(sum(IF(status = 'SUCCESS', rows_upserted, 0)), 0) AS rows_upserted"),
         F.expr("max(duration_ms) AS max_duration_ms"),
     )
+
+
+def add_up_hours(parts: DataFrame) -> DataFrame:
+    """The ``hourly_attempts`` of several logs as those of one."""
+    sums = (F.sum(name).alias(name) for name in ("attempts", "succeeded", "failed", "rows_upserted"))
+    return parts.groupBy("hour_start", "entity_name").agg(*sums, F.max("max_duration_ms").alias("max_duration_ms"))

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.defaults import AS_OF, MONITOR_TIME
 from tillworks.models.customers import customer_totals
+from tillworks.models.demand import product_days
 from tillworks.models.inventory import stock_cover
 from tillworks.models.products import product_sales
 from tillworks.models.queries import inventory_health, stg_orders, stg_products
 from tillworks.models.sales import channel_days
 from tillworks.models.segments import MEASURES, with_scores, with_segments
 from tillworks.reports import customers, monitoring, products, sales, stock
-from tillworks.schemas import RAW_INVENTORY, SYNC_HISTORY
+from tillworks.schemas import FEED_PAGES, RAW_INVENTORY, SYNC_HISTORY
 from tillworks.session import materialize
-from tillworks.sources.sync_log import state_from_history
 from tillworks.sources.tables import read_table
 
 
@@ -120,7 +120,8 @@ def mon_upserted_last_hour(spark: SparkSession, source_dir: str, now: datetime =
 
 def mon_lagging_feeds(spark: SparkSession, source_dir: str, now: datetime = MONITOR_TIME) -> DataFrame:
     """The shop accounts and entities whose changes are missing from the warehouse for over half an hour."""
-    return monitoring.lagging_feeds(state_from_history(read_table(spark, source_dir, SYNC_HISTORY)), now)
+    history, pages = (read_table(spark, source_dir, spec) for spec in (SYNC_HISTORY, FEED_PAGES))
+    return monitoring.lagging_feeds(history, pages, now)
 
 
 def sync_batch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _product_sales(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    return product_sales(stg_orders(spark, source_dir), stg_products(spark, source_dir), as_of)
+    return product_sales(product_days(stg_orders(spark, source_dir)), stg_products(spark, source_dir), as_of)
 
 
 def _segmented(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
@@ -143,4 +144,4 @@ def _segmented(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
 
 
 def _stock_cover(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    return stock_cover(read_table(spark, source_dir, RAW_INVENTORY), stg_orders(spark, source_dir), as_of)
+    return stock_cover(read_table(spark, source_dir, RAW_INVENTORY), product_days(stg_orders(spark, source_dir)), as_of)

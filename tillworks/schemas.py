@@ -1,16 +1,21 @@
 """Declared schemas of the stored tables and of the input that waits to be loaded."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its column types, and the columns by which new rows replace stored ones."""
+    """A table's name, its column types, and the columns by which new rows replace stored ones.
+
+    A table with a ``day`` is partitioned by a column of that name, which holds the date of ``dated_by``.
+    """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
     key: tuple[str, ...] = ()
+    day: str | None = None
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -25,6 +30,10 @@ class TableSpec:
         """Expressions that select the named columns, each in its declared type if it has one."""
         return [f"CAST({it} AS {self.columns[it]}) AS {it}" if it in self.columns else it for it in names]
 
+    def with_columns(self, **types: str) -> "TableSpec":
+        """The same table with wider or further columns. Files written before can still be read."""
+        return replace(self, columns={**self.columns, **types})
+
 
 # Kept by the loader: when a key first arrived, and which delivery its current values came from.
 LOAD_COLUMNS = {
@@ -50,7 +59,9 @@ LINE_COLUMNS = {
     "source_system": "string",
 }
 
-RAW_ORDERS = TableSpec("raw_orders", LINE_COLUMNS | LOAD_COLUMNS, key=("order_id",))
+RAW_ORDERS = TableSpec(
+    "raw_orders", LINE_COLUMNS | LOAD_COLUMNS, key=("order_id",), day="sale_day", dated_by="order_date"
+)
 
 RAW_PRODUCTS = TableSpec(
     "raw_products",
@@ -95,6 +106,8 @@ RAW_INVENTORY = TableSpec(
         **LOAD_COLUMNS,
     },
     key=("snapshot_date", "product_code"),
+    day="snapshot_date",
+    dated_by="snapshot_date",
 )
 
 RAW_FORECAST_RUNS = TableSpec(
@@ -193,3 +206,20 @@ INPUT_TABLES = {
         ORDER_FILES,
     )
 }
+
+# A warehouse keeps two tables wider than they arrive, so that no day's quantity and no count is too large.
+FORECAST_RESULTS = RAW_FORECAST_RESULTS.with_columns(actual_qty="decimal(20,2)")
+SYNC_LOG = SYNC_HISTORY.with_columns(rows_fetched="bigint", rows_upserted="bigint", synced_here="boolean")
+
+PRODUCT_OUTCOMES = TableSpec(
+    "forecast_outcomes",
+    {
+        **dict.fromkeys(("run_id", "product_code", "outcome", "reason"), "string"),
+        "result_rows": "bigint",
+        "scored_days": "bigint",
+        "mape": "double",
+        "warning": "string",
+    },
+)
+RUN_TABLES = (FORECAST_RESULTS, PRODUCT_OUTCOMES)
+STORED_TABLES = INPUT_TABLES | {spec.name: spec for spec in (*RUN_TABLES, SYNC_LOG)}

@@ -131,9 +131,10 @@ class Feed:
         """Stock comes whole in every poll; the other entities come as changes since a mark."""
         return self.target is RAW_INVENTORY
 
-    def parse(self, pages: DataFrame) -> DataFrame:
+    def parse(self, pages: DataFrame, are_distinct: bool = False) -> DataFrame:
         """This entity's pages, parsed."""
-        return parse_pages(pages.where(F.col("entity_name") == self.entity), f"{COMMON_FIELDS}, {self.fields}")
+        own = pages.where(F.col("entity_name") == self.entity)
+        return parse_pages(own, f"{COMMON_FIELDS}, {self.fields}", are_distinct)
 
     def records(self, parsed: DataFrame, branches: Sequence[int] = ()) -> DataFrame:
         """The records of parsed pages, or for stock their branch entries.

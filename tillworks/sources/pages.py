@@ -1,10 +1,11 @@
 """Landed answers of the point-of-sale service: JSON pages of up to a hundred records each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import clean, strip
 from tillworks.functions.times import parse_feed_time
+from tillworks.operators.filters import drop_copies
 from tillworks.schemas import FEED_PAGES, TableSpec
 
 UNREADABLE_PAGES = TableSpec("unreadable_pages", FEED_PAGES.columns, key=("page_id",))
@@ -12,16 +13,18 @@ UNREADABLE_PAGES = TableSpec("unreadable_pages", FEED_PAGES.columns, key=("page_
 PAGE_COLUMNS = ("page_id", "source_system", "entity_name", "fetched_at", "page_offset")
 POLL = ("source_system", "entity_name", "fetched_at")
 COMMON_FIELDS = "id bigint, code string, modifiedDate string"
+SEAL = "string(xxhash64(body))"
 TROUBLE = "trouble"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": TROUBLE}
 
 
-def parse_pages(pages: DataFrame, record_fields: str = COMMON_FIELDS) -> DataFrame:
+def parse_pages(pages: DataFrame, record_fields: str = COMMON_FIELDS, are_distinct: bool = False) -> DataFrame:
     """Each page once, with its announced ``total`` and its ``records`` in the given schema.
 
-    An unreadable page has null ``records``, and only such a page keeps its ``body``.
+    An unreadable page has null ``records``, and only such a page keeps its ``body``. An element of the
+    data that isn't an object is a record without fields.
     """
-    return _parse(pages.dropDuplicates(["page_id"]), record_fields)
+    return _parse(pages if are_distinct else drop_copies(pages, ["page_id"]), record_fields)
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 
 def page_records(parsed: DataFrame) -> DataFrame:
     """One row per record: its page, its place there, its ``code``, its change time and the ``record``."""
-    records = parsed.selectExpr("page_id", *POLL, "posexplode(records) AS (record_no, record)")
+    records = parsed.selectExpr("* EXCEPT (body, total, records)", "posexplode(records) AS (record_no, record)")
     return records.withColumns(
         {
             "record_no": F.expr("record_no + 1"),
@@ -64,16 +67,33 @@ def audit_polls(pages: DataFrame) -> DataFrame:
 
 
 def _parse(pages: DataFrame, record_fields: str) -> DataFrame:
-    # Spark's parser stops after one value. The marker behind the body is reached only if nothing is left.
-    framed = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
-    schema = f"page struct<total bigint, data array<struct<{record_fields}>>>, whole boolean, {TROUBLE} string"
-    # As a generator, the parser runs once per page however many filters follow.
-    parsed = pages.select(*PAGE_COLUMNS, "body", F.inline(F.array(F.from_json(framed, schema, STRICT_JSON))))
-    # The parser carries on both after a field of the wrong type and after some syntax errors. Skipping
-    # over the body without reading any field tells the two apart.
-    valid = F.when(F.col(TROUBLE).isNull(), F.col("whole")).otherwise(
-        F.from_json(framed, "whole boolean", STRICT_JSON)["whole"]
+    # As generators, the parsers run once per page however many filters follow.
+    typed = pages.withColumn("typed", F.explode(F.array(_sealed(f"total bigint, data array<struct<{record_fields}>>"))))
+    # The parser reports a value of the wrong type like a syntax error. Read as text, no value is wrong.
+    as_text = F.when(F.col(f"typed.{TROUBLE}").isNotNull(), _sealed("total string, data array<string>"))
+    parsed = typed.withColumn("loose", F.explode(F.array(as_text)))
+    exact, loose = _page("typed"), _page("loose")
+    one_by_one = F.transform(
+        loose["data"], lambda text: F.when(text.startswith("{"), F.from_json(text, record_fields, STRICT_JSON))
     )
-    return parsed.withColumn("records", F.when(valid, F.col("page.data"))).selectExpr(
-        *PAGE_COLUMNS, "IF(records IS NULL, body, NULL) AS body", "page.total", "records"
+    return (
+        parsed.withColumn("total", F.coalesce(exact["total"], loose["total"].try_cast("bigint")))
+        .withColumn("records", F.coalesce(exact["data"], one_by_one))
+        .withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))
+        .drop("typed", "loose")
     )
+
+
+def _sealed(fields: str) -> Column:
+    """The body parsed as the first of two ``values``, of which the second holds a hash of the body.
+
+    Spark's parser stops after one value. It reaches the second only if the body is one whole value, and
+    no text in the body can stand in for it.
+    """
+    framed = F.concat(F.lit('{"values":['), "body", F.lit(',{"seal":"'), F.expr(SEAL), F.lit('"}]}'))
+    return F.from_json(framed, f"values array<struct<{fields}, seal string>>, {TROUBLE} string", STRICT_JSON)
+
+
+def _page(parsed: str) -> Column:
+    is_whole = f"{parsed}.{TROUBLE} IS NULL AND get({parsed}.values, 1).seal = {SEAL}"
+    return F.expr(f"IF({is_whole}, {parsed}.values[0], NULL)")

@@ -52,6 +52,11 @@ def order_file_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return workbooks.header_report(workbooks.order_sheets(read_table(spark, source_dir, ORDER_FILES)))
 
 
+def order_file_header_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every header of each workbook and what became of it, to show why a file was refused or a column ignored."""
+    return workbooks.header_audit(workbooks.order_sheets(read_table(spark, source_dir, ORDER_FILES)))
+
+
 def order_row_hash(spark: SparkSession, source_dir: str) -> DataFrame:
     """A hash of the content of every stored order line."""
     return with_row_hash(read_table(spark, source_dir, RAW_ORDERS), RAW_ORDERS.content).select("order_id", "row_hash")

@@ -1,30 +1,13 @@
+-- uses: header_spellings
 -- Each workbook's order sheet, with the place of each column that its headers name.
 WITH chosen AS (
     SELECT file_name, received_at, coalesce(
         [it FOR it IN sheets IF regexp_matches(lower(it.sheet_name), 'order|sale|đơn|bán')][1], sheets[1]) AS sheet
     FROM order_files
-), spellings AS (
-    SELECT name, unnest(headers) AS spelling
-    FROM (VALUES
-        ('order_id', ['order_id', 'mã đơn']),
-        ('order_date', ['order_date', 'ngày bán', 'ngày', 'date']),
-        ('customer_id', ['customer_id', 'mã khách']),
-        ('customer_phone', ['customer_phone', 'sdt', 'số điện thoại', 'phone']),
-        ('product_code', ['product_code', 'mã sp', 'mã hàng']),
-        ('product_name', ['product_name', 'tên sp', 'tên hàng']),
-        ('qty_sold', ['qty_sold', 'số lượng', 'sl', 'qty', 'quantity']),
-        ('selling_price', ['selling_price', 'đơn giá', 'giá bán', 'price']),
-        ('cost_price', ['cost_price', 'giá vốn', 'cost']),
-        ('discount_amount', ['discount_amount', 'chiết khấu', 'ck', 'discount']),
-        ('payment_method', ['payment_method', 'thanh toán', 'payment']),
-        ('order_type', ['order_type', 'loại đơn', 'loại']),
-        ('staff_id', ['staff_id', 'nhân viên', 'nv']),
-        ('notes', ['notes', 'ghi chú'])
-    ) known(name, headers)
 ), places AS (
     SELECT file_name, name, min(place) AS place
     FROM (SELECT file_name, generate_subscripts(sheet.header, 1) AS place, unnest(sheet.header) AS text FROM chosen)
-    JOIN spellings ON spelling = lower(regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
+    JOIN header_spellings ON spelling = lower(regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
     GROUP BY ALL
 )
 SELECT *, [name FOR name IN ['order_date', 'order_id', 'product_code', 'qty_sold', 'selling_price']

@@ -22,8 +22,8 @@ SYNC_STATE = TableSpec(
         "last_synced_at": "timestamp_ntz",
         "last_run_at": "timestamp_ntz",
         "last_run_status": "string",
-        "rows_fetched": "int",
-        "rows_upserted": "int",
+        "rows_fetched": "bigint",
+        "rows_upserted": "bigint",
         "error_message": "string",
     },
 )

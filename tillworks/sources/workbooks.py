@@ -31,6 +31,11 @@ REQUIRED_COLUMNS = ("order_id", "order_date", "product_code", "qty_sold", "selli
 WORKBOOK_SOURCE = "excel"
 ROWS_PER_PART = 10_000
 
+HEADER_STATUSES = (
+    ("array_position(columns, matched_column) = position", "used"),
+    ("matched_column IS NOT NULL", "repeated"),
+    ("trimmed != ''", "unknown"),
+)
 REJECT_REASONS = (
     ("NOT accepted", "file_refused"),
     ("order_id IS NULL", "missing_order_id"),
@@ -56,14 +61,28 @@ def order_sheets(files: DataFrame) -> DataFrame:
     )
 
 
-def header_report(sheets: DataFrame) -> DataFrame:
-    """Per file, the columns that were found and the required ones that weren't."""
+def header_report(sheets: DataFrame, *extra: str) -> DataFrame:
+    """Per file, the columns that were found and the required ones that weren't, and any ``extra`` expressions."""
     return sheets.selectExpr(
         "file_name",
         "sheet_name",
         "array_join(sort_array(array_distinct(columns)), ',') AS found_columns",
         "array_join(missing, ',') AS missing_columns",
         "accepted",
+        *extra,
+    )
+
+
+def header_audit(sheets: DataFrame) -> DataFrame:
+    """Every header as written, with the column that it names and whether it is used, repeated, blank or unknown."""
+    headers = header_report(sheets, "columns", "posexplode(header) AS (place, header)")
+    return (
+        headers.withColumns({"position": F.expr("place + 1"), "matched_column": F.expr("columns[place]")})
+        .withColumn("trimmed", strip("header"))
+        .withColumn("status", first_match(HEADER_STATUSES, otherwise="blank"))
+        .select(
+            "file_name", "position", "sheet_name", "header", "matched_column", "status", "accepted", "missing_columns"
+        )
     )
 
 

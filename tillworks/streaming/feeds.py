@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.models.inventory import QTY_AVAILABLE
 from tillworks.operators.merge import ACTIONS, merge, stamped
-from tillworks.plans.sync import FINISHED_ATTEMPTS, quarantine_pages
-from tillworks.reports.monitoring import hourly_attempts
-from tillworks.schemas import FEED_PAGES, LOAD_COLUMNS, RAW_ORDERS, SYNC_HISTORY, TableSpec
+from tillworks.plans.sync import LOGGED_ATTEMPTS, quarantine_pages
+from tillworks.reports.monitoring import add_up_hours, hourly_attempts
+from tillworks.schemas import FEED_PAGES, LOAD_COLUMNS, RAW_ORDERS, SYNC_HISTORY, SYNC_LOG, TableSpec
 from tillworks.session import concurrently, materialize, setting
 from tillworks.sources.feeds import INVOICES, SLIPS, STOCK, Feed
 from tillworks.streaming.runner import Batch, Pace, start_stream
@@ -84,29 +84,45 @@ def stock_levels(warehouse: Warehouse) -> DataFrame:
 def start_sync_monitor(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep hourly totals of the landed sync log and of the attempts that this warehouse's syncs finish.
 
-    The state is one row per hour and entity, so it needs no watermark and no row is too late.
+    The state is one row per hour and entity of the landed log, so it needs no watermark and no row is
+    too late. A rerun replaces a sync's own attempts, so those aren't added to the state: each published
+    version of the log only wakes its hours, whose own attempts are then counted as they stand.
     """
-    own_attempts = KeyedTable(warehouse, SYNC_HISTORY).stream_staged(FINISHED_ATTEMPTS)
+    woken = (
+        warehouse.table(SYNC_LOG)
+        .stream_notes(LOGGED_ATTEMPTS)
+        .selectExpr("explode(notes.entities) AS entity_name", "notes.times")
+        .selectExpr("entity_name", "explode(times) AS started_at", "0 AS attempts")
+    )
 
     def hourly(landed: DataFrame) -> DataFrame:
-        return hourly_attempts(landed.union(own_attempts))
+        rows = landed.withColumn("attempts", F.lit(1)).unionByName(woken, allowMissingColumns=True)
+        return hourly_attempts(rows, weight="attempts")
 
     def write_updated_hours(batch: Batch) -> None:
-        KeyedTable(warehouse, HOURLY_SYNCS).upsert(batch.rows)
+        landed = materialize(batch.rows)
+        own = hourly_attempts(warehouse.table(SYNC_LOG).read().where("synced_here"))
+        hours = add_up_hours(landed.unionByName(own.join(landed, list(HOURLY_SYNCS.key), "left_semi")))
+        KeyedTable(warehouse, HOURLY_SYNCS).upsert(hours)
 
     # A stream keeps the settings that it started with, and opens a state store for every partition.
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", MONITOR_PARTITIONS):
         return start_stream(warehouse, "sync_monitor", SYNC_HISTORY, write_updated_hours, pace, hourly)
 
 
+def hourly_syncs(warehouse: Warehouse) -> DataFrame:
+    """The hours and entities that have attempts."""
+    return KeyedTable(warehouse, HOURLY_SYNCS).read().where("attempts > 0")
+
+
 def _merge_pages(warehouse: Warehouse, feeds: Sequence[Feed], target: TableSpec, batch: Batch) -> None:
     with concurrently(warehouse.spark) as start:
         parsing = [start(materialize, feed.parse(batch.rows)) for feed in feeds]
         parsed = [pages.result() for pages in parsing]
-        start(quarantine_pages, warehouse, parsed)
+        start(quarantine_pages, warehouse, parsed, target.name)
         rows = reduce(DataFrame.union, (feed.to_rows(feed.records(pages)) for feed, pages in zip(feeds, parsed)))
         deliveries = stamped(rows.dropna(subset=target.key), FEED_PAGES.name, "fetched_at", *feeds[0].position)
-        merged = merge(KeyedTable(warehouse, target), deliveries, batch.label)
+        merged = merge(warehouse.table(target), deliveries, batch.label)
 
     sizes = reduce(DataFrame.union, (pages.selectExpr("array_size(records) AS records") for pages in parsed))
     audit = sizes.selectExpr(

@@ -52,7 +52,7 @@ def refresh_sales_daily(warehouse: Warehouse, merged: Merged | None = None) -> D
     The mart notes which revision of the order table it shows. It is left alone if that is the current
     one, has only the days of ``merged`` computed again if it is that merge behind, and is else rebuilt.
     """
-    orders = merged.table if merged else KeyedTable(warehouse, RAW_ORDERS)
+    orders = merged.table if merged else warehouse.table(RAW_ORDERS)
     mart = Table(warehouse, SALES_DAILY)
     shown = mart.version.notes.get("revision")
     if shown == orders.version.revision:
@@ -60,10 +60,11 @@ def refresh_sales_daily(warehouse: Warehouse, merged: Merged | None = None) -> D
     lines = stg_orders(orders.read())
     if merged and shown == merged.base_revision:
         removed, added = merged.changes()
-        # At most one row per calendar day.
-        touched = F.broadcast(removed.union(added).selectExpr("date(order_date) AS touched").distinct())
-        days = sales.channel_days(lines.join(touched, F.expr("order_date_day = touched"), "left_semi"))
-        days = days.union(mart.read().join(touched, F.expr("date = touched"), "left_anti").select(days.columns))
+        # At most one value per calendar day. As constants they skip the partitions of all other days.
+        (touched,) = removed.union(added).selectExpr("collect_set(string(date(order_date)))").first()
+        listed = ", ".join(f"DATE '{day}'" for day in touched) or "NULL"
+        days = sales.channel_days(lines.where(f"order_date_day IN ({listed})"))
+        days = days.union(mart.read().where(f"(date IN ({listed})) IS NOT TRUE").select(days.columns))
     else:
         days = sales.channel_days(lines)
     return mart.replace(sales.with_growth(days), revision=orders.version.revision)
@@ -95,7 +96,7 @@ def live_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def _merge(warehouse: Warehouse, batch: Batch, target: TableSpec) -> Merged:
-    return merge(KeyedTable(warehouse, target), batch_deliveries(batch.rows), batch.label)
+    return merge(warehouse.table(target), batch_deliveries(batch.rows), batch.label)
 
 
 def _window_parts(lines: DataFrame, sign: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import LINE_COLUMNS
 from tillworks.streaming import feeds, orders
-from tillworks.warehouse import KeyedTable, Warehouse
+from tillworks.warehouse import Warehouse
 
 
 def stream_order_sync(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,8 +43,7 @@ def stream_stock_levels(spark: SparkSession, source_dir: str, output_dir: str |
 
 def stream_sync_hourly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sync attempts, failures and upserted rows per hour and entity."""
-    warehouse = _caught_up(feeds.start_sync_monitor, Warehouse(spark, source_dir, output_dir))
-    return KeyedTable(warehouse, feeds.HOURLY_SYNCS).read()
+    return feeds.hourly_syncs(_caught_up(feeds.start_sync_monitor, Warehouse(spark, source_dir, output_dir)))
 
 
 def _caught_up(start: Callable[[Warehouse], StreamingQuery], warehouse: Warehouse) -> Warehouse:

@@ -6,41 +6,50 @@ that stops at any point leaves the last published version whole, and readers are
 A table has one writer at a time; a writer that has been overtaken fails instead of losing rows.
 """
 
-import hashlib
 import json
-import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.files import Files
-from tillworks.schemas import INPUT_TABLES, RAW_FORECAST_RESULTS, TableSpec
-from tillworks.session import shared_folder
+from tillworks.operators.filters import narrow_to_keys
+from tillworks.schemas import RUN_TABLES, STORED_TABLES, TableSpec
+from tillworks.session import concurrently, shared_folder, task_count
 from tillworks.sources.tables import read_table, table_path
 
-MAX_CHANGE_SETS = 48
-BYTES_PER_BUCKET = 256 * 2**20
-# A bucket is read by one task, so a table that would have only a few is better off with none.
-MIN_BUCKETS, MAX_BUCKETS = 32, 2**16
-# A data folder's name begins with the number of the version that it was written for.
-VERSION_OF_FOLDER = "int(left(substring_index(_metadata.file_path, '/', -2), 10))"
+# A data folder is named like a partition, by the number of the version that it was written for.
+FOLDER_COLUMN = "written"
+VERSION_OF_FOLDER = f"int(left(substring_index(_metadata.file_path, '/{FOLDER_COLUMN}=', -1), 10))"
+# Spark's name for the partition of nulls.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+class CopyDiffers(RuntimeError):
+    """A compacted copy doesn't hold the rows that it was written from, so it wasn't published."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``revision`` counts only the versions that changed its content."""
+    """What a table consists of. ``revision`` counts only the versions that changed its content.
+
+    ``snapshot`` is a folder, None for the table in the source folder, or empty if there is none.
+    ``parts`` names the folder of each day or run that the snapshot no longer speaks for, or None if that
+    has no rows. ``touched`` has the days that ``changes`` bear on, and whether they altered any content.
+    """
 
     number: int = 0
     revision: int = 0
     schema: str = ""
     key: list[str] = field(default_factory=list)
     snapshot: str | None = None
-    buckets: int = 1
-    changes: Mapping[str, str] = field(default_factory=dict)
+    parts: Mapping[str, str | None] = field(default_factory=dict)
+    changes: list[str] = field(default_factory=list)
+    touched: Mapping[str, bool] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -65,21 +74,16 @@ class Warehouse:
         """Input that waits to be loaded."""
         return read_table(self.spark, self.source_dir, spec)
 
+    def table(self, spec: TableSpec | str) -> "KeyedTable":
+        """Any stored or published table, opened in its own layout."""
+        spec = STORED_TABLES.get(spec, TableSpec(spec)) if isinstance(spec, str) else spec
+        if spec in RUN_TABLES:
+            return RunTable(self, spec)
+        return DayTable(self, spec) if spec.day else KeyedTable(self, spec)
+
     def stored(self, name: str) -> DataFrame:
         """The current rows of any stored or published table."""
-        if name == RAW_FORECAST_RESULTS.name:
-            return RunTable(self, RAW_FORECAST_RESULTS).read()
-        return KeyedTable(self, INPUT_TABLES.get(name, TableSpec(name))).read()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no current version needs. Jobs delete nothing; a retention policy may."""
-        unused = []
-        for name in self.files.names(self.root):
-            version = Table(self, TableSpec(name)).version
-            in_use = {version.snapshot, *version.changes.values()}
-            data = self.files.names(f"{self.root}/{name}/data")
-            unused += [f"{self.root}/{name}/data/{folder}" for folder in data if folder not in in_use]
-        return unused
+        return self.table(name).read()
 
 
 class Table:
@@ -87,11 +91,11 @@ class Table:
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
-        self._warehouse = warehouse
-        self._spark = warehouse.spark
+        self._warehouse, self._spark, self._files = warehouse, warehouse.spark, warehouse.files
         self._home = f"{warehouse.root}/{spec.name}"
-        published = warehouse.files.read_last(f"{self._home}/versions/*.json")
-        self.version = Version(**json.loads(published)) if published else Version(schema=spec.ddl, key=list(spec.key))
+        number = self._files.last_number(self._version_path)
+        empty = Version(schema=spec.ddl, key=list(spec.key))
+        self.version = Version(**json.loads(self._files.read(self._version_path(number)))) if number else empty
 
     @property
     def is_published(self) -> bool:
@@ -99,138 +103,247 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        if not self.version.schema:
-            raise FileNotFoundError(f"The table {self.spec.name} hasn't been published yet.")
-        return self._scan(self._snapshot_paths())
+        return self._snapshot()
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows as the whole table, and return them as stored."""
-        folder = self.stage(rows)
-        self._publish(schema=_ddl(rows), snapshot=folder, buckets=1, changes={}, notes=notes)
+        self._publish(schema=_ddl(rows), snapshot=self.stage(rows), parts={}, changes=[], touched={}, notes=notes)
         return self.read()
 
-    def stage(self, rows: DataFrame, tag: str = "snapshot") -> str:
+    def annotate(self, **notes: Any) -> None:
+        """Publish new notes on the same rows."""
+        self._publish(changed=False, notes=notes)
+
+    def stream_notes(self, ddl: str) -> DataFrame:
+        """The notes of every version, as a stream that grows as they are published."""
+        return self._spark.readStream.schema(f"notes struct<{ddl}>").json(f"{self._home}/versions/*.json")
+
+    def stage(self, rows: DataFrame, tag: str = "snapshot", partition_by: str | None = None) -> str:
         """Write rows to a new folder, which isn't part of the table until a version names it."""
-        folder = self._new_folder(tag)
-        rows.write.parquet(self._path(folder))
+        folder = self._files.reserve(f"{self._home}/data", f"{FOLDER_COLUMN}={self.version.number + 1:010d}-{tag}")
+        rows.write.parquet(self._path(folder), partitionBy=partition_by)
         return folder
 
     def read_staged(self, folder: str, ddl: str | None = None) -> DataFrame:
         """The rows of one folder, in the table's schema unless they were written with more columns."""
         return self._scan([self._path(folder)], ddl)
 
-    def stream_staged(self, tag: str) -> DataFrame:
-        """All rows that are ever written under a tag, as a stream."""
-        return self._spark.readStream.schema(self.version.schema).parquet(self._path(f"*-{tag}-*"))
+    def superseded(self) -> list[str]:
+        """The paths of the folders that the current version doesn't need."""
+        version = self.version
+        # A stream that restarts reads its last merge's folder again.
+        replayable = version.notes.get("label") and version.notes["folder"]
+        in_use = {version.snapshot, *version.parts.values(), *version.changes, replayable}
+        return [self._path(folder) for folder in self._files.names(f"{self._home}/data") if folder not in in_use]
 
     def _publish(self, changed: bool = True, **parts: Any) -> None:
         number, revision = self.version.number + 1, self.version.revision + changed
         version = replace(self.version, number=number, revision=revision, **parts)
-        self._warehouse.files.create(f"{self._home}/versions/{number:010d}.json", json.dumps(asdict(version)))
+        self._files.create(self._version_path(number), json.dumps(asdict(version)))
         self.version = version
 
+    def _snapshot(self) -> DataFrame:
+        if not self.version.schema:
+            raise FileNotFoundError(f"The table {self.spec.name} hasn't been published yet.")
+        if self.version.snapshot:
+            return self.read_staged(self.version.snapshot)
+        start = table_path(self._warehouse.source_dir, self.spec)
+        return self._scan([start] if self.version.snapshot is None and self._files.exists(start) else [])
+
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.spec.typed(self.spec.columns))
 
     def _scan(self, paths: Iterable[str], ddl: str | None = None) -> DataFrame:
-        return self._spark.read.schema(ddl or self.version.schema).parquet(*paths)
-
-    def _new_folder(self, tag: str) -> str:
-        return f"{self.version.number + 1:010d}-{tag}-{uuid.uuid4().hex}"
+        reader = self._spark.read.schema(ddl or self.version.schema)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def _path(self, folder: str) -> str:
         return f"{self._home}/data/{folder}"
 
-    def _snapshot_paths(self) -> list[str]:
-        if self.version.snapshot:
-            return [self._path(self.version.snapshot)]
-        start = table_path(self._warehouse.source_dir, self.spec)
-        return [start] if self._warehouse.files.exists(start) else []
+    def _version_path(self, number: int) -> str:
+        return f"{self._home}/versions/{number:010d}.json"
 
 
 class KeyedTable(Table):
-    """A snapshot and the change sets written since, so that a load writes only what was delivered."""
+    """A snapshot and the change sets written since. A load writes only what was delivered; upkeep compacts."""
 
     def read(self) -> DataFrame:
-        snapshot, key, folders = self._read_snapshot(), self.version.key, self.version.changes.values()
-        if not folders:
-            return snapshot
-        changes = self._scan(map(self._path, folders))
-        untouched = snapshot.join(changes, key, "left_anti")
-        if len(folders) > 1:
-            changes = changes.withColumn("_version", F.expr(VERSION_OF_FOLDER))
-            replaced = " AND ".join([*(f"own.{it} = other.{it}" for it in key), "own._version < other._version"])
-            changes = changes.alias("own").join(changes.alias("other"), F.expr(replaced), "left_anti").drop("_version")
-        return untouched.unionByName(changes).select(snapshot.columns)
-
-    def upsert(self, rows: DataFrame, tag: str = "changes", **notes: Any) -> DataFrame:
-        """Publish rows, one per key, in place of stored rows with their keys; return them as stored."""
-        self.compact_if_due()
-        folder = self.stage(self._as_declared(rows), tag)
-        self.publish_changes(folder, notes)
-        return self.read_staged(folder)
-
-    def publish_changes(self, folder: str, notes: Mapping[str, Any], changed: bool = True) -> None:
-        """Make a staged folder the table's newest change set."""
-        self._publish(changed, changes={**self.version.changes, str(self.version.number): folder}, notes=notes)
-
-    def compact_if_due(self) -> None:
-        """Compact if there are many change sets, or if the table has grown large without buckets."""
-        outgrown = self.version.buckets == 1 and self._buckets_needed() > 1
-        if outgrown or len(self.version.changes) >= MAX_CHANGE_SETS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot.
-
-        A large snapshot is bucketed by key. Merges and reads then shuffle only the changes, also when
-        those are too many to broadcast.
+        return self._with_changes(self._snapshot())
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """All rows whose key occurs in ``wanted``, and a few others."""
+        return narrow_to_keys(self.read(), wanted, self.version.key)
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Publish rows, one per key, in place of stored rows with their keys; return them as stored.
+
+        Without rows and notes, nothing is published.
+        """
+        folder = self.stage(self._as_declared(rows), "changes")
+        written = self.read_staged(folder)
+        if notes or not written.isEmpty():
+            self._publish(changes=[*self.version.changes, folder], notes=notes)
+        return written
+
+    def publish_merge(self, folder: str, notes: Mapping[str, Any], changed: bool, days: Mapping[str, bool]) -> None:
+        """Make a staged folder the newest change set. ``days`` says which it bears on, and if it alters them."""
+        touched = {**days, **self.version.touched, **{day: True for day in days if days[day]}}
+        self._publish(changed, changes=[*self.version.changes, folder], touched=touched, notes=notes)
+
+    def compact(self) -> list[str]:
+        """Fold any change sets into a new snapshot. Returns the days written, which only a ``DayTable`` has."""
+        if self.version.changes:
+            folder = self.stage(self.read().hint("rebalance"))
+            _verify(self.read_staged(folder), self.read(), F.lit(self.spec.name))
+            self._publish(changed=False, snapshot=folder, changes=[])
+        return []
+
+    def _changes(self) -> DataFrame:
+        """The newest row of each key in the change sets."""
+        changes, key = self._scan(map(self._path, self.version.changes)), self.version.key
+        if len(self.version.changes) < 2:
+            return changes
+        numbered = changes.withColumn("_version", F.expr(VERSION_OF_FOLDER))
+        newest = numbered.groupBy(*key).agg(F.max("_version").alias("_version"))
+        return numbered.join(newest, [*key, "_version"], "left_semi").drop("_version")
+
+    def _with_changes(self, older: DataFrame) -> DataFrame:
+        if not self.version.changes:
+            return older
+        untouched = older.join(self._scan(map(self._path, self.version.changes)), self.version.key, "left_anti")
+        return untouched.unionByName(self._changes()).select(older.columns)
+
+
+class DayTable(KeyedTable):
+    """A keyed table that is compacted into one partition per day, and read with that day as a column.
+
+    Filters on the day skip whole partitions, and only touched days are joined with the change sets. Where
+    the key doesn't tell the day, a narrow list of keys and days lies beside the partitions.
+    """
+
+    KEYS = "keys"
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. With ``days``, the partitions of all other days are left out."""
+        version = self.version
+        stored = [day for day, folder in version.parts.items() if folder and (days is None or day in days)]
+        snapshot = self._with_day(self._snapshot()).where(~_is_among(self.spec.day, version.parts))
+        touched = [snapshot, *self._partitions([it for it in stored if it in version.touched])]
+        settled = self._partitions([it for it in stored if it not in version.touched])
+        return reduce(DataFrame.unionByName, settled, self._with_changes(reduce(DataFrame.unionByName, touched)))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        return narrow_to_keys(self.read(self._days_of(wanted)), wanted, self.version.key)
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        raise TypeError(f"Merge into {self.spec.name} instead, which finds out the days that its rows leave.")
+
+    def compact(self, all_days: bool = False) -> list[str]:
+        """Write the days whose content has changed anew, check them, and return them.
+
+        ``all_days`` also takes every day that has no partition yet, so that no snapshot is left.
         """
-        rows, key, buckets = self.read(), self.spec.key, self._buckets_needed()
-        if buckets == 1:
-            folder = self.stage(rows)
+        version, day = self.version, self.spec.day
+        label = F.expr(day_label(day))
+        if all_days and version.snapshot != "":
+            due = set(version.touched)
+            is_due = ~_is_among(day, version.parts.keys() - due)
+        elif due := {it for it, changed in version.touched.items() if changed or all_days}:
+            is_due = _is_among(day, due)
         else:
-            folder = self._new_folder("buckets")
-            writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
-            writer.saveAsTable(self._catalog_name(folder), format="parquet", path=self._path(folder))
-        self._publish(changed=False, snapshot=folder, buckets=buckets, changes={})
-
-    def _buckets_needed(self) -> int:
-        paths = [*self._snapshot_paths(), *map(self._path, self.version.changes.values())]
-        buckets = math.ceil(sum(map(self._warehouse.files.size, paths)) / BYTES_PER_BUCKET)
-        return min(buckets, MAX_BUCKETS) if buckets >= MIN_BUCKETS else 1
-
-    def _read_snapshot(self) -> DataFrame:
-        if self.version.buckets == 1:
-            return super().read()
-        # Spark knows of buckets only through its catalog, which a new session may have to be told.
-        name, key = self._catalog_name(self.version.snapshot), ", ".join(self.spec.key)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.version.schema}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.version.buckets} BUCKETS LOCATION {{path}}",
-            path=self._path(self.version.snapshot),
+            return []
+        rows = self.read(due).where(is_due)
+        # By range, so that a busy day is shared among tasks and quiet ones aren't cut into many files.
+        folder = self.stage(rows.repartitionByRange(task_count(self._spark), day, *version.key), "days", day)
+        copy = self._read_partitions([self._path(folder)]).select(rows.columns)
+        # Rows that were only delivered again stay a change set, so that their days needn't be rewritten.
+        waiting = {it: False for it in version.touched if it not in due}
+        with concurrently(self._spark) as start:
+            rest = [start(self.stage, self._changes().where(~is_due), "changes")] if waiting else []
+            if day not in version.key:
+                start(copy.select(*version.key, label.alias(day)).write.parquet, self._path(f"{folder}/{self.KEYS}"))
+            written = _verify(copy, rows, label)
+        self._publish(
+            changed=False,
+            snapshot="" if all_days else version.snapshot,
+            parts={**version.parts, **dict.fromkeys(due), **dict.fromkeys(written, folder)},
+            changes=[it.result() for it in rest],
+            touched=waiting,
         )
-        return self._spark.table(name)
+        return written
+
+    def superseded(self) -> list[str]:
+        folders = set(self.version.parts.values()) - {None}
+        in_use = {*map(self._partition, self.version.parts), *(self._path(f"{it}/{self.KEYS}") for it in folders)}
+        stored = {self._path(f"{it}/{name}") for it in folders for name in self._files.names(self._path(it))}
+        return [*super().superseded(), *sorted(it for it in stored - in_use if f"/{self.spec.day}=" in it)]
+
+    def _days_of(self, wanted: DataFrame) -> set[str]:
+        """The days whose partitions may hold one of the keys; at most one per calendar day."""
+        folders, key, day = set(self.version.parts.values()) - {None}, self.version.key, self.spec.day
+        if not folders:
+            return set()
+        if day in key:
+            days = wanted.selectExpr(day_label(day))
+        else:
+            ddl = ", ".join([*(f"{it} {self.spec.columns[it]}" for it in key), f"{day} string"])
+            listed = self._scan((self._path(f"{it}/{self.KEYS}") for it in folders), ddl)
+            days = narrow_to_keys(listed, wanted, key).join(wanted.select(key).distinct(), key, "left_semi").select(day)
+        return {it for (it,) in days.distinct().collect()}
+
+    def _changes(self) -> DataFrame:
+        return self._with_day(super()._changes())
 
-    def _catalog_name(self, folder: str) -> str:
-        return f"{self.spec.name}_{hashlib.sha256(self._path(folder).encode()).hexdigest()[:16]}"
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.spec.day, F.expr(f"date({self.spec.dated_by})"))
 
+    def _partition(self, day: str) -> str:
+        return self._path(f"{self.version.parts[day]}/{self.spec.day}={day}")
 
-class RunTable(Table):
-    """A table that grows by whole runs, each in a folder of its own."""
+    def _partitions(self, days: list[str]) -> list[DataFrame]:
+        return [self._read_partitions(map(self._partition, days))] if days else []
+
+    def _read_partitions(self, paths: Iterable[str]) -> DataFrame:
+        columns = {**self.spec.columns, FOLDER_COLUMN: "string", self.spec.day: "date"}
+        reader = self._spark.read.schema(replace(self.spec, columns=columns).ddl)
+        return reader.option("basePath", f"{self._home}/data").parquet(*paths).drop(FOLDER_COLUMN)
+
+
+class RunTable(KeyedTable):
+    """A table that grows and shrinks by whole runs, each in a folder of its own."""
 
     def read(self) -> DataFrame:
-        runs = self.version.changes
+        runs = self.version.parts
         if not runs:
-            return super().read()
-        written = self._scan(map(self._path, runs.values()))
-        return super().read().where(~F.col("run_id").isin(*runs)).union(written)
-
-    def replace_run(self, run_id: str, rows: DataFrame) -> DataFrame:
-        """Publish the rows of a run in place of any that it had, and return them as stored."""
-        folder = self.stage(self._as_declared(rows.withColumn("run_id", F.lit(run_id))), "run")
-        self._publish(changes={**self.version.changes, run_id: folder})
-        return self.read_staged(folder)
+            return self._snapshot()
+        written = self._scan(self._path(folder) for folder in runs.values() if folder)
+        return self._snapshot().where(~F.col("run_id").isin(*runs)).union(written)
+
+    def stage_run(self, run_id: str, rows: DataFrame) -> str:
+        """Write the rows of a run to a new folder, without publishing them."""
+        return self.stage(self._as_declared(rows.withColumn("run_id", F.lit(run_id))), "run")
+
+    def publish_runs(self, folders: Mapping[str, str | None]) -> None:
+        """Give each of some runs a staged folder in place of the rows that it had, or None to drop it."""
+        self._publish(parts={**self.version.parts, **folders})
+
+
+def day_label(moment: str) -> str:
+    """SQL for the name that a day's partition has, from a date or a time."""
+    return f"coalesce(string(date({moment})), '{NO_DAY}')"
+
+
+def _is_among(day: str, labels: Collection[str]) -> Column:
+    return F.expr(f"{day_label(day)} IN ({', '.join(map(repr, labels))})") if labels else F.lit(False)
+
+
+def _verify(copy: DataFrame, original: DataFrame, part: Column) -> list[str]:
+    """Compare the number and a checksum of the rows in each part, and return the parts that have any."""
+    checksums = F.count("*"), F.bit_xor(F.xxhash64(*original.columns))
+    written, expected = (set(rows.groupBy(part).agg(*checksums).collect()) for rows in (copy, original))
+    if written != expected:
+        raise CopyDiffers(f"The copies of {sorted({it[0] for it in written ^ expected})} differ from their rows.")
+    return sorted(it[0] for it in written)
 
 
 def _ddl(rows: DataFrame) -> str:
