@@ -61,7 +61,7 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, sampl
     assert sorted(row.doc_id for row in encoded.select("doc_id").collect()) == sorted(row.doc_id for row in before)
 
 
-@pytest.mark.parametrize("rows, sizes", [([], [0] * 5), (odd_rows(), [16, 6, 12, 16, 16])], ids=["empty", "odd"])
+@pytest.mark.parametrize("rows, sizes", [([], [0] * 5), (odd_rows(), [16, 7, 12, 16, 16])], ids=["empty", "odd"])
 def test_each_stage_takes_odd_input(spark, sample_dir, rows, sizes):
     documents = with_clashing_columns(table(spark, [(*row, None, None) for row in rows], "doc_id text lang source"))
     results = [stage(spark, documents, sample_dir) for _, stage in corpus_pipeline.STAGES]

@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import bag, table, with_clashing_columns
 from tillworks.llm import url_filter
 from tillworks.llm.queries import URL_RULES
-from tillworks.llm.url_filter import Rule, build_trie, filter_urls, longest_rule
+from tillworks.llm.url_filter import Rule, build_tries, filter_urls
 
 LONG_PATH = "/es/" + "x/" * 100_000
 CASES = [
@@ -38,7 +38,9 @@ def test_canonical_hosts_cannot_slip_past_a_rule(spark):
     assert bag(judged) == bag(list(zip(urls, ["example.org/es/", "org/", None], ["block", "allow", "block"])))
 
 
-def test_the_trie_agrees_with_trying_every_rule():
+@pytest.mark.parametrize("trie_characters", [url_filter.TRIE_CHARACTERS, 300])
+def test_the_tries_agree_with_trying_every_rule(spark, monkeypatch, trie_characters):
+    monkeypatch.setattr(url_filter, "TRIE_CHARACTERS", trie_characters)
     rng = random.Random(6)
 
     def address():
@@ -46,16 +48,15 @@ def test_the_trie_agrees_with_trying_every_rule():
         return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4))), rng.choice(["", "/" + path, "/" + path])
 
     rules = [Rule(rng.choice(["allow", "block"]), *address()) for _ in range(120)]
-    trie = build_trie(rules)
+    expected = []
     for host, path in (address() for _ in range(3000)):
         fitting = [it for it in rules if f".{host}".endswith(f".{it.host}") and path.startswith(it.path)]
         best = max(fitting, key=lambda it: (len(it.host + it.path), len(it.host), it.verdict), default=None)
-        assert longest_rule(trie, host, path) == (best and (best.host + best.path, best.verdict))
+        expected.append((f"http://{host}{path}", best and best.host + best.path, best.verdict if best else "allow"))
+    judged = filter_urls(table(spark, expected, "url"), rules, canonical=False)
+    assert bag(judged.select("url", "rule", "verdict")) == bag(expected)
 
 
-def test_malformed_and_oversized_rules_are_refused(monkeypatch):
+def test_malformed_rules_are_refused():
     with pytest.raises(ValueError, match="Malformed"):
-        build_trie([Rule("block", "example.org", "es")])
-    monkeypatch.setattr(url_filter, "MAX_RULE_CHARACTERS", 20)
-    with pytest.raises(ValueError, match="more than 20"):
-        build_trie(URL_RULES)
+        next(build_tries([Rule("block", "example.org", "es")]))

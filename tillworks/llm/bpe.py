@@ -32,6 +32,8 @@ from tillworks.llm.columns import whole_text
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A tokenizer file spells these bytes as themselves, and the others, in order, from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The tables that are broadcast are no larger than the tokenizer's file.
+MAX_FILE_CHARACTERS = 64 * 2**20
 MEMO_BYTES, ENTRY_BYTES = 48 * 2**20, 128
 ENCODED = "token_ids array<int>, token_bytes binary"
 
@@ -177,8 +179,10 @@ def read_tokenizer(text: str) -> dict[str, Any]:
 
 
 def _broadcast_tables(spark: SparkSession, tokenizer_path: str) -> Broadcast:
-    """Their size follows the tokenizer file's, not the corpus's."""
-    return spark.sparkContext.broadcast(read_tokenizer(Files(spark).read(tokenizer_path)))
+    text = Files(spark).read(tokenizer_path)
+    if len(text) > MAX_FILE_CHARACTERS:
+        raise ValueError(f"The tokenizer {tokenizer_path} is too large to broadcast.")
+    return spark.sparkContext.broadcast(read_tokenizer(text))
 
 
 def _encode(texts: pa.Array, tables: Broadcast, decoded: bool) -> pa.Array:

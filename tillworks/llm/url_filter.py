@@ -2,28 +2,35 @@
 
 The trie is entered by a host's labels from the right, and from any host by the segments of a path. A
 lookup therefore costs as much as the URL is long, however many rules there are, and nothing is shuffled.
+Rules that are too many for one trie make several, which are applied one after another.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import batch_function
 from tillworks.llm.columns import ascii_lower, whole_text
+from tillworks.session import materialize
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Bounds the trie that is broadcast. It has at most one node per character of the rules.
-MAX_RULE_CHARACTERS = 16 * 2**20
+# Bounds a trie that is broadcast, which has about one node per label and segment of its rules.
+TRIE_CHARACTERS = 4 * 2**20
 # No label holds a slash, so this edge can only lead from a host to its paths.
 PATHS = "/"
-MATCH = pa.struct({"rule": pa.string(), "verdict": pa.string()})
+# Of two matches, the greater decides.
+MATCH = "length int, host_length int, verdict string, rule string"
+MATCH_TYPE = pa.struct({"length": pa.int32(), "host_length": pa.int32(), "verdict": pa.string(), "rule": pa.string()})
 
+Match = tuple[int, int, str, str]
 # The child of each node and label; and per node, by their length, the last segments of the rules that end there.
-Trie = tuple[dict[tuple[int, str], int], dict[int, dict[int, dict[str, tuple[str, str]]]]]
+Trie = tuple[dict[tuple[int, str], int], dict[int, dict[int, dict[str, Match]]]]
 
 
 class Rule(NamedTuple):
@@ -45,45 +52,44 @@ def filter_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow",
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([longest_rule(trie.value, *url) for url in zip(hosts.to_pylist(), paths.to_pylist())], MATCH)
-
     host, path = (F.regexp_extract(whole_text("url"), HOST_AND_PATH, group) for group in (1, 2))
     if canonical:
         host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
         path = F.when((host != "") & (path == ""), "/").otherwise(path)
-    return (
-        pages.withColumns({"host": ascii_lower(host), "path": path})
-        .withColumn("rule", batch_function(decide, "rule string, verdict string")("host", "path"))
-        .withColumns({"rule": F.col("rule")["rule"], "verdict": F.coalesce(F.col("rule")["verdict"], F.lit(default))})
-    )
-
-
-def build_trie(rules: Iterable[Rule]) -> Trie:
-    """The trie of some rules. Raises ValueError for a malformed rule, or if they are too many to broadcast."""
+    judged = pages.withColumns({"host": ascii_lower(host), "path": path, "rule": F.lit(None)})
+    for number, trie in enumerate(build_tries(rules)):
+        match = batch_function(partial(_decide, trie=pages.sparkSession.sparkContext.broadcast(trie)), MATCH)
+        # Storing the rows in between lets a task hold one trie at a time.
+        judged = materialize(judged) if number else judged
+        judged = judged.withColumn("rule", F.greatest("rule", match("host", "path")))
+    best = F.col("rule")
+    return judged.withColumns({"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(default))})
+
+
+def build_tries(rules: Iterable[Rule]) -> Iterator[Trie]:
+    """One trie for every ``TRIE_CHARACTERS`` of the rules, and at least one. A malformed rule raises ValueError."""
     children, endings, characters = {}, {}, 0
     for verdict, host, path in rules:
         if verdict not in VERDICTS or not host or "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"Malformed rule: {verdict} {host}{path}")
-        if (characters := characters + len(host + path)) > MAX_RULE_CHARACTERS:
-            raise ValueError(f"The rules have more than {MAX_RULE_CHARACTERS} characters.")
+        if characters >= TRIE_CHARACTERS:
+            yield children, endings
+            children, endings, characters = {}, {}, 0
         host, (*segments, last), node = host.encode().lower().decode(), path.split("/"), 0
         for label in (*reversed(host.split(".")), PATHS, *segments):
             node = children.setdefault((node, label), len(children) + 1)
         rivals = endings.setdefault(node, {}).setdefault(len(last), {})
-        if verdict == "block" or last not in rivals:
-            rivals[last] = (host + path, verdict)
-    return children, endings
+        rivals[last] = max((len(host + path), len(host), verdict, host + path), rivals.get(last, ()))
+        characters += len(host + path)
+    yield children, endings
 
 
-def longest_rule(trie: Trie, host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the rule that decides on a URL."""
-    return max(reversed(list(_fitting(trie, host, path))), key=lambda match: len(match[0]), default=None)
+def _decide(hosts: pa.Array, paths: pa.Array, trie: Broadcast) -> pa.Array:
+    urls = zip(hosts.to_pylist(), paths.to_pylist())
+    return pa.array([max(_fitting(trie.value, host, path), default=None) for host, path in urls], MATCH_TYPE)
 
 
-def _fitting(trie: Trie, host: str, path: str) -> Iterator[tuple[str, str]]:
+def _fitting(trie: Trie, host: str, path: str) -> Iterator[Match]:
     (children, endings), domain = trie, 0
     for label in reversed(host.split(".")):
         if (domain := children.get((domain, label))) is None:
