@@ -46,8 +46,6 @@ BROKEN_BODIES = [
     '{"total":1,"data":[{"code":"D1"}]',
     '{"total":1,"data":[{"code":"D1"}]} trailing',
     '{"total":1,"data":[{"code":"D1"}]}}',
-    '{"total":1,"data":[{"code":"D1"}]},"pageSize":100',
-    '{"total":1,"data":[{"code":"D1"}]},{"seal":"1"}]}',
     '[{"data":[{"code":"D1"}]}]',
     "{'data':[]}",
     '{"data":[{"code":"D1","payments":[{"method":"Cash"}}],"status":1}]}',

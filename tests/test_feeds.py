@@ -101,9 +101,11 @@ def test_a_feed_without_records_keeps_its_table_schema(rows_of, feed):
 
 @pytest.mark.parametrize("parse", [pages.parse_pages, INVOICES.parse])
 def test_broken_pages_are_set_aside_whole(spark, parse):
-    landed = [page(n, "invoices", body=body) for n, body in enumerate(BROKEN_BODIES)]
+    whole = '{"total":1,"data":[{"code":"D1"}]}'
+    bodies = [*BROKEN_BODIES, whole + ',"pageSize":100', whole + ',{"seal":"1"}]}']
+    landed = [page(n, "invoices", body=body) for n, body in enumerate(bodies)]
     parsed = parse(frame(spark, "feed_pages", landed * 2 + [page(99, "invoices")]))
-    assert values(pages.unreadable_pages(parsed), "page_id", "body") == list(enumerate(BROKEN_BODIES))
+    assert values(pages.unreadable_pages(parsed), "page_id", "body") == list(enumerate(bodies))
     assert pages.page_records(parsed).isEmpty()
 
 

@@ -1,12 +1,12 @@
 """Rules that the SQL statements repeat, checked a third time against figures worked out by hand."""
 
 import hashlib
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.support import NOON, batch, days_ago, line, values, write_source
+from tests.support import NOON, batch, days_ago, line, page, values, write_source
 from tillworks.catalog import named_queries
 from tillworks.defaults import AS_OF
 from tillworks.functions.literals import constant_rows
@@ -96,6 +96,16 @@ def test_row_hash_last_versions_and_catalogue_defaults(shop):
     ]
 
 
+def test_stock_adds_up_the_branches_of_each_days_last_delivery(shop):
+    def counted(page_id, *levels, **changes):
+        entries = [{"branchId": n, "onHand": level, "reserved": 1} for n, level in enumerate(levels)]
+        return page(page_id, "inventory", {"code": "P1", "inventories": entries}, **changes)
+
+    query = shop(feed_pages=[counted(1, 50), counted(2, 5, 0, -1), counted(3, 8, fetched_at=NOON - timedelta(1))])
+    expected = [(days_ago(1), "P1", 1, 8, 1, 7, 0), (AS_OF, "P1", 3, 4, 3, 1, 2)]
+    assert sorted(query("stock_across_branches").collect()) == expected
+
+
 def test_seasons_and_holiday_windows_include_their_ends(shop):
     labels = {
         date(2026, 2, 7): ("TẾT", True, False),

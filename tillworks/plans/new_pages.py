@@ -1,12 +1,15 @@
 """Find the landed pages that no sync has consumed yet, without reading the bodies of the others."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import time_literal
 from tillworks.schemas import TableSpec
 from tillworks.session import materialize
+from tillworks.sources.pages import POLL
 from tillworks.sources.sync_log import ENTITY
 
 CONSUMED_PAGES = TableSpec("consumed_pages", {"page_id": "bigint"}, key=("page_id",))
@@ -15,23 +18,34 @@ BROADCAST_PAGES = 1_000_000
 PLACE = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row) AS place"
 
 
-def new_pages(landed: DataFrame, consumed: DataFrame | None, attempts: DataFrame, started_at: datetime) -> DataFrame:
-    """One copy of each page of a Parquet scan that isn't ``consumed``, with the ``mark`` to judge it by.
-
-    A page that lands late is judged as the first sync that missed it would have judged it. So its mark is
-    the earliest among the ``attempts`` since it was fetched, and the one that ``started_at`` now.
-    """
-    placed = landed.selectExpr("*", PLACE, "_metadata.file_path AS file")
-    copies = placed if consumed is None else placed.join(consumed, "page_id", "left_anti")
-    heads = copies.groupBy("page_id", *ENTITY, "fetched_at").agg(F.min(F.struct("place", "file")).alias("first"))
-    heads = materialize(heads.selectExpr("* EXCEPT (first)", "first.*"))
-    # The files are at most those that the scan has listed here anyway.
-    count, files = heads.selectExpr("count(*)", "collect_set(file)").first()
-
-    # However many pages an account lands, it has one row per poll on either side of this join.
-    polls = heads.select(*ENTITY, "fetched_at").distinct().join(attempts, ENTITY)
-    since = polls.where(f"sync_window_to >= least(fetched_at, TIMESTAMP_NTZ '{started_at}')")
-    marks = since.groupBy(*ENTITY, "fetched_at").agg(F.min("sync_window_from").alias("mark"))
-    wanted = heads.join(marks, [*ENTITY, "fetched_at"], "left").select("page_id", "place", "mark")
-    wanted = F.broadcast(wanted) if count <= BROADCAST_PAGES else wanted
-    return placed.where(F.col("file").isin(files)).join(wanted, ["page_id", "place"]).drop("place", "file")
+class NewPages:
+    """The pages of a Parquet scan that aren't ``consumed``, known by their ids and places alone."""
+
+    def __init__(self, landed: DataFrame, consumed: DataFrame | None):
+        self._placed = landed.selectExpr("*", PLACE, "_metadata.file_path AS file")
+        copies = self._placed if consumed is None else self._placed.join(consumed, "page_id", "left_anti")
+        heads = copies.groupBy("page_id", *POLL).agg(F.min(F.struct("place", "file")).alias("first"))
+        self._heads = materialize(heads.selectExpr("* EXCEPT (first)", "first.*"))
+        # The files are at most those that the scan has listed here anyway.
+        totals = self._heads.selectExpr("count(*)", "collect_set(file)", "min(fetched_at)")
+        self._count, self._files, self._earliest = totals.first()
+
+    def ids(self, entities: Iterable[str]) -> DataFrame:
+        """The ids of the pages of some entities."""
+        return self._heads.where(F.col("entity_name").isin(list(entities))).select("page_id")
+
+    def read(self, attempts: DataFrame, started_at: datetime) -> DataFrame:
+        """One copy of each page, with the ``mark`` to judge its records by.
+
+        A page that lands late is judged as the first sync that missed it would have judged it. So its mark
+        is the earliest among the ``attempts`` since it was fetched, and the one that ``started_at`` now.
+        """
+        recent = attempts.where(F.col("sync_window_to") >= time_literal(min(self._earliest or started_at, started_at)))
+        # However many pages an account lands, it has one row per poll on either side of this join.
+        polls = self._heads.select(*POLL).distinct().join(recent, ENTITY)
+        since = polls.where(F.col("sync_window_to") >= F.least("fetched_at", time_literal(started_at)))
+        marks = since.groupBy(*POLL).agg(F.min("sync_window_from").alias("mark"))
+        wanted = self._heads.join(marks, list(POLL), "left").select("page_id", "place", "mark")
+        wanted = F.broadcast(wanted) if self._count <= BROADCAST_PAGES else wanted
+        candidates = self._placed.where(F.col("file").isin(self._files))
+        return candidates.join(wanted, ["page_id", "place"]).drop("place", "file")

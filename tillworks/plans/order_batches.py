@@ -35,7 +35,7 @@ def load_order_batches(warehouse: Warehouse, batches: DataFrame | None = None) -
             sizes = sizes.join(loaded.read(), list(LOADED_BATCHES.columns), "left_anti")
             batches = narrow_to_keys(batches, sizes, ["batch_id"]).join(sizes, "batch_id", "left_semi")
     merged = merge(warehouse.table(RAW_ORDERS), batch_deliveries(batches))
-    if sizes is not None:
+    if sizes is not None and any(merged.counts.values()):
         loaded.upsert(sizes)
     log.info("Loaded order batches: %s", merged.counts)
     return merged

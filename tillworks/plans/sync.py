@@ -21,7 +21,7 @@ from tillworks.functions.literals import constant_rows
 from tillworks.functions.times import time_literal
 from tillworks.operators.merge import Merged, net_actions
 from tillworks.plans.entity_sync import EntitySync
-from tillworks.plans.new_pages import CONSUMED_PAGES, new_pages
+from tillworks.plans.new_pages import CONSUMED_PAGES, NewPages
 from tillworks.schemas import FEED_PAGES, RAW_ORDERS, SYNC_LOG
 from tillworks.session import concurrently, materialize
 from tillworks.sources import sync_log
@@ -94,19 +94,20 @@ def sync_entities(
     spark, names, syncs = warehouse.spark, [feed.entity for feed in feeds], [EntitySync(feed) for feed in feeds]
     state, history, consumed = map(warehouse.table, (sync_log.SYNC_STATE, SYNC_LOG, CONSUMED_PAGES))
     landed = warehouse.landed(FEED_PAGES)
-
-    if not state.is_published:
-        state.replace(sync_log.state_from_history(history.read()))
-    if full_refresh:
-        state.replace(sync_log.rewind_marks(state.read(), names, started_at))
-    running = _running_attempts(state.read(), landed, feeds, started_at)
-    attempts = history.upsert(running, entities=names, times=[started_at.isoformat()])
-
     chosen = landed.where(F.col("entity_name").isin(names))
     if fetched_before:
         chosen = chosen.where(F.col("fetched_at") < time_literal(fetched_before))
-    done = consumed.read() if consumed.is_published and not full_refresh else None
-    pages = materialize(new_pages(chosen, done, history.read().where("synced_here"), started_at))
+
+    with concurrently(spark) as start:
+        new = start(NewPages, chosen, consumed.read() if consumed.is_published and not full_refresh else None)
+        if not state.is_published:
+            state.replace(sync_log.state_from_history(history.read()))
+        if full_refresh:
+            state.replace(sync_log.rewind_marks(state.read(), names, started_at))
+        running = _running_attempts(state.read(), landed, feeds, started_at)
+        attempts = history.upsert(running, entities=names, times=[started_at.isoformat()])
+
+    pages = materialize(new.result().read(history.read().where("synced_here"), started_at))
     with concurrently(spark) as start:
         for it in syncs:
             start(it.attempt, it.parse, pages)
@@ -120,7 +121,7 @@ def sync_entities(
         errors={it.feed.entity: it.error for it in syncs if it.error},
         counts=reduce(DataFrame.unionByName, [it.counts for it in syncs if not it.error], _no_counts(spark)),
     )
-    consumed.upsert(pages.where(F.col("entity_name").isin(list(run.merges))))
+    consumed.upsert(new.result().ids(run.merges))
     outcomes = [_outcome(it, started_at, clock) for it in syncs]
     times = [it.isoformat() for it in (started_at, *(outcome["started_at"] for outcome in outcomes))]
     finished = history.upsert(_finished_attempts(attempts, outcomes, run.counts), entities=names, times=times)

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.files import Files
@@ -177,13 +177,17 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish rows, one per key, in place of stored rows with their keys; return them as stored.
 
-        Without rows and notes, nothing is published.
+        Without rows and notes nothing is published, except the columns of a table that is new.
         """
-        folder = self.stage(self._as_declared(rows), "changes")
-        written = self.read_staged(folder)
-        if notes or not written.isEmpty():
+        written = Observation()
+        folder = self.stage(self._as_declared(rows).observe(written, F.count("*").alias("rows")), "changes")
+        if notes or written.get["rows"]:
             self._publish(changes=[*self.version.changes, folder], notes=notes)
-        return written
+            return self.read_staged(folder)
+        self._files.remove_own(self._path(folder))
+        if not self.is_published:
+            self.annotate()
+        return self._scan([])
 
     def publish_merge(self, folder: str, notes: Mapping[str, Any], changed: bool, days: Mapping[str, bool]) -> None:
         """Make a staged folder the newest change set. ``days`` says which it bears on, and if it alters them."""
