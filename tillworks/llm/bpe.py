@@ -116,7 +116,11 @@ class Encoder:
     def _encode_piece(self, piece: str) -> bytes:
         """Positions count from the piece's end: the last byte has 0, and -1 is past it."""
         backwards = piece.encode()[::-1].decode("latin-1")
-        longest = dict(reversed(list(self._backwards.iter(backwards))))
+        longest = {}
+        for position, token in self._backwards.iter(backwards):
+            # The automaton reports the tokens of one position from the longest down.
+            if position not in longest:
+                longest[position] = token
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         tokens, dead_ends, position = [], set(), len(backwards) - 1
         token = longest[position]

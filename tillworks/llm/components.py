@@ -1,6 +1,6 @@
 """Connected components of a graph whose links fit on no single machine.
 
-Each round hangs every node below its parent's least parent, and then unites the parents of each node.
+Each pass hangs every node below its parent's least parent, and then unites the parents of each node.
 These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), except that the second also unites whatever else meets in one batch.
 """

@@ -1,6 +1,6 @@
 """Cut documents into ordered shards of near-equal bytes by histogram sort.
 
-Each round counts the exact bytes between candidate boundaries, on a narrow copy of keys and sizes.
+Each pass counts the exact bytes between candidate boundaries, on a narrow copy of keys and sizes.
 Where no boundary is near enough to the ideal end of a shard, the key range around that end is probed
 again, one byte deeper. Nothing is sampled. The rows move once, when the boundaries are settled.
 

@@ -135,7 +135,8 @@ def _examples(documents: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
         documents.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")
         .select("toxic", "text", describe("text").alias("own"))
-        .selectExpr("toxic", "text", "own.*", "struct(xxhash64(text) AS hash, monotonically_increasing_id()) AS example")
+        .select("toxic", "text", "own.*")
+        .withColumn("example", F.expr("struct(xxhash64(text) AS hash, monotonically_increasing_id())"))
     )
     # Each sketch value goes to the first example that has it. An original wins at least half of its own.
     originals = (

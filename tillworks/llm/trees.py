@@ -2,7 +2,7 @@
 
 A walk around a tree enters and leaves every node once, and the step before each step follows from the
 node's parent, elder sibling or last child. Pointer jumping then counts the nodes entered so far, in as
-many rounds as the logarithm of the largest tree. No step comes before two others, so no join is skewed.
+many passes as the logarithm of the largest tree. No step comes before two others, so no join is skewed.
 
 Tarjan and Vishkin, "An Efficient Parallel Biconnectivity Algorithm" (1985).
 """
