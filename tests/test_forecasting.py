@@ -59,6 +59,10 @@ def test_the_weekly_run_covers_and_fits_every_trained_product(spark, request, tm
     expected = sorted((*day, sold.get(day, 0) if day[1] <= AS_OF else None) for day in days)
     assert values(run.results, "product_code", "ds", "actual_qty") == expected
     assert breaking(run.results, ORDERED) == 0
+    succeeded = values(run.outcomes.where("outcome = 'succeeded'"), "product_code", "result_rows")
+    assert succeeded == sorted((it["product_code"], it["training_days"] + 90) for it in trained)
+    scores = evaluation.run_scores(run.results).select("sku_count", "result_rows", "avg_mape").first().asDict()
+    assert {name: run.header[name] for name in scores} == pytest.approx(scores)
 
     mean = F.expr("avg(actual_qty) OVER (PARTITION BY product_code)")
     past = run.results.where("is_actual").withColumn("naive_qty", mean)
