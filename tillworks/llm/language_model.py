@@ -104,7 +104,7 @@ def mixture_weights(estimates: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def _per_block(blocks: DataFrame, answers: DataFrame, compute: Callable[..., pa.Table], schema: str) -> DataFrame:
-    together = blocks.groupBy("block").cogroup(answers.select("block", "n", "shard", "counts").groupBy("block"))
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(lambda block, its_answers: compute(block, its_answers), schema)
 
 

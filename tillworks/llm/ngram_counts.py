@@ -22,6 +22,9 @@ from tillworks.llm.words import ngram_hashes, spaced_words
 
 # Stands in a block's vocabulary for the token that ends every text.
 END_HASH = np.uint64(1)
+# Most counts are tiny, so each takes one byte. This value stands for one that follows in a list of its own.
+LARGE = 255
+COUNTS = "counts binary, large_counts binary"
 
 
 class Role(IntEnum):
@@ -51,15 +54,15 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     counts TRAIN documents only. Within each kind of answer, ``types`` adds up to the distinct n-grams.
     """
     asked = blocks.drop("doc_ids").mapInArrow(
-        partial(_ask, order=order, shards=shards), "shard bigint, block bigint, role int, keys binary, counts binary"
+        partial(_ask, order=order, shards=shards), f"shard bigint, block bigint, role int, keys binary, {COUNTS}"
     )
-    schema = "shard bigint, block bigint, deleted boolean, counts binary, types bigint"
+    schema = f"shard bigint, block bigint, deleted boolean, types bigint, {COUNTS}"
     return asked.groupBy("shard").applyInArrow(_answer, schema).selectExpr("*", f"{order} AS n")
 
 
 def token_counts(block: pa.Table, answers: pa.Table) -> Iterator[np.ndarray]:
     """From a block and its answers of one kind: for each order in turn, the count at every token."""
-    counts, _ = unpack(answers.sort_by([("n", "ascending"), ("shard", "ascending")])["counts"], np.int64)
+    counts = _unpack_counts(answers.sort_by([("n", "ascending"), ("shard", "ascending")]))
     for keys in islice(_keys(block), pc.max(answers["n"]).as_py()):
         distinct, places = np.unique(keys, return_inverse=True)
         yield counts[places]
@@ -82,19 +85,21 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 def _block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:
     words = spaced_words(documents["text"])
+    tokens = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
     arrays = {
         "vocabulary": np.append(words.vocabulary_hashes(), END_HASH),
-        "tokens": np.insert(words.ids, words.bounds[1:], len(words.vocabulary)),
+        # All first bytes, then all second bytes and so on, so that the high ones compress to almost nothing.
+        "tokens": tokens.view(np.uint8).reshape(-1, tokens.itemsize).T.ravel(),
         "bounds": words.bounds + np.arange(len(words.bounds)),
     }
-    head = {"block": [number], "role": documents["role"][:1], "n_tokens": [len(arrays["tokens"])]}
+    head = {"block": [number], "role": documents["role"][:1], "n_tokens": [len(tokens)]}
     ids = {"doc_ids": lists_of(documents["doc_id"], [0, len(documents)])}
     return pa.record_batch(head | ids | {name: pack(values, [0, len(values)]) for name, values in arrays.items()})
 
 
 def _keys(block: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
-    vocabulary, tokens = unpack(block["vocabulary"], np.uint64)[0], unpack(block["tokens"], np.int32)[0]
-    return ngram_hashes(vocabulary[tokens], unpack(block["bounds"], np.int64)[0])
+    tokens = np.column_stack(unpack(block["tokens"])[0].reshape(4, -1)).view(np.int32).ravel()
+    return ngram_hashes(unpack(block["vocabulary"], np.uint64)[0][tokens], unpack(block["bounds"], np.int64)[0])
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -103,22 +108,33 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
         shard, starts = np.unique(((keys >> 32) * shards >> 32).astype(np.int64), return_index=True)
         bounds = np.append(starts, len(keys))
         senders = {name: pa.repeat(block[name][0], len(shard)) for name in ("block", "role")}
-        lists = {"keys": pack(keys, bounds), "counts": pack(counts.astype(np.int32), bounds)}
+        lists = {"keys": pack(keys, bounds), **_pack_counts(counts, bounds)}
         yield pa.record_batch({"shard": shard} | senders | lists)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    (keys, bounds), (counts, _) = unpack(asked["keys"], np.uint64), unpack(asked["counts"], np.int32)
+    (keys, bounds), counts = unpack(asked["keys"], np.uint64), _unpack_counts(asked)
     places, roles, lengths = np.unique(keys, return_inverse=True)[1], asked["role"].to_numpy(), np.diff(bounds)
 
     def answers(deleted: bool, counted: np.ndarray, answered: np.ndarray) -> pa.Table:
         totals = np.bincount(places, counts * np.repeat(counted, lengths)).astype(np.int64)
-        senders = asked.select(["shard", "block"]).filter(answered)
-        types = np.zeros(len(senders), np.int64)
+        senders = {name: asked[name].filter(answered) for name in ("shard", "block")}
+        types = np.zeros(answered.sum(), np.int64)
         types[:1] = np.count_nonzero(totals)
-        listed = pack(totals[places[np.repeat(answered, lengths)]], bounds_of(lengths[answered]))
-        columns = [*senders.columns, pa.repeat(deleted, len(senders)), listed, types]
-        return pa.table(columns, ["shard", "block", "deleted", "counts", "types"])
+        listed = _pack_counts(totals[places[np.repeat(answered, lengths)]], bounds_of(lengths[answered]))
+        return pa.table(senders | {"deleted": np.full(len(types), deleted), "types": types} | listed)
 
     full = answers(False, roles != Role.NONE, np.ones(len(roles), bool))
     return pa.concat_tables([full, answers(True, roles == Role.TRAIN, roles == Role.TUNE)])
+
+
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= LARGE)
+    small = np.minimum(counts, LARGE).astype(np.uint8)
+    return {"counts": pack(small, bounds), "large_counts": pack(counts[large], np.searchsorted(large, bounds))}
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == LARGE] = unpack(rows["large_counts"], np.int64)[0]
+    return counts
