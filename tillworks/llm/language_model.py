@@ -35,11 +35,16 @@ SCORES = "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint
 
 @dataclass(frozen=True)
 class Interpolation:
-    """The model's ``order``. The sizes of blocks and shards bound a task's memory and don't affect results."""
+    """The model's ``order``. The other settings divide the counting into pieces and don't affect results."""
 
     order: int = 3
     block_bytes: int = 6 * 2**20
     shard_tokens: int = 2**20
+    fan_out: int = 2**14
+
+    def __post_init__(self):
+        if not 1 <= self.order <= MAX_ORDER or self.fan_out < 2:
+            raise ValueError(f"The order must lie between 1 and {MAX_ORDER}, and the fan-out be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,6 @@ def score_documents(
     ``train_tokens``, the text's log10 probability as ``score``, its ``perplexity``, and for comparison
     the ``base_score`` of an add-0.1 unigram model. With nothing to learn from, both scores are 0.
     """
-    if not 1 <= settings.order <= MAX_ORDER:
-        raise ValueError(f"The order must lie between 1 and {MAX_ORDER}.")
     role = F.when(learn & tune, Role.TUNE.value).when(learn, Role.TRAIN.value).otherwise(Role.NONE.value)
     texts = documents.select(F.col("doc_id").alias("doc_id"), role.alias("role"), whole_text())
     with scratch_tables(documents.sparkSession) as store:
@@ -75,7 +78,7 @@ def score_documents(
             sizes[number] = size
         shards = math.ceil(sizes[:, 1].sum() / settings.shard_tokens)
         # One order at a time, so that only one order's shuffle is on disk.
-        counted = [store(count_ngrams(blocks, order, shards)) for order in range(1, settings.order + 1)]
+        counted = [count_ngrams(blocks, n, shards, settings.fan_out, store) for n in range(1, settings.order + 1)]
         answers = reduce(DataFrame.union, counted)
         types = counted[0].where("NOT deleted").select(F.sum("types")).first()[0] or 0
 

@@ -4,9 +4,13 @@ A row per n-gram would shuffle many times the corpus. Instead, documents are pac
 lists its distinct n-grams as sorted 64-bit hashes, and sends one range of that list to each shard. The
 shard adds up what all blocks sent, and answers each with just the totals, in the order asked. However
 frequent an n-gram is, a block sends it once. Nothing is pruned and no vocabulary is broadcast.
+
+With very many shards, a block would send each only an n-gram or two. So it cuts its list into a limited
+number of ranges, and a relay merges one range of many blocks and passes that on like a block of its own.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from enum import IntEnum
 from functools import partial
 from itertools import count, islice
@@ -16,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.llm.batches import bounds_of, lists_of, pack, runs, unpack
 from tillworks.llm.words import ngram_hashes, spaced_words
@@ -24,7 +29,8 @@ from tillworks.llm.words import ngram_hashes, spaced_words
 END_HASH = np.uint64(1)
 # Most counts are tiny, so each takes one byte. This value stands for one that follows in a list of its own.
 LARGE = 255
-COUNTS = "counts binary, large_counts binary"
+ASKED = "shard bigint, block bigint, role int, keys binary, counts binary, large_counts binary"
+ANSWERED = "shard bigint, block bigint, deleted boolean, types bigint, counts binary, large_counts binary"
 
 
 class Role(IntEnum):
@@ -47,17 +53,27 @@ def token_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return documents.mapInArrow(partial(_blocks, block_bytes=block_bytes), schema)
 
 
-def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """The shards' answers on all n-grams of one order.
+def count_ngrams(
+    blocks: DataFrame, order: int, shards: int, fan_out: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The shards' answers on all n-grams of one order, stored. No list is cut into more than ``fan_out`` ranges.
 
     Counts are over the TRAIN and TUNE documents. A TUNE block gets a second answer, ``deleted``, that
     counts TRAIN documents only. Within each kind of answer, ``types`` adds up to the distinct n-grams.
     """
-    asked = blocks.drop("doc_ids").mapInArrow(
-        partial(_ask, order=order, shards=shards), f"shard bigint, block bigint, role int, keys binary, {COUNTS}"
-    )
-    schema = f"shard bigint, block bigint, deleted boolean, types bigint, {COUNTS}"
-    return asked.groupBy("shard").applyInArrow(_answer, schema).selectExpr("*", f"{order} AS n")
+
+    def exchange(asked: DataFrame, ranges: int) -> DataFrame:
+        if ranges >= shards:
+            return asked.groupBy("shard").applyInArrow(_answer, ANSWERED)
+        relays = math.ceil(shards / ranges)
+        relay = F.expr(f"(shard * {relays} + pmod(xxhash64(block), {relays})) * {len(Role)} + role")
+        relayed, finer = store(asked.withColumn("relay", relay)).groupBy("relay"), ranges * min(relays, fan_out)
+        answers = exchange(relayed.applyInArrow(lambda lists: _merge(lists, finer), ASKED), finer)
+        return relayed.cogroup(store(answers).groupBy("block")).applyInArrow(_pass_back, ANSWERED)
+
+    first = min(shards, fan_out)
+    asked = blocks.drop("doc_ids").mapInArrow(partial(_ask, order=order, ranges=first), ASKED)
+    return store(exchange(asked, first)).withColumn("n", F.lit(order))
 
 
 def token_counts(block: pa.Table, answers: pa.Table) -> Iterator[np.ndarray]:
@@ -102,36 +118,58 @@ def _keys(block: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     return ngram_hashes(unpack(block["vocabulary"], np.uint64)[0][tokens], unpack(block["bounds"], np.int64)[0])
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, counts = np.unique(next(islice(_keys(block), order - 1, None)), return_counts=True)
-        shard, starts = np.unique(((keys >> 32) * shards >> 32).astype(np.int64), return_index=True)
-        bounds = np.append(starts, len(keys))
-        senders = {name: pa.repeat(block[name][0], len(shard)) for name in ("block", "role")}
-        lists = {"keys": pack(keys, bounds), **_pack_counts(counts, bounds)}
-        yield pa.record_batch({"shard": shard} | senders | lists)
+        yield pa.record_batch(_cut(block["block"][0], block["role"][0], keys, counts, ranges))
+
+
+def _cut(sender: pa.Scalar, role: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int) -> dict:
+    """The columns that ask about sorted keys, with one row for each range that has any."""
+    shard, starts = np.unique(((keys >> 32) * ranges >> 32).astype(np.int64), return_index=True)
+    bounds = np.append(starts, len(keys))
+    head = {"shard": shard, "block": pa.repeat(sender, len(shard)), "role": pa.repeat(role, len(shard))}
+    return head | {"keys": pack(keys, bounds)} | _pack_counts(counts, bounds)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     (keys, bounds), counts = unpack(asked["keys"], np.uint64), _unpack_counts(asked)
-    places, roles, lengths = np.unique(keys, return_inverse=True)[1], asked["role"].to_numpy(), np.diff(bounds)
+    places, roles = np.unique(keys, return_inverse=True)[1], np.repeat(asked["role"].to_numpy(), np.diff(bounds))
+    full, deleted = (np.bincount(places, counts * counted) for counted in (roles != Role.NONE, roles == Role.TRAIN))
+    tuning = asked.filter(pc.equal(asked["role"], Role.TUNE.value))
+    return pa.concat_tables(
+        [
+            _replies(asked, full[places], False, np.count_nonzero(full)),
+            _replies(tuning, deleted[places[roles == Role.TUNE]], True, np.count_nonzero(deleted)),
+        ]
+    )
+
+
+def _merge(asked: pa.Table, ranges: int) -> pa.Table:
+    keys, places = np.unique(unpack(asked["keys"], np.uint64)[0], return_inverse=True)
+    return pa.table(_cut(asked["relay"][0], asked["role"][0], keys, np.bincount(places, _unpack_counts(asked)), ranges))
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    places, replies = np.unique(unpack(asked["keys"], np.uint64)[0], return_inverse=True)[1], []
+    for deleted in answers["deleted"].unique().to_pylist():
+        own = answers.filter(pc.equal(answers["deleted"], deleted)).sort_by("shard")
+        replies.append(_replies(asked, _unpack_counts(own)[places], deleted, pc.sum(own["types"]).as_py()))
+    return pa.concat_tables(replies)
 
-    def answers(deleted: bool, counted: np.ndarray, answered: np.ndarray) -> pa.Table:
-        totals = np.bincount(places, counts * np.repeat(counted, lengths)).astype(np.int64)
-        senders = {name: asked[name].filter(answered) for name in ("shard", "block")}
-        types = np.zeros(answered.sum(), np.int64)
-        types[:1] = np.count_nonzero(totals)
-        listed = _pack_counts(totals[places[np.repeat(answered, lengths)]], bounds_of(lengths[answered]))
-        return pa.table(senders | {"deleted": np.full(len(types), deleted), "types": types} | listed)
 
-    full = answers(False, roles != Role.NONE, np.ones(len(roles), bool))
-    return pa.concat_tables([full, answers(True, roles == Role.TRAIN, roles == Role.TUNE)])
+def _replies(asked: pa.Table, totals: np.ndarray, deleted: bool, types: int) -> pa.Table:
+    """One row for each that asked, with the totals of its keys. The first carries the number of types."""
+    senders = {name: asked[name] for name in ("shard", "block")}
+    kind = {"deleted": np.full(len(asked), deleted), "types": types * (np.arange(len(asked)) == 0)}
+    return pa.table(senders | kind | _pack_counts(totals, bounds_of(pc.binary_length(asked["counts"]).to_numpy())))
 
 
 def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     large = np.flatnonzero(counts >= LARGE)
     small = np.minimum(counts, LARGE).astype(np.uint8)
-    return {"counts": pack(small, bounds), "large_counts": pack(counts[large], np.searchsorted(large, bounds))}
+    listed = pack(counts[large].astype(np.int64), np.searchsorted(large, bounds))
+    return {"counts": pack(small, bounds), "large_counts": listed}
 
 
 def _unpack_counts(rows: pa.Table) -> np.ndarray:
