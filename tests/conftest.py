@@ -1,30 +1,26 @@
+import multiprocessing
 import os
 from pathlib import Path
 
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import write_source
-from tillworks.session import session_builder
+from tests.support import compare_with_statements, start_spark, write_source
 from tillworks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        session_builder("tillworks-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # A zone with daylight saving, which must have no effect on any result.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_spark(tmp_path_factory.mktemp("catalog"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, tmp_path_factory):
+    """The selected comparisons of queries with their statements. They are many, so they run beside the other tests."""
+    selected = [it.callspec.params for it in request.session.items if it.get_closest_marker("comparison")]
+    cases = {(it["shop"], it["name"]): (request.getfixturevalue(it["shop"]), it["name"]) for it in selected}
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield cases and pool.apply_async(compare_with_statements, (cases, tmp_path_factory.mktemp("catalog")))
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,9 @@
 import io
 import json
 import re
+import traceback
 from collections import Counter, namedtuple
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -15,10 +17,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillworks import statements
+from tillworks.catalog import named_queries
 from tillworks.defaults import AS_OF
 from tillworks.files import Files
 from tillworks.schemas import INPUT_TABLES
-from tillworks.session import setting
+from tillworks.session import session_builder, setting
 
 NOON = datetime.combine(AS_OF, time(12))
 TEXTS = pa.list_(pa.string())
@@ -44,6 +47,23 @@ class Stop(BaseException):
     """Stands for a killed process: no handler in the library gets to tidy up."""
 
 
+def start_spark(catalog_dir):
+    session = (
+        session_builder("tillworks-tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(catalog_dir))
+        # A zone with daylight saving, which must have no effect on any result.
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def days_ago(days: int) -> date:
     return AS_OF - timedelta(days)
 
@@ -144,6 +164,23 @@ def assert_same(rows, expected):
     )
 
 
+def compare_with_statements(cases, catalog_dir):
+    """How each case, a source folder and a query's name, differs from its SQL; None if it doesn't.
+
+    They run a few at a time, because on tables this small most of the work is planning.
+    """
+    spark = start_spark(catalog_dir)
+
+    def difference(source_dir, name):
+        try:
+            return assert_same(named_queries()[name](spark.newSession(), source_dir), stated(source_dir, name))
+        except Exception:
+            return traceback.format_exc()
+
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(cases, pool.map(difference, *zip(*cases.values()))))
+
+
 def plan_of(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

@@ -1,33 +1,16 @@
 """Every named query with an exact result agrees with its SQL statement, in columns, types and rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_same, stated
 from tillworks import statements
 from tillworks.catalog import named_queries
 
-QUERIES = {name: query for name, query in named_queries().items() if name in statements.names()}
-
-
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """The selected comparisons, a few at a time: on tables this small most of the work is planning."""
-
-    def compare(source_dir, name):
-        assert_same(QUERIES[name](spark.newSession(), source_dir), stated(source_dir, name))
-
-    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (it["shop"], it["name"]): pool.submit(compare, request.getfixturevalue(it["shop"]), it["name"])
-            for it in selected
-        }
-        pool.shutdown(cancel_futures=True)
+PATIENCE_SECONDS = 3600
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.comparison
+@pytest.mark.parametrize("name", [name for name in named_queries() if name in statements.names()])
 @pytest.mark.parametrize("shop", ["sample_dir", "odd_dir", "empty_dir"])
 def test_query_agrees_with_its_statement(comparisons, shop, name):
-    comparisons[shop, name].result()
+    difference = comparisons.get(PATIENCE_SECONDS)[shop, name]
+    assert difference is None, difference
