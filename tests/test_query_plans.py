@@ -8,7 +8,7 @@ from tests.support import executed_plans, plan_of
 from tillworks.catalog import named_queries
 from tillworks.reports import queries as reports
 
-FITTED_IN_PYTHON = {"seasonal_factor_fit", "forecast_components", "forecast_mode_comparison"}
+FITTED_IN_PYTHON = {"seasonal_factor_fit", "forecast_components"}
 READ_ONLY_QUERIES = {
     name: query for name, query in named_queries().items() if not re.search("plans|streaming|quality", query.__module__)
 }
@@ -33,7 +33,7 @@ def test_no_query_pairs_all_rows_or_sorts_a_table_in_one_task(large_cluster, odd
         assert re.search(r"Aggregate\(keys?=\[]", gathered)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [*JOBS, "forecast_mode_comparison"])
 def test_no_step_of_a_job_pairs_all_rows_or_sorts_a_table_in_one_task(large_cluster, odd_dir, name):
     with executed_plans(large_cluster) as steps:
         named_queries()[name](large_cluster, odd_dir).collect()
