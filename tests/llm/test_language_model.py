@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import Language, lower, odd_rows, spaced, table, with_clashing_columns
 from tillworks.llm.language_model import Interpolation, mixture_weights, score_documents
 
-SMALL_PIECES = Interpolation(block_bytes=20_000, shard_tokens=9_000)
+SMALL_PIECES = Interpolation(block_bytes=20_000, shard_tokens=9_000, fan_out=4)
 
 
 class PlainModel:
