@@ -82,3 +82,11 @@ def test_a_full_key_filter_lets_everything_through(spark, monkeypatch):
 
 def test_top_numbers_the_leaders(spark):
     assert values(top(spark.range(50), 2, F.desc("id")), "position", "id") == [(1, 49), (2, 48)]
+
+
+def test_a_split_by_keys_loses_no_row_and_parts_no_key(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(id % 100, 0) AS key")
+    wanted, others = (it.collect() for it in filters.split_by_keys(rows, rows.where("id < 10"), ["key"]))
+    assert sorted(row.id for row in wanted + others) == list(range(3000))
+    assert {None, *range(1, 10)} <= {row.key for row in wanted}
+    assert not {row.key for row in wanted} & {row.key for row in others}

@@ -18,10 +18,15 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     return _probe(rows, wanted, key, "left_semi")
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``narrow_to_keys``, and all the others. Rows with equal keys stay together."""
+    return narrow_to_keys(rows, wanted, key), _probe(rows, wanted, key, "left_anti")
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, for wide rows with few copies. Repeats are found by key alone, and only they move."""
-    repeated = rows.groupBy(*key).count().where("count > 1")
-    return _probe(rows, repeated, key, "left_anti").union(narrow_to_keys(rows, repeated, key).dropDuplicates([*key]))
+    repeated, single = split_by_keys(rows, rows.groupBy(*key).count().where("count > 1"), key)
+    return single.union(repeated.dropDuplicates([*key]))
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
