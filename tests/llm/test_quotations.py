@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, table, with_clashing_columns
 from tests.support import plan_of
-from tillworks.llm.quotations import format_conversations, link_replies
+from tillworks.llm.quotations import build_conversations, format_conversations, link_replies
 
 COLUMNS = "conv_id turn role text"
 CODE = "Try this:\n```\n>>> print('the kiln is too hot')\n```\n"
@@ -72,6 +72,33 @@ def test_a_large_thread_with_a_much_quoted_message_equals_a_plain_walk(spark):
     assert bag(found.select("position", "turn", "reply_to", "text")) == bag(expected)
 
 
+@pytest.mark.parametrize("part_size", [1, 3, 64], ids=["all long", "mixed", "all short"])
+def test_building_in_one_step_gives_the_same_parts(spark, replies, part_size):
+    built = build_conversations(with_clashing_columns(table(spark, MESSAGES, COLUMNS)), part_size)
+    assert bag(built) == bag(format_conversations(replies, part_size))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(built))
+
+
+def test_threads_on_both_sides_of_the_part_size_equal_a_plain_walk(spark):
+    rng, rows, expected = random.Random(7), [], []
+    for size in range(1, 25):
+        paths = {0: (0,)}
+        rows.append((size, 0, "user", "Message number 0."))
+        for turn in range(1, size):
+            paths[turn] = (*paths[rng.randrange(turn)], turn)
+            rows.append((size, turn, "user", f"> Message number {paths[turn][-2]}.\nMessage number {turn}."))
+        for place, (*above, turn) in enumerate(sorted(paths.values())):
+            reply_to = above[-1] if above else None
+            expected.append((size, place // 16, place, turn, reply_to, "user", f"Message number {turn}."))
+    built = build_conversations(table(spark, rows, COLUMNS), part_size=16)
+    assert bag(built.selectExpr("conv_id", "part", "inline(messages)")) == bag(expected)
+
+
+def test_the_text_of_short_conversations_is_shuffled_once(spark, sample_dir):
+    built = build_conversations(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
+    assert plan_of(built).count("hashpartitioning") == 1
+
+
 def test_texts_without_quotes_stay_as_they_are(spark):
     found = link_replies(table(spark, [(1, 10 * n, "user", text) for n, text in enumerate(ODD_TEXTS)], COLUMNS))
     assert bag(found.select("position", "text")) == bag([(n, text or "") for n, text in enumerate(ODD_TEXTS)])
@@ -79,3 +106,4 @@ def test_texts_without_quotes_stay_as_they_are(spark):
 
 def test_empty_table(spark):
     assert format_conversations(link_replies(table(spark, [], COLUMNS))).collect() == []
+    assert build_conversations(table(spark, [], COLUMNS)).collect() == []

@@ -84,7 +84,7 @@ def shard_assignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def reply_ordered_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The conversations as training text, in reply order and without quotes."""
-    return quotations.format_conversations(quotations.link_replies(read_corpus(spark, corpus_dir, "conversations")))
+    return quotations.build_conversations(read_corpus(spark, corpus_dir, "conversations"))
 
 
 def license_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 Lines that begin with ``>`` are quoted, one level deeper for each mark. Their sentences and lines are
 normalised, hashed and joined to the message that first wrote them. A message answers the one that it
-quotes, or else the one before it. No step gathers a whole conversation, so it may have any length.
+quotes, or else the one before it.
+
+Conversations are written in parts of a limited number of messages. One that fits a single part is put
+in order within that part's row, so its text moves once. A longer one is ordered by joins and never
+gathered, so it may have any length. Both ways give the same order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.columns import whole_text
 from tillworks.llm.joins import salted_lookup
 from tillworks.llm.trees import depth_first_positions
-from tillworks.operators.filters import narrow_to_keys
+from tillworks.operators.filters import narrow_to_keys, split_by_keys
 from tillworks.operators.ranking import with_ranks
 from tillworks.session import materialize
 
@@ -22,6 +26,8 @@ SENTENCE_END = r"[.!?]\s|\n"
 # Passages with fewer letters and digits, such as "Thanks", could come from anywhere.
 MIN_PASSAGE_LENGTH = 8
 MESSAGE_FORMAT = "<|%s|>\n%s\n"
+PART_SIZE = 64
+MESSAGE = ("position", "turn", "reply_to", "role", "text", "n_quoted", "n_linked")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -35,40 +41,65 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Repeated rows count once. A null text is empty, and so is one that only quotes. Null turns come last,
     equal turns are ordered by role and a hash of the text, and null ids form one conversation.
     """
-    key = "struct(struct(conv_id) AS thread, turn IS NULL AS is_last, turn, role, xxhash64(text) AS text_hash) AS key"
-    texts = messages.select("conv_id", "turn", "role", whole_text()).selectExpr(key, "text")
-    keys = materialize(texts.select("key").distinct())
-    numbers = materialize(with_ranks(keys, {"node": F.col("key")}, "key"))
-    return (
-        texts.dropDuplicates(["key"])
-        .join(_in_reply_order(_reply_tree(numbers, _quoted_messages(texts))), "key")
-        .withColumn("lines", _lines())
-        .select(
-            "key.thread.conv_id", "position", "key.turn", "key.role", _own_text(), "reply_to", "n_quoted", "n_linked"
-        )
-    )
+    short, long = _ordered(messages, PART_SIZE)
+    return _out_of_parts(short).union(long)
 
 
-def format_conversations(replies: DataFrame, part_size: int = 64) -> DataFrame:
+def format_conversations(replies: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
     """Gather the result of ``link_replies`` into rows of at most ``part_size`` messages.
 
     Returns ``conv_id``, ``part`` (from 0), the ``messages`` in reply order, and as ``text`` those that
     aren't empty, each below its role. A null role is written as ``unknown``.
     """
-    message = F.struct("position", "turn", "reply_to", "role", "text")
+    return _written(_into_parts(replies, part_size))
+
+
+def build_conversations(messages: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """The rows of ``format_conversations(link_replies(messages))``, for one shuffle of the text less."""
+    short, long = _ordered(messages, part_size)
+    return _written(short.union(_into_parts(long, part_size)))
+
+
+def _ordered(messages: DataFrame, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """Conversations that fit one part as a row each, and all others as a row per message."""
+    if part_size < 1:
+        raise ValueError("A part holds at least one message.")
+    key = "struct(struct(conv_id) AS thread, turn IS NULL AS is_last, turn, role, xxhash64(text) AS text_hash) AS key"
+    texts = messages.select("conv_id", "turn", "role", whole_text()).selectExpr(key, "text")
+    quoting = materialize(_quoted_messages(texts))
+    unquoted = texts.withColumn("lines", _lines()).select("key", _own_text())
+    sizes = texts.groupBy(F.expr("struct(key.thread) AS key")).count()
+    oversized = materialize(sizes.where(F.col("count") > part_size))
+    if oversized.isEmpty():
+        short = _order_within_rows(unquoted, quoting)
+        return short, _out_of_parts(short).limit(0)
+    long_texts, short_texts = split_by_keys(unquoted, oversized, ["key.thread"])
+    long_quoting, short_quoting = split_by_keys(quoting, oversized, ["key.thread"])
+    return _order_within_rows(short_texts, short_quoting), _order_by_joins(long_texts, long_quoting)
+
+
+def _into_parts(replies: DataFrame, part_size: int) -> DataFrame:
+    parts = replies.groupBy("conv_id", F.expr(f"position DIV {part_size} AS part"))
+    return parts.agg(F.sort_array(F.collect_list(F.struct(*MESSAGE))).alias("messages"))
+
+
+def _out_of_parts(parts: DataFrame) -> DataFrame:
+    return parts.select("conv_id", F.inline("messages"))
+
+
+def _written(parts: DataFrame) -> DataFrame:
     written = F.transform(
         F.filter("messages", lambda it: it["text"] != ""),
         lambda it: F.format_string(MESSAGE_FORMAT, F.coalesce(it["role"], F.lit("unknown")), it["text"]),
     )
-    return (
-        replies.groupBy("conv_id", F.expr(f"position DIV {part_size} AS part"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.sum("n_quoted").alias("n_quoted"),
-            F.sum("n_linked").alias("n_linked"),
-            F.sort_array(F.collect_list(message)).alias("messages"),
-        )
-        .withColumn("text", F.array_join(written, ""))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.expr("bigint(size(messages)) AS n_messages"),
+        F.expr("aggregate(messages.n_quoted, 0L, (total, n) -> total + n) AS n_quoted"),
+        F.expr("aggregate(messages.n_linked, 0L, (total, n) -> total + n) AS n_linked"),
+        F.transform("messages", lambda it: it.dropFields("n_quoted", "n_linked")).alias("messages"),
+        F.array_join(written, "").alias("text"),
     )
 
 
@@ -146,6 +177,39 @@ def _quoted_messages(texts: DataFrame) -> DataFrame:
     )
 
 
+def _order_within_rows(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Make one part of each short thread. Sorted by their paths from the first message, answers follow it."""
+    both = texts.selectExpr("key.thread", "struct(key, text) AS message").unionByName(
+        quoting.selectExpr("key.thread", "struct(key, struct(quoted, n_quoted, n_linked) AS found) AS link"),
+        allowMissingColumns=True,
+    )
+    parent = "int(IF(link.n_linked > 0, array_position(own.key, link.quoted), n)) - 1"
+    path = "array_append(nvl(get(paths, parent), array()), size(paths))"
+    paths = f"aggregate(parents, CAST(array() AS array<array<int>>), (paths, parent) -> array_append(paths, {path}))"
+    message = """struct(
+        bigint(position) AS position, own[n].key.turn, get(own, parents[n]).key.turn AS reply_to, own[n].key.role,
+        own[n].text, nvl(links[n].n_quoted, 0) AS n_quoted, nvl(links[n].n_linked, 0) AS n_linked)"""
+    return (
+        both.groupBy("thread")
+        .agg(
+            F.expr("sort_array(array_distinct(collect_list(message))) AS own"),
+            F.expr("map_from_entries(collect_list(link)) AS link_by_key"),
+        )
+        .withColumn("links", F.expr("transform(own, it -> link_by_key[it.key])"))
+        .withColumn("parents", F.expr(f"transform(links, (link, n) -> {parent})"))
+        .withColumn("walk", F.expr(f"transform(sort_array({paths}), path -> element_at(path, -1))"))
+        .selectExpr("thread.conv_id", "0L AS part", f"transform(walk, (n, position) -> {message}) AS messages")
+    )
+
+
+def _order_by_joins(texts: DataFrame, quoting: DataFrame) -> DataFrame:
+    """Number the messages of threads of any length, find their positions, and only then fetch their texts."""
+    keys = materialize(texts.select("key").distinct())
+    numbers = materialize(with_ranks(keys, {"node": F.col("key")}, "key"))
+    placed = texts.dropDuplicates(["key"]).join(_in_reply_order(_reply_tree(numbers, quoting)), "key")
+    return placed.select("*", "key.turn", "key.role").select("key.thread.conv_id", *MESSAGE)
+
+
 def _reply_tree(numbers: DataFrame, quoting: DataFrame) -> DataFrame:
     """Each message's ``node`` number, that of its ``parent``, and the turn that it is a ``reply_to``."""
     as_parent = "struct(node, key.turn)"
