@@ -1,9 +1,12 @@
 import json
 import os
 import struct
+import sys
+import unicodedata
 from pathlib import Path
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -41,6 +44,13 @@ def test_any_text_is_encoded_as_by_the_library(encoder, library, text):
     assert encoder.encode(text) == packed(library, text)
 
 
+def test_recent_letters_and_digits_are_cut_as_by_the_library(encoder, library):
+    unassigned = "".join(it for it in map(chr, range(sys.maxunicode)) if unicodedata.category(it) == "Cn")
+    # An apostrophe joins a symbol before it, but not a letter or a digit.
+    text = " ".join(f"{it}'s" for it in regex.findall(r"[\p{L}\p{N}]", unassigned))
+    assert encoder.encode(text) == packed(library, text)
+
+
 def test_a_token_that_merging_never_builds_is_not_used(path):
     file = json.loads(path.read_text())
     singles = [name for name in file["model"]["vocab"] if len(name) == 1]

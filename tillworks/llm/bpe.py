@@ -11,6 +11,7 @@ tokens, so little time" (2024).
 
 import json
 import math
+import re
 import struct
 from collections.abc import Callable, Hashable
 from functools import partial
@@ -30,6 +31,20 @@ from tillworks.llm.columns import whole_text
 
 # How byte-level tokenizers cut a text into pieces that no token crosses.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Letters and digits added to Unicode after version 16.0, which the tokenizers library takes for symbols.
+NEWER_CHARACTERS = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# One quick comparison rules out most characters before the list is consulted.
+NEWER = re.compile(rf"[^\x00-՗](?<=[{NEWER_CHARACTERS}])")
 # A tokenizer file spells these bytes as themselves, and the others, in order, from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The tables that are broadcast are no larger than the tokenizer's file.
@@ -99,7 +114,7 @@ class Encoder:
             self._shorter[token] = next((tokens[it] for it in prefixes if it in tokens), None)
         self._backwards.make_automaton()
         self._compatible, self._encoded = _Memo(self._stay_apart), _Memo(self._encode_piece)
-        self._pieces = regex.compile(PIECE).findall
+        self._piece = regex.compile(PIECE)
         literals = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
         self._sections = regex.compile(f"({literals or '(?!)'})").split
 
@@ -110,9 +125,14 @@ class Encoder:
             if place % 2:
                 parts.append(struct.pack("<I", self._added[section]))
             else:
-                parts += map(self._encoded.__getitem__, self._pieces(section, concurrent=False))
+                parts += map(self._encoded.__getitem__, self._pieces(section))
         return b"".join(parts)
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not NEWER.search(text):
+            return self._piece.findall(text, concurrent=False)
+        return [text[it.start() : it.end()] for it in self._piece.finditer(NEWER.sub("#", text))]
+
     def _encode_piece(self, piece: str) -> bytes:
         """Positions count from the piece's end: the last byte has 0, and -1 is past it."""
         backwards = piece.encode()[::-1].decode("latin-1")
