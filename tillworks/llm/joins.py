@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import document_key
+from tillworks.operators.filters import narrow_to_keys, split_by_keys
 from tillworks.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 2**20
@@ -36,10 +37,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``document_key`` isn't in the ``key`` column of ``unwanted``."""
+    """The documents whose ``document_key`` isn't in the ``key`` column of ``unwanted``.
+
+    Few keys are broadcast. With many, only the documents that a bitmap of them can't clear are shuffled.
+    """
     keys = materialize(unwanted.select("key").distinct())
-    side = F.broadcast(keys) if _fits_broadcast(keys) else keys
-    return documents.join(side, document_key(documents) == side["key"], "left_anti")
+    if _fits_broadcast(keys):
+        return documents.join(F.broadcast(keys), document_key(documents) == keys["key"], "left_anti")
+    suspects, cleared = split_by_keys(_keyed(documents), keys, ["key"])
+    return cleared.union(suspects.join(keys, "key", "left_anti")).select("row.*")
+
+
+def once_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document for each ``key`` of the stored table ``wanted``. Hardly any other document is shuffled."""
+    found = narrow_to_keys(_keyed(documents), wanted, ["key"]).dropDuplicates(["key"])
+    return found.join(wanted, "key", "left_semi").select("row.*")
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -23,7 +23,7 @@ from tillworks.functions.literals import constant
 from tillworks.llm.batches import batch_function
 from tillworks.llm.columns import document_key, whole_text
 from tillworks.llm.components import LINKS, connected_components, unite
-from tillworks.llm.joins import lookup, salted_lookup
+from tillworks.llm.joins import lookup, once_each, salted_lookup, without
 from tillworks.session import materialize
 
 BITS, SEED = 64, 42
@@ -63,10 +63,15 @@ def group_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each group: the one with the least id. Null ids come last; the text breaks ties."""
-    keepers = _groups(documents, settings)[1].select("keeper").distinct()
-    rows = documents.select(document_key(documents).alias("keeper"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["keeper"]).join(keepers, "keeper", "left_semi").select("row.*")
+    """Exactly one row of each group: the one with the least id. Null ids come last; the text breaks ties.
+
+    All is decided on keys. Of the texts that stay, only those of repeated rows have to be shuffled.
+    """
+    rows, keepers = _groups(documents, settings)
+    staying = keepers.selectExpr("keeper AS key", "true AS stays").distinct()
+    fates = rows.groupBy("key").count().join(staying, "key", "left")
+    copies = materialize(fates.where("stays IS NULL OR count > 1"))
+    return without(documents, copies).union(once_each(documents, copies.where("stays")))
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
