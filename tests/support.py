@@ -215,6 +215,18 @@ def executed_scans(spark):
         scans += (Scan(location, int(files)) for files, location in read)
 
 
+def shuffled_bytes(spark, step):
+    """The result of a step, and the bytes that it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = total()
+    return step(), total() - before
+
+
 def stop_at(monkeypatch, table_name, after=0, error=Stop):
     """Make a job stop as it is about to publish a table, once ``after`` of its versions have gone through."""
     attempts, create = count(), Files.create
