@@ -67,3 +67,18 @@ def test_a_scratch_copy_lasts_as_long_as_its_block(spark):
         folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
         assert folder.exists()
     assert not folder.exists()
+
+
+def test_a_further_load_leaves_the_rows_of_earlier_ones_in_place(spark, warehouse_of, any_changes):
+    warehouse = warehouse_of(raw_orders=[line("L1"), line("S")])
+    loads = [wide_lines(), [line("L1", notes="second"), line("L2", notes="second")], [line("L2", 9, notes="third")]]
+    load(warehouse, 1, *loads[0])
+
+    def load_and_read():
+        for batch_id in (2, 3):
+            load(warehouse, batch_id, *loads[batch_id - 1])
+        return values(warehouse.stored("raw_orders"), "order_id", "notes")
+
+    found, moved = shuffled_bytes(spark, load_and_read)
+    assert found == notes_of(line("S"), *loads[0], *loads[1], *loads[2])
+    assert moved < ALL_NOTES / 5
