@@ -8,6 +8,7 @@ import pytest
 from tests.support import batch, frame, line, shuffled_bytes, values
 from tillworks.operators import filters
 from tillworks.plans.order_batches import load_order_batches
+from tillworks.plans.upkeep import run_upkeep
 from tillworks.session import scratch_copy, setting
 
 LINES, NOTE_BYTES = 500, 2000
@@ -82,3 +83,15 @@ def test_a_further_load_leaves_the_rows_of_earlier_ones_in_place(spark, warehous
     found, moved = shuffled_bytes(spark, load_and_read)
     assert found == notes_of(line("S"), *loads[0], *loads[1], *loads[2])
     assert moved < ALL_NOTES / 5
+
+
+def test_upkeep_shuffles_rows_once_and_takes_more_tasks_for_more_rows(spark, warehouse_of, large_changes, monkeypatch):
+    monkeypatch.setattr("tillworks.warehouse.ROWS_PER_WRITER", LINES // 20)
+    warehouse, corrected = warehouse_of(raw_orders=wide_lines()), line("L1", notes="corrected")
+    load(warehouse, 1, line("L1", notes="mistaken"))
+    load(warehouse, 2, corrected)
+    _, moved = shuffled_bytes(spark, lambda: run_upkeep(warehouse))
+    orders = warehouse.stored("raw_orders")
+    assert values(orders, "order_id", "notes") == notes_of(*wide_lines(), corrected)
+    assert 0.5 * ALL_NOTES < moved < 1.5 * ALL_NOTES
+    assert sum("sale_day=" in it for it in orders.inputFiles()) == 20
