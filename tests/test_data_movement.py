@@ -1,11 +1,15 @@
 """Jobs shuffle only what they have to, also when Spark finds nothing small enough to broadcast."""
 
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
 import pytest
 
-from tests.support import batch, frame, line, shuffled_bytes, values
+from tests.support import batch, frame, line, plan_of, shuffled_bytes, values
+from tillworks.defaults import AS_OF
+from tillworks.models.customers import customer_activity
+from tillworks.models.staging import stg_orders
 from tillworks.operators import filters
 from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.upkeep import run_upkeep
@@ -95,3 +99,16 @@ def test_upkeep_shuffles_rows_once_and_takes_more_tasks_for_more_rows(spark, war
     assert values(orders, "order_id", "notes") == notes_of(*wide_lines(), corrected)
     assert 0.5 * ALL_NOTES < moved < 1.5 * ALL_NOTES
     assert sum("sale_day=" in it for it in orders.inputFiles()) == 20
+
+
+def test_customer_totals_and_rhythm_take_one_shuffle(spark):
+    ages = {"regular": (400, 365, 5, 5, -1), "twice": (9, 2), "once": (366, 3), "gone": (366,)}
+    lines = [line(f"{who}{n}", age, customer_id=who) for who in ages for n, age in enumerate(ages[who])]
+    activity = customer_activity(stg_orders(frame(spark, "raw_orders", lines)), AS_OF)
+    assert plan_of(activity).count("Exchange") == 1
+    rhythm = ("active_days", "avg_days_between_orders", "stddev_days_between_orders")
+    assert values(activity, "customer_id", "order_count", "prev_order_count", *rhythm) == [
+        ("once", 1, 1, 1, None, None),
+        ("regular", 4, 1, 3, 183, Decimal("250.32")),
+        ("twice", 2, 0, 2, 7, None),
+    ]
