@@ -9,6 +9,7 @@ import pytest
 from tests.support import batch, frame, line, plan_of, shuffled_bytes, values
 from tillworks.defaults import AS_OF
 from tillworks.models.customers import customer_activity
+from tillworks.models.sales import channel_days
 from tillworks.models.staging import stg_orders
 from tillworks.operators import filters
 from tillworks.plans.order_batches import load_order_batches
@@ -112,3 +113,13 @@ def test_customer_totals_and_rhythm_take_one_shuffle(spark):
         ("regular", 4, 1, 3, 183, Decimal("250.32")),
         ("twice", 2, 0, 2, 7, None),
     ]
+
+
+def test_daily_sales_shuffle_no_sums_per_customer(spark, warehouse_of):
+    dice, customers = Random(1), 5000
+    prices = [dice.randrange(1, 10**12) for _ in range(2 * customers)]
+    lines = [line(f"L{n}", customer_id=f"C{n % customers}", selling_price=price) for n, price in enumerate(prices)]
+    days = channel_days(stg_orders(warehouse_of(raw_orders=lines).stored("raw_orders")), all_columns=True)
+    (day,), moved = shuffled_bytes(spark, days.collect)
+    assert (day.total_orders, day.unique_customers, day.total_revenue) == (len(lines), customers, sum(prices))
+    assert moved < 20 * customers
