@@ -14,6 +14,7 @@ from tillworks.models.staging import stg_orders
 from tillworks.operators import filters
 from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.upkeep import run_upkeep
+from tillworks.quality.checks import run_checks, unique
 from tillworks.session import scratch_copy, setting
 
 LINES, NOTE_BYTES = 500, 2000
@@ -123,3 +124,24 @@ def test_daily_sales_shuffle_no_sums_per_customer(spark, warehouse_of):
     (day,), moved = shuffled_bytes(spark, days.collect)
     assert (day.total_orders, day.unique_customers, day.total_revenue) == (len(lines), customers, sum(prices))
     assert moved < 20 * customers
+
+
+@pytest.mark.parametrize(
+    "key",
+    [["sha2(string(id), 512)"], ["string(id DIV 500)", "date_from_unix_date(int(id % 500))"], ["id - 10000"]],
+    ids=["long text", "days", "numbers"],
+)
+def test_unique_keys_are_proven_so_without_shuffling_them(spark, key):
+    rows = spark.range(20_000).selectExpr(*(f"{it} AS key{n}" for n, it in enumerate(key)))
+    check = unique("table", *rows.columns)
+    results, moved = shuffled_bytes(spark, lambda: run_checks(spark, [check], lambda _: rows, AS_OF))
+    assert values(results, "checked_rows", "failures") == [(20_000, 0)]
+    assert moved < shuffled_bytes(spark, rows.distinct().count)[1] / 3
+
+
+def test_different_keys_with_equal_marks_are_no_repeats(spark):
+    # The codes of "!" and "a" are 64 apart.
+    keys = [("k!", "k!", 0.0), ("ka", "ka", -0.0), ("", "ka", 1.0)]
+    rows = spark.createDataFrame(keys, "a string, b string, c double")
+    results = run_checks(spark, [unique("table", it) for it in rows.columns], lambda _: rows, AS_OF)
+    assert values(results, "subject", "bad_rows", "failures") == [("a", 0, 0), ("b", 1, 1), ("c", 1, 1)]
