@@ -12,6 +12,7 @@ from tillworks.models.customers import customer_activity
 from tillworks.models.sales import channel_days
 from tillworks.models.staging import stg_orders
 from tillworks.operators import filters
+from tillworks.operators.merge import net_actions
 from tillworks.plans.order_batches import load_order_batches
 from tillworks.plans.upkeep import run_upkeep
 from tillworks.quality.checks import run_checks, unique
@@ -145,3 +146,17 @@ def test_different_keys_with_equal_marks_are_no_repeats(spark):
     rows = spark.createDataFrame(keys, "a string, b string, c double")
     results = run_checks(spark, [unique("table", it) for it in rows.columns], lambda _: rows, AS_OF)
     assert values(results, "subject", "bad_rows", "failures") == [("a", 0, 0), ("b", 1, 1), ("c", 1, 1)]
+
+
+def test_net_actions_compare_only_the_keys_of_several_merges(spark, warehouse_of):
+    warehouse = warehouse_of(raw_orders=[line(it) for it in "ABC"])
+    first = load(warehouse, 1, *wide_lines(), line("A", qty_sold=2), line("B", qty_sold=2))
+    second = load(warehouse, 2, line("L1"), line("A"), line("C"))
+    new = {it["order_id"]: "inserted" for it in wide_lines()}
+    for merges, stored in (
+        ([first], {"A": "updated", "B": "updated"}),
+        ([first, second], {"A": "skipped", "B": "updated", "C": "skipped"}),
+    ):
+        actions, moved = shuffled_bytes(spark, net_actions(merges).collect)
+        assert sorted(actions) == sorted((new | stored).items())
+        assert moved < ALL_NOTES / 10
