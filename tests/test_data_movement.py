@@ -160,3 +160,13 @@ def test_net_actions_compare_only_the_keys_of_several_merges(spark, warehouse_of
         actions, moved = shuffled_bytes(spark, net_actions(merges).collect)
         assert sorted(actions) == sorted((new | stored).items())
         assert moved < ALL_NOTES / 10
+
+
+def test_untouched_rows_get_their_action_without_a_shuffle(spark, warehouse_of, any_changes):
+    warehouse, changed = warehouse_of(raw_orders=wide_lines()), [line("L1", notes="corrected"), line("N")]
+    # The second load is a replay, which publishes nothing.
+    for actions in ({"L1": "updated", "N": "inserted"}, {"L1": "skipped", "N": "skipped"}):
+        table = load(warehouse, 1, *changed).table_with_actions()
+        found, moved = shuffled_bytes(spark, table.select("order_id", "notes", "action").collect)
+        assert sorted(found) == [(*it, actions.get(it[0], "untouched")) for it in notes_of(*wide_lines(), *changed)]
+        assert moved < ALL_NOTES / 10
